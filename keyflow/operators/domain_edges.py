@@ -51,7 +51,7 @@ def domain_edges(
         stride = stride if found else 1
         visited = walker.visit(keys, stride)
         if found:
-            visited = visited.join(read_together(found), [*scope, "src"], "left_anti")
+            visited = visited.join(read_together(found).where("asked"), [*scope, "src"], "left_anti")
         found.append(save(visited, unasked=F.count_if(~F.col("asked"))))
         walked += stride
         if walked == hops or not found[-1].measured["unasked"]:

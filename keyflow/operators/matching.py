@@ -56,7 +56,7 @@ class RuleIndex:
         self._broadcast = F.broadcast(keyed)
         if self._shuffled_masks:
             self._broadcast = F.broadcast(keyed.where(~mask.isin(self._shuffled_masks)))
-            self._shuffled = keyed.where(mask.isin(self._shuffled_masks)).select(F.struct("*").alias("_other"))
+            self._shuffled = keyed.where(mask.isin(self._shuffled_masks)).toDF(*[f"_other{c}" for c in keyed.columns])
 
     def match(self, combinations: DataFrame) -> DataFrame:
         """Each row of the key master ``combinations`` beside every rule that fits it."""
@@ -76,8 +76,8 @@ class RuleIndex:
         waiting = F.col(MASK).isin(self._shuffled_masks)
         # Probes that the broadcast has answered pass through the shuffle under scattered keys.
         route = F.when(waiting, F.xxhash64(pattern)).otherwise(F.xxhash64(*probes.columns))
-        conditions = F.col("_other")[CONDITIONS]
-        either = [F.coalesce(name, F.col("_other")[name]).alias(name) for name in self._broadcast.columns]
+        conditions = F.col(f"_other{CONDITIONS}")
+        either = [F.coalesce(name, f"_other{name}").alias(name) for name in self._broadcast.columns]
         return (
             pairs.where(waiting | keep | F.isnotnull(CONDITIONS))
             .join(self._shuffled.hint("merge"), [route == F.xxhash64(conditions), pattern == conditions], "left")
