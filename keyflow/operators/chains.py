@@ -105,6 +105,11 @@ def chains_from_walks(
     return chains.where(F.col("status") != "cycle") if on_cycle == "drop" else chains
 
 
+def hops_needed(max_depth: int | None) -> int | None:
+    """How far to walk to tell a chain that ends at ``max_depth`` from a longer one. Cycles show from two hops on."""
+    return None if max_depth is None else max(max_depth + 1, 2)
+
+
 def check_walk_options(max_depth: int | None, on_cycle: str) -> None:
     """Raise ``ValueError`` for options that no walk can follow."""
     if max_depth is not None and max_depth < 0:
@@ -128,8 +133,7 @@ def trace_chains(
     (``before_repeat``), or gives no row (``drop``).
     """
     check_walk_options(max_depth, on_cycle)
-    hops = None if max_depth is None else max_depth + 1
-    walks = extend_walks(start_walks(edges, scope), hops, time_budget, scope)
+    walks = extend_walks(start_walks(edges, scope), hops_needed(max_depth), time_budget, scope)
     return chains_from_walks(seeds, walks, max_depth, on_cycle, scope)
 
 

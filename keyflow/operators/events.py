@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from keyflow.functions.text import strip_to_null
 from keyflow.operators.ordering import Latest, Total, running
-from keyflow.operators.skew import hot_keys
+from keyflow.operators.skew import HotKeys, hot_keys
 from keyflow.sources.scratch import materialize
 
 EVENT_ORDER = ("ts", "event_id")
@@ -26,7 +26,7 @@ class Timelines:
 
     events: DataFrame
     key: str
-    hot: list[int]
+    hot: HotKeys
 
     @classmethod
     def of(cls, events: DataFrame, key: str) -> Timelines:

@@ -49,14 +49,12 @@ class RuleIndex:
         self._masks = sorted({mask_of(widths) for widths in self.condition_widths})
 
         mask = wildcard_mask(layout)
+        self._broadcast = keyed = self.rules.withColumn(CONDITIONS, F.array(*layout.conditions))
         self._shuffled_masks: list[int] = []
         if not fits_broadcast(rules.sparkSession, saved.measured["size"]):
             self._shuffled_masks = _beyond_broadcast(self.rules.groupBy(mask).agg(size))
-        keyed = self.rules.withColumn(CONDITIONS, F.array(*layout.conditions))
-        self._broadcast = F.broadcast(keyed)
-        if self._shuffled_masks:
-            self._broadcast = F.broadcast(keyed.where(~mask.isin(self._shuffled_masks)))
-            self._shuffled = keyed.where(mask.isin(self._shuffled_masks)).toDF(*[f"_other{c}" for c in keyed.columns])
+            self._broadcast = keyed.where(~mask.isin(self._shuffled_masks))
+            self._shuffled = keyed.where(mask.isin(self._shuffled_masks)).hint("merge")
 
     def match(self, combinations: DataFrame) -> DataFrame:
         """Each row of the key master ``combinations`` beside every rule that fits it."""
@@ -70,18 +68,22 @@ class RuleIndex:
         ``pattern`` is an array of segments with nulls where the probe's ``MASK`` has a bit. A probe that
         finds no rule has nulls in the rule columns, or may be left out unless ``keep`` holds.
         """
-        pairs = probes.join(self._broadcast, pattern == F.col(CONDITIONS), "left")
+        fits = pattern == F.col(CONDITIONS)
+        if self._shuffled_masks and len(self._shuffled_masks) == len(self._masks):
+            return probes.join(self._shuffled, [F.xxhash64(pattern) == F.xxhash64(CONDITIONS), fits], "left")
+        pairs = probes.join(F.broadcast(self._broadcast), fits, "left")
         if not self._shuffled_masks:
             return pairs
+
         waiting = F.col(MASK).isin(self._shuffled_masks)
         # Probes that the broadcast has answered pass through the shuffle under scattered keys.
         route = F.when(waiting, F.xxhash64(pattern)).otherwise(F.xxhash64(*probes.columns))
-        conditions = F.col(f"_other{CONDITIONS}")
-        either = [F.coalesce(name, f"_other{name}").alias(name) for name in self._broadcast.columns]
+        other = {name: f"_other_{name}" for name in self._shuffled.columns}
+        fits_other = [route == F.xxhash64(other[CONDITIONS]), pattern == F.col(other[CONDITIONS])]
         return (
             pairs.where(waiting | keep | F.isnotnull(CONDITIONS))
-            .join(self._shuffled.hint("merge"), [route == F.xxhash64(conditions), pattern == conditions], "left")
-            .select(*probes.columns, *either)
+            .join(self._shuffled.withColumnsRenamed(other), fits_other, "left")
+            .select(*probes.columns, *[F.coalesce(name, renamed).alias(name) for name, renamed in other.items()])
         )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyflow.functions.literals import constant
-from keyflow.operators.skew import hot_keys, is_hot
+from keyflow.operators.skew import HotKeys, hot_keys, is_hot
 from keyflow.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -99,7 +99,7 @@ def running(
     key: Sequence[str],
     order: Sequence[str],
     values: RunningValues,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add running ``values`` per ``key`` in ascending ``order``, nulls first.
 

@@ -22,7 +22,7 @@ from keyflow.operators.ordering import Latest, Total, running
 from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS, Tables
 from keyflow.operators.relational import dedupe, union_rows
 from keyflow.operators.requests import REQUEST_ORDER, parse_requests
-from keyflow.operators.skew import hot_keys
+from keyflow.operators.skew import HotKeys, hot_keys
 from keyflow.sources.scratch import materialize, save
 
 ACCEPTED = ("created", "updated", "deleted")
@@ -86,7 +86,7 @@ def _stored_groups_of(named: DataFrame, stored: Tables) -> DataFrame:
 
 
 def judge_user_requests(
-    requests: DataFrame, users: DataFrame, order: Sequence[str], hot: Sequence[int] | None = None
+    requests: DataFrame, users: DataFrame, order: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
     """Set ``outcome`` and ``previous_group`` of parsed user requests that have the flag ``group_exists``.
 
@@ -114,7 +114,7 @@ def judge_user_requests(
     return rows.where(verb != "stored").select(*requests.columns, F.col("_was.user_group").alias("previous_group"))
 
 
-def _count_members(deletes: DataFrame, groups: DataFrame, users: DataFrame, hot: Sequence[int]) -> DataFrame:
+def _count_members(deletes: DataFrame, groups: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
     """``deletes`` with the ``user_count`` that the judged ``users`` imply, and the one ``_assumed`` before."""
     entries = [
         F.struct(F.col(name).alias("_group"), F.lit(joined).cast("bigint").alias("_joined"))

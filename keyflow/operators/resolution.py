@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import paths
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.text import first_that_fits
-from keyflow.operators.chains import FINAL, OnCycle, check_walk_options, resolve_chains, trace_chains
+from keyflow.operators.chains import FINAL, OnCycle, check_walk_options, hops_needed, resolve_chains, trace_chains
 from keyflow.operators.domain_edges import domain_edges
 from keyflow.operators.edges import exact_edges, observed_edges
 from keyflow.operators.keys import KEY, filter_key_pattern, keyed_rows
@@ -70,7 +70,7 @@ def resolve_flips(
     seeds = keyed_rows(pairs).select(KEY)
     if start_pattern is not None:
         seeds = filter_key_pattern(seeds, KEY, start_pattern)
-    edges = edges_in_force(pairs, rules, wildcards, seeds, None if max_depth is None else max_depth + 1, layout)
+    edges = edges_in_force(pairs, rules, wildcards, seeds, hops_needed(max_depth), layout)
     return resolve_chains(seeds.distinct(), edges, max_depth, on_cycle, time_budget)
 
 

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.literals import constant
+
 HOT_KEY_SETTING = "spark.keyflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 FIELD_OVERHEAD_BYTES = 16
-EXPANSION_INPUT_BYTES = 8 << 20
+SMALLEST_EXPANSION_BYTES, LARGEST_EXPANSION_BYTES = 32 << 10, 8 << 20
+SALTS_PER_TASK = 16
+
+# The hash of each hot key, with the number of tasks that its rows would fill.
+HotKeys = dict[int, int]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,24 +48,25 @@ def expansion_partitions(rows: DataFrame) -> int:
 
     Adaptive execution sizes partitions by their input, and would leave such a step to too few tasks.
     """
-    spark = rows.sparkSession
-    by_size = min(planned_bytes(rows) // EXPANSION_INPUT_BYTES, shuffle_partitions(spark))
-    return max(by_size, spark.sparkContext.defaultParallelism)
+    spark, size = rows.sparkSession, planned_bytes(rows)
+    to_fill_cores = min(size // SMALLEST_EXPANSION_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return max(to_fill_cores, min(size // LARGEST_EXPANSION_BYTES, shuffle_partitions(spark)))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the values of ``key`` that have too many rows for one task.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The values of ``key`` that have too many rows for one task.
 
-    The list holds at most one hash per shuffle partition: a key outside it has no more rows than an average
-    partition. It only decides how work is divided, never what the result is.
+    At most one is listed per shuffle partition: a key beyond those has no more rows than an average
+    partition. The answer only decides how work is divided, never what the result is.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(F.xxhash64(*key).alias("hash")).count().where(F.col("count") > limit)
-    return [row["hash"] for row in counts.orderBy(F.desc("count")).take(shuffle_partitions(spark))]
+    limit, partitions = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))), shuffle_partitions(spark)
+    counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > limit)
+    heaviest = counts.orderBy(F.desc("count")).take(partitions)
+    return {key_hash: min(ceil(count / limit), partitions) for key_hash, count in heaviest}
 
 
-def is_hot(key: Sequence[str], hot: Sequence[int]) -> Column:
+def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
     """Whether the row's ``key`` is one of those that ``hot_keys`` found."""
     return F.xxhash64(*key).isin(list(hot))
 
@@ -84,7 +92,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
         return rows.join(table.hint("merge"), list(key), how)
     types = {field.name: field.dataType for field in rows.select(*key).schema}
     table = table.withColumns({name: F.col(name).try_cast(types[name]) for name in key})
-    salts = F.when(is_hot(key, hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    tasks = constant(hot, "map<string, int>")[F.xxhash64(*key).cast("string")]
+    salts = F.when(is_hot(key, hot), tasks * SALTS_PER_TASK).otherwise(1)
     # The partition number spreads exact copies too, and unlike a random salt it is the same on a retry.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.chains import FINAL, chains_from_walks, describe_chains, extend_walks, start_walks
+from keyflow.operators.chains import FINAL, chains_from_walks, describe_chains, extend_walks, hops_needed, start_walks
 from keyflow.operators.keys import KEY, seed_keys
 from keyflow.operators.resolution import Wildcards, compare_mappings, edges_in_force, priced_pairs, resolve_flips
 from keyflow.sources.publish import Publication, Upsert
@@ -31,8 +31,7 @@ def begin_resolution(
 ) -> DataFrame:
     """Resolve up to a hop limit or a time budget, and publish all chains with the walks behind them."""
     pairs = priced_pairs(prices)
-    hops = None if max_depth is None else max_depth + 1
-    walks = extend_walks(start_walks(edges_in_force(pairs, rules, wildcards)), hops, time_budget)
+    walks = extend_walks(start_walks(edges_in_force(pairs, rules, wildcards)), hops_needed(max_depth), time_budget)
     chains = _with_run(chains_from_walks(seed_keys(pairs), walks, max_depth), run=1)
     tables = Publication(prices.sparkSession, location)
     return tables.commit({"resolution": chains, "walks": walks}, runs=1).read("resolution")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from keyflow.operators import paging
 from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS
 from keyflow.operators.relational import union_rows
+from keyflow.operators.search import search_contains, search_like
 from keyflow.plans.inputs import stored_tables
+from keyflow.sources.scratch import materialize
 from keyflow.sources.tables import Source, load
 
 
@@ -41,3 +43,18 @@ def catalog_search(spark: SparkSession, source: Source) -> DataFrame:
     """The applications whose name or description contains the text of each catalogue search."""
     requests, catalog = _requests_for(spark, source, "apps"), load(spark, source, "app_catalog")
     return paging.answer_literal_searches(requests, catalog, ["app_name", "description"], ["app_name", "url"])
+
+
+def user_search_page(
+    spark: SparkSession, source: Source, *, term: str = "north", page: int = 1, per_page: int = 50
+) -> DataFrame:
+    """One page of one LIKE search on the users, with the totals that a pager shows."""
+    found = materialize(search_like(load(spark, source, "user_master", *USERS.columns), USERS.columns, term))
+    totals = paging.page_info(found, per_page).first().asDict()
+    shown = paging.paginate(found, [USERS.key], page, per_page)
+    return shown.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
+
+
+def groups_using_folder(spark: SparkSession, source: Source, *, text: str = "archive") -> DataFrame:
+    """The groups whose home directory or folders contain a literal text, as when a share is to be retired."""
+    return search_contains(load(spark, source, "group_master", *GROUPS.columns), GROUPS.values, text)

@@ -56,6 +56,11 @@ def flip_reachable_keys(spark: SparkSession, source: Source, *, max_depth: int =
     return graph.reachable(*_seeds_and_edges(spark, source), max_depth)
 
 
+def flip_farthest_keys(spark: SparkSession, source: Source, *, max_depth: int = 8) -> DataFrame:
+    """The farthest key that each priced key reaches within a hop limit, without repeating a key."""
+    return graph.deepest_node(flip_reachable_keys(spark, source, max_depth=max_depth))
+
+
 def flip_alternative_paths(
     spark: SparkSession, source: Source, *, max_depth: int = 10, max_paths: int = 50
 ) -> DataFrame:

@@ -10,7 +10,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column costs more than planning the iterative jobs.
+    # Iterative jobs plan the same steps again and again. Keep their compiled code, share it between
+    # planner and tasks, and do not record the Python call site of every column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
