@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import reduce
 from itertools import accumulate, product
+from math import inf
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ from keyflow.operators.skew import expansion_partitions
 from keyflow.sources.scratch import Saved, read_together, save
 
 HOPS_PER_PASS = 8
+SMALL_PASS_LOOKUPS = 100_000
 LISTED_CODES = 1000
 UNDATED_AGE = 2**31 - 1
 
@@ -45,18 +47,19 @@ def domain_edges(
     scope = [month] if month else []
     walker = _Walker(prices, rules, month, layout)
     found: list[Saved] = []
-    keys, walked = seeds.select(*scope, F.col(KEY).alias("src")), 0
+    keys, stride, hops_left = seeds.select(*scope, F.col(KEY).alias("src")), 1, hops or inf
     while True:
-        stride = min(HOPS_PER_PASS, hops - walked) if hops else HOPS_PER_PASS
-        stride = stride if found else 1
         visited = walker.visit(keys, stride)
         if found:
             visited = visited.join(read_together(found).where("asked"), [*scope, "src"], "left_anti")
-        found.append(save(visited, unasked=F.count_if(~F.col("asked"))))
-        walked += stride
-        if walked == hops or not found[-1].measured["unasked"]:
+        found.append(save(visited, keys=F.count("*"), unasked=F.count_if(~F.col("asked"))))
+        hops_left -= stride
+        if not (hops_left and (unasked := found[-1].measured["unasked"])):
             return read_together(found).dropna(subset=["dst"]).drop("asked")
         keys = found[-1].rows.where(~F.col("asked")).select(*scope, "src")
+        # Every pass reads all known keys, and every hop all keys of its pass: keep the two costs level.
+        affordable = max(found[0].measured["keys"] // 4, SMALL_PASS_LOOKUPS) // unasked
+        stride = max(1, min(affordable, HOPS_PER_PASS, hops_left))
 
 
 class _Domains:
@@ -139,13 +142,14 @@ class _Walker:
     def visit(self, keys: DataFrame, hops: int) -> DataFrame:
         """One row per key within ``hops`` of ``keys``: its edge if it has one, and whether it was ``asked``."""
         trails = (
-            keys.select(*self._scope, F.col("src").alias("_start"))
-            .repartition(expansion_partitions(keys), *self._scope, "_start")
-            .distinct()
-            .withColumns({"src": F.col("_start"), "_trail": F.array()})
+            keys.withColumnRenamed("src", "_start")
+            .repartition(expansion_partitions(keys), "_start")
+            .groupBy("_start")
+            .agg(F.array().alias("_trail"), *[F.collect_set(month).alias(month) for month in self._scope])
+            .withColumn("src", F.col("_start"))
         )
-        for _ in range(hops):
-            trails = self._hop(trails)
+        for hop in range(hops):
+            trails = self._hop(trails, spread=self._scope if hop == 0 else [])
         tip = F.struct("src", F.lit(False).alias("asked"), F.lit(None).alias("edge"))
         edge = [F.max("edge")[name].alias(name) for name in ("dst", RULE_DATE, "wildcards")]
         return (
@@ -155,12 +159,15 @@ class _Walker:
             .agg(*edge, F.max("asked").alias("asked"))
         )
 
-    def _hop(self, trails: DataFrame) -> DataFrame:
+    def _hop(self, trails: DataFrame, spread: list[str]) -> DataFrame:
+        """One more hop. A key's months share their first lookup, and are ``spread`` over rows only after it."""
         pairs = self._index.probe(trails.select("*", self._readings), self._pattern, self._keep)
+        pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | self._keep))
+        for month in spread:
+            pairs = pairs.withColumn(month, F.explode(month))
         step = F.struct("src", F.lit(True).alias("asked"), self._winner.alias("edge"))
         return (
-            self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | self._keep))
-            .groupBy(*self._scope, "_start", "src")
+            pairs.groupBy(*self._scope, "_start", "src")
             .agg(self._winner["dst"].alias("dst"), F.concat(F.first("_trail"), F.array(step)).alias("_trail"))
             .select(*self._scope, "_start", F.col("dst").alias("src"), "_trail")
         )

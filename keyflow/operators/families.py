@@ -1,11 +1,15 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every key merges into its neighbour with the lowest hash, and links inside a merged group
-vanish. The graph shrinks geometrically whatever its diameter, and no family ever meets in one task.
+vanish. The graph shrinks geometrically whatever its diameter, until the few links that are left can be
+merged in one step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +17,19 @@ from keyflow.operators.skew import skew_join
 from keyflow.sources.scratch import materialize, save
 
 SHORTCUTS = 3
+LAST_LINKS = 20_000
 
 
 def find_families(edges: DataFrame) -> DataFrame:
     """Every key with the smallest key and the size of its family: all keys linked to it in any direction."""
     levels: list[DataFrame] = []
     links = save(edges.select("src", "dst").distinct())
-    while not levels or links.measured["links"]:
+    while not levels or links.measured["links"] > LAST_LINKS:
         levels.append(_merge_into_neighbours(links.rows, seed=len(levels)))
         previous, links = links, save(_contract(links.rows, levels[-1]), links=F.count("*"))
         previous.folder.remove()
 
-    members = levels.pop()
+    members = materialize(_merge_last_links(links.rows)) if links.measured["links"] else levels.pop()
     while levels:
         members = materialize(_relabel(levels.pop(), "label", members))
     families = members.groupBy("label").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
@@ -50,3 +55,22 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     merged = _relabel(_relabel(links, "src", labels), "dst", labels).where(F.col("src") != F.col("dst"))
     return merged.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
+def _merge_last_links(links: DataFrame) -> DataFrame:
+    """``(node, label)`` by union-find, for at most ``LAST_LINKS`` links."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[str, str] = {}
+
+        def root(node: str) -> str:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+                parents[root(src)] = root(dst)
+        yield pa.record_batch({"node": list(parents), "label": [root(node) for node in parents]})
+
+    return links.coalesce(1).mapInArrow(merge, "node string, label string")

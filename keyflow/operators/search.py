@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions import text
+from keyflow.functions.literals import constant
 from keyflow.operators.relational import count_copies
 from keyflow.operators.skew import skew_join
-from keyflow.sources.scratch import save
+from keyflow.sources.scratch import Saved, save
 
 TERM = "term"
+LISTED_TERMS = 256
 GRAM_SIZES = (16, 8, 4, 2, 1)
 
 
@@ -41,43 +43,49 @@ def search_contains(rows: DataFrame, columns: Sequence[str], term: str | None, s
 
 
 class TermIndex:
-    """Searches for many terms in one scan, without pairing every row with every term.
+    """Searches for many terms in one scan.
 
-    Each term is filed under one *gram*: a run of bytes that any match must contain, as long as possible and
-    shared with as few other terms as possible. Rows are joined to terms by their grams and then verified.
+    Any match contains the longest wildcard-free *piece* of its term. Up to ``LISTED_TERMS`` pieces are
+    listed in the plan and looked for directly. Beyond that, each term is filed under one *gram* of its piece,
+    a run of bytes that as few other terms as possible share, and rows are joined to terms by their grams.
     """
 
     def __init__(self, terms: DataFrame, like: bool):
         self._like = like
         pieces = F.split(TERM, "[%_]") if like else F.array(TERM)
-        longest = F.array_max(F.transform(pieces, lambda piece: F.struct(F.octet_length(piece), piece.alias("text"))))
-        size = F.coalesce(*[F.when(F.octet_length("_piece") >= size, size) for size in GRAM_SIZES], F.lit(0))
-        grams = (
-            terms.select(TERM)
-            .distinct()
-            .withColumn("_piece", longest["text"].cast("binary"))
-            .select(TERM, size.alias("_size"), F.explode(F.array_distinct(_grams("_piece", size))).alias("_gram"))
+        sized = F.transform(pieces, lambda piece: F.struct(F.octet_length(piece), piece.alias("text")))
+        described = terms.select(TERM).distinct().withColumns(
+            {"_piece": F.array_max(sized)["text"], "_regex": F.when(F.lit(like), _like_regex(F.col(TERM)))}
         )
-        filed = (
-            grams.join(count_copies(grams.select("_gram"), "_sharers"), "_gram")
-            .groupBy(TERM, "_size")
-            .agg(F.min_by("_gram", F.struct("_sharers", "_gram")).alias("_gram"))
-            .withColumn("_regex", F.when(F.lit(like), _like_regex(F.col(TERM))))
-        )
-        saved = save(filed, sizes=F.collect_set("_size"))
-        self._terms, self._sizes = saved.rows.drop("_size"), sorted(saved.measured["sizes"]) or [0]
+        self._listed = [row.asDict() for row in described.take(LISTED_TERMS + 1)]
+        self._filed = _file_by_gram(described) if len(self._listed) > LISTED_TERMS else None
 
     def match(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Each row once for every ``term`` that is found in one of its ``columns``."""
         folded = {f"_folded_{name}": _fold(name, self._like) for name in columns}
-        grams = F.array_distinct(F.concat(*[_grams("_bytes", F.lit(size)) for size in self._sizes]))
-        probes = (
-            rows.withColumns(folded)
-            .withColumn("_bytes", F.concat_ws("", *folded).cast("binary"))
-            .select(*rows.columns, *folded, F.explode_outer(grams).alias("_gram"))
-        )
+        texts = rows.withColumns(folded).withColumn("_text", F.concat_ws("", *folded))
         found = _found([F.col(name) for name in folded], F.col(TERM), F.col("_regex"))
-        return skew_join(probes, self._terms, "_gram").where(found).select(TERM, *rows.columns)
+        return self._candidates(texts).where(found).select(TERM, *rows.columns)
+
+    def _candidates(self, texts: DataFrame) -> DataFrame:
+        if self._filed is None:
+            listed = constant(self._listed, f"array<struct<{TERM}: string, _piece: string, _regex: string>>")
+            near = F.filter(listed, lambda term: F.contains("_text", term["_piece"]))
+            return texts.withColumn("_near", near).select("*", F.inline_outer("_near"))
+        grams = F.concat(*[_grams("_text", F.lit(size)) for size in sorted(self._filed.measured["sizes"])])
+        probes = texts.withColumn("_text", F.col("_text").cast("binary")).withColumn("_grams", F.array_distinct(grams))
+        probes = probes.withColumn("_gram", F.explode_outer("_grams")).drop("_text", "_grams")
+        return skew_join(probes, self._filed.rows, "_gram")
+
+
+def _file_by_gram(terms: DataFrame) -> Saved:
+    size = F.coalesce(*[F.when(F.length("_piece") >= size, size) for size in GRAM_SIZES], F.lit(0))
+    grams = terms.withColumn("_piece", F.col("_piece").cast("binary")).select(
+        TERM, "_regex", size.alias("_size"), F.explode(F.array_distinct(_grams("_piece", size))).alias("_gram")
+    )
+    shared = skew_join(grams, count_copies(grams.select("_gram"), "_sharers"), "_gram")
+    rarest = F.min_by("_gram", F.struct("_sharers", "_gram")).alias("_gram")
+    return save(shared.groupBy(TERM, "_regex", "_size").agg(rarest), sizes=F.collect_set("_size"))
 
 
 def _fold(value: Column | str, like: bool) -> Column:

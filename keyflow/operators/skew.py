@@ -14,6 +14,7 @@ from keyflow.functions.literals import constant
 HOT_KEY_SETTING = "spark.keyflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 FIELD_OVERHEAD_BYTES = 16
+MEMORY_PER_FILE_BYTE = 4
 SMALLEST_EXPANSION_BYTES, LARGEST_EXPANSION_BYTES = 32 << 10, 8 << 20
 SALTS_PER_TASK = 16
 
@@ -26,11 +27,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
-    """Whether ``size`` bytes are within the session's broadcast threshold. Nothing is when that is off."""
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit in bytes for the planned size of a broadcast; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return (size or 0) <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether rows that were measured to take ``size`` bytes of memory may be broadcast.
+
+    Spark applies its threshold to compressed files, so the limit in memory is a small multiple of it.
+    """
+    return (size or 0) <= broadcast_threshold(spark) * MEMORY_PER_FILE_BYTE
 
 
 def text_bytes(*columns: Column | str) -> Column:
@@ -80,7 +89,7 @@ def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(rows.sparkSession, planned_bytes(table)):
+    if planned_bytes(table) <= broadcast_threshold(rows.sparkSession):
         return rows.join(table, key, how)
     return salted_join(rows, table, key, how)
 

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,7 +78,12 @@ class Publication:
     def commit(self, writes: Mapping[str, Write], **progress: Any) -> Publication:
         """Make all ``writes`` and ``progress`` visible at once. A plain DataFrame replaces its table."""
         version = self._current["version"] + 1
-        written = {table: self._write(table, write, version) for table, write in writes.items()}
+        with ThreadPoolExecutor() as pool:
+            pending = {
+                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, write, version)
+                for table, write in writes.items()
+            }
+        written = {table: job.result() for table, job in pending.items()}
         manifest = {
             "version": version,
             "tables": {**self._current["tables"], **written},

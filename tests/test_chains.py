@@ -42,7 +42,7 @@ def test_chains_equal_a_walk_hop_by_hop(spark, on_cycle, max_depth):
     assert_rows(result, filter(None, [one_by_one.chain(seed, edges, max_depth, on_cycle) for seed in seeds]))
 
 
-@pytest.mark.parametrize("threshold", ["-1", "100k"])
+@pytest.mark.parametrize("threshold", ["-1", "25k"])
 def test_chains_are_the_same_when_walks_outgrow_a_broadcast(spark, as_if_large, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     edges = tangle() | {f"short{key}": "end" for key in range(3000)}
@@ -99,7 +99,8 @@ def test_finished_paths_keep_their_places_from_deeper_ones(spark):
     assert_rows(paths, [("a->c", "resolved"), ("a->b->a", "cycle"), ("a->b->f", "max_depth")])
 
 
-def test_families_span_long_lines_and_hubs(spark, either_size):
+def test_families_span_long_lines_and_hubs(spark, either_size, monkeypatch):
+    monkeypatch.setattr("keyflow.operators.families.LAST_LINKS", 30)
     zigzag = [(f"z{key:03}", f"z{key + step:03}") for key in range(1, 200, 2) for step in (-1, 1)]
     star = [(f"s{key:02}", "s00") for key in range(1, 50)]
     families = find_families(frame(spark, EDGES, [*zigzag, *star, *star, ("me", "me")]))

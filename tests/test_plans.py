@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.cli import all_jobs
 from keyflow.operators.ordering import SLICE, slice_rows
-from keyflow.operators.skew import fits_broadcast, hot_keys, skew_join
+from keyflow.operators.skew import broadcast_threshold, fits_broadcast, hot_keys, skew_join
 from tests.support import assert_rows, frame, tuples
 
 
@@ -58,4 +58,5 @@ def test_no_more_hot_keys_are_collected_than_there_are_partitions(spark, as_if_l
 @pytest.mark.parametrize(("setting", "largest"), [("10485760b", 10 << 20), ("2MB", 2 << 20), ("1k", 1024), ("77", 77)])
 def test_broadcasts_respect_the_sessions_threshold(spark, configure, setting, largest):
     configure({"spark.sql.autoBroadcastJoinThreshold": setting})
-    assert fits_broadcast(spark, largest) and not fits_broadcast(spark, largest + 1)
+    assert broadcast_threshold(spark) == largest
+    assert fits_broadcast(spark, 4 * largest) and not fits_broadcast(spark, 4 * largest + 1)

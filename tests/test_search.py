@@ -24,7 +24,9 @@ def test_only_a_like_search_has_wildcards(spark):
     assert search_like(rows, ["name"], None).count() == 4
 
 
-def test_many_terms_find_what_each_finds_alone(spark, either_size):
+@pytest.mark.parametrize("listed_terms", [1000, 10])
+def test_many_terms_find_what_each_finds_alone(spark, either_size, monkeypatch, listed_terms):
+    monkeypatch.setattr("keyflow.operators.search.LISTED_TERMS", listed_terms)
     random = Random(1)
     texts = ["".join(random.choices("abé😀\\.(\n", k=random.randrange(25))) for _ in range(80)]
     rows = [*zip(texts[::2], texts[1::2]), (None, "ab"), (None, None)]
