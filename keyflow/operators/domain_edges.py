@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
-from itertools import accumulate, product
+from itertools import accumulate, count, product
 from math import inf
 from operator import and_
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.literals import constant
+from keyflow.operators.edges import exact_candidates
 from keyflow.operators.keys import KEY, segment_domains
 from keyflow.operators.matching import CONDITIONS, MASK, RuleIndex, mask_of
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, wildcard_count
@@ -26,6 +27,7 @@ from keyflow.operators.skew import expansion_partitions
 from keyflow.sources.scratch import Saved, read_together, save
 
 HOPS_PER_PASS = 8
+PASSES_BEFORE_SHORTCUT = 3
 SMALL_PASS_LOOKUPS = 100_000
 LISTED_CODES = 1000
 UNDATED_AGE = 2**31 - 1
@@ -48,6 +50,7 @@ def domain_edges(
     walker = _Walker(prices, rules, month, layout)
     found: list[Saved] = []
     keys, stride, hops_left = seeds.select(*scope, F.col(KEY).alias("src")), 1, hops or inf
+    long_passes = count()
     while True:
         visited = walker.visit(keys, stride)
         if found:
@@ -60,6 +63,10 @@ def domain_edges(
         # Every pass reads all known keys, and every hop all keys of its pass: keep the two costs level.
         affordable = max(found[0].measured["keys"] // 4, SMALL_PASS_LOOKUPS) // unasked
         stride = max(1, min(affordable, HOPS_PER_PASS, hops_left))
+        if stride == HOPS_PER_PASS and next(long_passes) == PASSES_BEFORE_SHORTCUT and not month:
+            # A chain this long is mostly written out key by key. Ask about all such keys at once.
+            written_out = exact_candidates(normalize_rules(rules, layout), layout).select("src")
+            keys, stride = keys.unionByName(written_out), 1
 
 
 class _Domains:

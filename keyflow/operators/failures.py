@@ -63,7 +63,8 @@ def score_attempts(events: DataFrame, train_until: datetime) -> DataFrame:
 def _describe_attempts(events: DataFrame) -> DataFrame:
     failed = F.col("kind") == "failure"
     attempts = with_principal(events.where(failed | (F.col("kind") == "success")))
-    attempts = materialize(attempts.select("event_id", "ts", "principal", "browser_id", failed.alias("failed")).distinct())
+    attempts = attempts.select("event_id", "ts", "principal", "browser_id", failed.alias("failed"))
+    attempts = materialize(attempts.distinct())
     # Each attempt appears first as a question and, after all questions of its instant, as evidence.
     rows = attempts.withColumn("_evidence", F.explode(F.lit([False, True])))
     order, evidence = ["ts", "_evidence", "event_id"], F.col("_evidence")

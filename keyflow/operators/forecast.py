@@ -15,6 +15,7 @@ from keyflow.sources.scratch import materialize
 
 YEAR = 12
 TRAINING_MONTHS = 3 * YEAR
+STRAY_SHARE = 0.05
 
 
 def forecast_demand(
@@ -62,7 +63,10 @@ def forecast_demand(
 
 def _expected_market(market: dict[int, int], months: int) -> list[float]:
     """The expected total of months 0, 1, ... from those of months -1, -2, ...; an unseen one gets the mean."""
-    totals = {month: market.get(month, 0) for month in range(min(market, default=-1), 0)}
+    peak = max(map(abs, market.values()), default=0)
+    # A few misdated rows must not add empty months before the history really begins.
+    first = min((month for month, total in market.items() if abs(total) >= peak * STRAY_SHARE), default=-1)
+    totals = {month: market.get(month, 0) for month in range(first, 0)}
     by_calendar_month = defaultdict(list)
     for month, total in totals.items():
         by_calendar_month[month % YEAR].append(total)

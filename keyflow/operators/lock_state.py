@@ -23,6 +23,8 @@ from keyflow.operators.relational import union_rows
 from keyflow.operators.skew import is_hot, skew_join
 from keyflow.sources.scratch import materialize, save
 
+LAST_POINTERS = 100_000
+
 
 @dataclass(frozen=True)
 class LockoutPolicy:
@@ -144,14 +146,16 @@ def _lock_successors(rows: DataFrame, key: str, policy: LockoutPolicy) -> DataFr
 
 
 def _chase_locks(successors: DataFrame, key: str) -> DataFrame:
-    """Mark every failure that the first lock leads to.
+    """The failures that the first lock leads to.
 
     Each pass marks what the marked failures point to and then doubles all pointers, so the marks double
-    too. A failure that nothing points to can never be marked and is dropped.
+    too. A failure that nothing points to can never be marked and is dropped. Once few pointers are left,
+    they are simply followed.
     """
-    node, unfinished = [key, "_number"], F.count_if(F.col("_locks") & F.isnotnull("_next"))
-    saved = save(successors, unfinished=unfinished)
-    while saved.measured["unfinished"]:
+    node = [key, "_number"]
+    measures = {"unfinished": F.count_if(F.col("_locks") & F.isnotnull("_next")), "pointers": F.count("*")}
+    saved = save(successors, **measures)
+    while saved.measured["unfinished"] and saved.measured["pointers"] > LAST_POINTERS:
         pointers = saved.rows
         arrivals = pointers.select(key, F.col("_next").alias("_number"), "_locks", F.lit(True).alias("_reached"))
         kept = (
@@ -161,7 +165,23 @@ def _chase_locks(successors: DataFrame, key: str) -> DataFrame:
             .where(F.col("_locks") | F.col("_reached"))
         )
         onward = pointers.select(key, F.col("_number").alias("_next"), F.col("_next").alias("_after"))
-        doubled = skew_join(kept, onward, [key, "_next"], "left").select(*node, F.col("_after").alias("_next"), "_locks")
-        previous, saved = saved, save(doubled, unfinished=unfinished)
+        doubled = skew_join(kept, onward, [key, "_next"], "left")
+        previous, saved = saved, save(doubled.select(*node, F.col("_after").alias("_next"), "_locks"), **measures)
         previous.folder.remove()
-    return saved.rows.where("_locks").drop("_next")
+    locks = _follow_pointers(saved.rows, key) if saved.measured["unfinished"] else saved.rows.where("_locks")
+    return locks.select(*node, F.lit(True).alias("_locks"))
+
+
+def _follow_pointers(pointers: DataFrame, key: str) -> DataFrame:
+    """The marked failures and all that they lead to, for at most ``LAST_POINTERS`` rows."""
+
+    def follow(timeline):
+        following = dict(zip(timeline["_number"].to_pylist(), timeline["_next"].to_pylist()))
+        locks = []
+        for number in timeline.filter(timeline["_locks"])["_number"].to_pylist():
+            while number is not None:
+                locks.append(number)
+                number = following.get(number)
+        return pa.table({key: pa.repeat(timeline[key][0], len(locks)), "_number": pa.array(locks, pa.int64())})
+
+    return materialize(pointers.groupBy(key).applyInArrow(follow, pointers.select(key, "_number").schema))

@@ -82,8 +82,7 @@ def parse_searches(requests: DataFrame) -> DataFrame:
 
 def count_results(searches: DataFrame, table: DataFrame) -> DataFrame:
     """For each row of ``parse_searches``, the number of rows and pages that it finds in ``table``."""
-    spread = table.repartition(expansion_partitions(table), *table.columns)
-    matches = TermIndex(searches, like=True).match(spread, table.columns)
+    matches = TermIndex(searches, like=True).match(table, table.columns)
     totals = materialize(count_copies(matches.select(TERM), "total_rows"))
     counted = skew_join(searches, totals, TERM, "left").fillna(0, ["total_rows"]).drop(TERM)
     return counted.withColumn("total_pages", page_count(F.col("total_rows"), F.col("page_size")))

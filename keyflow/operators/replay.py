@@ -160,7 +160,8 @@ def final_tables(outcomes: DataFrame, stored: Tables) -> Tables:
 def membership_history(outcomes: DataFrame, users: DataFrame) -> DataFrame:
     """One row per unbroken period of a user in a group. A stored user's first period has no start."""
     outcome = F.col("outcome")
-    moves = outcome.isin("created", "deleted") | ((outcome == "updated") & ~F.equal_null("user_group", "previous_group"))
+    changes_group = (outcome == "updated") & ~F.equal_null("user_group", "previous_group")
+    moves = changes_group | outcome.isin("created", "deleted")
     events = outcomes.where((F.col("table_name") == USERS.name) & moves).select(
         F.col("row_key").alias("user_id"),
         "user_group",

@@ -83,7 +83,8 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
     last_instant = shifted("end_time", -timedelta(microseconds=1))
     first_hour, last_hour = (F.unix_micros(floored(ts, HOUR)) for ts in ("login_time", last_instant))
     hour = F.timestamp_micros("_hour")
-    borders = F.array(F.greatest("login_time", hour), F.when(F.col("end_time") < shifted(hour, HOUR), F.col("end_time")))
+    ends_within = F.col("end_time") < shifted(hour, HOUR)
+    borders = F.array(F.greatest("login_time", hour), F.when(ends_within, F.col("end_time")))
     starts = F.count_if(F.col("_side") == 0)
     instants = (
         sessions.where(F.col("login_time") < F.col("end_time"))

@@ -42,7 +42,7 @@ def flip_node_universe(spark: SparkSession, source: Source) -> DataFrame:
     """Every key that replaces or is replaced, how many keys lead straight to it, and whether it is priced."""
     seeds, edges = _seeds_and_edges(spark, source)
     nodes = graph.node_universe(edges)
-    return nodes.join(seeds, F.col("node") == F.col(KEY), "left").select(*nodes.columns, F.isnotnull(KEY).alias("priced"))
+    return nodes.join(seeds, F.col("node") == F.col(KEY), "left").withColumn("priced", F.isnotnull(KEY)).drop(KEY)
 
 
 @scratch_scope()

@@ -46,7 +46,8 @@ def admin_request_final_tables(spark: SparkSession, source: Source, *, output: s
 def user_group_history(spark: SparkSession, source: Source) -> DataFrame:
     """For audits: which group each user was in, from when to when."""
     stored = stored_tables(spark, source)
-    return replay.membership_history(replay.replay_requests(load(spark, source, "admin_requests"), stored), stored.child)
+    judged = replay.replay_requests(load(spark, source, "admin_requests"), stored)
+    return replay.membership_history(judged, stored.child)
 
 
 def request_field_checks(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,9 @@ from keyflow.streaming.runner import StreamJob
 DEFAULT_BATCHES = 3
 
 
-def backfill(job: StreamJob, rows: DataFrame, order: Column | None = None, batches: int = DEFAULT_BATCHES) -> Publication:
+def backfill(
+    job: StreamJob, rows: DataFrame, order: Column | None = None, batches: int = DEFAULT_BATCHES
+) -> Publication:
     """Deliver all ``rows`` to ``job`` in ``batches`` parts, by rising numeric ``order`` if given, and finish it.
 
     The stream is restarted from its checkpoint for each part. A backfill that was stopped can be run again
@@ -32,6 +34,6 @@ def backfill(job: StreamJob, rows: DataFrame, order: Column | None = None, batch
     for part, (low, high) in enumerate(zip(borders, borders[1:])):
         if (name := f"part-{part:05d}") not in inbox.names():
             above = rows if low is None else rows.where(order >= low)
-            inbox.add_parquet(name, above if high is None else above.where(order < high))
+            inbox.add_parquet(name, above if high is None else above.where((order < high) | order.isNull()))
         job.start(f"{feed.location}/inbox/part-*").awaitTermination()
     return job.finish()

@@ -18,7 +18,7 @@ PRODUCTS = ["0ZZ1", "ZZ1 ", "ZZ02", "zz02", "é😀->"]
 SHADES = ["ZS01", "ZS02"]
 PACKS = ["Z01", "Z02", ""]
 GROUP_KEYS = ["ops", "OPS", "ops ", "o'_%\\", "é😀", "lab", "spare"]
-USER_IDS = ["kim", "KIM", "kim ", "lee", "ray", "sam", "é😀", "￮"]
+USER_IDS = ["kim", "KIM", "kim ", "lee", "ray", "sam", "é😀", "\uffee"]
 BLANKS = [None, "", " \t "]
 KINDS = ["failure"] * 9 + ["success", "success", "service_error", "blank", "view", "view", "logout", "VIEW", None]
 
@@ -56,7 +56,7 @@ def groups(first_row: int = 0) -> list[tuple]:
 
 
 def users(first_row: int = 0) -> list[tuple]:
-    memberships = [("kim", "ops"), ("KIM", None), ("kim ", "ops "), ("lee", "lab"), ("é😀", "é😀"), ("￮", "ops")]
+    memberships = [("kim", "ops"), ("KIM", None), ("kim ", "ops "), ("lee", "lab"), ("é😀", "é😀"), ("\uffee", "ops")]
     return [(user, group, first_row + n) for n, (user, group) in enumerate(memberships)]
 
 
@@ -92,7 +92,7 @@ def change_requests(random: Random, count: int = 150, first_id: int = 0) -> list
 
 
 def searches(random: Random, count: int = 80, first_id: int = 0) -> list[tuple]:
-    terms = [*BLANKS, "%", "_", "\\", "_%\\", "o%s", "O_S", "É_", "e_", ".*", "(", "$0", "　kim", "e\n", "e%%_"]
+    terms = [*BLANKS, "%", "_", "\\", "_%\\", "o%s", "O_S", "É_", "e_", ".*", "(", "$0", "\u3000kim", "e\n", "e%%_"]
     numbers = [*BLANKS, "1", "1", " 2 ", "+5", "020", "50", "0", "-3", "2.0", "two", "9" * 15, "9" * 16]
     listings = ["users", "groups", "apps"] * 3 + ["Users", None]
     return [

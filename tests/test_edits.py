@@ -27,7 +27,8 @@ def tables(spark, groups, users) -> Tables:
 def test_applying_a_diff_gives_the_new_table_however_often(spark):
     random = Random(1)
     old, new = ([(str(key), random.choice([None, "", "x"])) for key in random.sample(range(60), 40)] for _ in "on")
-    table, diff = frame(spark, PAIRS, old), changes.diff_snapshots(frame(spark, PAIRS, new), frame(spark, PAIRS, old), "key")
+    table = frame(spark, PAIRS, old)
+    diff = changes.diff_snapshots(frame(spark, PAIRS, new), table, "key")
     assert changes.diff_snapshots(table, table, "key").isEmpty()
     for _ in range(2):
         table = changes.apply_changes(table, diff, "key")

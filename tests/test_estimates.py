@@ -68,7 +68,8 @@ def test_heavy_failers_of_the_sample_log(spark, data_dir):
 
 def test_the_forecast_beats_the_yearly_mean_on_held_out_months(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    sql = f"""SELECT substr(final_depot_sku_flip, 5, 4), ahead, coalesce(sum(total_qty) FILTER (month_start = ahead), 0),
+    sql = f"""SELECT substr(final_depot_sku_flip, 5, 4), ahead,
+                     coalesce(sum(total_qty) FILTER (month_start = ahead), 0),
                      coalesce(sum(total_qty) FILTER (month_start BETWEEN '2024-10-01' AND '2025-09-01'), 0) / 12
               FROM ({definition("demand_by_final_key")}),
                    (SELECT make_date(2025, unnest([10, 11, 12]), 1) AS ahead)

@@ -43,12 +43,16 @@ def test_a_policy_must_be_able_to_lock(settings):
         LockoutPolicy(**settings)
 
 
-@pytest.mark.parametrize(("max_attempts", "lock_minutes"), [(5, 10), (1, 25)])
-def test_the_portal_equals_handling_events_singly(spark, either_size, configure, max_attempts, lock_minutes):
+@pytest.mark.parametrize(("max_attempts", "lock_minutes", "last_pointers"), [(5, 10, 0), (1, 25, 200)])
+def test_the_portal_equals_handling_events_singly(
+    spark, either_size, configure, monkeypatch, max_attempts, lock_minutes, last_pointers
+):
+    monkeypatch.setattr("keyflow.operators.lock_state.LAST_POINTERS", last_pointers)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "64"})
     events = odd_rows.login_events(Random(max_attempts), count=800)
     lock_time, timeout = timedelta(minutes=lock_minutes), timedelta(minutes=15)
-    replayed = sessions.replay_portal(frame(spark, "login_events", events), LockoutPolicy(max_attempts, lock_time), timeout)
+    policy = LockoutPolicy(max_attempts, lock_time)
+    replayed = sessions.replay_portal(frame(spark, "login_events", events), policy, timeout)
     assert_rows(replayed, one_by_one.portal(events, max_attempts, lock_time, timeout))
 
 
@@ -71,7 +75,8 @@ def test_sessions_that_only_touch_do_not_overlap(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [logins.login_session_labels, logins.login_sessions, logins.admin_request_session_audit, logins.admin_access_gate]
+    "job",
+    [logins.login_session_labels, logins.login_sessions, logins.admin_request_session_audit, logins.admin_access_gate],
 )
 def test_hot_accounts_get_the_same_answers(spark, as_if_large, tmp_path, job):
     folder = write_tables(tmp_path, **odd_rows.all_tables(Random(6), first_id=0))

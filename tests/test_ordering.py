@@ -27,7 +27,7 @@ def test_running_values_carry_across_slices(spark, either_size):
 
 
 def test_row_ids_are_dense_and_follow_code_points(spark, either_size):
-    names = ["copy"] * 50 + [f"n{number}" for number in range(50)] + ["", "Z", "￮", "😀"]
+    names = ["copy"] * 50 + [f"n{number}" for number in range(50)] + ["", "Z", "\uffee", "😀"]
     rows = frame(spark, "name string", zip(Random(1).sample([*names, None], len(names) + 1)))
     assert_rows(with_row_id(rows, ["name"], start=1), enumerate([None, *sorted(names)], start=1))
 

@@ -44,7 +44,9 @@ def test_membership_periods_of_the_sample_log(spark, data_dir):
 
 def test_requests_that_fight_over_a_few_keys(spark, either_size, tmp_path):
     requests = odd_rows.change_requests(Random(8), count=300)
-    folder = write_tables(tmp_path, group_master=odd_rows.groups(), user_master=odd_rows.users(), admin_requests=requests)
+    folder = write_tables(
+        tmp_path, group_master=odd_rows.groups(), user_master=odd_rows.users(), admin_requests=requests
+    )
     admin, stored = admin_of(folder), stored_tables(spark, folder)
     assert len({outcome for _, _, outcome, _ in admin.outcomes}) == 11
 

@@ -77,13 +77,24 @@ def test_a_long_chain_of_unpriced_keys_ends_at_an_unknown_code(spark, max_depth)
     assert_rows(resolve_flips(*tables(spark, prices, rules), max_depth=max_depth), expected)
 
 
+def test_a_chain_of_hundreds_of_exact_rules_takes_few_passes(spark, monkeypatch):
+    passes, visit = [], domain_edges._Walker.visit
+    monkeypatch.setattr(domain_edges, "HOPS_PER_PASS", 2)
+    monkeypatch.setattr(domain_edges._Walker, "visit", lambda *arguments: passes.append(1) or visit(*arguments))
+    prices = [("D001", "00000000001")]
+    rules = [("D001", f"{n:04}", "0000", "001", None, f"{n + 1:04}", None, None, DAY) for n in range(300)]
+    assert_rows(resolve_flips(*tables(spark, prices, rules)), expected_resolution(prices, rules))
+    assert len(passes) < 10
+
+
 @pytest.mark.parametrize(("prices", "rules"), [([("D001", "00010000001")], []), ([], succession("0001", "0002"))])
 def test_either_table_may_be_empty(spark, prices, rules):
     assert_rows(resolve_flips(*tables(spark, prices, rules)), expected_resolution(prices, rules))
 
 
 def test_another_layout(spark):
-    layout = KeyLayout(Segment("site", "site", "if_site", "to_site", 1), (Segment("item", "item", "if_item", "to_item", 2),))
+    site, item = Segment("site", "site", "if_site", "to_site", 1), Segment("item", "item", "if_item", "to_item", 2)
+    layout = KeyLayout(depot=site, sku=(item,))
     schema = "if_site string, if_item string, to_site string, to_item string, rule_update_date date"
     rules = frame(spark, schema, [(None, "01", None, "02", DAY), ("A", "02", "B", None, DAY)])
     result = resolve_flips(frame(spark, "depot string, sku string", [("A", "01")]), rules, layout=layout)

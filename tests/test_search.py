@@ -57,7 +57,13 @@ def test_pages_from_any_depth_of_a_long_result(spark, either_size):
 
 @pytest.mark.parametrize(
     ("page", "per_page", "expected"),
-    [(3, 7, range(20, 30)), ("x", " 5 ", range(5)), (-1, None, range(10)), (401, 50, range(20000, 20003)), (10**14, 5, [])],
+    [
+        (3, 7, range(20, 30)),
+        ("x", " 5 ", range(5)),
+        (-1, None, range(10)),
+        (401, 50, range(20000, 20003)),
+        (10**14, 5, []),
+    ],
 )
 def test_a_single_page(spark, page, per_page, expected):
     assert tuples(paging.paginate(spark.range(20003), ["id"], page, per_page)) == list(zip(expected))

@@ -88,7 +88,8 @@ def test_an_older_rule_that_arrives_later_changes_nothing(spark, deliver):
 
 def test_a_stopped_backfill_can_be_run_again(spark):
     job = DemandStream(frame(spark, "depot_sku string, final_depot_sku_flip string", [("Da", "Db")]))
-    prices = frame(spark, "price_data", [("D", "ab"[n % 2], None, None, n) for n in range(10)] + [(None, "a", None, None, 4)])
+    rows = [("D", "ab"[n % 2], None, None, n) for n in range(10)]
+    prices = frame(spark, "price_data", [*rows, (None, "a", None, None, None)])
     stop_once_after_publishing(job, 0)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         backfill(job, prices, F.col("planned_qty"), batches=2)
@@ -98,7 +99,8 @@ def test_a_stopped_backfill_can_be_run_again(spark):
 
 
 def test_a_deleted_user_can_be_added_again_in_a_later_batch(spark, deliver):
-    stored = Tables(frame(spark, "user_group string", zip(["ops", "lab"])), frame(spark, "user_master", [("kim", "ops")]))
+    groups = frame(spark, "user_group string", zip(["ops", "lab"]))
+    stored = Tables(groups, frame(spark, "user_master", [("kim", "ops")]))
     forms = [
         {"action": "delete_users", "delete_keys": [" kim"]},
         {"action": "update_user", "user_id": "kim", "user_group": "ops"},
