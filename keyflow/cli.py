@@ -12,6 +12,7 @@ from pathlib import Path
 from types import NoneType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from keyflow.plans import browse, demand, edits, graph, logins, prices, requests, resolution, rules, streams
@@ -19,7 +20,7 @@ from keyflow.session import build_session
 from keyflow.sources.publish import write_table
 from keyflow.sources.schemas import SCHEMAS
 from keyflow.sources.scratch import scratch_scope
-from keyflow.sources.tables import locate
+from keyflow.sources.tables import Source, locate
 
 Job = Callable[..., DataFrame]
 
@@ -118,13 +119,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("name the inputs with --data or --table")
     source = {table: locate(folder, table) for table in SCHEMAS if folder} | dict(tables)
 
-    job, spark = all_jobs()[name], build_session()
-    with scratch_scope():
-        if "output" in inspect.signature(job).parameters:
-            result = job(spark, source, output=output, **options)
-        elif output:
-            result = write_table(job(spark, source, **options), output, name)
-        else:
-            result = job(spark, source, **options)
-        if show:
-            result.show(show, truncate=False)
+    try:
+        with scratch_scope():
+            result = _run(all_jobs()[name], source, output, options)
+            if show:
+                result.show(show, truncate=False)
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"{name}: {error}\n")
+
+
+def _run(job: Job, source: Source, output: str | None, options: Mapping[str, Any]) -> DataFrame:
+    """A job that does not publish tables itself has its result published under its own name."""
+    if "output" in inspect.signature(job).parameters:
+        return job(build_session(), source, output=output, **options)
+    result = job(build_session(), source, **options)
+    return write_table(result, output, job.__name__) if output else result

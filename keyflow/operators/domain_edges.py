@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
-from itertools import accumulate, count, product
+from itertools import accumulate, product
 from math import inf
 from operator import and_
 
@@ -27,7 +27,7 @@ from keyflow.operators.skew import expansion_partitions
 from keyflow.sources.scratch import Saved, read_together, save
 
 HOPS_PER_PASS = 8
-PASSES_BEFORE_SHORTCUT = 3
+SHORTCUT_PASS = 4
 SMALL_PASS_LOOKUPS = 100_000
 LISTED_CODES = 1000
 UNDATED_AGE = 2**31 - 1
@@ -49,24 +49,27 @@ def domain_edges(
     scope = [month] if month else []
     walker = _Walker(prices, rules, month, layout)
     found: list[Saved] = []
-    keys, stride, hops_left = seeds.select(*scope, F.col(KEY).alias("src")), 1, hops or inf
-    long_passes = count()
+    keys = seeds.select(*scope, F.col(KEY).alias("src"))
+    stride, hops_left, long_passes = 1, hops or inf, 0
     while True:
         visited = walker.visit(keys, stride)
         if found:
             visited = visited.join(read_together(found).where("asked"), [*scope, "src"], "left_anti")
         found.append(save(visited, keys=F.count("*"), unasked=F.count_if(~F.col("asked"))))
-        hops_left -= stride
-        if not (hops_left and (unasked := found[-1].measured["unasked"])):
+        unasked, hops_left = found[-1].measured["unasked"], hops_left - stride
+        if not unasked or not hops_left:
             return read_together(found).dropna(subset=["dst"]).drop("asked")
+
         keys = found[-1].rows.where(~F.col("asked")).select(*scope, "src")
         # Every pass reads all known keys, and every hop all keys of its pass: keep the two costs level.
         affordable = max(found[0].measured["keys"] // 4, SMALL_PASS_LOOKUPS) // unasked
         stride = max(1, min(affordable, HOPS_PER_PASS, hops_left))
-        if stride == HOPS_PER_PASS and next(long_passes) == PASSES_BEFORE_SHORTCUT and not month:
-            # A chain this long is mostly written out key by key. Ask about all such keys at once.
-            written_out = exact_candidates(normalize_rules(rules, layout), layout).select("src")
-            keys, stride = keys.unionByName(written_out), 1
+        if stride == HOPS_PER_PASS:
+            long_passes += 1
+            if long_passes == SHORTCUT_PASS and not month:
+                # A chain this long was probably written out key by key. Ask about all such keys at once.
+                written_out = exact_candidates(normalize_rules(rules, layout), layout).select("src")
+                keys, stride = keys.unionByName(written_out), 1
 
 
 class _Domains:
@@ -91,7 +94,8 @@ class _Domains:
                 known = F.array_contains(constant(listed[segment.name], "array<string>"), code)
             else:
                 codes = saved.rows.where(F.col("segment") == segment.name).select(F.col("code").alias(name))
-                self._joins.append((codes, code == F.col(name)))
+                # A finished trail has no code and no rule; its start keeps it off a shared null key.
+                self._joins.append((codes, F.coalesce(code, "_start") == F.col(name)))
                 known = F.isnotnull(name)
             checks.append(F.isnotnull(F.get("_named", place)) | known)
         self.cover_wildcards = reduce(and_, checks)
@@ -104,9 +108,11 @@ class _Domains:
 
 
 def _readings(index: RuleIndex, domains: _Domains) -> Column:
-    """The ways in which the key in ``src`` can fit a rule: a mask, and where each segment starts and ends.
+    """The ways in which the key in ``src`` can fit a rule.
 
-    Keys have no separators and codes can have the wrong width, so one key may split in several ways.
+    Keys have no separators and codes can have the wrong width, so one key may split in several ways. A
+    reading has a mask, the ``_starts`` and ``_widths`` of the segments, and in ``_named`` the same widths
+    with nulls for the wildcards. All readings of a key but the first are ``_extra``.
     """
     by_length = defaultdict(list)
     for named in index.condition_widths:
@@ -124,7 +130,12 @@ def _cut(place: int, widths: str) -> Column:
 
 
 class _Walker:
-    """Follows the rules from any keys, priced or not. With broadcast rules, hops need no shuffle."""
+    """Follows the rules from any keys, priced or not.
+
+    A *trail* is one row: its ``_start``, the key ``src`` at which it stands (null after a dead end) and the
+    keys it has asked about. Trails stay partitioned by their start, so with broadcast rules a hop needs no
+    shuffle.
+    """
 
     def __init__(self, prices: DataFrame, rules: DataFrame, month: str | None, layout: KeyLayout):
         rules, in_force = normalize_rules(rules, layout), F.isnotnull(CONDITIONS)
@@ -156,7 +167,7 @@ class _Walker:
             .withColumn("src", F.col("_start"))
         )
         for hop in range(hops):
-            trails = self._hop(trails, spread=self._scope if hop == 0 else [])
+            trails = self._hop(trails, first=hop == 0)
         tip = F.struct("src", F.lit(False).alias("asked"), F.lit(None).alias("edge"))
         edge = [F.max("edge")[name].alias(name) for name in ("dst", RULE_DATE, "wildcards")]
         return (
@@ -166,12 +177,12 @@ class _Walker:
             .agg(*edge, F.max("asked").alias("asked"))
         )
 
-    def _hop(self, trails: DataFrame, spread: list[str]) -> DataFrame:
-        """One more hop. A key's months share their first lookup, and are ``spread`` over rows only after it."""
+    def _hop(self, trails: DataFrame, first: bool) -> DataFrame:
+        """One more hop. A key's months share their ``first`` lookup, and only then become separate trails."""
         pairs = self._index.probe(trails.select("*", self._readings), self._pattern, self._keep)
         pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | self._keep))
-        for month in spread:
-            pairs = pairs.withColumn(month, F.explode(month))
+        if first:
+            pairs = pairs.withColumns({month: F.explode(month) for month in self._scope})
         step = F.struct("src", F.lit(True).alias("asked"), self._winner.alias("edge"))
         return (
             pairs.groupBy(*self._scope, "_start", "src")

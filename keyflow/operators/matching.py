@@ -8,13 +8,14 @@ once for each mask in use, leaving the masked segments out of the join key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.layout import KeyLayout
 from keyflow.functions.literals import constant
-from keyflow.operators.skew import fits_broadcast, text_bytes
+from keyflow.operators.skew import SALTS_PER_TASK, fits_broadcast, shuffle_partitions, text_bytes
 from keyflow.sources.scratch import save
 
 MASK = "_mask"
@@ -34,9 +35,9 @@ def wildcard_mask(layout: KeyLayout) -> Column:
 class RuleIndex:
     """Normalized rules, written once and measured, ready to be matched any number of times.
 
-    The masks with the fewest rules are broadcast, as many as fit the session's threshold together; the
-    others are joined by shuffle. That keeps the worst join keys out of the shuffle: rules for a whole depot
-    or pack are rare, and all combinations look them up under a handful of keys.
+    The masks with the fewest rules are broadcast, as many as fit together; the others are joined by
+    shuffle. That keeps the worst join keys out of the shuffle: rules for a whole depot or pack are rare, and
+    all combinations look them up under a handful of keys. If broadcasts are off, such masks are salted.
     """
 
     def __init__(self, rules: DataFrame, layout: KeyLayout):
@@ -44,17 +45,21 @@ class RuleIndex:
         widths = F.collect_set(F.struct(*[F.length(name) for name in layout.conditions]))
         saved = save(rules, size=size, widths=widths)
         self.rules = saved.rows
-        self._columns = layout.columns
         self.condition_widths = [tuple(widths) for widths in saved.measured["widths"]]
+        self._columns = layout.columns
         self._masks = sorted({mask_of(widths) for widths in self.condition_widths})
 
-        mask = wildcard_mask(layout)
-        self._broadcast = keyed = self.rules.withColumn(CONDITIONS, F.array(*layout.conditions))
-        self._shuffled_masks: list[int] = []
-        if not fits_broadcast(rules.sparkSession, saved.measured["size"]):
-            self._shuffled_masks = _beyond_broadcast(self.rules.groupBy(mask).agg(size))
-            self._broadcast = keyed.where(~mask.isin(self._shuffled_masks))
-            self._shuffled = keyed.where(mask.isin(self._shuffled_masks)).hint("merge")
+        mask, keyed = wildcard_mask(layout), self.rules.withColumn(CONDITIONS, F.array(*layout.conditions))
+        self._broadcast: DataFrame | None = keyed
+        self._shuffled: DataFrame | None = None
+        if self._masks and not fits_broadcast(rules.sparkSession, saved.measured["size"]):
+            salts = _salts_of_shuffled_masks(self.rules.groupBy(mask).agg(size, F.count("*")))
+            self._salts = constant([salts.get(number) for number in range(self._masks[-1] + 1)], "array<int>")
+            self._broadcast = keyed.where(~mask.isin(list(salts))) if len(salts) < len(self._masks) else None
+            self._shuffled = keyed.select(
+                *[F.col(name).alias(_other(name)) for name in keyed.columns],
+                F.explode(F.sequence(F.lit(0), self._salts[mask] - 1)).alias("_salt"),
+            )
 
     def match(self, combinations: DataFrame) -> DataFrame:
         """Each row of the key master ``combinations`` beside every rule that fits it."""
@@ -68,30 +73,35 @@ class RuleIndex:
         ``pattern`` is an array of segments with nulls where the probe's ``MASK`` has a bit. A probe that
         finds no rule has nulls in the rule columns, or may be left out unless ``keep`` holds.
         """
-        fits = pattern == F.col(CONDITIONS)
-        if self._shuffled_masks and len(self._shuffled_masks) == len(self._masks):
-            return probes.join(self._shuffled, [F.xxhash64(pattern) == F.xxhash64(CONDITIONS), fits], "left")
-        pairs = probes.join(F.broadcast(self._broadcast), fits, "left")
-        if not self._shuffled_masks:
+        rule_columns = [*self.rules.columns, CONDITIONS]
+        if self._broadcast is None:
+            pairs = probes.withColumns(dict.fromkeys(rule_columns, F.lit(None)))
+        else:
+            pairs = probes.join(F.broadcast(self._broadcast), pattern == F.col(CONDITIONS), "left")
+        if self._shuffled is None:
             return pairs
 
-        waiting = F.col(MASK).isin(self._shuffled_masks)
-        # Probes that the broadcast has answered pass through the shuffle under scattered keys.
-        route = F.when(waiting, F.xxhash64(pattern)).otherwise(F.xxhash64(*probes.columns))
-        other = {name: f"_other_{name}" for name in self._shuffled.columns}
-        fits_other = [route == F.xxhash64(other[CONDITIONS]), pattern == F.col(other[CONDITIONS])]
+        salts, scattered = self._salts[F.col(MASK)], F.xxhash64(*probes.columns)
+        # Probes that have their answer already pass through the shuffle under scattered keys.
+        route = F.when(salts.isNotNull(), F.xxhash64(pattern, F.pmod(scattered, salts))).otherwise(scattered)
+        conditions = F.col(_other(CONDITIONS))
+        fits = [route == F.xxhash64(conditions, F.col("_salt").cast("bigint")), pattern == conditions]
         return (
-            pairs.where(waiting | keep | F.isnotnull(CONDITIONS))
-            .join(self._shuffled.withColumnsRenamed(other), fits_other, "left")
-            .select(*probes.columns, *[F.coalesce(name, renamed).alias(name) for name, renamed in other.items()])
+            pairs.where(salts.isNotNull() | keep | F.isnotnull(CONDITIONS))
+            .join(self._shuffled.hint("merge"), fits, "left")
+            .select(*probes.columns, *[F.coalesce(name, _other(name)).alias(name) for name in rule_columns])
         )
 
 
-def _beyond_broadcast(mask_sizes: DataFrame) -> list[int]:
-    """The masks that are left over when the smallest ones have filled one broadcast."""
-    left_over, total = [], 0
-    for mask, size in sorted(mask_sizes.collect(), key=lambda row: row[1]):
+def _other(column: str) -> str:
+    return f"_other_{column}"
+
+
+def _salts_of_shuffled_masks(mask_sizes: DataFrame) -> dict[int, int]:
+    """The masks that are left when the smallest have filled one broadcast, each with its number of salts."""
+    spark, salts, total = mask_sizes.sparkSession, {}, 0
+    for mask, size, rules in sorted(mask_sizes.collect(), key=lambda row: row[1]):
         total += size
-        if not fits_broadcast(mask_sizes.sparkSession, total):
-            left_over.append(mask)
-    return left_over
+        if not fits_broadcast(spark, total):
+            salts[mask] = ceil(SALTS_PER_TASK * shuffle_partitions(spark) / rules)
+    return salts

@@ -15,7 +15,8 @@ from keyflow.sources.tables import Source, load
 
 
 def _requests_for(spark: SparkSession, source: Source, listing: str) -> DataFrame:
-    return load(spark, source, "browse_requests").where(F.col("listing") == listing)
+    requests = load(spark, source, "browse_requests", "request_id", "listing", "search_text", "page", "per_page")
+    return requests.where(F.col("listing") == listing)
 
 
 def browse_users_pages(spark: SparkSession, source: Source) -> DataFrame:

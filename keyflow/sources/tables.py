@@ -16,7 +16,8 @@ Source = str | Mapping[str, str]
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "csv": {"header": "true", "escape": '"'},
+    # Only a field with nothing in it is null; a quoted empty one is a blank code, not a wildcard.
+    "csv": {"header": "true", "escape": '"', "nullValue": "\0"},
     "json": {"primitivesAsString": "true"},
 }
 

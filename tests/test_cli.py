@@ -46,6 +46,13 @@ def test_bad_arguments_end_with_a_usage_error(arguments):
         main(["login_lockouts", *arguments])
 
 
+def test_a_missing_column_is_named(tmp_path, capsys):
+    folder = write_tables(tmp_path)
+    with pytest.raises(SystemExit, match="1"):
+        main(["price_key_master", "--table", f"price_data={folder}/allow_list.parquet"])
+    assert "lacks the column(s) ['depot', 'sku']" in capsys.readouterr().err
+
+
 def test_every_job_explains_itself():
     parser = build_parser()
     for name in all_jobs():

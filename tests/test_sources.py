@@ -72,6 +72,11 @@ def test_text_files_keep_leading_zeros(spark, tmp_path, name, text):
         load(spark, source, "price_data")
 
 
+def test_a_csv_file_tells_a_blank_code_from_a_wildcard(spark, tmp_path):
+    (tmp_path / "rules.csv").write_text('blank,wildcard,quoted\n"",,"a""b"\n')
+    assert_rows(read_table(spark, str(tmp_path / "rules.csv")), [("", None, 'a"b')])
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     folder, kept = Path(shared_folder(spark)), materialize(spark.range(3))
     before = set(folder.iterdir())
