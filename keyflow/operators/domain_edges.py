@@ -9,6 +9,7 @@ each of them takes several hops at once.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate, product
 from math import inf
@@ -39,15 +40,17 @@ def domain_edges(
     seeds: DataFrame,
     hops: int | None = None,
     month: str | None = None,
+    keep: Sequence[str] = (),
     layout: KeyLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """The edges in force on the chains from ``seeds``, or at least on their first ``hops`` hops.
 
     ``month`` names a column of ``seeds`` that holds first days of months. Each month then has its own
-    edges, from the rules that are undated or dated on or before that day.
+    edges, from the rules that are undated or dated on or before that day. ``keep`` names columns of the
+    winning rule to show with each edge.
     """
     scope = [month] if month else []
-    walker = _Walker(prices, rules, month, layout)
+    walker = _Walker(prices, rules, month, keep, layout)
     found: list[Saved] = []
     keys = seeds.select(*scope, F.col(KEY).alias("src"))
     stride, hops_left, long_passes = 1, hops or inf, 0
@@ -137,7 +140,7 @@ class _Walker:
     shuffle.
     """
 
-    def __init__(self, prices: DataFrame, rules: DataFrame, month: str | None, layout: KeyLayout):
+    def __init__(self, prices: DataFrame, rules: DataFrame, month: str | None, keep: Sequence[str], layout: KeyLayout):
         rules, in_force = normalize_rules(rules, layout), F.isnotnull(CONDITIONS)
         if month:
             rules = rules.withColumn("_first_month", F.date_add(F.last_day(F.date_sub(RULE_DATE, 1)), 1))
@@ -152,9 +155,10 @@ class _Walker:
         self._readings = F.inline_outer(_readings(self._index, self._domains))
         self._pattern = F.array(*[_cut(place, "_named") for place in places])
         # One probe per key stays even without a rule, so that the trail survives a dead end.
-        self._keep = ~F.col("_extra").eqNullSafe(True)
+        self._stays = ~F.col("_extra").eqNullSafe(True)
         dst = F.concat(*[F.coalesce(layout.targets[place], _cut(place, "_widths")) for place in places])
-        candidate = F.struct("_age", dst.alias("dst"), "wildcards", RULE_DATE)
+        candidate = F.struct("_age", dst.alias("dst"), "wildcards", RULE_DATE, *keep)
+        self._edge_columns = ["dst", RULE_DATE, "wildcards", *keep]
         self._winner = F.min(F.when(in_force & self._domains.cover_wildcards, candidate))
 
     def visit(self, keys: DataFrame, hops: int) -> DataFrame:
@@ -169,7 +173,7 @@ class _Walker:
         for hop in range(hops):
             trails = self._hop(trails, first=hop == 0)
         tip = F.struct("src", F.lit(False).alias("asked"), F.lit(None).alias("edge"))
-        edge = [F.max("edge")[name].alias(name) for name in ("dst", RULE_DATE, "wildcards")]
+        edge = [F.max("edge")[name].alias(name) for name in self._edge_columns]
         return (
             trails.select(*self._scope, F.inline(F.concat("_trail", F.array(tip))))
             .where(F.isnotnull("src"))
@@ -179,8 +183,8 @@ class _Walker:
 
     def _hop(self, trails: DataFrame, first: bool) -> DataFrame:
         """One more hop. A key's months share their ``first`` lookup, and only then become separate trails."""
-        pairs = self._index.probe(trails.select("*", self._readings), self._pattern, self._keep)
-        pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | self._keep))
+        pairs = self._index.probe(trails.select("*", self._readings), self._pattern, self._stays)
+        pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | self._stays))
         if first:
             pairs = pairs.withColumns({month: F.explode(month) for month in self._scope})
         step = F.struct("src", F.lit(True).alias("asked"), self._winner.alias("edge"))

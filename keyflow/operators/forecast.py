@@ -26,7 +26,7 @@ def forecast_demand(
     A single product's months are too noisy to show a season, so the season is learned from the whole
     market: the mean total of each calendar month. A product is forecast its share of the market over the
     months since its own history began. ``actual_qty`` and ``baseline_qty``, the mean of the last twelve
-    months, are there to judge the forecast.
+    months, are there to measure the forecast against.
     """
     start = F.trunc(F.lit(first_month), "month")
     month, qty = F.col("month"), F.col("qty")

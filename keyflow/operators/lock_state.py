@@ -23,7 +23,7 @@ from keyflow.operators.relational import union_rows
 from keyflow.operators.skew import is_hot, skew_join
 from keyflow.sources.scratch import materialize, save
 
-LAST_POINTERS = 100_000
+LAST_POINTERS = 50_000
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Finding the rules that need their owners' attention. Wildcards stand for the priced combinations."""
+"""Finding the rules that need their owners' attention."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.text import first_that_fits
+from keyflow.operators.domain_edges import domain_edges
 from keyflow.operators.edges import EDGE_COLUMNS, apply_rules, edge_columns, exact_candidates, latest_edges
 from keyflow.operators.graph import find_cycles
+from keyflow.operators.keys import KEY, keyed_rows
 from keyflow.operators.matching import RuleIndex
 from keyflow.operators.relational import cap_per_key, count_copies, union_rows
+from keyflow.operators.resolution import priced_pairs
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, priced_combinations
 from keyflow.operators.skew import skew_join
-from keyflow.sources.scratch import materialize, read_together, save
+from keyflow.sources.scratch import Saved, materialize, read_together, save
 
 
 def tie_conflicts(candidates: DataFrame) -> DataFrame:
@@ -62,28 +65,49 @@ def rule_effects(prices: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAUL
 
 
 def propose_withdrawals(prices: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """A small set of distinct rules without which no chain is circular.
+    """A small set of distinct rules without which no chain is circular, under observed or domain wildcards.
 
     Every cycle gives up one rule, as in a greedy set cover. That can bring superseded rules back into force
     and close new cycles, so the choice is repeated until none is left. Rules that differ only in their date
     go together. ``repair_step`` is the repetition that chose a rule, ``cycles`` those it lay on at the time.
     """
-    named = normalize_rules(rules, layout).distinct().withColumn("_rule", F.struct(*layout.codes))
-    newest = named.groupBy(*layout.codes, "_rule").agg(F.max(RULE_DATE).alias(RULE_DATE))
-    remaining = candidates = materialize(apply_rules(priced_combinations(prices, layout), newest, layout, ["_rule"]))
-    steps = []
-    while True:
-        chosen = _one_rule_per_cycle(remaining).withColumn("repair_step", F.lit(len(steps) + 1))
-        steps.append(save(chosen, rules=F.count("*")))
-        if not steps[-1].measured["rules"]:
-            return named.join(read_together(steps), "_rule").drop("_rule")
-        remaining = skew_join(candidates, read_together(steps).select("_rule"), "_rule", "left_anti")
-
-
-def _one_rule_per_cycle(candidates: DataFrame) -> DataFrame:
-    """Prefer the rule on the most cycles, then one with few rules behind it, then the narrowest and newest."""
-    rivals = count_copies(candidates.select("src"), "rivals")
-    edges = materialize(latest_edges(candidates).join(rivals, "src"))
+    pairs, rule = priced_pairs(prices), F.struct(*layout.codes)
+    named = normalize_rules(rules, layout).distinct().withColumn("_rule", rule)
+    newest = materialize(named.groupBy(*layout.codes, "_rule").agg(F.max(RULE_DATE).alias(RULE_DATE)))
+    candidates = materialize(apply_rules(priced_combinations(pairs, layout), newest, layout, ["_rule"]))
+    steps: list[Saved] = []
+    explored: list[DataFrame] = []
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, read_together(steps).select("_rule"), "_rule", "left_anti") if steps else rows
+
+    def observed_graph() -> DataFrame:
+        offered = remaining(candidates)
+        return materialize(latest_edges(offered).join(count_copies(offered.select("src"), "rivals"), "src"))
+
+    def domain_graph() -> DataFrame:
+        seeds = keyed_rows(pairs)
+        if explored:
+            # A new cycle can only lie behind a key that has lost its rule.
+            orphaned = skew_join(union_rows(*explored), read_together(steps).select("_rule"), "_rule", "left_semi")
+            seeds = orphaned.select(F.col("src").alias(KEY))
+        edges = domain_edges(pairs, remaining(newest), seeds, keep=layout.codes, layout=layout)
+        explored.append(edges.withColumns({"_rule": rule, "rivals": F.lit(1)}))
+        return explored[-1]
+
+    while not steps or steps[-1].measured["rules"]:
+        # Domain wildcards cost more to follow, so they are looked at only when observed ones close no cycle.
+        for graph in (observed_graph, domain_graph):
+            choice = _one_rule_per_cycle(graph()).withColumn("repair_step", F.lit(len(steps) + 1))
+            chosen = save(choice, rules=F.count("*"))
+            if chosen.measured["rules"]:
+                break
+        steps.append(chosen)
+    return named.join(read_together(steps), "_rule").drop("_rule")
+
+
+def _one_rule_per_cycle(edges: DataFrame) -> DataFrame:
+    """Prefer the rule on the most cycles, then one with few ``rivals`` behind it, then the narrowest and newest."""
     circular = edges.join(find_cycles(edges).select(F.col("node").alias("src"), "cycle_id"), "src")
     coverage = circular.groupBy("_rule").agg(F.count_distinct("cycle_id").alias("cycles"))
     preference = [F.desc("cycles"), "rivals", "wildcards", F.desc_nulls_last(RULE_DATE), "_rule"]

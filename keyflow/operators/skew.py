@@ -52,6 +52,11 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts ``table`` of its own accord when it is joined."""
+    return planned_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
 def expansion_partitions(rows: DataFrame) -> int:
     """How many partitions ``rows`` need before a step that turns each row into many.
 
@@ -89,7 +94,7 @@ def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     key = [on] if isinstance(on, str) else list(on)
-    if planned_bytes(table) <= broadcast_threshold(rows.sparkSession):
+    if will_be_broadcast(table):
         return rows.join(table, key, how)
     return salted_join(rows, table, key, how)
 

@@ -47,8 +47,9 @@ def flip_node_universe(spark: SparkSession, source: Source) -> DataFrame:
 
 @scratch_scope()
 def flip_resolve_all_nodes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """The chain of every key in the graph, priced or not, published as ``mapping`` for later lookups."""
-    return write_table(graph.resolve_all_nodes(observed_edges(*prices_and_rules(spark, source))), output, "mapping")
+    """The chain of every key in the graph, priced or not, published as ``node_mapping`` for later lookups."""
+    mapping = graph.resolve_all_nodes(observed_edges(*prices_and_rules(spark, source)))
+    return write_table(mapping, output, "node_mapping")
 
 
 def flip_reachable_keys(spark: SparkSession, source: Source, *, max_depth: int = 8) -> DataFrame:

@@ -16,7 +16,7 @@ from keyflow.operators.relational import preview
 from keyflow.operators.resolution import Wildcards, resolve_flips
 from keyflow.operators.rules import RULE_DATE
 from keyflow.plans.inputs import prices_and_rules
-from keyflow.sources.publish import write_table
+from keyflow.sources.publish import Publication, write_table
 from keyflow.sources.scratch import new_location, scratch_scope
 from keyflow.sources.tables import Source, load
 
@@ -79,23 +79,31 @@ def flip_resolve_time_budget(
 def flip_resolve_resume(
     spark: SparkSession, source: Source, *, output: str | None = None, stop_after: int = 8
 ) -> DataFrame:
-    """A resolution in two runs: one that stops at a hop limit and saves, and one that finishes from the files."""
+    """Finish the stopped resolution at ``output`` from its files.
+
+    If there is none, a first run that stops after ``stop_after`` hops saves one.
+    """
     location = output or new_location(spark)
-    stored_resolution.begin_resolution(*prices_and_rules(spark, source), location, max_depth=stop_after)
+    if "walks" not in Publication(spark, location):
+        stored_resolution.begin_resolution(*prices_and_rules(spark, source), location, max_depth=stop_after)
     return stored_resolution.resume_resolution(spark, location)
 
 
 def flip_mapping_merge(
     spark: SparkSession, source: Source, *, output: str | None = None, new_from: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """What the rules and prices from ``new_from`` on change in the stored mapping of the earlier ones."""
+    """Refresh the mapping stored at ``output`` from all rules and prices, and tell what changed.
+
+    If there is none, the rules and prices from before ``new_from`` give the first one.
+    """
     prices, rules = load(spark, source, "price_data", "depot", "sku", "price_date"), load(spark, source, "flip_rules")
 
     def earlier(day: str) -> Column:
         return F.isnull(day) | (F.col(day) < new_from)
 
     location = output or new_location(spark)
-    stored_resolution.store_mapping(prices.where(earlier("price_date")), rules.where(earlier(RULE_DATE)), location)
+    if "mapping" not in Publication(spark, location):
+        stored_resolution.store_mapping(prices.where(earlier("price_date")), rules.where(earlier(RULE_DATE)), location)
     return stored_resolution.refresh_mapping(prices, rules, location)
 
 

@@ -8,12 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.times import HOUR, floored, micros, shifted
+from keyflow.functions.times import HOUR, SECOND, floored, micros, shifted
 from keyflow.operators.access import filter_allowed
 from keyflow.operators.events import with_principal
 from keyflow.operators.lock_state import LockoutPolicy
 from keyflow.operators.lockouts import detect_lockouts, last_per_key
 from keyflow.operators.sessions import SESSION_TIMEOUT, label_sessions
+from keyflow.operators.skew import will_be_broadcast
 from keyflow.sources.publish import Append, Publication, Upsert, Write
 from keyflow.sources.scratch import materialize, scratch_scope
 from keyflow.streaming.runner import Effect, StreamJob
@@ -27,7 +28,7 @@ def _is_late(allowed_delay: timedelta) -> Column:
 
 
 class EventTimeJob(StreamJob):
-    """Judges each account's events in time order and appends the verdicts to ``result_table``.
+    """Decides each account's events in time order and appends the verdicts to ``result_table``.
 
     The *watermark* is the latest arrival less the allowed delay: no event from before it can still come on
     time. Events wait in ``pending`` until it passes them; those that come after it go to ``late``. The table
@@ -42,7 +43,7 @@ class EventTimeJob(StreamJob):
         self.allowed_delay = allowed_delay
 
     @abstractmethod
-    def judge(self, events: DataFrame) -> DataFrame:
+    def decide(self, events: DataFrame) -> DataFrame:
         """The batch operator."""
 
     @abstractmethod
@@ -61,7 +62,7 @@ class EventTimeJob(StreamJob):
         return Effect(writes, {"watermark": watermark})
 
     def finish(self) -> Publication:
-        """Judge the events that are still waiting. Whatever arrives after this is late."""
+        """Decide the events that are still waiting. Whatever arrives after this is late."""
         tables = self.published()
         if tables.progress.get("watermark", END_OF_TIME) < END_OF_TIME:
             with scratch_scope():
@@ -75,7 +76,7 @@ class EventTimeJob(StreamJob):
             remembered = tables.read("memory").join(events.select("principal").distinct(), "principal", "left_semi")
             events = events.unionByName(self.recap(remembered))
         is_new = F.unix_micros("ts") >= tables.progress.get("watermark", START_OF_TIME)
-        verdicts = materialize(self.judge(events).where(is_new))
+        verdicts = materialize(self.decide(events).where(is_new))
         return {
             self.result_table: Append(verdicts),
             "memory": Upsert(last_per_key(verdicts), ["principal"]),
@@ -98,7 +99,7 @@ class LockoutStream(EventTimeJob):
         super().__init__(spark, output, allowed_delay)
         self.policy = policy
 
-    def judge(self, events: DataFrame) -> DataFrame:
+    def decide(self, events: DataFrame) -> DataFrame:
         return detect_lockouts(events, self.policy)
 
     def recap(self, last_verdicts: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ class SessionLabelStream(EventTimeJob):
         super().__init__(spark, output, allowed_delay)
         self.timeout = timeout
 
-    def judge(self, events: DataFrame) -> DataFrame:
+    def decide(self, events: DataFrame) -> DataFrame:
         return label_sessions(events, self.timeout)
 
     def recap(self, last_verdicts: DataFrame) -> DataFrame:
@@ -150,19 +151,19 @@ class AdminLoginCounts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         """Two deliveries of an event that are both on time are at most the allowed delay apart."""
         counted = F.col("kind").isin("success", "failure", "service_error") & ~_is_late(self.allowed_delay)
-        return (
-            filter_allowed(with_principal(stream.where(counted)), self.allow_list)
-            .withWatermark("received_at", f"{micros(self.allowed_delay) + 1000} microseconds")
-            .dropDuplicatesWithinWatermark(["event_id"])
-        )
+        events = with_principal(stream.where(counted))
+        if will_be_broadcast(self.allow_list):
+            # Filtering this early keeps the state small, but a shuffle here would gather a hot account.
+            events = filter_allowed(events, self.allow_list)
+        delay = f"{micros(self.allowed_delay + SECOND)} microseconds"
+        return events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         key, success = ["principal", "hour_start"], F.col("kind") == "success"
-        counts = materialize(
-            batch.groupBy("principal", floored("ts", HOUR).alias("hour_start")).agg(
-                F.count_if(success).alias("successes"), F.count_if(~success).alias("failures")
-            )
+        hourly = batch.groupBy("principal", floored("ts", HOUR).alias("hour_start")).agg(
+            F.count_if(success).alias("successes"), F.count_if(~success).alias("failures")
         )
+        counts = filter_allowed(materialize(hourly), self.allow_list)
         if "counts" in tables:
             so_far = tables.read("counts").join(counts, key, "left_semi").unionByName(counts)
             counts = so_far.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("successes", "failures")])

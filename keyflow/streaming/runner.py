@@ -1,6 +1,6 @@
 """Running a file stream into published tables, applying each micro-batch exactly once.
 
-The jobs keep their state in tables and judge each micro-batch with the batch operators. Per-key state
+The jobs keep their state in tables and process each micro-batch with the batch operators. Per-key state
 functions would send all rows of a hot key to one task; the batch operators split them.
 """
 

@@ -150,6 +150,12 @@ def test_withdrawing_the_proposed_rules_leaves_no_cycle(spark, data_dir, tmp_pat
     kept = [rule for rule in rules if (*[code and code.strip(" ") for code in rule[:8]], rule[8]) not in withdrawn]
     assert 0 < len(withdrawn) < len(circular_keys(prices, rules)) / 3
     assert not circular_keys(prices, kept)
+    assert "cycle" not in {row[-1] for row in expected_resolution(prices, kept)}
+
+
+def test_a_repair_also_breaks_a_cycle_through_unpriced_keys(spark, tmp_path):
+    folder = write_tables(tmp_path, price_data=[("D001", "00010000001")], flip_rules=succession("0001", "0002", "0001"))
+    assert_rows(flip_cycle_repair(spark, folder), [(*succession("0001", "0002")[0], 1, 1)])
 
 
 def test_a_repair_withdraws_the_shared_rule_and_the_cycle_it_was_hiding(spark, tmp_path):
