@@ -28,7 +28,7 @@ from keyflow.sources.files import Folder
 from keyflow.sources.scratch import new_location
 
 MANIFESTS = "_published"
-UPSERTS_BEFORE_REWRITE = 16
+WRITES_BEFORE_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,8 @@ class Upsert:
 
 
 Write = DataFrame | Append | Upsert
+# A table in a manifest: its schema, its settled folders, and those of its recent appends and upserts.
+Entry = dict[str, Any]
 
 
 class Publication:
@@ -93,64 +95,86 @@ class Publication:
         self._current = manifest
         return self
 
-    def _write(self, table: str, write: Write, version: int) -> dict[str, Any]:
+    def register(self, table: str, name: str) -> DataFrame:
+        """Point the catalog table ``name`` at the rows that last replaced ``table``, in one catalog update."""
+        rows, folders = self.read(table), self._folders(table)
+        if len(folders) != 1 or self._current["tables"][table]["upserts"]:
+            raise ValueError(f"Table '{table}' was appended to or upserted; replace it before registering it")
+        path = Folder(self.spark, f"{self.location}/{table}/{folders[0]}").qualified()
+        if not self.spark.catalog.tableExists(name):
+            return self.spark.catalog.createTable(name, path, "parquet", rows.schema)
+        if self.spark.table(name).dtypes != rows.dtypes:
+            raise ValueError(f"Catalog table {name} exists with other columns than '{table}'")
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{quoted}'", args={"name": name})
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def unused_folders(self) -> list[str]:
+        """For a retention job: the folders of earlier versions and of stopped writes. Ask while nothing writes."""
+        return [
+            f"{self.location}/{table}/{folder}"
+            for table in self._current["tables"]
+            for folder in sorted({*Folder(self.spark, f"{self.location}/{table}").names()} - {*self._folders(table)})
+        ]
+
+    def _folders(self, table: str) -> list[str]:
+        entry = self._current["tables"][table]
+        return [*entry["folders"], *entry["appends"], *entry["upserts"]]
+
+    def _write(self, table: str, write: Write, version: int) -> Entry:
         """Write the data files and return the table's entry for the next manifest."""
         rows = write if isinstance(write, DataFrame) else write.rows
-        blank = {"schema": rows.schema.jsonValue(), "folders": [], "upserts": []}
-        entry = blank if isinstance(write, DataFrame) else self._current["tables"].get(table, blank)
+        blank = {"schema": rows.schema.jsonValue(), "folders": [], "appends": [], "upserts": []}
+        if isinstance(write, DataFrame):
+            return {**blank, "folders": [self._new_folder(table, rows)]}
+
+        entry = self._current["tables"].get(table, blank)
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
         if stored != dict(rows.dtypes):
             raise ValueError(f"Table '{table}' has the columns {stored}, not {dict(rows.dtypes)}")
-        if not isinstance(write, Upsert):
-            return {**entry, "folders": [*entry["folders"], self._new_folder(table, rows)]}
-
-        deleted = F.lit(False) if write.delete_if is None else write.delete_if.eqNullSafe(True)
-        folder = self._new_folder(table, rows.withColumns({"_version": F.lit(version), "_deleted": deleted}))
-        entry = {**entry, "key": list(write.key), "upserts": [*entry["upserts"], folder]}
-        if len(entry["upserts"]) > UPSERTS_BEFORE_REWRITE:
-            return self._write(table, self._rows(table, entry), version)
-        return entry
+        if isinstance(write, Append):
+            return self._append(table, entry, rows)
+        return self._upsert(table, entry, write, version)
+
+    def _append(self, table: str, entry: Entry, rows: DataFrame) -> Entry:
+        """Every so often the recent appends go into one folder, so that a long stream leaves few."""
+        if len(entry["appends"]) < WRITES_BEFORE_MERGE:
+            return {**entry, "appends": [*entry["appends"], self._new_folder(table, rows)]}
+        recent = self._scan(table, entry["appends"], rows.schema).unionByName(rows)
+        return {**entry, "folders": [*entry["folders"], self._new_folder(table, recent)], "appends": []}
+
+    def _upsert(self, table: str, entry: Entry, upsert: Upsert, version: int) -> Entry:
+        """Only the changed rows are written; every so often the table is rewritten with them merged in."""
+        deleted = F.lit(False) if upsert.delete_if is None else upsert.delete_if.eqNullSafe(True)
+        marked = upsert.rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
+        entry = {**entry, "key": list(upsert.key), "upserts": [*entry["upserts"], self._new_folder(table, marked)]}
+        if len(entry["upserts"]) <= WRITES_BEFORE_MERGE:
+            return entry
+        return self._write(table, self._rows(table, entry), version)
 
     def _new_folder(self, table: str, rows: DataFrame) -> str:
         name = uuid4().hex
         rows.write.parquet(f"{self.location}/{table}/{name}")
         return name
 
-    def _rows(self, table: str, entry: Mapping[str, Any]) -> DataFrame:
-        def scan(folders: Sequence[str], columns: StructType) -> DataFrame:
-            paths = [f"{self.location}/{table}/{folder}" for folder in folders]
-            return self.spark.read.schema(columns).parquet(*paths)
+    def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{table}/{folder}" for folder in folders])
 
-        schema = StructType.fromJson(entry["schema"])
+    def _rows(self, table: str, entry: Entry) -> DataFrame:
+        schema, plain = StructType.fromJson(entry["schema"]), [*entry["folders"], *entry["appends"]]
         if not entry["upserts"]:
-            return scan(entry["folders"], schema)
+            return self._scan(table, plain, schema)
         marked = StructType(list(schema)).add("_version", "integer").add("_deleted", "boolean")
-        upserts = scan(entry["upserts"], marked)
+        upserts = self._scan(table, entry["upserts"], marked)
         newest = upserts.groupBy(*entry["key"]).agg(F.max_by(F.struct("*"), "_version").alias("_row"))
         current = newest.select("_row.*").where(~F.col("_deleted")).select(*schema.names)
-        if not entry["folders"]:
+        if not plain:
             return current
-        return current.unionByName(scan(entry["folders"], schema).join(upserts, entry["key"], "left_anti"))
-
-    def register(self, table: str, name: str) -> DataFrame:
-        """Point the catalog table ``name`` at the rows that last replaced ``table``, in one catalog update."""
-        rows, entry = self.read(table), self._current["tables"][table]
-        if entry["upserts"] or len(entry["folders"]) != 1:
-            raise ValueError(f"Table '{table}' was appended to or upserted; replace it before registering it")
-        path = Folder(self.spark, f"{self.location}/{table}/{entry['folders'][0]}").qualified()
-        if not self.spark.catalog.tableExists(name):
-            return self.spark.catalog.createTable(name, path, "parquet", rows.schema)
-        if self.spark.table(name).dtypes != rows.dtypes:
-            raise ValueError(f"Catalog table {name} exists with other columns than '{table}'")
-        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{quoted}'", args={"name": name})
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        return current.unionByName(self._scan(table, plain, schema).join(upserts, entry["key"], "left_anti"))
 
 
-def write_table(
-    rows: DataFrame, location: str | None, table: str, catalog_name: str | None = None
-) -> DataFrame:
+def write_table(rows: DataFrame, location: str | None, table: str, catalog_name: str | None = None) -> DataFrame:
     """Replace ``table`` at ``location`` by ``rows``, optionally under a catalog name, and read it back."""
     publication = Publication(rows.sparkSession, location).commit({table: rows})
     return publication.register(table, catalog_name) if catalog_name else publication.read(table)

@@ -23,7 +23,7 @@ def backfill(
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     order = F.hash(*rows.columns) if order is None else order
-    feed = Publication(job.spark, f"{job.output}/_backfill")
+    feed = Publication(job.spark, f"{job.tables.location}/_backfill")
     if "borders" not in feed.progress:
         quantiles = [part / batches for part in range(batches)]
         borders = rows.agg(F.percentile_approx(order, quantiles, 100)).first()[0] or [0]

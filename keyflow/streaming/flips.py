@@ -22,8 +22,8 @@ class EdgeStream(StreamJob):
 
     def __init__(self, prices: DataFrame, output: str | None = None):
         super().__init__(prices.sparkSession, output)
-        if "combinations" not in (tables := self.published()):
-            tables.commit({"combinations": priced_combinations(prices)})
+        if "combinations" not in self.tables:
+            self.tables.commit({"combinations": priced_combinations(prices)})
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         candidates = apply_rules(tables.read("combinations"), contenders(normalize_rules(batch)))
@@ -41,8 +41,8 @@ class DemandStream(StreamJob):
 
     def __init__(self, resolution: DataFrame, output: str | None = None):
         super().__init__(resolution.sparkSession, output)
-        if "mapping" not in (tables := self.published()):
-            tables.commit({"mapping": changed_only(resolution).select(KEY, FINAL)})
+        if "mapping" not in self.tables:
+            self.tables.commit({"mapping": changed_only(resolution).select(KEY, FINAL)})
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         totals = demand_totals(batch, tables.read("mapping"))

@@ -63,7 +63,7 @@ class EventTimeJob(StreamJob):
 
     def finish(self) -> Publication:
         """Decide the events that are still waiting. Whatever arrives after this is late."""
-        tables = self.published()
+        tables = self.tables
         if tables.progress.get("watermark", END_OF_TIME) < END_OF_TIME:
             with scratch_scope():
                 tables.commit(self._release(tables.read("pending"), END_OF_TIME, tables), watermark=END_OF_TIME)

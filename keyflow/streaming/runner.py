@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.sources.publish import Publication, Write
 from keyflow.sources.schemas import SCHEMAS, ddl
-from keyflow.sources.scratch import new_location, scratch_scope
+from keyflow.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -29,17 +29,13 @@ class Effect:
 
 
 class StreamJob(ABC):
-    """Reads Parquet files of ``input_table`` as they arrive, and keeps the tables at ``output`` current."""
+    """Reads Parquet files of ``input_table`` as they arrive, and keeps the ``tables`` at ``output`` current."""
 
     input_table: str
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
-        self.output = output or new_location(spark)
-
-    def published(self) -> Publication:
-        """The job's tables as of now."""
-        return Publication(self.spark, self.output)
+        self.tables = Publication(spark, output)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Streaming operators to run before ``apply``."""
@@ -56,22 +52,21 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.foreachBatch(self.commit_batch)
-            .option("checkpointLocation", f"{self.output}/_stream")
+            .option("checkpointLocation", f"{self.tables.location}/_stream")
             .trigger(**trigger)
             .start()
         )
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch's effect together with its id, so that a batch repeated after a stop is skipped."""
-        tables = self.published()
-        if batch_id <= tables.progress.get("batch_id", -1):
+        if batch_id <= self.tables.progress.get("batch_id", -1):
             # Stateful operators upstream only commit their state if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            effect = self.apply(batch, tables)
-            tables.commit(effect.writes, batch_id=batch_id, **effect.progress)
+            effect = self.apply(batch, self.tables)
+            self.tables.commit(effect.writes, batch_id=batch_id, **effect.progress)
 
     def finish(self) -> Publication:
         """Declare that the input has ended, and return the final tables."""
-        return self.published()
+        return self.tables

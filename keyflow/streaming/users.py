@@ -25,8 +25,8 @@ class UserRequestStream(StreamJob):
     def __init__(self, stored: Tables, output: str | None = None):
         super().__init__(stored.child.sparkSession, output)
         self.groups = stored.parent
-        if USERS.name not in (tables := self.published()):
-            tables.commit({USERS.name: stored.child.select(*USERS.columns)})
+        if USERS.name not in self.tables:
+            self.tables.commit({USERS.name: stored.child.select(*USERS.columns)})
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         parsed = parse_requests(batch.where(asks(USERS)))

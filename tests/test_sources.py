@@ -37,7 +37,7 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 
 def test_upserts_read_the_same_before_and_after_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(publish, "UPSERTS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(publish, "WRITES_BEFORE_MERGE", 2)
     tables = Publication(spark, str(tmp_path)).commit({"pairs": frame(spark, PAIRS, ["a0", "b0", "c0"])})
     expected = dict(["a0", "b0", "c0"])
     for rows in (["a1", "b-", "d1"], ["b2", "d-"], ["a-", "x-"], ["a4"]):
@@ -46,10 +46,14 @@ def test_upserts_read_the_same_before_and_after_a_rewrite(spark, tmp_path, monke
         assert_rows(read_table(spark, f"{tmp_path}/pairs"), [row for row in expected.items() if row[1] != "-"])
 
 
-def test_appends_must_keep_the_columns(spark, tmp_path):
-    rows = frame(spark, PAIRS, ["a1"])
-    tables = Publication(spark, str(tmp_path)).commit({"log": Append(rows)}).commit({"log": Append(rows)})
-    assert_rows(tables.read("log"), ["a1", "a1"])
+def test_appends_are_merged_without_loss_and_must_keep_the_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "WRITES_BEFORE_MERGE", 2)
+    rows, tables = frame(spark, PAIRS, ["a1"]), Publication(spark, str(tmp_path))
+    for count in range(1, 5):
+        assert_rows(tables.commit({"log": Append(rows)}).read("log"), ["a1"] * count)
+    unused = tables.unused_folders()
+    assert len(unused) == 2
+    assert not any(folder in file for folder in unused for file in tables.read("log").inputFiles())
     with pytest.raises(ValueError, match="columns"):
         tables.commit({"log": Append(rows.drop("value"))})
 

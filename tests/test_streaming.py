@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyflow.operators.relation import Tables
+from keyflow.sources.publish import Publication
 from keyflow.streaming.backfill import backfill
 from keyflow.streaming.flips import DemandStream, EdgeStream
 from keyflow.streaming.logins import AdminLoginCounts, LockoutStream, SessionLabelStream
@@ -23,7 +24,7 @@ def deliver(tmp_path):
     def run(job, rows):
         pq.write_table(arrow_table(job.input_table, rows), tmp_path / f"{uuid4().hex}.parquet")
         job.start(str(tmp_path)).awaitTermination()
-        return job.published()
+        return Publication(job.spark, job.tables.location)
 
     return run
 
@@ -45,10 +46,11 @@ def stop_once_after_publishing(job, batch_to_stop: int) -> None:
     job.commit_batch = commit_and_stop
 
 
-def test_a_lock_outlives_its_batch_and_late_events_are_set_aside(spark, deliver):
+def test_a_lock_outlives_a_restart_and_late_events_are_set_aside(spark, deliver):
     job = LockoutStream(spark)
     tables = deliver(job, [*[event(n, n, "failure") for n in range(5)], event(7, 66, "failure")])
     assert tables.read("outcomes").count() == 5
+    job = LockoutStream(spark, tables.location)
     deliver(job, [event(7, 66, "failure"), event(5, 6, "success", delay=60), event(6, 20, "success", delay=61)])
     tables = job.finish()
     last = tables.read("outcomes").where("event_id >= 4").select("event_id", "outcome", "lock_until")
