@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -54,7 +55,8 @@ def test_a_missing_column_is_named(tmp_path, capsys):
 
 
 def test_every_job_explains_itself():
-    parser = build_parser()
+    parser, readme = build_parser(), (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name in all_jobs():
+        assert f"| `{name}` |" in readme
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
