@@ -34,44 +34,63 @@ def replay_requests(requests: DataFrame, stored: Tables) -> DataFrame:
     ``user_count`` is the size of a group that was ``in_use``; ``previous_group`` is where a user was before.
     """
     parsed = materialize(parse_requests(requests))
-    undecided, is_delete = F.isnull("outcome"), F.col("verb") == "delete"
-    on_users = parsed.where(undecided & (F.col("table_name") == USERS.name))
-    on_groups = parsed.where(undecided & (F.col("table_name") == GROUPS.name)).withColumn("_group", F.col("row_key"))
-    joins = on_users.where(~is_delete).withColumn("_group", F.col("user_group"))
-
-    users = stored_users_of(on_users, stored.child)
-    named = union_rows(on_groups, joins).select("_group")
-    groups = _stored_groups_of(named, stored)
-    hot_users = hot_keys(on_users, ["row_key"])
-    hot_groups = hot_keys(named.union(users.select("user_group")), ["_group"])
-
-    def with_group_exists(deletes: DataFrame, others: DataFrame) -> DataFrame:
-        on_group = F.col("table_name") == GROUPS.name
-        sets_presence = (
-            F.when(F.col("_stored") | (on_group & (F.col("verb") == "add")), True)
-            .when(is_delete & (F.col("user_count") == 0), False)
-        )
-        timeline = union_rows(groups, deletes, others)
-        seen = running(timeline, ["_group"], REQUEST_ORDER, {"group_exists": Latest(sets_presence, True)}, hot_groups)
-        return seen.fillna(False, ["group_exists"])
-
-    def judge_users(timeline: DataFrame) -> DataFrame:
-        asked = union_rows(timeline.where(F.col("table_name") == USERS.name), on_users.where(is_delete))
-        return judge_user_requests(asked.select(*parsed.columns, "group_exists"), users, REQUEST_ORDER, hot_users)
-
-    others = union_rows(on_groups.where(~is_delete), joins)
-    deletes = on_groups.where(is_delete).withColumn("user_count", F.lit(1).cast("bigint"))
-    settled = False
-    while not settled:
-        counted = _count_members(deletes, groups, judge_users(with_group_exists(deletes, others)), hot_groups)
-        saved = save(counted, wrong=F.count_if((F.col("user_count") == 0) != (F.col("_assumed") == 0)))
-        deletes, settled = saved.rows.drop("_assumed"), not saved.measured["wrong"]
-
-    timeline = materialize(with_group_exists(deletes, others))
-    judged = union_rows(parsed.where(~undecided), _judge_groups(timeline), judge_users(timeline))
+    log = _Log(parsed.where(F.isnull("outcome")), stored)
+    # The first guess is that every group is in use when it is to be deleted.
+    deletes, wrong = log.group_deletes.withColumn("user_count", F.lit(1).cast("bigint")), True
+    while wrong:
+        disagrees = (F.col("user_count") == 0) != (F.col("_assumed") == 0)
+        recounted = save(log.recount(deletes), wrong=F.count_if(disagrees))
+        deletes, wrong = recounted.rows.drop("_assumed"), recounted.measured["wrong"]
+
+    timeline = materialize(log.group_timeline(deletes))
+    judged = union_rows(parsed.where(F.isnotnull("outcome")), _judge_groups(timeline), log.judge_users(timeline))
     return materialize(judged.select(*parsed.columns, "user_count", "previous_group"))
 
 
+class _Log:
+    """The requests that must be judged, with the stored rows that they touch.
+
+    ``deletes`` is always ``group_deletes`` with an assumed ``user_count``.
+    """
+
+    def __init__(self, requests: DataFrame, stored: Tables):
+        is_delete = F.col("verb") == "delete"
+        on_users = requests.where(F.col("table_name") == USERS.name)
+        on_groups = requests.where(F.col("table_name") == GROUPS.name).withColumn("_group", F.col("row_key"))
+        joins = on_users.where(~is_delete).withColumn("_group", F.col("user_group"))
+        self.group_deletes, self._user_deletes = on_groups.where(is_delete), on_users.where(is_delete)
+        self._writes = union_rows(on_groups.where(~is_delete), joins)
+
+        named = union_rows(on_groups, joins).select("_group")
+        self._users, self._groups = stored_users_of(on_users, stored.child), _stored_groups_of(named, stored)
+        self._hot_users = hot_keys(on_users, ["row_key"])
+        self._hot_groups = hot_keys(named.union(self._users.select("user_group")), ["_group"])
+
+    def group_timeline(self, deletes: DataFrame) -> DataFrame:
+        """Every request that names a group, with ``group_exists``: whether it did just before."""
+        is_added = (F.col("table_name") == GROUPS.name) & (F.col("verb") == "add")
+        presence = F.when(F.col("_stored") | is_added, True).when(F.col("user_count") == 0, False)
+        rows, values = union_rows(self._groups, deletes, self._writes), {"group_exists": Latest(presence, before=True)}
+        return running(rows, ["_group"], REQUEST_ORDER, values, self._hot_groups).fillna(False, ["group_exists"])
+
+    def judge_users(self, timeline: DataFrame) -> DataFrame:
+        """The outcomes of all user requests, given the ``group_timeline``."""
+        joins = timeline.where(F.col("table_name") == USERS.name).select(*self._user_deletes.columns, "group_exists")
+        return judge_user_requests(union_rows(joins, self._user_deletes), self._users, REQUEST_ORDER, self._hot_users)
+
+    def recount(self, deletes: DataFrame) -> DataFrame:
+        """``deletes`` with the ``user_count`` that follows from them, beside the one that was ``_assumed``."""
+        accepted = self.judge_users(self.group_timeline(deletes)).where(F.col("outcome").isin(*ACCEPTED))
+        entries = [
+            F.struct(F.col(name).alias("_group"), F.lit(joined).cast("bigint").alias("_joined"))
+            for name, joined in (("user_group", 1), ("previous_group", -1))
+        ]
+        moves = accepted.select(*REQUEST_ORDER, F.inline(F.array(*entries))).dropna(subset=["_group"])
+        rows = union_rows(self._groups, moves, deletes.withColumnRenamed("user_count", "_assumed"))
+        counted = running(rows, ["_group"], REQUEST_ORDER, {"user_count": Total(F.col("_joined"))}, self._hot_groups)
+        return counted.dropna(subset=["_assumed"]).select(*deletes.columns, "_assumed")
+
+
 def stored_users_of(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The stored users that parsed ``requests`` name; the others play no part in judging them."""
     stored = users.select(F.col(USERS.key).alias("row_key"), "user_group")
@@ -110,22 +129,11 @@ def judge_user_requests(
         updated=verb == "update",
     )
     sets_group = F.when(F.col("outcome").isin("stored", *ACCEPTED), F.struct("user_group"))
-    rows = running(rows.withColumn("outcome", outcome), ["row_key"], order, {"_was": Latest(sets_group, True)}, hot)
+    rows = rows.withColumn("outcome", outcome)
+    rows = running(rows, ["row_key"], order, {"_was": Latest(sets_group, before=True)}, hot)
     return rows.where(verb != "stored").select(*requests.columns, F.col("_was.user_group").alias("previous_group"))
 
 
-def _count_members(deletes: DataFrame, groups: DataFrame, users: DataFrame, hot: HotKeys) -> DataFrame:
-    """``deletes`` with the ``user_count`` that the judged ``users`` imply, and the one ``_assumed`` before."""
-    entries = [
-        F.struct(F.col(name).alias("_group"), F.lit(joined).cast("bigint").alias("_joined"))
-        for name, joined in (("user_group", 1), ("previous_group", -1))
-    ]
-    moves = users.where(F.col("outcome").isin(*ACCEPTED)).select(*REQUEST_ORDER, F.inline(F.array(*entries)))
-    rows = union_rows(groups, moves.dropna(subset=["_group"]), deletes.withColumnRenamed("user_count", "_assumed"))
-    counted = running(rows, ["_group"], REQUEST_ORDER, {"user_count": Total(F.col("_joined"))}, hot)
-    return counted.dropna(subset=["_assumed"]).select(*deletes.columns, "_assumed")
-
-
 def _judge_groups(timeline: DataFrame) -> DataFrame:
     verb, exists = F.col("verb"), F.col("group_exists")
     outcome = first_that_fits(
