@@ -7,29 +7,33 @@ merged in one step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.skew import skew_join
-from keyflow.sources.scratch import materialize, save
+from keyflow.sources.scratch import materialize, save, tidy
 
 SHORTCUTS = 3
-LAST_LINKS = 20_000
+LAST_LINKS = 100_000
 
 
+@tidy
 def find_families(edges: DataFrame) -> DataFrame:
-    """Every key with the smallest key and the size of its family: all keys linked to it in any direction."""
+    """Every key with the smallest key and the size of its family: all keys linked to it in any direction.
+
+    ``src`` and ``dst`` may be text or numbers.
+    """
     levels: list[DataFrame] = []
-    links = save(edges.select("src", "dst").distinct())
-    while not levels or links.measured["links"] > LAST_LINKS:
+    links = save(edges.select("src", "dst").distinct(), links=F.count("*"))
+    while links.measured["links"] > LAST_LINKS:
         levels.append(_merge_into_neighbours(links.rows, seed=len(levels)))
         previous, links = links, save(_contract(links.rows, levels[-1]), links=F.count("*"))
         previous.folder.remove()
 
-    members = materialize(_merge_last_links(links.rows)) if links.measured["links"] else levels.pop()
+    members = materialize(_merge_last_links(links.rows))
     while levels:
         members = materialize(_relabel(levels.pop(), "label", members))
     families = members.groupBy("label").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
@@ -59,11 +63,12 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _merge_last_links(links: DataFrame) -> DataFrame:
     """``(node, label)`` by union-find, for at most ``LAST_LINKS`` links."""
+    key_type = links.schema["src"].dataType.simpleString()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
+        parents: dict[Hashable, Hashable] = {}
 
-        def root(node: str) -> str:
+        def root(node: Hashable) -> Hashable:
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node], node = parents[parent], parent
             return node
@@ -71,6 +76,8 @@ def _merge_last_links(links: DataFrame) -> DataFrame:
         for batch in batches:
             for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
                 parents[root(src)] = root(dst)
-        yield pa.record_batch({"node": list(parents), "label": [root(node) for node in parents]})
+        if parents:
+            columns = [list(parents), [root(node) for node in parents]]
+            yield pa.record_batch(columns, batch.schema).rename_columns(["node", "label"])
 
-    return links.coalesce(1).mapInArrow(merge, "node string, label string")
+    return links.coalesce(1).mapInArrow(merge, f"node {key_type}, label {key_type}")

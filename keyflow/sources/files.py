@@ -55,7 +55,8 @@ class OwnFolder(Folder):
     """A new folder with a random name under ``parent``. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent.rstrip('/')}/keyflow-{uuid4().hex}"
+        self.name = f"keyflow-{uuid4().hex}"
+        self.location = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.location)
 
     def remove(self) -> None:

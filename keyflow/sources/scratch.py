@@ -6,13 +6,13 @@ read only the columns they need, and Spark plans joins from real sizes rather th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, wraps
 from tempfile import TemporaryDirectory
-from typing import Any
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +20,8 @@ from keyflow.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -48,7 +50,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for results whose caller named no place. It is never removed."""
+    """An unused path in the shared folder, for results whose caller named no place.
+
+    It lasts as long as that folder: on a single machine without ``spark.checkpoint.dir``, until the process ends.
+    """
     return OwnFolder(spark, shared_folder(spark)).location
 
 
@@ -78,13 +83,40 @@ def read_together(parts: Sequence[Saved]) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Remove the scratch tables made inside the block when it ends. Write the results before that."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def tidy(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``operator`` remove those of its scratch tables that the DataFrame it returns does not read."""
+
+    @wraps(operator)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope() as made:
+            result = operator(*args, **kwargs)
+            scanned = _scanned_paths(result) if made else ""
+            needed = [folder for folder in made if folder.name in scanned]
+            made[:] = [folder for folder in made if folder not in needed]
+        if (outer := _scope.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return run
+
+
+def _scanned_paths(rows: DataFrame) -> str:
+    """The folders that ``rows`` reads, one per line. ``inputFiles`` would list every file of every input."""
+    leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves().iterator(), []
+    while leaves.hasNext():
+        leaf = leaves.next()
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths.append(leaf.relation().location().rootPaths().mkString("\n"))
+    return "\n".join(paths)
