@@ -1,0 +1,66 @@
+"""Fitting a classifier whose odds are a base value plus the odds of each cue that is present."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from keyflow.llm.arrays import offsets_of, owners_of
+
+STEPS = 800
+LEARNING_RATE = 0.1
+MOMENTUM, SCALE_MOMENTUM = 0.9, 0.99
+# The price of one unit of odds. It mutes cues that only accompany better ones.
+SPARSITY = 0.02
+# The base odds are estimated as if there were this many more toxic and clean texts without cues.
+PRIOR_TOXIC, PRIOR_CLEAN = 0.1, 1.0
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Weighted lists of cue numbers, stored end to end."""
+
+    example: np.ndarray
+    cue: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, cue_lists: pa.ChunkedArray, weight: np.ndarray) -> Examples:
+        offsets = offsets_of(pc.list_value_length(cue_lists).to_numpy())
+        return cls(owners_of(offsets), pc.list_flatten(cue_lists).to_numpy(), weight)
+
+    def odds(self, terms: np.ndarray) -> np.ndarray:
+        """The odds of each example, from those of all cues followed by the base odds."""
+        return terms[-1] + np.bincount(self.example, terms[self.cue], len(self.weight))
+
+    def gradient(self, terms: np.ndarray, by_logit: np.ndarray) -> np.ndarray:
+        """The slope of a loss in ``terms``, from its slope in the logit of each example."""
+        by_odds = self.weight * by_logit / self.odds(terms)
+        return np.append(np.bincount(self.cue, by_odds[self.example], len(terms) - 1), by_odds.sum())
+
+
+def fit_odds(
+    cues: int, labelled: Examples, is_positive: np.ndarray, originals: Examples, counterfactuals: Examples
+) -> tuple[float, np.ndarray]:
+    """The base odds and those of each cue, found by Adam on their logarithms.
+
+    The loss is the log loss on ``labelled``, the squared gap in logit between each original and its counterfactual,
+    and the price of the odds.
+    """
+    logs = np.full(cues + 1, np.log(PRIOR_TOXIC / PRIOR_CLEAN))
+    mean, scale = np.zeros(cues + 1), np.zeros(cues + 1)
+    for step in range(1, STEPS + 1):
+        terms = np.exp(logs)
+        odds, gap = labelled.odds(terms), np.log(originals.odds(terms) / counterfactuals.odds(terms))
+        slope = labelled.gradient(terms, odds / (1 + odds) - is_positive) + SPARSITY
+        slope += originals.gradient(terms, 2 * gap) - counterfactuals.gradient(terms, 2 * gap)
+        slope[-1] += (PRIOR_TOXIC + PRIOR_CLEAN) / (1 + terms[-1]) - PRIOR_TOXIC / terms[-1]
+
+        mean += (1 - MOMENTUM) * (slope * terms - mean)
+        scale += (1 - SCALE_MOMENTUM) * ((slope * terms) ** 2 - scale)
+        direction = mean / (1 - MOMENTUM**step) / (np.sqrt(scale / (1 - SCALE_MOMENTUM**step)) + 1e-12)
+        logs -= LEARNING_RATE * (1 - step / STEPS) * direction
+    return float(np.exp(logs[-1])), np.exp(logs[:-1])
