@@ -1,7 +1,8 @@
 """A toxicity classifier that is trained to ignore which group a sentence mentions.
 
-The odds that a text is toxic are a base value plus the odds of each *cue* in it: a word, or the beginning of one.
-One insult thus weighs the same in a long text as in a short one, and harmless words cannot outvote it.
+It is a logistic regression on *cues*: words, and beginnings of words, that lean to toxic texts. A cue counts once
+for each distinct word that has it, and less where a clean text of that length would be likely to have it too. No
+weight is negative, so harmless words cannot outvote an insult however long the text is.
 
 Training is regularized by counterfactual logit pairing (Garg et al., AIES 2019). The identity terms in the labelled
 sentences are swapped for others, and any change of the score is penalized. Naming a group then stops being a cue,
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import log
 
@@ -23,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.additive_odds import Examples, fit_odds
-from keyflow.llm.arrays import as_lists, mix, owners_of, run_starts, stable_order
+from keyflow.llm.arrays import mix, owners_of, run_starts, stable_order
 from keyflow.llm.blocks import Columns, extend, map_blocks, settle
+from keyflow.llm.logistic import SparseRows, fit_logistic, sigmoid
 from keyflow.llm.words import BYTE_MASKS, Words
 from keyflow.sources.scratch import scratch_scope
 
@@ -45,9 +46,11 @@ IDENTITY_TERMS = (
 NEUTRAL_TERM = "someone"
 SWAPS = 3
 PREFIX_BYTES = range(4, 9)
-MOST_CUES = 4096
+MOST_CUES = 2048
 # Lets a few chance features through, which training then mutes, rather than miss a rare cue.
-EVIDENCE_DISCOUNT = 3.0
+EVIDENCE_DISCOUNT = 2.0
+# A cue counts half in a text so long that, if clean, it would have the cue this often.
+HALVING_EXPECTATION = 0.1
 # All ASCII characters but letters and digits separate words, and so do the others that are no part of a word.
 ASCII_SEPARATORS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -56,13 +59,29 @@ SENTENCE_END = r"[.!?\n]+"
 Terms = Sequence[Sequence[str]]
 
 
+@dataclass(frozen=True)
+class Cues:
+    """The hashes of the cues, and the share of the distinct words of clean texts that has each."""
+
+    hashes: np.ndarray
+    clean_rates: np.ndarray
+
+    def measure(self, texts: pa.Array) -> SparseRows:
+        """The strength of each cue in each text."""
+        index, features = pd.Index(self.hashes), list(_features(texts))
+        row, cue = np.concatenate([_known(index, *kind) for kind in features], axis=1)
+        counts = SparseRows.summed(len(texts), row, cue)
+        expected = self.clean_rates[counts.column] * np.bincount(features[0][0], minlength=len(texts))[counts.row]
+        return replace(counts, value=counts.value / (1 + expected / HALVING_EXPECTATION))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, the odds that each adds, and the odds of a text without any."""
+    """The cues with their weights, and the logit of a text without any."""
 
-    cues: np.ndarray
-    odds: np.ndarray
-    base_odds: float
+    cues: Cues
+    weights: np.ndarray
+    bias: float
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -72,9 +91,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(block: pa.RecordBatch) -> Columns:
-        row, cue = _find_cues(block["text"], model.cues)
-        odds = model.base_odds + np.bincount(row, model.odds[cue], len(block))
-        return {"score": odds / (1 + odds)}
+        return {"score": sigmoid(model.cues.measure(block["text"]).times(model.weights) + model.bias)}
 
     return extend(documents, score, "score double")
 
@@ -82,7 +99,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_rows: int = 40_000,
+    max_rows: int = 30_000,
     fairness: float = 1.0,
     identity_terms: Terms = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -100,18 +117,20 @@ def train_toxicity(
         labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         sample = settle(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))).rows
         cues = _select_cues(sample)
-        texts = _cue_lists(sample, cues, "text").groupBy("text", "toxic").count().orderBy("text", "toxic").toArrow()
-        pairs = _cue_lists(_counterfactuals(sample, identity_terms), cues, "sentence", "swapped")
-        changed = pairs.where("sentence != swapped").groupBy("sentence", "swapped").count()
-        swaps = changed.orderBy(F.desc("count"), "sentence", "swapped").limit(max_rows).toArrow()
-
-    base_odds, odds = fit_odds(
-        len(cues),
-        Examples.of(texts["text"], texts["count"].to_numpy()),
-        texts["toxic"].to_numpy().astype(bool),
-        *[Examples.of(swaps[side], fairness * swaps["count"].to_numpy() / (SWAPS + 1)) for side in pairs.columns],
+        measured = map_blocks(sample, partial(_examples, cues=cues), f"toxic boolean, {SparseRows.SCHEMA}")
+        examples = settle(measured).rows.orderBy(*measured.columns).toArrow()
+        changed = map_blocks(sample, partial(_swap_effects, cues=cues, terms=identity_terms), SparseRows.SCHEMA)
+        counted = changed.where(F.size("columns") > 0).groupBy(*changed.columns).count()
+        changes = counted.orderBy(F.desc("count"), *changed.columns).limit(max_rows).toArrow()
+
+    weights, bias = fit_logistic(
+        len(cues.hashes),
+        SparseRows.from_arrow(examples),
+        examples["toxic"].to_numpy().astype(float),
+        SparseRows.from_arrow(changes),
+        fairness * changes["count"].to_numpy() / (SWAPS + 1),
     )
-    return ToxicityModel(cues, odds, base_odds)
+    return ToxicityModel(cues, weights, bias)
 
 
 def swap_identities(sentence: str, terms: Terms = IDENTITY_TERMS) -> list[str]:
@@ -127,71 +146,65 @@ def swap_identities(sentence: str, terms: Terms = IDENTITY_TERMS) -> list[str]:
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and hashes: of all words, then of their beginnings of each length."""
+    """Rows and hashes: of the distinct words of each text, then of their beginnings of each length."""
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "), ASCII_SEPARATORS)
-    row, lengths = owners_of(words.offsets), words.ends - words.starts
-    yield row, words.hashes().view(np.int64)
-    heads = words.read(words.starts, lengths)
+    row, hashes = owners_of(words.offsets), words.hashes()
+    order = stable_order(hashes)
+    distinct = order[run_starts(hashes[order], row[order])]
+    row, lengths = row[distinct], (words.ends - words.starts)[distinct]
+    yield row, hashes[distinct].view(np.int64)
+    heads = words.read(words.starts[distinct], lengths)
     for length in PREFIX_BYTES:
         long_enough = np.flatnonzero(lengths >= length)
         yield row[long_enough], mix(heads[long_enough] & BYTE_MASKS[length]).view(np.int64)
 
 
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of row and cue number, in order."""
-    index, found = pd.Index(cues), []
-    for row, features in _features(texts):
-        cue = index.get_indexer(features)
-        found.append(row[cue >= 0] << 32 | cue[cue >= 0])
-    return np.divmod(np.unique(np.concatenate(found)), 1 << 32)
-
-
-def _cue_lists(rows: DataFrame, cues: np.ndarray, *columns: str) -> DataFrame:
-    """``rows`` with the list of its cues in place of each text in ``columns``."""
-
-    def lists(texts: pa.Array) -> pa.Array:
-        row, cue = _find_cues(texts, cues)
-        return as_lists(cue, np.searchsorted(row, np.arange(len(texts) + 1)))
-
-    schema = ", ".join(f"{name} array<bigint>" for name in columns)
-    return extend(rows, lambda block: {name: lists(block[name]) for name in columns}, schema)
+def _known(index: pd.Index, row: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    number = index.get_indexer(features)
+    return row[number >= 0], number[number >= 0]
 
 
 def _count_features(block: pa.RecordBatch) -> Columns:
-    """In how many texts of a block, and in how many toxic ones, each feature occurs."""
-    row, feature = map(np.concatenate, zip(*_features(block["text"])))
-    order = stable_order(feature.view(np.uint64))
-    order = order[run_starts(feature[order], row[order])]
-    is_new = run_starts(feature[order])
-    number, is_toxic = np.cumsum(is_new) - 1, block["toxic"].to_numpy(zero_copy_only=False)[row[order]]
-    return {"feature": feature[order[is_new]], "texts": np.bincount(number), "toxic": np.bincount(number, is_toxic)}
+    """How often each feature occurs in the toxic and in the clean texts of a block."""
+    features = list(_features(block["text"]))
+    row, feature = map(np.concatenate, zip(*features))
+    number, distinct = pd.factorize(feature)
+    is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[row]
+    counts = {"toxic": np.bincount(number, is_toxic), "clean": np.bincount(number, ~is_toxic)}
+    is_word = np.bincount(number[: len(features[0][0])], minlength=len(distinct)) > 0
+    return {"feature": distinct, "is_word": is_word, **counts}
 
 
-def _select_cues(sample: DataFrame) -> np.ndarray:
+def _select_cues(sample: DataFrame) -> Cues:
     """The features that lean to toxic texts by more than chance would give among so many (a G-test)."""
-    counts = map_blocks(sample, _count_features, "feature bigint, texts bigint, toxic double").groupBy("feature")
-    texts, toxic = F.col("texts"), F.col("toxic")
-    repeated = counts.agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic")).where(texts > 1)
-    features = settle(repeated, number=F.count("*"), share=(F.sum(toxic) + 1) / (F.sum(texts) + 2))
-    number, share = features.measured["number"], features.measured["share"] or 0.5
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = map_blocks(sample, _count_features, "feature bigint, is_word boolean, toxic double, clean double")
+    features = settle(
+        counts.groupBy("feature", "is_word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")),
+        repeated=F.count_if(toxic + clean > 1),
+        toxic_share=(F.sum(toxic) + 1) / (F.sum(toxic + clean) + 2),
+        clean_words=F.sum(F.when(F.col("is_word"), clean)),
+    )
+    share, least = features.measured["toxic_share"] or 0.5, log(features.measured["repeated"] + 1) - EVIDENCE_DISCOUNT
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    def surprise(seen: Column, its_share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * its_share))).otherwise(0.0)
 
-    evidence = surprise(toxic, texts * share) + surprise(texts - toxic, texts * (1 - share))
-    leaning = features.rows.where((toxic > texts * share) & (evidence >= log(number + 1) - EVIDENCE_DISCOUNT))
-    strongest = leaning.orderBy(evidence.desc(), "feature").limit(MOST_CUES).select("feature")
-    return np.array([feature for (feature,) in strongest.collect()], np.int64)
+    evidence = surprise(toxic, share) + surprise(clean, 1 - share)
+    leaning = features.rows.where((toxic > (toxic + clean) * share) & (evidence >= least))
+    strongest = leaning.orderBy(evidence.desc(), "feature").limit(MOST_CUES).toArrow()
+    return Cues(strongest["feature"].to_numpy(), strongest["clean"].to_numpy() / (features.measured["clean_words"] or 1))
 
 
-def _counterfactuals(sample: DataFrame, terms: Terms) -> DataFrame:
-    """Each ``sentence`` that names a group, beside each of its ``swapped`` variants."""
-    mention = "|".join(re.escape(term) for row in terms for term in row)
-    return map_blocks(sample, partial(_swap_block, mention=mention, terms=terms), "sentence string, swapped string")
+def _examples(block: pa.RecordBatch, cues: Cues) -> Columns:
+    return {"toxic": block["toxic"], **cues.measure(block["text"]).to_arrow()}
 
 
-def _swap_block(block: pa.RecordBatch, mention: str, terms: Terms) -> Columns:
+def _swap_effects(block: pa.RecordBatch, cues: Cues, terms: Terms) -> Columns:
+    """For each sentence that names a group, and each of its variants, how the cues differ."""
+    mention = "|".join(re.escape(term) for row in terms for term in row)
     sentences = pc.split_pattern_regex(block["text"], SENTENCE_END).flatten()
-    naming = sentences.filter(pc.match_substring_regex(sentences, rf"(?i)(^|\PL)({mention})($|\PL)")).to_pylist()
-    pairs = [(sentence, swapped) for sentence in naming for swapped in swap_identities(sentence, terms)]
-    return {"sentence": [pair[0] for pair in pairs], "swapped": [pair[1] for pair in pairs]}
+    naming = sentences.filter(pc.match_substring_regex(sentences, rf"(?i)(^|\PL)({mention})($|\PL)"))
+    swapped = [variant for sentence in naming.to_pylist() for variant in swap_identities(sentence, terms)]
+    originals = naming.take(np.repeat(np.arange(len(naming)), SWAPS + 1))
+    return cues.measure(originals).minus(cues.measure(pa.array(swapped, pa.string()))).to_arrow()
