@@ -124,7 +124,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame
         return {name: block[name].filter(similar) for name in LINE}
 
     def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda number: F.struct(number.alias("line_no"), F.get(lines, number).alias("line")))
+        return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(lines, n).alias("line")))
 
     addresses = pairs.select(*ADDRESS).union(pairs.select(*OTHER_ADDRESS))
     holders = texts.join(addresses.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "doc_id")

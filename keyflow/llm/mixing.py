@@ -83,4 +83,5 @@ def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
         weight = F.when(F.col("source").isNull(), weights.get(None, 0.0)).otherwise(named[F.col("source")])
         return sizes.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     ranked = with_row_id(sizes, [F.asc_nulls_last("source")], "rank")
-    return ranked.withColumn("weight", constant(list(weights), "array<double>")[F.col("rank") % len(weights)]).drop("rank")
+    in_turn = constant(list(weights), "array<double>")[F.col("rank") % len(weights)]
+    return ranked.withColumn("weight", in_turn).drop("rank")

@@ -60,7 +60,8 @@ def load_model(path: str) -> PieceModel:
     special = {piece for piece in range(size) if processor.is_control(piece) or processor.is_unknown(piece)}
     surfaces = {piece: processor.decode([piece]).encode() for piece in special}
     surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
-    ids = {processor.id_to_piece(piece).replace(SPACE_MARK, " "): piece for piece in range(size) if piece not in surfaces}
+    ordinary = [piece for piece in range(size) if piece not in surfaces]
+    ids = {processor.id_to_piece(piece).replace(SPACE_MARK, " "): piece for piece in ordinary}
     if any(" " in text.lstrip(" ") or not ids.keys() >= set(text) for text in ids):
         raise ValueError(f"{path} has pieces that span words or hold unknown characters")
 
@@ -179,7 +180,9 @@ class PieceModel:
         before, after = list(range(-1, end)), list(range(1, end + 1))
 
         def offer(left: int) -> None:
-            if left >= 0 and after[left] < end and (key := symbols[left] * self.size + symbols[after[left]]) in self.pairs:
+            if left < 0 or after[left] == end:
+                return
+            if (key := symbols[left] * self.size + symbols[after[left]]) in self.pairs:
                 pair = self.pairs.get_loc(key)
                 heapq.heappush(waiting, (int(self.pair_ranks[pair]), left, key, pair))
 

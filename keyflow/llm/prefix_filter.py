@@ -207,10 +207,12 @@ class _Lists:
 
     def filter(self, probe: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the pairs that may be similar and whose other set is earlier, and their bitmap distances."""
-        close = np.flatnonzero(np.bitwise_count(self.folded[probe] ^ self.folded[other]) <= self.most_differences[probe])
+        rough_distance = np.bitwise_count(self.folded[probe] ^ self.folded[other])
+        close = np.flatnonzero(rough_distance <= self.most_differences[probe])
         probe, other = probe[close], other[close]
         doc_id, line_no = self.entries["doc_id"], self.entries["line_no"]
-        earlier = np.where(doc_id[other] == doc_id[probe], line_no[other] < line_no[probe], doc_id[other] < doc_id[probe])
+        same_document = doc_id[other] == doc_id[probe]
+        earlier = np.where(same_document, line_no[other] < line_no[probe], doc_id[other] < doc_id[probe])
         fitting = np.flatnonzero(earlier & (self.size[probe] <= self.largest_partner[other]))
         probe, other = probe[fitting], other[fitting]
         distance = np.bitwise_count(self.bitmaps[probe] ^ self.bitmaps[other]).sum(axis=1, dtype=np.int64)

@@ -66,7 +66,7 @@ class EntropyRule:
             change = F.when(enters != leaves, gains[counts[enters]] - gains[counts[leaves] - 1]).otherwise(0.0)
             is_full = counts[0] <= 1
             return F.struct(
-                F.transform(counts, lambda n, symbol: n + (symbol == enters).cast("int") - (symbol == leaves).cast("int")),
+                F.transform(counts, lambda count, of: count + (of == enters).cast("int") - (of == leaves).cast("int")),
                 state["total"] + change,
                 F.least(state["lowest"], F.when(is_full, state["total"] + change)),
             ).cast("struct<counts: array<int>, total: double, lowest: double>")

@@ -67,7 +67,7 @@ def repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     digests = _span_digests(texts, paths.select(*SPAN).union(paths.select(*source_span)), window)
     at_source = digests.select(*SPAN, "digest").distinct().toDF("source_id", "source_position", "edges", "digest")
     checked = settle(
-        skew_join(paths.join(digests, list(SPAN)), at_source.withColumn("same", F.lit(True)), at_source.columns, "left"),
+        skew_join(paths.join(digests, list(SPAN)), at_source.selectExpr("*", "true same"), at_source.columns, "left"),
         failed=F.count_if(F.col("same").isNull()),
     )
     columns = (*IDENTITY, "position", "edges", "source_id")
@@ -182,7 +182,8 @@ def _digest(block: pa.RecordBatch, window: int) -> Columns:
     data, places = words.single_spaced()
     stretches = zip(places[first * fits].tolist(), places[end * fits].tolist())
     digests = pa.array([sha256(data[start:stop]).digest()[:16] for start, stop in stretches], pa.binary(), mask=~fits)
-    return {name: block[name].take(row) for name in IDENTITY} | {"position": position, "edges": edges, "digest": digests}
+    spans = {"position": position, "edges": edges, "digest": digests}
+    return {name: block[name].take(row) for name in IDENTITY} | spans
 
 
 def _sort_out(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:

@@ -103,7 +103,7 @@ def train_toxicity(
     fairness: float = 1.0,
     identity_terms: Terms = IDENTITY_TERMS,
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``max_rows`` labelled ids, chosen by hash; ``labels`` has ``doc_id`` and ``toxic``.
+    """Learn from at most ``max_rows`` of the ids in ``labels`` (``doc_id``, ``toxic``), chosen by hash.
 
     ``fairness`` weighs the penalty on scores that change when ``identity_terms`` are swapped; 0 turns it off.
     Spark counts the features and reduces each text to its cues, and only these short lists are collected.
@@ -142,7 +142,7 @@ def swap_identities(sentence: str, terms: Terms = IDENTITY_TERMS) -> list[str]:
         row, place = places[piece]
         return row[(place + step) % len(row)] if step else NEUTRAL_TERM
 
-    return ["".join(swapped(piece, step) if piece in places else piece for piece in pieces) for step in range(SWAPS + 1)]
+    return ["".join(swapped(part, step) if part in places else part for part in pieces) for step in range(SWAPS + 1)]
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -193,7 +193,8 @@ def _select_cues(sample: DataFrame) -> Cues:
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     leaning = features.rows.where((toxic > (toxic + clean) * share) & (evidence >= least))
     strongest = leaning.orderBy(evidence.desc(), "feature").limit(MOST_CUES).toArrow()
-    return Cues(strongest["feature"].to_numpy(), strongest["clean"].to_numpy() / (features.measured["clean_words"] or 1))
+    clean_words = features.measured["clean_words"] or 1
+    return Cues(strongest["feature"].to_numpy(), strongest["clean"].to_numpy() / clean_words)
 
 
 def _examples(block: pa.RecordBatch, cues: Cues) -> Columns:

@@ -102,13 +102,14 @@ def _move_to_children(points: DataFrame, crowded: DataFrame, cell_size: int) ->
 
     def offer(centre: Column) -> Column:
         distance, tie_break = _distance(F.col("vector"), centre["vector"]), F.xxhash64("point", centre["point"])
-        return F.struct(distance.alias("distance"), tie_break, centre["child"].alias("child"), centre["point"].alias("centre"))
+        return F.struct(distance.alias("distance"), tie_break, centre.alias("centre"))
 
     nearest = F.array_min(F.transform("centres", offer)).alias("nearest")
     return (
         skew_join(points, settle(centres).rows, "node")
         .select(F.col("node").alias("parent"), "point", "weight", "vector", nearest)
-        .select("*", "nearest.distance", "nearest.centre", F.concat_ws("/", "parent", "nearest.child").alias("node"))
+        .select("*", "nearest.distance", F.col("nearest.centre.point").alias("centre"))
+        .withColumn("node", F.concat_ws("/", "parent", "nearest.centre.child"))
         .drop("nearest")
     )
 

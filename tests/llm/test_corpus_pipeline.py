@@ -45,7 +45,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus, tmp_path):
     assert kept["line_dedup"] == shortened
     assert kept["near_duplicates"] == shortened - Counter([rows[102], rows[60]])
     assert set(kept["source_mix"]) <= set(kept["near_duplicates"]) and max(kept["source_mix"].values()) == 2
-    assert Counter(row[0] for row in kept["sentencepiece"].elements()) == Counter(r[0] for r in kept["source_mix"].elements())
+    mixed, encoded = (Counter(row[0] for row in kept[name].elements()) for name in ("source_mix", "sentencepiece"))
+    assert encoded == mixed
     assert all(lossless for *_, lossless in kept["sentencepiece"])
     assert_rows(run(spark, folder), tuples(docs))
 

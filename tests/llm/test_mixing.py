@@ -30,7 +30,7 @@ def test_named_weights_and_a_budget_that_cannot_be_met(spark):
 def test_sources_come_near_their_targets_and_reruns_agree(spark, tmp_path):
     random = Random(1)
     texts = ["w " * random.randrange(60) for _ in range(9000)] + ODD_TEXTS
-    rows = [(doc_id, text, random.choice(["a", "b", "b", "b", "c", "d", "d", None])) for doc_id, text in enumerate(texts)]
+    rows = [(doc_id, text, random.choice([*"abbbcdd", None])) for doc_id, text in enumerate(texts)]
     rows += [rows[0], (None, "no id", "a")]
     folder = write(tmp_path, "documents", rows, SOURCED)
     result, taken = tuples(source_mix(spark, folder)), Counter()

@@ -12,7 +12,8 @@ from keyflow.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.corpora import ODD_TEXTS, digest, frame, write
 from tests.support import assert_rows
 
-HARD_TEXTS = [" " * 1500 + "a", "▁a▁ ▁", "<s> </s> <0x41> <unk>", "=-" * 900, "thetheinthe" * 300, "漢字かな" * 400, "\ufffd"]
+HARD_TEXTS = ["▁a▁ ▁", "<s> </s> <0x41> <unk>", "\ufffd"]
+HARD_TEXTS += [" " * 1500 + "a", "=-" * 900, "thetheinthe" * 300, "漢字かな" * 400]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def test_random_texts_encode_like_the_library(library, model):
 
     def fragment():
         piece = library.id_to_piece(random.randrange(model.size))
-        return random.choice([piece, piece, " ", "\r\n", chr(random.randrange(0xD800)), "\U0001f9ea"]) * random.choice([1, 1, 2, 19])
+        text = random.choice([piece, piece, " ", "\r\n", chr(random.randrange(0xD800)), "\U0001f9ea"])
+        return text * random.choice([1, 1, 2, 19])
 
     texts = ["".join(fragment() for _ in range(random.randrange(12))) for _ in range(4000)]
     assert model.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
@@ -47,12 +49,14 @@ def test_random_texts_encode_like_the_library(library, model):
 
 def test_random_ids_decode_like_the_library(library, model):
     random = Random(2)
-    lists = [[random.randrange(random.choice([3, 270, model.size])) for _ in range(random.randrange(7))] for _ in range(4000)]
+    limits = [3, 270, model.size]
+    lists = [[random.randrange(random.choice(limits)) for _ in range(random.randrange(7))] for _ in range(4000)]
     assert model.decode(pa.array(lists)).to_pylist() == [library.decode(ids) for ids in lists]
 
 
 def test_round_trip_replaces_namesakes_and_keeps_other_columns(spark, model):
-    documents = frame(spark, [(1, " Hello\n", "old", 2), (2, None, None, None)], "doc_id bigint, text string, ids string, x int")
+    rows = [(1, " Hello\n", "old", 2), (2, None, None, None)]
+    documents = frame(spark, rows, "doc_id bigint, text string, ids string, x int")
     decoded = decode_pieces(encode_pieces(documents, model), model)
     assert_rows(decoded.drop("ids"), [(1, " Hello\n", 2, " Hello\n"), (2, None, None, "")])
 

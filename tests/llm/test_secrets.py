@@ -17,7 +17,7 @@ from tests.support import assert_rows, tuples
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
-FRAGMENTS = ["Token", "API_KEY", "secret", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "Q7ZX9WQ", "deadbeef", "0", "😀", "é"]
+FRAGMENTS = ["Token", "API_KEY", "secret", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "Q7ZX9WQ", "deadbeef", *"0😀é"]
 RANDOM_KEY = "q7Lm2ZxV9tRb4KcW8nYd3HsJ6fPg"
 
 

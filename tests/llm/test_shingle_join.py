@@ -83,7 +83,8 @@ def test_a_set_crowded_into_one_part_meets_its_partner_in_the_catch_all():
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, "a b c d e f g h", "x"), (2, "A b c d e f g", "y"), (9, "a b c d e f", "z"), (7, None, None), (8, "", "")]
+    rows = [(5, "a b c d e f g h", "x"), (2, "A b c d e f g", "y"), (9, "a b c d e f", "z")]
+    rows += [(7, None, None), (8, "", "")]
     documents = frame(spark, rows + rows[1:2], "doc_id bigint, text string, component_id string")
     assert_rows(drop_near_duplicates(documents), rows[1:])
 

@@ -55,9 +55,9 @@ def test_a_long_passage_is_one_path_with_its_source(spark):
 
 
 def test_layout_and_other_columns_stay(spark):
-    rows = [(1, "a b c", "x", 7), (2, " keep\nthis a  b\nc too\n", "y", 7), (3, None, None, None), (4, "z a b c", "", 0)]
+    rows = [(1, "a b c", "x", 7), (2, " we\nsay a  b\nc too\n", "y", 7), (3, None, None, None), (4, "z a b c", "", 0)]
     documents = frame(spark, rows, "doc_id bigint, text string, position string, n_words int")
-    expected = [(1, "a b c", "x", 3, 0), (2, " keep\nthis too\n", "y", 6, 3), (3, None, None, 0, 0), (4, "z ", "", 4, 3)]
+    expected = [(1, "a b c", "x", 3, 0), (2, " we\nsay too\n", "y", 6, 3), (3, None, None, 0, 0), (4, "z ", "", 4, 3)]
     assert_rows(remove_repeated_spans(documents, window=3), expected)
 
 

@@ -14,8 +14,9 @@ from tests.support import assert_rows
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
 # The addresses are made up for the test.
-HOSTS = ["com", "WWW.Example.COM", "a.www.example.com", "badexample.com", ".example.com", "example.com:80", "É.net", "xnet", ""]
-TAILS = ["", "/", "/en", "/en/", "/EN/", "/en/a?b#c", "?x=/en/", "#/es/", "/es/\n", "/fr/" + "x" * 9000, "//x://net/fr/"]
+HOSTS = ["com", "WWW.Example.COM", "a.www.example.com", "badexample.com", ".example.com", "example.com:80"]
+HOSTS += ["É.net", "xnet", ""]
+TAILS = ["", "/", "/en", "/en/", "/EN/", "/en/a?b#c", "?x=/en/", "#/es/", "/es/\n", "//x://net/fr/", "/fr/" * 2000]
 
 
 def rule_by_rule(url):
@@ -49,7 +50,8 @@ def test_the_cascade_is_exact_where_its_first_filter_is_not(spark):
 
 def test_odd_rules_and_clashing_columns(spark):
     rules = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "allow"), ("a.test", "/x", "allow")]
-    pages = frame(spark, [(url, "old", 1) for url in ("x://a.test", "x://a.test/xy", "x://b.test/")], "url string, rule string, key int")
+    urls = ["x://a.test", "x://a.test/xy", "x://b.test/"]
+    pages = frame(spark, [(url, "old", 1) for url in urls], "url string, rule string, key int")
     judged = judge_urls(pages, frame(spark, rules, RULES), default="block").select("key", "rule", "verdict")
     assert_rows(judged, [(1, "a.test", "block"), (1, "a.test/x", "allow"), (1, None, "block")])
 

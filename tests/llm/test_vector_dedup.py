@@ -12,15 +12,17 @@ from tests.llm.corpora import components, frame, smallest_ids, write
 from tests.support import assert_rows
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
-ODD_VECTORS = [None, [], [0.0] * 3, [1.0, None, 0.0], [np.nan, 1.0, 1.0], [np.inf, 1.0, 1.0], [1e38] * 3, [1e-40] * 3, [2.0]]
+ODD_VECTORS = [None, [], [0.0] * 3, [1.0, None, 0.0], [np.nan, 1.0, 1.0], [np.inf, 1.0, 1.0]]
+ODD_VECTORS += [[1e38] * 3, [1e-40] * 3, [2.0]]
 
 
 def pair_by_pair(rows, threshold):
     def unit(vector, label):
         values = np.array(vector or [0], float)
-        return values / np.linalg.norm(values) if label is not None and np.isfinite(values).all() and values.any() else None
+        is_usable = label is not None and np.isfinite(values).all() and values.any()
+        return values / np.linalg.norm(values) if is_usable else None
 
-    usable = [(place, label, u) for place, (_, vector, label) in enumerate(rows) if (u := unit(vector, label)) is not None]
+    usable = [(place, row[2], u) for place, row in enumerate(rows) if (u := unit(*row[1:])) is not None]
     links = [
         (one, other)
         for (one, label, u), (other, its, v) in combinations(usable, 2)
