@@ -2,54 +2,64 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
+from keyflow.functions.literals import constant
 from keyflow.operators.chains import FINAL
 from keyflow.sources.scratch import materialize
 
 YEAR = 12
-TRAINING_MONTHS = 3 * YEAR
-STRAY_SHARE = 0.05
+OUTLIER_RATIO = 25.0
 
 
 def forecast_demand(
-    demand: DataFrame, first_month: date, months: int = 3, layout: KeyLayout = DEFAULT_LAYOUT
+    demand: DataFrame,
+    first_month: date,
+    months: int = 3,
+    outlier_ratio: float = OUTLIER_RATIO,
+    layout: KeyLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Forecast each product of ``monthly_demand`` for ``months`` months, learning only from earlier ones.
+    """Forecast each product of ``monthly_demand`` for ``months`` months, learning from all earlier ones.
 
-    A single product's months are too noisy to show a season, so the season is learned from the whole
-    market: the mean total of each calendar month. A product is forecast its share of the market over the
-    months since its own history began. ``actual_qty`` and ``baseline_qty``, the mean of the last twelve
-    months, are there to measure the forecast against.
+    A single product's months are too noisy to show a season, so the season is learned from the whole market: the
+    mean total of each calendar month. A month weighs as much as it has products, so one that holds only a misdated
+    row barely counts. A product is forecast its share of the market since its own history began.
+
+    A quantity around ``outlier_ratio`` times the product's usual month, or more, is damped smoothly, so that one
+    mistyped number cannot take over the market. ``inf`` turns that off.
+
+    ``actual_qty`` and ``baseline_qty``, the mean of the last twelve months, are there to measure the forecast against.
     """
     start = F.trunc(F.lit(first_month), "month")
     month, qty = F.col("month"), F.col("qty")
-    history = materialize(
-        demand.groupBy(
-            F.substring(FINAL, layout.depot.width + 1, layout.sku[0].width).alias("product"),
-            F.months_between("month_start", start).cast("int").alias("month"),
-        ).agg(F.sum("total_qty").alias("qty"))
-    )
-    training = month.between(-TRAINING_MONTHS, -1)
-    market = dict(history.where(training).groupBy("month").agg(F.sum("qty")).collect())
-    market_since = [sum(market.get(-ago, 0) for ago in range(1, span + 1)) for span in range(TRAINING_MONTHS + 1)]
+    monthly = demand.groupBy(
+        F.substring(FINAL, layout.depot.width + 1, layout.sku[0].width).alias("product"),
+        F.months_between("month_start", start).cast("int").alias("month"),
+    ).agg(F.sum("total_qty").alias("qty"))
+    history = materialize(monthly.withColumn("learned", _damped(F.when(month < 0, qty), outlier_ratio)))
+    # One row per month of the calendar, newest first.
+    earlier = history.where(month < 0)
+    market = earlier.groupBy("month").agg(F.sum("learned").alias("total"), F.count("*").alias("weight"))
+    past = sorted(market.collect(), reverse=True)
+    market_since = dict(zip((row.month for row in past), accumulate(row.total for row in past)))
 
     products = history.groupBy("product").agg(
-        F.least(-F.min("month"), F.lit(TRAINING_MONTHS)).alias("span"),
-        F.sum(F.when(training, qty).otherwise(0)).alias("trained"),
+        F.min("month").alias("first"),
+        F.sum("learned").alias("learned"),
         (F.sum(F.when(month.between(-YEAR, -1), qty).otherwise(0)) / YEAR).alias("baseline_qty"),
         F.array(*[F.sum(F.when(month == ahead, qty).otherwise(0)) for ahead in range(months)]).alias("actual"),
     )
-    share = F.try_divide("trained", F.lit([float(total) for total in market_since])[F.col("span")])
-    expected = F.lit(_expected_market(market, months))[F.col("ahead")]
+    share = F.try_divide("learned", constant(market_since, "map<string, double>")[F.col("first").cast("string")])
+    expected = F.lit([_expected_market(past, ahead) for ahead in range(months)])[F.col("ahead")]
     return (
-        products.where(F.col("span") > 0)
+        products.where(F.col("first") < 0)
         .select("*", F.posexplode("actual").alias("ahead", "actual_qty"))
         .select(
             "product",
@@ -61,13 +71,17 @@ def forecast_demand(
     )
 
 
-def _expected_market(market: dict[int, int], months: int) -> list[float]:
-    """The expected total of months 0, 1, ... from those of months -1, -2, ...; an unseen one gets the mean."""
-    peak = max(map(abs, market.values()), default=0)
-    # A few misdated rows must not add empty months before the history really begins.
-    first = min((month for month, total in market.items() if abs(total) >= peak * STRAY_SHARE), default=-1)
-    totals = {month: market.get(month, 0) for month in range(first, 0)}
-    by_calendar_month = defaultdict(list)
-    for month, total in totals.items():
-        by_calendar_month[month % YEAR].append(total)
-    return [fmean(by_calendar_month[ahead % YEAR] or totals.values()) for ahead in range(months)]
+def _damped(qty: Column, outlier_ratio: float) -> Column:
+    """``qty`` as it is while it is usual for its product; far beyond that it grows with its fifth root.
+
+    The result is whole, so that sums of it do not depend on the order of the rows.
+    """
+    usual = F.exp(F.avg(F.log(F.abs(qty))).over(Window.partitionBy("product")))
+    excess = F.coalesce(F.try_divide(qty, usual * outlier_ratio), F.lit(0.0))
+    return F.round(qty / (1 + excess**4) ** 0.2).cast("bigint")
+
+
+def _expected_market(past: Sequence[Row], ahead: int) -> float:
+    """The expected total of month ``ahead``. A calendar month that was never seen gets the mean of all."""
+    alike = [row for row in past if (row.month - ahead) % YEAR == 0] or past
+    return fmean([row.total for row in alike], [row.weight for row in alike]) if alike else 0.0

@@ -91,6 +91,29 @@ def test_the_forecast_follows_the_season_and_never_looks_ahead(spark, later_qty)
     assert [values["SEAS", 1], values["SEAS", 2], values["UNDO", 1]] == pytest.approx([40, 10, 0])
 
 
+def next_month(spark, quantities: dict[date, int]) -> float:
+    steady = {date(2024, month, 1): 100 for month in range(1, 13)}
+    rows = [("D001ITEM", month, qty) for month, qty in (steady | quantities).items()]
+    return forecast_demand(frame(spark, DEMAND, rows), date(2025, 1, 1), months=1).first()["forecast_qty"]
+
+
+def test_every_earlier_month_counts_and_a_small_change_moves_the_forecast_little(spark):
+    assert next_month(spark, {}) == pytest.approx(100)
+    assert next_month(spark, {date(2020, 1, 1): 300}) == pytest.approx(200)
+    assert [next_month(spark, {date(2024, 12, 1): qty}) for qty in (2000, 2001)] == pytest.approx([100, 100])
+
+
+@pytest.mark.parametrize(
+    ("month", "qty"), [(date(1990, 10, 1), 5), (date(2025, 9, 1), 9_999_999), (date(2024, 3, 1), 9_999_999)]
+)
+def test_one_misdated_or_mistyped_row_does_not_spoil_the_forecast(spark, data_dir, month, qty):
+    sql = f"SELECT final_depot_sku_flip, month_start, total_qty FROM ({definition('demand_by_final_key')}) ORDER BY ALL"
+    _, history = query(data_dir / "sf0.01", sql)
+    rows = tuples(forecast_demand(frame(spark, DEMAND, [*history, (history[999][0], month, qty)]), date(2025, 10, 1)))
+    baseline_error, model_error = (sum(abs(row[column] - row[2]) for row in rows) for column in (3, 4))
+    assert model_error < baseline_error
+
+
 def test_the_failure_model_beats_the_overall_rate_on_held_out_days(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     sql = f"""SELECT event_id, kind = 'failure', ts < TIMESTAMPTZ '2025-03-22 00:00:00+00'
