@@ -15,7 +15,7 @@ from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.operators.matching import RuleIndex
 from keyflow.operators.relational import latest_per_key
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, priced_combinations, wildcard_count
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import HotKeys, skew_join
 
 EDGE_COLUMNS = ("src", "dst", RULE_DATE)
 
@@ -70,11 +70,11 @@ def exact_edges(rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFra
     return latest_edges(exact_candidates(normalize_rules(rules, layout), layout))
 
 
-def flip_once(rows: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+def flip_once(rows: DataFrame, edges: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Add ``<key>_flip``, the direct replacement or else the key itself, and ``has_rule``."""
     targets = edges.select(F.col("src").alias(key), F.col("dst").alias("_dst"))
     return (
-        skew_join(rows, targets, key, "left")
+        skew_join(rows, targets, key, "left", hot)
         .withColumns({f"{key}_flip": F.coalesce("_dst", key), "has_rule": F.isnotnull("_dst")})
         .drop("_dst")
     )

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import HotKeys, hot_keys, skew_join
 from keyflow.sources.scratch import materialize, save, tidy
 
-SHORTCUTS = 3
+SHORTCUTS = 2
 LAST_LINKS = 100_000
 
 
@@ -40,9 +40,9 @@ def find_families(edges: DataFrame) -> DataFrame:
     return skew_join(members, families, "label").drop("label")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    relabelled = skew_join(rows, lookup, column, "left").withColumn(column, F.coalesce("_label", column))
+    relabelled = skew_join(rows, lookup, column, "left", hot).withColumn(column, F.coalesce("_label", column))
     return relabelled.select(*rows.columns)
 
 
@@ -50,14 +50,14 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """``(node, label)``: a key of the same family, reached by stepping to the lowest neighbour a few times."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("key")) for end in ("src", "dst")]
     offers = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("lower"))
-    labels = parents = materialize(offers.groupBy("node").agg(F.min("lower")["key"].alias("label")))
+    labels = materialize(offers.groupBy("node").agg(F.min("lower")["key"].alias("label")))
     for _ in range(SHORTCUTS):
-        labels = _relabel(labels, "label", parents)
-    return materialize(labels)
+        labels = materialize(_relabel(labels, "label", labels))
+    return labels
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    merged = _relabel(_relabel(links, "src", labels), "dst", labels).where(F.col("src") != F.col("dst"))
+    merged = _relabel(_relabel(links, "src", labels), "dst", labels, hot_keys(links, ["dst"])).where("src != dst")
     return merged.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import first_that_fits, is_blank
 from keyflow.operators.relation import GROUPS_AND_USERS, Relation
 from keyflow.operators.relational import count_copies
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import HotKeys, skew_join
 
 # The messages that administrators see.
 UNKNOWN_PARENT = "User '%s' refers to unknown group '%s'."
@@ -32,11 +32,16 @@ def check_fields(
 
 
 def key_exists(
-    rows: DataFrame, table: DataFrame, key: str, flag: str = "is_stored", table_key: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    flag: str = "is_stored",
+    table_key: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``flag``: whether ``key`` is a value of ``table``'s unique column ``table_key``, by default ``key``."""
     keys = table.select(F.col(table_key or key).alias(key), F.lit(True).alias(flag))
-    return skew_join(rows, keys, key, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
+    return skew_join(rows, keys, key, "left", hot).select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def count_references(child: DataFrame, foreign_key: str, keys: DataFrame | None = None) -> DataFrame:

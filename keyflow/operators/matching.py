@@ -103,5 +103,6 @@ def _salts_of_shuffled_masks(mask_sizes: DataFrame) -> dict[int, int]:
     for mask, size, rules in sorted(mask_sizes.collect(), key=lambda row: row[1]):
         total += size
         if not fits_broadcast(spark, total):
-            salts[mask] = ceil(SALTS_PER_TASK * shuffle_partitions(spark) / rules)
+            # However many rules a mask has, each wildcard multiplies the probes that share a join key.
+            salts[mask] = max(ceil(SALTS_PER_TASK * shuffle_partitions(spark) / rules), 2 ** mask.bit_count())
     return salts

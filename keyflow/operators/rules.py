@@ -20,7 +20,7 @@ from keyflow.functions.text import first_that_fits
 from keyflow.operators.keys import key_master, normalize_codes, segment_domains
 from keyflow.operators.matching import CONDITIONS, RuleIndex, wildcard_mask
 from keyflow.operators.relational import count_copies, latest_per_key, union_rows
-from keyflow.operators.skew import expansion_partitions, skew_join
+from keyflow.operators.skew import expansion_partitions, fits_broadcast, skew_join, text_bytes
 from keyflow.sources.scratch import materialize, save
 
 RULE_DATE = "rule_update_date"
@@ -119,7 +119,7 @@ def _fill_from_combinations(
 def _fill_from_domains(rules: DataFrame, prices: DataFrame, layout: KeyLayout) -> DataFrame:
     """Fill the largest domain first, in chunks, and spread the rows: one broad rule can give billions."""
     sizes = {segment.name: F.count_if(F.col("segment") == segment.name) for segment in layout.segments}
-    domains = save(segment_domains(prices, layout), **sizes)
+    domains = save(segment_domains(prices, layout), _largest=F.max(text_bytes("code")), **sizes)
     *earlier, smallest = sorted(layout.segments, key=lambda segment: -domains.measured[segment.name])
 
     def fill(rows: DataFrame, segment: Segment) -> DataFrame:
@@ -128,9 +128,13 @@ def _fill_from_domains(rules: DataFrame, prices: DataFrame, layout: KeyLayout) -
             F.pmod(F.hash("code"), F.lit(chunks)).alias("_chunk"), "code"
         )
         wanted = F.when(F.isnull(segment.condition), F.sequence(F.lit(0), F.lit(chunks - 1)))
+        chunked = rows.withColumn("_chunk", F.explode_outer(wanted))
+        if fits_broadcast(rows.sparkSession, domains.measured[segment.name] * (domains.measured["_largest"] or 0)):
+            joined = chunked.join(F.broadcast(codes), "_chunk", "left")
+        else:
+            joined = skew_join(materialize(chunked), codes, "_chunk", "left")
         return (
-            skew_join(rows.withColumn("_chunk", F.explode_outer(wanted)), codes, "_chunk", "left")
-            .withColumn(segment.condition, F.coalesce(segment.condition, "code"))
+            joined.withColumn(segment.condition, F.coalesce(segment.condition, "code"))
             .dropna(subset=[segment.condition])
             .select(*rows.columns)
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,8 @@ SMALLEST_EXPANSION_BYTES, LARGEST_EXPANSION_BYTES = 32 << 10, 8 << 20
 SALTS_PER_TASK = 16
 
 # The hash of each hot key, with the number of tasks that its rows would fill.
-HotKeys = dict[int, int]
+HotKeys = Mapping[int, int]
+NO_HOT_KEYS: HotKeys = {}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -85,23 +86,29 @@ def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
     return F.xxhash64(*key).isin(list(hot))
 
 
-def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows``, in which any key may be very frequent, to a ``table`` with few rows per key.
 
     Spark broadcasts a table within its threshold. Beyond that, the rows of hot keys are salted over all
     partitions and the table's rows for just those keys are repeated. ``how`` is ``inner`` or a left join.
+
+    Finding the hot keys computes ``rows`` an extra time. Pass ``hot`` if they are known, as for distinct keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     key = [on] if isinstance(on, str) else list(on)
     if will_be_broadcast(table):
         return rows.join(table, key, how)
-    return salted_join(rows, table, key, how)
+    return salted_join(rows, table, key, how, hot)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """The shuffle side of ``skew_join``, for callers that know that neither side may be broadcast."""
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(table.hint("merge"), list(key), how)
     types = {field.name: field.dataType for field in rows.select(*key).schema}
