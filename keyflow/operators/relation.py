@@ -48,22 +48,23 @@ class Relation:
         return {spec.name: rows for spec, rows in zip(self.specs, tables)}
 
     def stack(self, tables: Tables) -> DataFrame:
-        """Rows about both tables as one, identified by ``table_name`` and ``row_key``."""
+        """Rows about both tables as one, identified by ``table_name`` and ``row_key``; unlike keys become text."""
         parent, child = (
             rows.withColumnRenamed(spec.key, "row_key").select(F.lit(spec.name).alias("table_name"), "*")
             for spec, rows in zip(self.specs, tables)
         )
+        if parent.schema["row_key"].dataType != child.schema["row_key"].dataType:
+            parent, child = (rows.withColumn("row_key", F.col("row_key").cast("string")) for rows in (parent, child))
         return union_rows(child, parent)
 
-    def unstack(self, stacked: DataFrame, *extra: str) -> Tables:
-        """The reverse of ``stack``: each table's own columns, and ``extra``."""
-        parent, child = (
-            stacked.where(F.col("table_name") == spec.name).select(
-                F.col("row_key").alias(spec.key), *spec.values, *extra
-            )
-            for spec in self.specs
-        )
-        return Tables(parent, child)
+    def unstack(self, stacked: DataFrame, *extra: str, like: Tables | None = None) -> Tables:
+        """The reverse of ``stack``: each table's own columns, and ``extra``. The keys get their types in ``like``."""
+
+        def own_rows(spec: TableSpec, model: DataFrame | None) -> DataFrame:
+            key = F.col("row_key") if model is None else F.col("row_key").try_cast(model.schema[spec.key].dataType)
+            return stacked.where(F.col("table_name") == spec.name).select(key.alias(spec.key), *spec.values, *extra)
+
+        return Tables(*map(own_rows, self.specs, like or (None, None)))
 
 
 GROUPS = TableSpec("groups", "user_group", ("home_dir", "folder_names"))

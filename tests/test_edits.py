@@ -162,3 +162,22 @@ def test_a_database_with_constraints_gets_all_steps_in_order_or_none(spark, data
     assert_rows(batch.tables.child, [("kim", "new")])
     names = tuples(read_jdbc(spark, database, "sys.systables", ["tablename"]))
     assert not [name for (name,) in names if name.startswith("KF_")]
+
+
+def test_a_database_is_read_in_several_key_ranges(spark, database):
+    keys = [f"{start}{number}{end}" for start in ("a", "B", "é", "it's") for number in range(20) for end in ("", " ")]
+    stored = tables(spark, [("ops", "/ops", None)], [(key, "ops") for key in keys])
+    create_table(stored.parent, database, NAMES[0], "user_group")
+    create_table(stored.child, database, NAMES[1], "user_id")
+    users = sync.sync_database(database, NAMES, stored, read_partitions=4).tables.child
+    assert users.selectExpr("spark_partition_id()").distinct().count() == 4
+    assert_rows(users, [(key, "ops") for key in keys])
+
+
+def test_a_text_grid_takes_the_stored_types_before_it_is_compared(spark):
+    groups, users = "user_group {0}, home_dir string, folder_names {0}", "user_id string, user_group {0}"
+    before = Tables(frame(spark, groups.format("int"), [(1, "/a", 7)]), frame(spark, users.format("int"), [("kim", 1)]))
+    edited_users = frame(spark, users.format("string"), [("kim", "01"), ("lee", " 1")])
+    batch = sync.sync_tables(before, Tables(frame(spark, groups.format("string"), [("1", "/a", "+7")]), edited_users))
+    assert_rows(batch.changes.select("row_key", "change_type", "error"), [("lee", "added", None)])
+    assert_rows(batch.tables.child, [("kim", 1), ("lee", 1)])
