@@ -6,14 +6,15 @@ follows key by key. So the replay assumes an answer for each delete, derives whi
 what happens to each user, then the member count at each delete, and repeats until the answers agree.
 An answer depends only on earlier requests, so each pass settles at least the earliest wrong one, and only
 the true history agrees with itself. The number of passes is that of the longest chain of deletes that
-depend on each other, not the length of the log.
+depend on each other, not the length of the log. Only the first pass judges the whole log. Later ones take the
+groups whose answers changed, the users who name them, and the deletes of those users' other groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import first_that_fits
@@ -22,10 +23,11 @@ from keyflow.operators.ordering import Latest, Total, running
 from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS, Tables
 from keyflow.operators.relational import dedupe, union_rows
 from keyflow.operators.requests import REQUEST_ORDER, parse_requests
-from keyflow.operators.skew import HotKeys, hot_keys
+from keyflow.operators.skew import HotKeys, hot_keys, skew_join
 from keyflow.sources.scratch import materialize, save
 
 ACCEPTED = ("created", "updated", "deleted")
+REVISIONS_PER_PATCH = 4
 
 
 def replay_requests(requests: DataFrame, stored: Tables) -> DataFrame:
@@ -36,21 +38,54 @@ def replay_requests(requests: DataFrame, stored: Tables) -> DataFrame:
     parsed = materialize(parse_requests(requests))
     log = _Log(parsed.where(F.isnull("outcome")), stored)
     # The first guess is that every group is in use when it is to be deleted.
-    deletes, wrong = log.group_deletes.withColumn("user_count", F.lit(1).cast("bigint")), True
-    while wrong:
-        disagrees = (F.col("user_count") == 0) != (F.col("_assumed") == 0)
-        recounted = save(log.recount(deletes), wrong=F.count_if(disagrees))
-        deletes, wrong = recounted.rows.drop("_assumed"), recounted.measured["wrong"]
-
-    timeline = materialize(log.group_timeline(deletes))
-    judged = union_rows(parsed.where(F.isnotnull("outcome")), _judge_groups(timeline), log.judge_users(timeline))
+    guessed = log.group_deletes.withColumn("user_count", F.lit(1))
+    timeline = _Revisable(log.group_timeline(guessed), "_group", log.hot_groups)
+    users = _Revisable(log.judge_users(timeline.current), "row_key", log.hot_users)
+    disagrees = (F.col("user_count") == 0) != (F.col("_assumed") == 0)
+    deletes = _Revisable(log.first_counts(users.current), "_group", log.hot_groups, wrong=F.count_if(disagrees))
+
+    while deletes.measured["wrong"]:
+        groups = deletes.revised.where(disagrees).select("_group").distinct()
+        timeline.revise(log.group_timeline(deletes.revised.drop("_assumed"), groups))
+        named = timeline.revised.where(F.col("table_name") == USERS.name).select("row_key").distinct()
+        undone = _moves(log.of_users(users.current, named), -1)
+        users.revise(log.judge_users(timeline.current, named))
+        changes = undone.union(_moves(users.revised, 1)).groupBy(*REQUEST_ORDER, "_group")
+        net = materialize(changes.agg(F.sum("_joined").alias("_joined")).where("_joined != 0"))
+        deletes.revise(log.recount(log.of_groups(deletes.current, net.select("_group").distinct()), net))
+
+    on_groups = timeline.current.where(F.col("table_name") == GROUPS.name).drop("user_count")
+    delete = ["request_id", "_group"]
+    counted = on_groups.join(deletes.current.select(*delete, "user_count"), delete, "left")
+    judged = union_rows(parsed.where(F.isnotnull("outcome")), _judge_groups(counted), users.current)
     return materialize(judged.select(*parsed.columns, "user_count", "previous_group"))
 
 
+class _Revisable:
+    """A scratch table in which all rows of some keys can be replaced without writing the others again."""
+
+    def __init__(self, rows: DataFrame, key: str, hot: HotKeys, **measures: Column):
+        first = save(rows, **measures)
+        self._first, self._key, self._hot, self._measures = first.rows, key, hot, measures
+        self._patch, self._revisions = first.rows.limit(0), 1
+        self.current, self.revised, self.measured = first.rows, first.rows, first.measured
+
+    def revise(self, rows: DataFrame) -> None:
+        """``rows`` become ``revised``, and are ``measured``."""
+        saved = save(rows.select(*self._first.columns), **self._measures)
+        earlier = materialize(self._patch) if self._revisions % REVISIONS_PER_PATCH == 0 else self._patch
+        self._patch = self._without(earlier, saved.rows).unionByName(saved.rows)
+        self.current = self._without(self._first, self._patch).unionByName(self._patch)
+        self.revised, self.measured, self._revisions = saved.rows, saved.measured, self._revisions + 1
+
+    def _without(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        return skew_join(rows, newer.select(self._key).distinct(), self._key, "left_anti", self._hot)
+
+
 class _Log:
     """The requests that must be judged, with the stored rows that they touch.
 
-    ``deletes`` is always ``group_deletes`` with an assumed ``user_count``.
+    ``deletes`` are always rows of ``group_deletes`` with an assumed ``user_count``.
     """
 
     def __init__(self, requests: DataFrame, stored: Tables):
@@ -63,32 +98,52 @@ class _Log:
 
         named = union_rows(on_groups, joins).select("_group")
         self._users, self._groups = stored_users_of(on_users, stored.child), _stored_groups_of(named, stored)
-        self._hot_users = hot_keys(on_users, ["row_key"])
-        self._hot_groups = hot_keys(named.union(self._users.select("user_group")), ["_group"])
+        self.hot_users = hot_keys(on_users, ["row_key"])
+        self.hot_groups = hot_keys(named.union(self._users.select("user_group")), ["_group"])
+
+    def of_groups(self, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+        return rows if groups is None else skew_join(rows, groups, "_group", "left_semi", self.hot_groups)
 
-    def group_timeline(self, deletes: DataFrame) -> DataFrame:
-        """Every request that names a group, with ``group_exists``: whether it did just before."""
+    def of_users(self, rows: DataFrame, users: DataFrame | None) -> DataFrame:
+        return rows if users is None else skew_join(rows, users, "row_key", "left_semi", self.hot_users)
+
+    def group_timeline(self, deletes: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Every request that names a group, or one of ``only``, with ``group_exists``: whether it did just before."""
         is_added = (F.col("table_name") == GROUPS.name) & (F.col("verb") == "add")
         presence = F.when(F.col("_stored") | is_added, True).when(F.col("user_count") == 0, False)
-        rows, values = union_rows(self._groups, deletes, self._writes), {"group_exists": Latest(presence, before=True)}
-        return running(rows, ["_group"], REQUEST_ORDER, values, self._hot_groups).fillna(False, ["group_exists"])
+        rows = self.of_groups(union_rows(self._groups, deletes, self._writes), only)
+        values = {"group_exists": Latest(presence, before=True)}
+        judged = running(rows, ["_group"], REQUEST_ORDER, values, self.hot_groups)
+        return judged.dropna(subset=["verb"]).drop("_stored", "_joined").fillna(False, ["group_exists"])
 
-    def judge_users(self, timeline: DataFrame) -> DataFrame:
-        """The outcomes of all user requests, given the ``group_timeline``."""
+    def judge_users(self, timeline: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """The outcomes of the requests on all users, or on those of ``only``, given the ``group_timeline``."""
         joins = timeline.where(F.col("table_name") == USERS.name).select(*self._user_deletes.columns, "group_exists")
-        return judge_user_requests(union_rows(joins, self._user_deletes), self._users, REQUEST_ORDER, self._hot_users)
+        requests = self.of_users(union_rows(joins, self._user_deletes), only)
+        return judge_user_requests(requests, self.of_users(self._users, only), REQUEST_ORDER, self.hot_users)
+
+    def first_counts(self, user_outcomes: DataFrame) -> DataFrame:
+        """All deletes with the ``user_count`` that these outcomes give, after 1 was ``_assumed``."""
+        deletes = self.group_deletes.withColumn("user_count", F.lit(0))
+        members = union_rows(self._groups.drop("_stored"), _moves(user_outcomes, 1))
+        return self.recount(deletes, members).withColumn("_assumed", F.lit(1).cast("bigint"))
+
+    def recount(self, deletes: DataFrame, moves: DataFrame) -> DataFrame:
+        """``deletes`` with the earlier ``moves`` added to their ``user_count``; the old one becomes ``_assumed``."""
+        rows = union_rows(moves, deletes.withColumn("_assumed", F.col("user_count")))
+        counted = running(rows, ["_group"], REQUEST_ORDER, {"_moved": Total(F.col("_joined"))}, self.hot_groups)
+        user_count = (F.col("_assumed") + F.col("_moved")).alias("user_count")
+        return counted.dropna(subset=["_assumed"]).select(*self.group_deletes.columns, user_count, "_assumed")
 
-    def recount(self, deletes: DataFrame) -> DataFrame:
-        """``deletes`` with the ``user_count`` that follows from them, beside the one that was ``_assumed``."""
-        accepted = self.judge_users(self.group_timeline(deletes)).where(F.col("outcome").isin(*ACCEPTED))
-        entries = [
-            F.struct(F.col(name).alias("_group"), F.lit(joined).cast("bigint").alias("_joined"))
-            for name, joined in (("user_group", 1), ("previous_group", -1))
-        ]
-        moves = accepted.select(*REQUEST_ORDER, F.inline(F.array(*entries))).dropna(subset=["_group"])
-        rows = union_rows(self._groups, moves, deletes.withColumnRenamed("user_count", "_assumed"))
-        counted = running(rows, ["_group"], REQUEST_ORDER, {"user_count": Total(F.col("_joined"))}, self._hot_groups)
-        return counted.dropna(subset=["_assumed"]).select(*deletes.columns, "_assumed")
+
+def _moves(user_outcomes: DataFrame, sign: int) -> DataFrame:
+    """Per accepted request, ``_joined``: ``sign`` for the user's new group and its opposite for the previous one."""
+    entries = [
+        F.struct(F.col(name).alias("_group"), F.lit(joined).cast("bigint").alias("_joined"))
+        for name, joined in (("user_group", sign), ("previous_group", -sign))
+    ]
+    accepted = user_outcomes.where(F.col("outcome").isin(*ACCEPTED))
+    return accepted.select(*REQUEST_ORDER, F.inline(F.array(*entries))).dropna(subset=["_group"])
 
 
 def stored_users_of(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -134,7 +189,7 @@ def judge_user_requests(
     return rows.where(verb != "stored").select(*requests.columns, F.col("_was.user_group").alias("previous_group"))
 
 
-def _judge_groups(timeline: DataFrame) -> DataFrame:
+def _judge_groups(requests: DataFrame) -> DataFrame:
     verb, exists = F.col("verb"), F.col("group_exists")
     outcome = first_that_fits(
         already_exists=(verb == "add") & exists,
@@ -144,9 +199,7 @@ def _judge_groups(timeline: DataFrame) -> DataFrame:
         in_use=F.col("user_count") > 0,
         deleted=verb == "delete",
     )
-    return timeline.where(F.col("table_name") == GROUPS.name).withColumns(
-        {"outcome": outcome, "user_count": F.when(outcome == "in_use", F.col("user_count"))}
-    )
+    return requests.withColumns({"outcome": outcome, "user_count": F.when(outcome == "in_use", F.col("user_count"))})
 
 
 def last_effects(outcomes: DataFrame, order: Sequence[str] = REQUEST_ORDER) -> DataFrame:
