@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import partial
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -32,22 +33,35 @@ class Folder:
         with closing(self._system.open(self._path.suffix(f"/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all."""
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def add_text(self, name: str, text: str) -> Callable[[], object]:
+        """Add a small file that appears whole or not at all. Returns a function that removes it again."""
         with self._draft_of(name) as draft, closing(self._system.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
+        return partial(self._system.delete, self._path.suffix(f"/{name}"), False)
 
-    def add_parquet(self, name: str, rows: DataFrame) -> None:
+    def add_parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add a folder of Parquet files that appears only once all of them are written."""
         with self._draft_of(name) as draft:
-            rows.write.parquet(draft.toString())
+            rows.write.parquet(draft.toString(), partitionBy=partition_by)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        self._move(self._path.suffix(f"/{name}"), new_name)
 
     @contextmanager
     def _draft_of(self, name: str) -> Iterator[JavaObject]:
         """A path to write to, which then takes ``name``. An existing entry is never replaced."""
-        draft, final = self._path.suffix(f"/draft-{uuid4().hex}"), self._path.suffix(f"/{name}")
+        draft = self._path.suffix(f"/draft-{uuid4().hex}")
         yield draft
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        self._move(draft, name)
+
+    def _move(self, entry: JavaObject, name: str) -> None:
+        final = self._path.suffix(f"/{name}")
+        if self._system.exists(final) or not self._system.rename(entry, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
 

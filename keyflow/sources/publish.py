@@ -7,28 +7,29 @@ folder, and becomes visible when a small manifest naming the current folders of
     <location>/_published/<version>.json
 
 A job that stops early leaves folders that no manifest names, so readers and reruns are unaffected.
-Nothing is ever deleted. A location has one writer at a time.
+A location has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyflow.sources.files import Folder
+from keyflow.sources.files import Folder, OwnFolder
 from keyflow.sources.scratch import new_location
 
 MANIFESTS = "_published"
 WRITES_BEFORE_MERGE = 16
+LISTED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,16 @@ Entry = dict[str, Any]
 
 
 class Publication:
-    """The tables published at one location, as of the newest manifest when it was opened."""
+    """The tables published at one location, as of the newest manifest when it was opened.
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
+    With ``keep_versions``, a version that this very object committed is removed once so many newer ones exist.
+    Nothing else is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, keep_versions: int | None = None):
+        self.spark, self._keep_versions = spark, keep_versions
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_versions: deque[tuple[set[str], Callable[[], object]]] = deque()
         self.location = (location or new_location(spark)).rstrip("/")
         self._manifests = Folder(spark, f"{self.location}/{MANIFESTS}")
         self._current: dict[str, Any] = {"version": 0, "tables": {}, "progress": {}}
@@ -77,6 +84,20 @@ class Publication:
             raise FileNotFoundError(f"No table '{table}' is published at {self.location}")
         return self._rows(table, self._current["tables"][table])
 
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """The current rows of ``table`` that agree with a row of ``keys``, which should be cheap to read twice.
+
+        If its first column has few values, they become a filter of the scans. In a table that is upserted by that
+        column or written ``in_key_order``, Parquet then skips all files and pages that cannot hold them.
+        """
+        first, rows = keys.columns[0], self.read(table)
+        values = keys.select(first).distinct().limit(LISTED_KEYS + 1).toArrow()[0].to_pylist()
+        if len(values) <= LISTED_KEYS:
+            rows = rows.where(F.col(first).isin(values))
+            if len(keys.columns) == 1:
+                return rows
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
     def commit(self, writes: Mapping[str, Write], **progress: Any) -> Publication:
         """Make all ``writes`` and ``progress`` visible at once. A plain DataFrame replaces its table."""
         version = self._current["version"] + 1
@@ -91,8 +112,12 @@ class Publication:
             "tables": {**self._current["tables"], **written},
             "progress": {**self.progress, **progress},
         }
-        self._manifests.add_text(f"{version:012d}.json", json.dumps(manifest))
+        remove_manifest = self._manifests.add_text(f"{version:012d}.json", json.dumps(manifest))
         self._current = manifest
+        if self._keep_versions:
+            folders = {folder for table in manifest["tables"] for folder in self._folders(table)}
+            self._own_versions.append((folders, remove_manifest))
+            self._remove_superseded()
         return self
 
     def register(self, table: str, name: str) -> DataFrame:
@@ -118,6 +143,13 @@ class Publication:
             for folder in sorted({*Folder(self.spark, f"{self.location}/{table}").names()} - {*self._folders(table)})
         ]
 
+    def _remove_superseded(self) -> None:
+        if len(self._own_versions) > self._keep_versions:
+            folders, remove_manifest = self._own_versions.popleft()
+            remove_manifest()
+            for name in (folders - self._own_versions[0][0]) & set(self._own_folders):
+                self._own_folders.pop(name).remove()
+
     def _folders(self, table: str) -> list[str]:
         entry = self._current["tables"][table]
         return [*entry["folders"], *entry["appends"], *entry["upserts"]]
@@ -145,18 +177,34 @@ class Publication:
         return {**entry, "folders": [*entry["folders"], self._new_folder(table, recent)], "appends": []}
 
     def _upsert(self, table: str, entry: Entry, upsert: Upsert, version: int) -> Entry:
-        """Only the changed rows are written; every so often the table is rewritten with them merged in."""
+        """Only the changed rows are written. Every so often they are merged with the newest earlier ones.
+
+        An older folder joins a merge only if it is not much larger than all newer ones together, so a stream of
+        small upserts does not rewrite a large table.
+        """
         deleted = F.lit(False) if upsert.delete_if is None else upsert.delete_if.eqNullSafe(True)
         marked = upsert.rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
-        entry = {**entry, "key": list(upsert.key), "upserts": [*entry["upserts"], self._new_folder(table, marked)]}
-        if len(entry["upserts"]) <= WRITES_BEFORE_MERGE:
-            return entry
-        return self._write(table, self._rows(table, entry), version)
+        key, folders, upserts = list(upsert.key), [*entry["folders"], *entry["appends"]], entry["upserts"]
+        if len(upserts) >= WRITES_BEFORE_MERGE:
+            sizes = [self._size(table, folders), *[self._size(table, [folder]) for folder in upserts]]
+            left_alone = max((n + 1 for n in range(len(sizes) - 2) if sizes[n] > 2 * sum(sizes[n + 1 :])), default=0)
+            if left_alone:
+                merged = in_key_order(self._newest(table, entry, upserts[left_alone - 1 :]), *key)
+                upserts = [*upserts[: left_alone - 1], self._new_folder(table, merged)]
+            else:
+                folders, upserts = [self._new_folder(table, in_key_order(self._rows(table, entry), *key))], []
+        upserts = [*upserts, self._new_folder(table, marked.sortWithinPartitions(*key))]
+        return {**entry, "key": key, "folders": folders, "appends": [], "upserts": upserts}
+
+    def _size(self, table: str, folders: Sequence[str]) -> int:
+        return sum(Folder(self.spark, f"{self.location}/{table}/{folder}").size() for folder in folders)
 
     def _new_folder(self, table: str, rows: DataFrame) -> str:
-        name = uuid4().hex
-        rows.write.parquet(f"{self.location}/{table}/{name}")
-        return name
+        folder = OwnFolder(self.spark, f"{self.location}/{table}")
+        rows.write.parquet(folder.location)
+        if self._keep_versions:
+            self._own_folders[folder.name] = folder
+        return folder.name
 
     def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{table}/{folder}" for folder in folders])
@@ -165,13 +213,25 @@ class Publication:
         schema, plain = StructType.fromJson(entry["schema"]), [*entry["folders"], *entry["appends"]]
         if not entry["upserts"]:
             return self._scan(table, plain, schema)
-        marked = StructType(list(schema)).add("_version", "integer").add("_deleted", "boolean")
-        upserts = self._scan(table, entry["upserts"], marked)
-        newest = upserts.groupBy(*entry["key"]).agg(F.max_by(F.struct("*"), "_version").alias("_row"))
-        current = newest.select("_row.*").where(~F.col("_deleted")).select(*schema.names)
+        newest = self._newest(table, entry, entry["upserts"])
+        current = newest.where(~F.col("_deleted")).select(*schema.names)
         if not plain:
             return current
-        return current.unionByName(self._scan(table, plain, schema).join(upserts, entry["key"], "left_anti"))
+        changed = self._scan(table, entry["upserts"], schema)
+        return current.unionByName(self._scan(table, plain, schema).join(changed, entry["key"], "left_anti"))
+
+    def _newest(self, table: str, entry: Entry, upserts: Sequence[str]) -> DataFrame:
+        """The last upsert of each key in these folders. A filter on the key reaches their scans."""
+        marked = StructType.fromJson(entry["schema"]).add("_version", "integer").add("_deleted", "boolean")
+        values = F.struct(*[name for name in marked.names if name not in entry["key"]])
+        per_key = self._scan(table, upserts, marked).groupBy(*entry["key"])
+        newest = per_key.agg(F.max_by(values, "_version").alias("_row"))
+        return newest.select(*entry["key"], "_row.*")
+
+
+def in_key_order(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` arranged so that, once they are written, ``Publication.lookup`` reads little of them."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
 def write_table(rows: DataFrame, location: str | None, table: str, catalog_name: str | None = None) -> DataFrame:

@@ -117,6 +117,8 @@ def _scanned_paths(rows: DataFrame) -> str:
     leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves().iterator(), []
     while leaves.hasNext():
         leaf = leaves.next()
-        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        if leaf.nodeName() == "DataSourceV2Relation":
+            paths.append(leaf.options().values().toString())
+        elif leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
             paths.append(leaf.relation().location().rootPaths().mkString("\n"))
     return "\n".join(paths)

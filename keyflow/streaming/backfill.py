@@ -17,8 +17,8 @@ def backfill(
 ) -> Publication:
     """Deliver all ``rows`` to ``job`` in ``batches`` parts, by rising numeric ``order`` if given, and finish it.
 
-    The stream is restarted from its checkpoint for each part. A backfill that was stopped can be run again
-    with the same rows and output: parts that were delivered are not delivered twice.
+    All parts are written in one pass, and the stream is restarted from its checkpoint for each. A backfill that was
+    stopped can be run again with the same rows and output: parts that were delivered are not delivered twice.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
@@ -29,11 +29,18 @@ def backfill(
         borders = rows.agg(F.percentile_approx(order, quantiles, 100)).first()[0] or [0]
         feed.commit({}, borders=borders[1:])
 
-    borders = [None, *feed.progress["borders"], None]
+    borders, area = feed.progress["borders"], Folder(job.spark, feed.location)
+    if "inbox" not in area.names():
+        part = sum(((order >= border).eqNullSafe(True).cast("int") for border in borders), F.lit(0))
+        area.add_parquet("inbox", rows.withColumn("waiting", part), partition_by="waiting")
+
     inbox = Folder(job.spark, f"{feed.location}/inbox")
-    for part, (low, high) in enumerate(zip(borders, borders[1:])):
-        if (name := f"part-{part:05d}") not in inbox.names():
-            above = rows if low is None else rows.where(order >= low)
-            inbox.add_parquet(name, above if high is None else above.where((order < high) | order.isNull()))
-        job.start(f"{feed.location}/inbox/part-*").awaitTermination()
+    for part in range(len(borders) + 1):
+        waiting, delivered = f"waiting={part}", f"batch-{part:05d}"
+        if waiting in inbox.names():
+            inbox.rename(waiting, delivered)
+        elif delivered not in inbox.names():
+            inbox.add_parquet(delivered, rows.limit(0))
+        # The files of one part are in no order, so they must stay in one batch.
+        job.start(f"{feed.location}/inbox/batch-*", max_bytes=None).awaitTermination()
     return job.finish()

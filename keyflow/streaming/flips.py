@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.functions.layout import DEFAULT_LAYOUT
 from keyflow.operators.chains import FINAL, changed_only
 from keyflow.operators.demand import add_up_totals, demand_totals
 from keyflow.operators.edges import EDGE_COLUMNS, apply_rules, latest_edges
-from keyflow.operators.keys import KEY
+from keyflow.operators.keys import KEY, keyed_rows
 from keyflow.operators.rules import contenders, normalize_rules, priced_combinations
-from keyflow.sources.publish import Append, Publication, Upsert
-from keyflow.sources.scratch import materialize
+from keyflow.sources.publish import Append, Publication, Upsert, in_key_order
+from keyflow.sources.scratch import materialize, save
 from keyflow.streaming.runner import Effect, StreamJob
 
+PRODUCT = DEFAULT_LAYOUT.sku[0]
+
 
 class EdgeStream(StreamJob):
     """Keeps ``edges``, the replacement in force per key, over the combinations priced at the first start."""
@@ -23,14 +26,18 @@ class EdgeStream(StreamJob):
     def __init__(self, prices: DataFrame, output: str | None = None):
         super().__init__(prices.sparkSession, output)
         if "combinations" not in self.tables:
-            self.tables.commit({"combinations": priced_combinations(prices)})
+            self.tables.commit({"combinations": in_key_order(priced_combinations(prices), PRODUCT.column)})
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
-        candidates = apply_rules(tables.read("combinations"), contenders(normalize_rules(batch)))
-        edges = latest_edges(candidates.select(*EDGE_COLUMNS))
+        rules = save(contenders(normalize_rules(batch)), any_product=F.count_if(F.isnull(PRODUCT.condition)))
+        if rules.measured["any_product"]:
+            combinations = tables.read("combinations")
+        else:
+            combinations = tables.lookup("combinations", rules.rows.select(PRODUCT.condition).toDF(PRODUCT.column))
+        edges = latest_edges(apply_rules(combinations, rules.rows).select(*EDGE_COLUMNS))
         if "edges" in tables:
             offered = materialize(edges)
-            edges = latest_edges(tables.read("edges").join(offered, "src", "left_semi").unionByName(offered))
+            edges = latest_edges(tables.lookup("edges", offered.select("src")).unionByName(offered))
         return Effect({"edges": Upsert(edges, ["src"])})
 
 
@@ -42,12 +49,12 @@ class DemandStream(StreamJob):
     def __init__(self, resolution: DataFrame, output: str | None = None):
         super().__init__(resolution.sparkSession, output)
         if "mapping" not in self.tables:
-            self.tables.commit({"mapping": changed_only(resolution).select(KEY, FINAL)})
+            self.tables.commit({"mapping": in_key_order(changed_only(resolution).select(KEY, FINAL), KEY)})
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
-        totals = demand_totals(batch, tables.read("mapping"))
+        totals = demand_totals(batch, tables.lookup("mapping", keyed_rows(batch).select(KEY)))
         if "totals" in tables:
             added = materialize(totals)
-            totals = add_up_totals(tables.read("totals").join(added, FINAL, "left_semi").unionByName(added))
+            totals = add_up_totals(tables.lookup("totals", added.select(FINAL)).unionByName(added))
         keyless = batch.where(F.isnull("depot") | F.isnull("sku"))
         return Effect({"totals": Upsert(totals, [FINAL]), "keyless": Append(keyless)})

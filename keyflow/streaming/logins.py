@@ -32,7 +32,7 @@ class EventTimeJob(StreamJob):
 
     The *watermark* is the latest arrival less the allowed delay: no event from before it can still come on
     time. Events wait in ``pending`` until it passes them; those that come after it go to ``late``. The table
-    ``memory`` holds one row per account, which is all that later verdicts need of its past.
+    ``memory`` holds the last verdict of each account whose past still matters to later ones.
     """
 
     input_table = "login_events"
@@ -50,6 +50,10 @@ class EventTimeJob(StreamJob):
     def recap(self, last_verdicts: DataFrame) -> DataFrame:
         """The fewest events that bring each account to the state of its last verdict, and are no later."""
 
+    @abstractmethod
+    def is_neutral(self) -> Column:
+        """Whether a verdict leaves its account as if it had never been seen."""
+
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         watermark = passed = tables.progress.get("watermark", START_OF_TIME)
         if (arrival := batch.agg(F.unix_micros(F.max("received_at"))).first()[0]) is not None:
@@ -73,13 +77,13 @@ class EventTimeJob(StreamJob):
         is_due = F.unix_micros("ts") < watermark
         events = with_principal(waiting.where(is_due)).select("event_id", "principal", "ts", "kind")
         if "memory" in tables:
-            remembered = tables.read("memory").join(events.select("principal").distinct(), "principal", "left_semi")
+            remembered = tables.lookup("memory", events.select("principal"))
             events = events.unionByName(self.recap(remembered))
         is_new = F.unix_micros("ts") >= tables.progress.get("watermark", START_OF_TIME)
         verdicts = materialize(self.decide(events).where(is_new))
         return {
             self.result_table: Append(verdicts),
-            "memory": Upsert(last_per_key(verdicts), ["principal"]),
+            "memory": Upsert(last_per_key(verdicts), ["principal"], delete_if=self.is_neutral()),
             "pending": waiting.where(~is_due),
         }
 
@@ -112,6 +116,9 @@ class LockoutStream(EventTimeJob):
             F.lit("failure").alias("kind"),
         )
 
+    def is_neutral(self) -> Column:
+        return F.col("attempts_left") == self.policy.max_attempts
+
 
 class SessionLabelStream(EventTimeJob):
     """``label_sessions`` on the stream. A login is remembered however long ago it was."""
@@ -137,6 +144,9 @@ class SessionLabelStream(EventTimeJob):
             "event_id", "principal", F.col("login_time").alias("ts"), F.lit("success").alias("kind")
         )
 
+    def is_neutral(self) -> Column:
+        return F.isnull("login_time")
+
 
 class AdminLoginCounts(StreamJob):
     """Keeps ``counts``: the successes and failures of each listed administrator per UTC hour."""
@@ -159,12 +169,13 @@ class AdminLoginCounts(StreamJob):
         return events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
-        key, success = ["principal", "hour_start"], F.col("kind") == "success"
+        key, success = ["hour_start", "principal"], F.col("kind") == "success"
         hourly = batch.groupBy("principal", floored("ts", HOUR).alias("hour_start")).agg(
             F.count_if(success).alias("successes"), F.count_if(~success).alias("failures")
         )
-        counts = filter_allowed(materialize(hourly), self.allow_list)
+        hourly = materialize(hourly)
+        counts = filter_allowed(hourly, self.allow_list)
         if "counts" in tables:
-            so_far = tables.read("counts").join(counts, key, "left_semi").unionByName(counts)
+            so_far = tables.lookup("counts", hourly.select(*key)).unionByName(counts)
             counts = so_far.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("successes", "failures")])
         return Effect({"counts": Upsert(counts, key)})

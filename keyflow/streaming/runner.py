@@ -1,7 +1,8 @@
 """Running a file stream into published tables, applying each micro-batch exactly once.
 
 The jobs keep their state in tables and process each micro-batch with the batch operators. Per-key state
-functions would send all rows of a hot key to one task; the batch operators split them.
+functions would send all rows of a hot key to one task; the batch operators split them. State tables are
+kept in key order, and a small batch reads only the parts that hold its keys.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from keyflow.sources.publish import Publication, Write
 from keyflow.sources.schemas import SCHEMAS, ddl
 from keyflow.sources.scratch import scratch_scope
 
+# A reader of a stream's tables must finish within this many batches.
+KEPT_VERSIONS = 100
+MAX_BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class Effect:
@@ -35,7 +40,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
-        self.tables = Publication(spark, output)
+        self.tables = Publication(spark, output, KEPT_VERSIONS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Streaming operators to run before ``apply``."""
@@ -45,9 +50,15 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         """The effect of one micro-batch on the current ``tables``."""
 
-    def start(self, inbox: str, every: timedelta | None = None) -> StreamingQuery:
-        """Take up the files in ``inbox`` where the last run stopped: those there now, or ``every`` so often."""
-        stream = self.spark.readStream.schema(ddl(SCHEMAS[self.input_table])).parquet(inbox)
+    def start(
+        self, inbox: str, every: timedelta | None = None, max_bytes: int | None = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
+        """Take up the files in ``inbox`` where the last run stopped: those there now, or ``every`` so often.
+
+        A backlog is worked off in batches of at most ``max_bytes``, the oldest files first.
+        """
+        limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        stream = self.spark.readStream.schema(ddl(SCHEMAS[self.input_table])).options(**limits).parquet(inbox)
         trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
         return (
             self.transform(stream)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.integrity import key_exists
-from keyflow.operators.relation import GROUPS, USERS, Tables
+from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS, Tables
 from keyflow.operators.relational import union_rows
-from keyflow.operators.replay import ACCEPTED, judge_user_requests, last_effects, stored_users_of
+from keyflow.operators.replay import ACCEPTED, judge_user_requests, last_effects
 from keyflow.operators.requests import asks, parse_requests
-from keyflow.sources.publish import Append, Publication, Upsert
+from keyflow.sources.publish import Append, Publication, Upsert, in_key_order
 from keyflow.sources.scratch import materialize
 from keyflow.streaming.runner import Effect, StreamJob
 
@@ -24,15 +24,18 @@ class UserRequestStream(StreamJob):
 
     def __init__(self, stored: Tables, output: str | None = None):
         super().__init__(stored.child.sparkSession, output)
-        self.groups = stored.parent
         if USERS.name not in self.tables:
-            self.tables.commit({USERS.name: stored.child.select(*USERS.columns)})
+            users, groups = stored.child.select(*USERS.columns), stored.parent.select(GROUPS.key)
+            ordered = Tables(in_key_order(groups, GROUPS.key), in_key_order(users, USERS.key))
+            self.tables.commit(GROUPS_AND_USERS.by_name(ordered))
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
         parsed = parse_requests(batch.where(asks(USERS)))
-        parsed = materialize(key_exists(parsed, self.groups, "user_group", "group_exists", GROUPS.key))
+        groups = tables.lookup(GROUPS.name, parsed.select(GROUPS.key))
+        parsed = materialize(key_exists(parsed, groups, "user_group", "group_exists", GROUPS.key))
         undecided = parsed.where(F.isnull("outcome"))
-        judged = judge_user_requests(undecided, stored_users_of(undecided, tables.read(USERS.name)), ARRIVAL_ORDER)
+        users = tables.lookup(USERS.name, undecided.select("row_key").toDF(USERS.key))
+        judged = judge_user_requests(undecided, users.withColumnRenamed(USERS.key, "row_key"), ARRIVAL_ORDER)
         outcomes = materialize(union_rows(judged, parsed.where(F.isnotnull("outcome"))))
 
         # Every accepted add or update names a group, so a row without one is a delete.

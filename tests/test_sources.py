@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.sources import publish
-from keyflow.sources.publish import Append, Publication, Upsert, write_table
+from keyflow.sources.publish import Append, Publication, Upsert, in_key_order, write_table
 from keyflow.sources.scratch import materialize, scratch_scope, shared_folder
 from keyflow.sources.tables import MissingColumnError, load, read_table
 from tests.support import assert_rows, frame
@@ -58,6 +58,30 @@ def test_appends_are_merged_without_loss_and_must_keep_the_columns(spark, tmp_pa
         tables.commit({"log": Append(rows.drop("value"))})
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "WRITES_BEFORE_MERGE", 2)
+    monkeypatch.setattr(publish, "LISTED_KEYS", 3)
+    large = spark.range(50_000).selectExpr("string(id) AS key", "'0' AS value")
+    tables = Publication(spark, str(tmp_path)).commit({"pairs": in_key_order(large, "key")})
+    files = set(tables.read("pairs").inputFiles())
+    for rows in (["1a", "2-"], ["1b", "xb"], ["3c"], ["x-"], ["4d"]):
+        tables.commit({"pairs": Upsert(frame(spark, PAIRS, rows), ["key"], delete_if=F.col("value") == "-")})
+    assert files < set(tables.read("pairs").inputFiles())
+    assert_rows(tables.lookup("pairs", frame(spark, "key string", "125")), ["1b", "50"])
+    assert_rows(tables.lookup("pairs", frame(spark, "key string", "123455x")), ["1b", "3c", "4d", "50"])
+
+
+def test_retention_removes_only_superseded_versions_of_the_same_writer(spark, tmp_path):
+    rows = frame(spark, PAIRS, ["a1"])
+    of_another_writer = write_table(rows, str(tmp_path), "pairs")
+    tables = Publication(spark, str(tmp_path), keep_versions=2).commit({"steady": rows})
+    for _ in range(4):
+        tables.commit({"pairs": rows})
+    assert len(list((tmp_path / "pairs").iterdir())) == len(list(tmp_path.glob("_published/*.json"))) == 3
+    for kept in (of_another_writer, tables.read("steady"), read_table(spark, f"{tmp_path}/pairs")):
+        assert_rows(kept, ["a1"])
+
+
 def test_a_catalog_name_follows_the_latest_write(spark, tmp_path):
     for rows in (["a1", "b1"], ["a2"]):
         write_table(frame(spark, PAIRS, rows), str(tmp_path / "it's here"), "pairs", catalog_name="published_pairs")

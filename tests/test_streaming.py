@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.relation import Tables
 from keyflow.sources.publish import Publication
+from keyflow.sources.scratch import materialize
 from keyflow.streaming.backfill import backfill
 from keyflow.streaming.flips import DemandStream, EdgeStream
 from keyflow.streaming.logins import AdminLoginCounts, LockoutStream, SessionLabelStream
@@ -114,3 +115,42 @@ def test_a_deleted_user_can_be_added_again_in_a_later_batch(spark, deliver):
     tables = deliver(job, requests[1:])
     assert_rows(tables.read("users"), [("kim", "lab")])
     assert_rows(tables.read("refused"), [(1, "kim", "not_found"), (2, "kim", "unknown_group")])
+
+
+def rows_scanned(spark, tag: str) -> int:
+    """The rows that the Spark jobs with this tag have read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Skipped stages are forgotten first.
+    ran = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+
+
+def test_a_tiny_batch_reads_only_part_of_a_large_state(spark):
+    keys = spark.range(1_000_000)
+    job = DemandStream(keys.selectExpr("concat('D', id) AS depot_sku", "concat('F', id) AS final_depot_sku_flip"))
+    prices = keys.selectExpr("'D' depot", "string(id) sku", "date(null) price_date", "1.0 unit_price", "2 planned_qty")
+    job.commit_batch(prices, 0)
+    one_row = materialize(prices.where("sku = '777'"))
+    spark.sparkContext.addJobTag("tiny batch")
+    job.commit_batch(one_row, 1)
+    spark.sparkContext.clearJobTags()
+    assert 0 < rows_scanned(spark, "tiny batch") < 200_000
+    assert_rows(job.tables.read("totals").where("total_qty > 2"), [("F777", 2, 4, None)])
+
+
+def test_accounts_without_failures_are_forgotten(spark, deliver):
+    job = LockoutStream(spark)
+    assert deliver(job, [event(1, 0, "failure"), event(2, 70, "success")]).read("memory").count() == 1
+    assert job.finish().read("memory").isEmpty()
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    job = DemandStream(frame(spark, "depot_sku string, final_depot_sku_flip string", []))
+    for number in range(2):
+        pq.write_table(arrow_table("price_data", [("D", "a", None, None, 3)]), tmp_path / f"{number}.parquet")
+    job.start(str(tmp_path), max_bytes=1).awaitTermination()
+    assert job.tables.progress["batch_id"] == 1
+    assert_rows(job.tables.read("totals"), [("Da", 2, 6, None)])
