@@ -117,6 +117,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, folder, tables, output, show = (options.pop(key) for key in ("job", "data", "table", "output", "show"))
     if not folder and not tables:
         parser.error("name the inputs with --data or --table")
+    if not output and _publishes(all_jobs()[name]):
+        parser.error(f"{name} publishes tables; name their folder with --output")
     source = {table: locate(folder, table) for table in SCHEMAS if folder} | dict(tables)
 
     try:
@@ -128,9 +130,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{name}: {error}\n")
 
 
+def _publishes(job: Job) -> bool:
+    return "output" in inspect.signature(job).parameters
+
+
 def _run(job: Job, source: Source, output: str | None, options: Mapping[str, Any]) -> DataFrame:
     """A job that does not publish tables itself has its result published under its own name."""
-    if "output" in inspect.signature(job).parameters:
+    if _publishes(job):
         return job(build_session(), source, output=output, **options)
     result = job(build_session(), source, **options)
     return write_table(result, output, job.__name__) if output else result

@@ -15,13 +15,13 @@ from math import ceil, inf
 from time import monotonic
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions import paths
 from keyflow.functions.text import first_that_fits
 from keyflow.operators.keys import KEY
-from keyflow.operators.skew import FIELD_OVERHEAD_BYTES, fits_broadcast, salted_join, skew_join
+from keyflow.operators.skew import FIELD_OVERHEAD_BYTES, HotKeys, fits_broadcast, salted_join, skew_join
 from keyflow.sources.scratch import Saved, read_together, save
 
 FINAL = "final_depot_sku_flip"
@@ -61,13 +61,30 @@ def _current_walks(passes: Sequence[Saved]) -> DataFrame:
 
 
 def _append_walks_of_tips(passes: Sequence[Saved], appends: int, scope: Sequence[str]) -> tuple[DataFrame, int]:
-    """One pass: ``appends`` times if the walks to append are measured to fit a broadcast, otherwise once."""
-    key = [*scope, "tip"]
     walks = passes[-1].rows.where(F.isnotnull("tip"))
-    spark = walks.sparkSession
     onward = _current_walks(passes).select(
         *scope, F.col("src").alias("tip"), paths.without_first("path").alias("_rest"), F.col("tip").alias("_tip")
     )
+    longer = [F.concat("path", F.coalesce("_rest", F.array())).alias("path"), F.col("_tip").alias("tip")]
+    walks, appended = append_onward(walks, onward, longer, passes, appends, scope)
+    walks = walks.withColumn("path", paths.cut_at_first_repeat(F.col("path")))
+    return walks.withColumn("tip", F.when(~paths.ends_on_repeat("path"), F.col("tip"))), appended
+
+
+def append_onward(
+    walks: DataFrame,
+    onward: DataFrame,
+    longer: Sequence[Column],
+    passes: Sequence[Saved],
+    appends: int,
+    scope: Sequence[str],
+) -> tuple[DataFrame, int]:
+    """One pass: join the open ``walks`` to ``onward`` by ``tip`` and select the ``longer`` walks.
+
+    That is done ``appends`` times if the ``passes`` so far were measured to fit a broadcast, otherwise once.
+    Returns the walks and that number.
+    """
+    spark, key = walks.sparkSession, [*scope, "tip"]
     small = fits_broadcast(spark, sum(done.measured["size"] for done in passes))
     largest = max(done.measured["largest"] for done in passes)
     if not small and fits_broadcast(spark, passes[-1].measured["open"] * largest):
@@ -75,12 +92,10 @@ def _append_walks_of_tips(passes: Sequence[Saved], appends: int, scope: Sequence
         onward, small = onward.join(F.broadcast(walks.select(*key)), key, "left_semi"), True
 
     appended = appends if small else 1
-    path = F.concat("path", F.coalesce("_rest", F.array())).alias("path")
     for _ in range(appended):
         joined = walks.join(F.broadcast(onward), key, "left") if small else salted_join(walks, onward, key, "left")
-        walks = joined.select(*scope, "src", path, F.col("_tip").alias("tip"))
-    walks = walks.withColumn("path", paths.cut_at_first_repeat(F.col("path")))
-    return walks.withColumn("tip", F.when(~paths.ends_on_repeat("path"), F.col("tip"))), appended
+        walks = joined.select(*scope, "src", *longer)
+    return walks, appended
 
 
 def chains_from_walks(
@@ -167,18 +182,24 @@ def changed_only(resolution: DataFrame) -> DataFrame:
 
 
 def attach_resolution(
-    rows: DataFrame, resolution: DataFrame, key: str = KEY, unmatched: Literal["identity", "null"] = "identity"
+    rows: DataFrame,
+    resolution: DataFrame,
+    key: str = KEY,
+    unmatched: Literal["identity", "null"] = "identity",
+    hot: HotKeys | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``resolution`` to ``rows``, however skewed their ``key`` is.
 
-    A key that the resolution lacks has status ``no_rule`` and maps to itself, or to null.
+    A key that the resolution lacks has status ``no_rule`` and maps to itself, or to null. See ``skew_join``
+    for ``hot``.
     """
     if unmatched not in ("identity", "null"):
         raise ValueError(f"unmatched must be 'identity' or 'null', not {unmatched!r}")
     defaults = {"status": F.lit("no_rule")}
     if unmatched == "identity":
         defaults |= {FINAL: F.col(key), "history": F.col(key), "depth": F.lit(0), "stopped": F.lit(True)}
-    return skew_join(rows, resolution.withColumnRenamed(KEY, key), key, "left").withColumns(
+    return skew_join(rows, resolution.withColumnRenamed(KEY, key), [key, *scope], "left", hot).withColumns(
         {
             name: F.coalesce(name, F.when(F.isnotnull(key), default))
             for name, default in defaults.items()

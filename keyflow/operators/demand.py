@@ -1,39 +1,51 @@
 """What a resolution means for prices and planned demand.
 
-Price rows are aggregated by key before they meet the resolution, so a hot key costs one row in the join.
+The reports scan the prices once and aggregate them by depot and SKU, so a hot key costs one row from then on.
+They hand that summary to ``resolve``, which returns a resolution of its keys, for example by ``final_keys``.
+Keys that it lacks are their own final keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.operators.chains import FINAL, attach_resolution, changed_only
 from keyflow.operators.keys import KEY, compose_key, keyed_rows
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import NO_HOT_KEYS, skew_join
 from keyflow.sources.scratch import materialize
 
+Resolver = Callable[[DataFrame], DataFrame]
+
 
 def _quantity() -> Column:
     return F.sum(F.coalesce("planned_qty", F.lit(0)))
 
 
-def rekey_prices(prices: DataFrame, resolution: DataFrame) -> DataFrame:
+def _summarize(prices: DataFrame, *by: Column, **measures: Column) -> DataFrame:
+    """Rows with a null code stay in, because their other codes still count for the wildcards."""
+    return materialize(prices.groupBy("depot", "sku", *by).agg(*[m.alias(name) for name, m in measures.items()]))
+
+
+def _resolved(summary: DataFrame, resolve: Resolver) -> DataFrame:
+    return attach_resolution(keyed_rows(summary), resolve(summary), hot=NO_HOT_KEYS)
+
+
+def rekey_prices(prices: DataFrame, resolve: Resolver) -> DataFrame:
     """Every price row with the final key and depth of its own key; both are null if it has none."""
-    moved = resolution.where(F.col("depth") > 0).select(KEY, FINAL, "depth")
-    return attach_resolution(compose_key(prices), moved).select(*prices.columns, FINAL, "depth")
+    moved = resolve(materialize(prices.select("depot", "sku").distinct())).select(KEY, FINAL, "depth")
+    return attach_resolution(compose_key(prices), materialize(moved)).select(*prices.columns, FINAL, "depth")
 
 
-def monthly_demand(prices: DataFrame, resolution: DataFrame) -> DataFrame:
+def monthly_demand(prices: DataFrame, resolve: Resolver) -> DataFrame:
     """Planned units per final key and month, and how many of them replaced keys contribute."""
-    by_key = (
-        keyed_rows(prices.dropna(subset=["price_date"]))
-        .groupBy(KEY, F.trunc("price_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("price_rows"), _quantity().alias("qty"))
-    )
+    month = F.trunc("price_date", "month").alias("month_start")
     return (
-        by_key.join(resolution.select(KEY, FINAL), KEY)
+        _resolved(_summarize(prices, month, price_rows=F.count("*"), qty=_quantity()), resolve)
+        .dropna(subset=["month_start"])
         .groupBy(FINAL, "month_start")
         .agg(
             F.sum("price_rows").alias("price_rows"),
@@ -63,35 +75,31 @@ def demand_totals(prices: DataFrame, resolution: DataFrame) -> DataFrame:
     return add_up_totals(mapped.withColumn(FINAL, F.coalesce(FINAL, KEY)))
 
 
-def depot_transfers(prices: DataFrame, resolution: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
+def depot_transfers(prices: DataFrame, resolve: Resolver, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The keys, units and value that move from each depot to each other depot."""
     value = F.sum(F.coalesce(F.col("planned_qty") * F.col("unit_price"), F.lit(0)))
-    by_key = keyed_rows(prices).groupBy(KEY).agg(_quantity().alias("qty"), value.alias("value"))
-    moves = resolution.select(
-        KEY,
-        F.substring(KEY, 1, layout.depot.width).alias("from_depot"),
-        F.substring(FINAL, 1, layout.depot.width).alias("to_depot"),
-    )
+    from_depot, to_depot = (F.substring(key, 1, layout.depot.width) for key in (KEY, FINAL))
     return (
-        moves.where(F.col("from_depot") != F.col("to_depot"))
-        .join(by_key, KEY)
-        .groupBy("from_depot", "to_depot")
+        _resolved(_summarize(prices, qty=_quantity(), value=value), resolve)
+        .where(from_depot != to_depot)
+        .groupBy(from_depot.alias("from_depot"), to_depot.alias("to_depot"))
         .agg(
-            F.count("*").alias("moved_keys"),
+            F.count_distinct(KEY).alias("moved_keys"),
             F.sum("qty").alias("moved_qty"),
             F.sum("value").cast("decimal(38,2)").alias("moved_value"),
         )
     )
 
 
-def price_gaps(prices: DataFrame, resolution: DataFrame) -> DataFrame:
+def price_gaps(prices: DataFrame, resolve: Resolver) -> DataFrame:
     """Each replaced key's latest price beside that of its final key. The highest price of a day counts."""
     dated_price = F.when(F.isnotnull("unit_price"), F.struct("price_date", "unit_price"))
-    latest = materialize(keyed_rows(prices).groupBy(KEY).agg(F.max(dated_price)["unit_price"].alias("old_price")))
+    summary = _summarize(prices, latest=F.max(dated_price))
+    latest = materialize(keyed_rows(summary).groupBy(KEY).agg(F.max("latest")["unit_price"].alias("old_price")))
     targets = latest.select(
         F.col(KEY).alias(FINAL), F.col("old_price").alias("new_price"), F.lit(True).alias("target_listed")
     )
-    replaced = materialize(changed_only(resolution).select(KEY, FINAL).join(latest, KEY, "left"))
+    replaced = materialize(changed_only(resolve(summary)).select(KEY, FINAL).join(latest, KEY))
     return skew_join(replaced, targets, FINAL, "left").select(
         KEY,
         FINAL,
@@ -102,11 +110,12 @@ def price_gaps(prices: DataFrame, resolution: DataFrame) -> DataFrame:
     )
 
 
-def depth_profile(prices: DataFrame, resolution: DataFrame) -> DataFrame:
+def depth_profile(prices: DataFrame, resolve: Resolver) -> DataFrame:
     """Keys and price rows per status and chain length."""
-    by_key = keyed_rows(prices).groupBy(KEY).agg(F.count("*").alias("price_rows"))
     return (
-        resolution.join(by_key, KEY)
+        _resolved(_summarize(prices, price_rows=F.count("*")), resolve)
+        .groupBy("status", "depth", FINAL, KEY)
+        .agg(F.sum("price_rows").alias("price_rows"))
         .groupBy("status", "depth")
         .agg(
             F.count("*").alias("start_keys"),

@@ -14,6 +14,7 @@ from functools import reduce
 from itertools import accumulate, product
 from math import inf
 from operator import and_
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,14 @@ def domain_edges(
     month: str | None = None,
     keep: Sequence[str] = (),
     layout: KeyLayout = DEFAULT_LAYOUT,
+    deadline: float = inf,
 ) -> DataFrame:
     """The edges in force on the chains from ``seeds``, or at least on their first ``hops`` hops.
 
     ``month`` names a column of ``seeds`` that holds first days of months. Each month then has its own
     edges, from the rules that are undated or dated on or before that day. ``keep`` names columns of the
-    winning rule to show with each edge.
+    winning rule to show with each edge. After ``deadline`` on the monotonic clock no further pass starts; the
+    first hops are always found.
     """
     scope = [month] if month else []
     walker = _Walker(prices, rules, month, keep, layout)
@@ -60,7 +63,7 @@ def domain_edges(
             visited = visited.join(read_together(found).where("asked"), [*scope, "src"], "left_anti")
         found.append(save(visited, keys=F.count("*"), unasked=F.count_if(~F.col("asked"))))
         unasked, hops_left = found[-1].measured["unasked"], hops_left - stride
-        if not unasked or not hops_left:
+        if not unasked or not hops_left or monotonic() >= deadline:
             return read_together(found).dropna(subset=["dst"]).drop("asked")
 
         keys = found[-1].rows.where(~F.col("asked")).select(*scope, "src")
@@ -97,8 +100,9 @@ class _Domains:
                 known = F.array_contains(constant(listed[segment.name], "array<string>"), code)
             else:
                 codes = saved.rows.where(F.col("segment") == segment.name).select(F.col("code").alias(name))
-                # A finished trail has no code and no rule; its start keeps it off a shared null key.
-                self._joins.append((codes, F.coalesce(code, "_start") == F.col(name)))
+                # Only a match of a rule with this wildcard asks about its code; the rest scatter by their start.
+                asks = F.isnotnull(CONDITIONS) & F.isnull(F.get("_named", place))
+                self._joins.append((codes, F.when(asks, code).otherwise(F.col("_start")) == F.col(name)))
                 known = F.isnotnull(name)
             checks.append(F.isnotnull(F.get("_named", place)) | known)
         self.cover_wildcards = reduce(and_, checks)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import parse_integer, strip
 from keyflow.operators.ordering import SLICE, slice_rows, with_row_id
-from keyflow.operators.relational import count_copies
+from keyflow.operators.relational import count_copies, union_rows
 from keyflow.operators.search import TERM, TermIndex, search_term
 from keyflow.operators.skew import expansion_partitions, skew_join
 from keyflow.sources.scratch import materialize, save
@@ -70,6 +70,18 @@ def paginate(
     return numbered.where(F.col("_number").between(skipped, skipped + size - 1)).orderBy("_number").drop("_number")
 
 
+def page_with_totals(
+    rows: DataFrame, order_by: Sequence[str], page: int | str | None = 1, per_page: int | str | None = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """The rows of ``paginate`` beside the columns of ``page_info``. An empty page gives one row with just these."""
+    line = F.struct(F.struct(*order_by).alias("order"), F.struct(*rows.columns).alias("row"))
+    lines, totals = paginate(rows, order_by, page, per_page).select(line.alias("line")), page_info(rows, per_page)
+    together = union_rows(lines, totals).agg(
+        F.sort_array(F.collect_list("line")).alias("lines"), *[F.max(name).alias(name) for name in totals.columns]
+    )
+    return together.select(F.inline_outer("lines.row"), *totals.columns)
+
+
 def parse_searches(requests: DataFrame) -> DataFrame:
     """``request_id`` with the ``term``, ``page_no`` and ``page_size`` of a LIKE search, from the typed text."""
     return requests.select(

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.ordering import with_row_id
+
 Order = Sequence[Column | str]
 
 
@@ -53,8 +55,8 @@ def preview(rows: DataFrame, n: int = 100, order_by: Order = ()) -> DataFrame:
 
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of ``column`` as text, in code point order."""
-    return rows.select(F.col(column).cast("string")).dropna().distinct().orderBy(column)
+    """The distinct non-null values of ``column`` as text, each with its ``place`` in code point order, from 1."""
+    return with_row_id(rows.select(F.col(column).cast("string")).dropna().distinct(), [column], "place", start=1)
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from math import inf
+from time import monotonic
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -11,13 +13,22 @@ from pyspark.sql import functions as F
 from keyflow.functions import paths
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.text import first_that_fits
-from keyflow.operators.chains import FINAL, OnCycle, check_walk_options, hops_needed, resolve_chains, trace_chains
+from keyflow.operators.chain_ends import chain_ends
+from keyflow.operators.chains import (
+    FINAL,
+    OnCycle,
+    attach_resolution,
+    check_walk_options,
+    hops_needed,
+    resolve_chains,
+    trace_chains,
+)
 from keyflow.operators.domain_edges import domain_edges
 from keyflow.operators.edges import exact_edges, observed_edges
 from keyflow.operators.keys import KEY, filter_key_pattern, keyed_rows
 from keyflow.operators.relational import union_rows
 from keyflow.operators.rules import RULE_DATE
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import NO_HOT_KEYS, skew_join
 from keyflow.sources.scratch import materialize
 
 Wildcards = Literal["domain", "observed", "exact"]
@@ -35,14 +46,16 @@ def edges_in_force(
     seeds: DataFrame | None = None,
     hops: int | None = None,
     layout: KeyLayout = DEFAULT_LAYOUT,
+    deadline: float = inf,
 ) -> DataFrame:
     """At least the edges within ``hops`` of ``seeds``, which default to all priced keys.
 
     A wildcard stands for every value of its segment (``domain``) or only for priced combinations
-    (``observed``); under ``exact``, rules with wildcards are ignored.
+    (``observed``); under ``exact``, rules with wildcards are ignored. See ``domain_edges`` for ``deadline``.
     """
     if wildcards == "domain":
-        return domain_edges(pairs, rules, keyed_rows(pairs) if seeds is None else seeds, hops, layout=layout)
+        seeds = keyed_rows(pairs) if seeds is None else seeds
+        return domain_edges(pairs, rules, seeds, hops, layout=layout, deadline=deadline)
     if wildcards == "observed":
         return observed_edges(pairs, rules, layout)
     if wildcards == "exact":
@@ -63,24 +76,36 @@ def resolve_flips(
     """One row per priced key with its final replacement, history, depth and status.
 
     ``start_pattern`` limits the work to the start keys that fit it; their chains may lead anywhere.
-    See ``edges_in_force`` for ``wildcards`` and ``trace_chains`` for the options of the walk.
+    See ``edges_in_force`` for ``wildcards`` and ``trace_chains`` for the options of the walk. Finding the
+    edges counts against ``time_budget`` too.
     """
     check_walk_options(max_depth, on_cycle)
     pairs = priced_pairs(prices)
     seeds = keyed_rows(pairs).select(KEY)
     if start_pattern is not None:
         seeds = filter_key_pattern(seeds, KEY, start_pattern)
-    edges = edges_in_force(pairs, rules, wildcards, seeds, hops_needed(max_depth), layout)
-    return resolve_chains(seeds.distinct(), edges, max_depth, on_cycle, time_budget)
+    deadline = inf if time_budget is None else monotonic() + time_budget.total_seconds()
+    edges = edges_in_force(pairs, rules, wildcards, seeds, hops_needed(max_depth), layout, deadline)
+    # If edges are missing for lack of time, none is left for a walk that could mistake that for a dead end.
+    time_left = None if time_budget is None else timedelta(seconds=deadline - monotonic())
+    return resolve_chains(seeds.distinct(), edges, max_depth, on_cycle, time_left)
+
+
+def final_keys(pairs: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """``resolve_flips`` without histories, for at least the priced keys that have a rule.
+
+    ``pairs`` is read more than once, so pass ``priced_pairs`` or another written summary of the prices.
+    """
+    return chain_ends(edges_in_force(pairs, rules, "domain", layout=layout))
 
 
 def resolve_by_month(prices: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The resolution of each key for each month it was priced in, by the rules in force on its first day."""
+    """The final key of each key for each month it was priced in, by the rules in force on its first day."""
     month = "month_start"
     priced = materialize(prices.select("depot", "sku", F.trunc("price_date", "month").alias(month)).distinct())
     seeds = keyed_rows(priced.dropna(subset=[month])).select(KEY, month)
     edges = domain_edges(priced, rules, seeds, month=month, layout=layout)
-    return resolve_chains(seeds.distinct(), edges, scope=[month])
+    return attach_resolution(seeds.distinct(), chain_ends(edges, [month]), hot=NO_HOT_KEYS, scope=[month])
 
 
 def compare_wildcard_modes(prices: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -88,9 +113,9 @@ def compare_wildcard_modes(prices: DataFrame, rules: DataFrame, layout: KeyLayou
     modes = get_args(Wildcards)
     pairs = priced_pairs(prices)
     graphs = [edges_in_force(pairs, rules, mode, layout=layout).withColumn("mode", F.lit(mode)) for mode in modes]
-    seeds = keyed_rows(pairs).select(KEY, F.explode(F.lit(list(modes))).alias("mode")).distinct()
-    finals = [F.max(F.when(F.col("mode") == mode, F.col(FINAL))).alias(f"final_{mode}") for mode in modes]
-    compared = resolve_chains(seeds, union_rows(*graphs), scope=["mode"]).groupBy(KEY).agg(*finals)
+    finals = [F.coalesce(F.max(F.when(F.col("mode") == m, F.col(FINAL))), KEY).alias(f"final_{m}") for m in modes]
+    ends = chain_ends(union_rows(*graphs), ["mode"])
+    compared = ends.groupBy(KEY).agg(*finals).join(keyed_rows(pairs), KEY, "left_semi")
     return compared.where(F.least(*compared.columns[1:]) != F.greatest(*compared.columns[1:]))
 
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.text import first_that_fits
+from keyflow.operators.chain_ends import find_cycles
 from keyflow.operators.domain_edges import domain_edges
 from keyflow.operators.edges import EDGE_COLUMNS, apply_rules, edge_columns, exact_candidates, latest_edges
-from keyflow.operators.graph import find_cycles
+from keyflow.operators.families import find_families
 from keyflow.operators.keys import KEY, keyed_rows
 from keyflow.operators.matching import RuleIndex
 from keyflow.operators.relational import cap_per_key, count_copies, union_rows
 from keyflow.operators.resolution import priced_pairs
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, priced_combinations
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import NO_HOT_KEYS, skew_join
 from keyflow.sources.scratch import Saved, materialize, read_together, save
 
 
@@ -69,47 +72,85 @@ def propose_withdrawals(prices: DataFrame, rules: DataFrame, layout: KeyLayout =
 
     Every cycle gives up one rule, as in a greedy set cover. That can bring superseded rules back into force
     and close new cycles, so the choice is repeated until none is left. Rules that differ only in their date
-    go together. ``repair_step`` is the repetition that chose a rule, ``cycles`` those it lay on at the time.
+    go together. ``repair_step`` is the repetition that chose a rule, ``cycles`` those it lay on at the time, and
+    ``decided_keys`` the priced keys that it replaces today, all of which its withdrawal would touch.
     """
-    pairs, rule = priced_pairs(prices), F.struct(*layout.codes)
-    named = normalize_rules(rules, layout).distinct().withColumn("_rule", rule)
-    newest = materialize(named.groupBy(*layout.codes, "_rule").agg(F.max(RULE_DATE).alias(RULE_DATE)))
-    candidates = materialize(apply_rules(priced_combinations(pairs, layout), newest, layout, ["_rule"]))
-    steps: list[Saved] = []
-    explored: list[DataFrame] = []
-
-    def remaining(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, read_together(steps).select("_rule"), "_rule", "left_anti") if steps else rows
-
-    def observed_graph() -> DataFrame:
-        offered = remaining(candidates)
-        return materialize(latest_edges(offered).join(count_copies(offered.select("src"), "rivals"), "src"))
-
-    def domain_graph() -> DataFrame:
-        seeds = keyed_rows(pairs)
-        if explored:
+    named = normalize_rules(rules, layout).distinct().withColumn("_rule", F.struct(*layout.codes))
+    repair = _Repair(priced_pairs(prices), named, layout)
+    # Domain wildcards cost more to follow, so they are looked at only when observed ones close no cycle.
+    while repair.break_cycles(repair.observed_graph()) or repair.break_cycles(repair.domain_graph()):
+        pass
+    return named.join(read_together(repair.choices), "_rule").drop("_rule")
+
+
+class _Repair:
+    """The rules chosen so far. After its first look at each graph, it looks only where keys have lost a rule."""
+
+    def __init__(self, pairs: DataFrame, named: DataFrame, layout: KeyLayout):
+        self._pairs, self._layout = pairs, layout
+        self._rules = materialize(named.groupBy(*layout.codes, "_rule").agg(F.max(RULE_DATE).alias(RULE_DATE)))
+        self._candidates = materialize(apply_rules(priced_combinations(pairs, layout), self._rules, layout, ["_rule"]))
+        self._in_force = _with_rivals(self._candidates)
+        priced = self._in_force.join(keyed_rows(pairs), F.col("src") == F.col(KEY), "left_semi")
+        self._reach = materialize(count_copies(priced.select("_rule"), "decided_keys"))
+        self._explored: list[DataFrame] = []
+        self._steps = self._observed_up_to = self._domain_up_to = 0
+        self.choices: list[Saved] = []
+
+    def break_cycles(self, edges: DataFrame) -> bool:
+        """Choose a rule on each cycle of ``edges`` as the next step. Returns whether there was any."""
+        choice = _one_rule_per_cycle(edges, self._reach).withColumn("repair_step", F.lit(self._steps + 1))
+        self.choices.append(save(choice.select("_rule", "cycles", "repair_step", "decided_keys"), rules=F.count("*")))
+        self._steps += (found := self.choices[-1].measured["rules"] > 0)
+        return found
+
+    def observed_graph(self) -> DataFrame:
+        if not self._steps:
+            return self._in_force
+        # A cycle never leaves the family of keys that present or superseded rules link.
+        touched = self._of_rules_after(self._observed_up_to, self._by_family).select("family_id").distinct()
+        self._observed_up_to = self._steps
+        affected = materialize(skew_join(self._by_family, materialize(touched), "family_id", "left_semi"))
+        return _with_rivals(self._remaining(affected))
+
+    def domain_graph(self) -> DataFrame:
+        seeds, codes = keyed_rows(self._pairs), self._layout.codes
+        if self._explored:
             # A new cycle can only lie behind a key that has lost its rule.
-            orphaned = skew_join(union_rows(*explored), read_together(steps).select("_rule"), "_rule", "left_semi")
+            orphaned = self._of_rules_after(self._domain_up_to, union_rows(*self._explored))
             seeds = orphaned.select(F.col("src").alias(KEY))
-        edges = domain_edges(pairs, remaining(newest), seeds, keep=layout.codes, layout=layout)
-        explored.append(edges.withColumns({"_rule": rule, "rivals": F.lit(1)}))
-        return explored[-1]
-
-    while not steps or steps[-1].measured["rules"]:
-        # Domain wildcards cost more to follow, so they are looked at only when observed ones close no cycle.
-        for graph in (observed_graph, domain_graph):
-            choice = _one_rule_per_cycle(graph()).withColumn("repair_step", F.lit(len(steps) + 1))
-            chosen = save(choice, rules=F.count("*"))
-            if chosen.measured["rules"]:
-                break
-        steps.append(chosen)
-    return named.join(read_together(steps), "_rule").drop("_rule")
-
-
-def _one_rule_per_cycle(edges: DataFrame) -> DataFrame:
-    """Prefer the rule on the most cycles, then one with few ``rivals`` behind it, then the narrowest and newest."""
-    circular = edges.join(find_cycles(edges).select(F.col("node").alias("src"), "cycle_id"), "src")
+        self._domain_up_to = self._steps
+        edges = domain_edges(self._pairs, self._remaining(self._rules), seeds, keep=codes, layout=self._layout)
+        self._explored.append(edges.withColumns({"_rule": F.struct(*codes), "rivals": F.lit(1)}))
+        return self._explored[-1]
+
+    @cached_property
+    def _by_family(self) -> DataFrame:
+        """The candidates of the keys that could ever lie on a cycle: those that some candidate leads to."""
+        links = self._candidates.select("src", "dst")
+        entered = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        families = find_families(entered).select(F.col("node").alias("src"), "family_id")
+        return materialize(skew_join(self._candidates, materialize(families), "src"))
+
+    def _of_rules_after(self, step: int, rows: DataFrame) -> DataFrame:
+        withdrawn = read_together(self.choices).where(F.col("repair_step") > step)
+        return skew_join(rows, withdrawn.select("_rule"), "_rule", "left_semi")
+
+    def _remaining(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, read_together(self.choices).select("_rule"), "_rule", "left_anti")
+
+
+def _with_rivals(candidates: DataFrame) -> DataFrame:
+    """The edges in force, each with the number of candidates for its key."""
+    return materialize(latest_edges(candidates).join(count_copies(candidates.select("src"), "rivals"), "src"))
+
+
+def _one_rule_per_cycle(edges: DataFrame, reach: DataFrame) -> DataFrame:
+    """Prefer the rule that touches the fewest keys per cycle, then one with few rivals, the narrowest, the newest."""
+    circular = materialize(edges.join(find_cycles(edges).select(F.col("node").alias("src"), "cycle_id"), "src"))
     coverage = circular.groupBy("_rule").agg(F.count_distinct("cycle_id").alias("cycles"))
-    preference = [F.desc("cycles"), "rivals", "wildcards", F.desc_nulls_last(RULE_DATE), "_rule"]
-    chosen = cap_per_key(skew_join(circular, coverage, "_rule"), ["cycle_id"], preference, 1)
-    return chosen.select("_rule", "cycles").distinct()
+    rated = skew_join(coverage, reach, "_rule", "left", NO_HOT_KEYS).fillna(0, ["decided_keys"])
+    cost = (F.col("decided_keys") + 1) / F.col("cycles")
+    preference = [cost, F.desc("cycles"), "rivals", "wildcards", F.desc_nulls_last(RULE_DATE), "_rule"]
+    chosen = cap_per_key(skew_join(circular, materialize(rated), "_rule"), ["cycle_id"], preference, 1)
+    return chosen.select("_rule", "cycles", "decided_keys").distinct()

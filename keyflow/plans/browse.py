@@ -10,7 +10,7 @@ from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS
 from keyflow.operators.relational import union_rows
 from keyflow.operators.search import search_contains, search_like
 from keyflow.plans.inputs import stored_tables
-from keyflow.sources.scratch import materialize
+from keyflow.sources.scratch import materialize, tidy
 from keyflow.sources.tables import Source, load
 
 
@@ -19,18 +19,21 @@ def _requests_for(spark: SparkSession, source: Source, listing: str) -> DataFram
     return requests.where(F.col("listing") == listing)
 
 
+@tidy
 def browse_users_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The page of users that each search on the user table gets."""
     searches = paging.parse_searches(_requests_for(spark, source, USERS.name))
     return paging.answer_pages(searches, load(spark, source, "user_master", *USERS.columns), USERS.key)
 
 
+@tidy
 def browse_groups_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The page of groups that each search on the group table gets."""
     searches = paging.parse_searches(_requests_for(spark, source, GROUPS.name))
     return paging.answer_pages(searches, load(spark, source, "group_master", *GROUPS.columns), GROUPS.key)
 
 
+@tidy
 def browse_page_info(spark: SparkSession, source: Source) -> DataFrame:
     """The number of matches and of pages for each search on users or groups."""
     counts = [
@@ -40,22 +43,26 @@ def browse_page_info(spark: SparkSession, source: Source) -> DataFrame:
     return union_rows(*counts)
 
 
+@tidy
 def catalog_search(spark: SparkSession, source: Source) -> DataFrame:
     """The applications whose name or description contains the text of each catalogue search."""
     requests, catalog = _requests_for(spark, source, "apps"), load(spark, source, "app_catalog")
     return paging.answer_literal_searches(requests, catalog, ["app_name", "description"], ["app_name", "url"])
 
 
+@tidy
 def user_search_page(
     spark: SparkSession, source: Source, *, term: str = "north", page: int = 1, per_page: int = 50
 ) -> DataFrame:
-    """One page of one LIKE search on the users, with the totals that a pager shows."""
+    """One page of one LIKE search on the users, with the totals that a pager shows.
+
+    A page without users is one row that has only the totals.
+    """
     found = materialize(search_like(load(spark, source, "user_master", *USERS.columns), USERS.columns, term))
-    totals = paging.page_info(found, per_page).first().asDict()
-    shown = paging.paginate(found, [USERS.key], page, per_page)
-    return shown.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
+    return paging.page_with_totals(found, [USERS.key], page, per_page)
 
 
+@tidy
 def groups_using_folder(spark: SparkSession, source: Source, *, text: str = "archive") -> DataFrame:
     """The groups whose home directory or folders contain a literal text, as when a share is to be retired."""
     return search_contains(load(spark, source, "group_master", *GROUPS.columns), GROUPS.values, text)

@@ -3,50 +3,60 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import demand
-from keyflow.operators.forecast import forecast_demand
-from keyflow.operators.resolution import resolve_flips
+from keyflow.operators.forecast import OUTLIER_RATIO, forecast_demand
+from keyflow.operators.resolution import final_keys
 from keyflow.sources.publish import write_table
-from keyflow.sources.scratch import scratch_scope
+from keyflow.sources.scratch import tidy
 from keyflow.sources.tables import Source, load
 
 
-def _prices_and_resolution(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    prices = load(spark, source, "price_data")
-    return prices, resolve_flips(prices, load(spark, source, "flip_rules"))
+def _prices_and_resolver(spark: SparkSession, source: Source) -> tuple[DataFrame, demand.Resolver]:
+    return load(spark, source, "price_data"), partial(final_keys, rules=load(spark, source, "flip_rules"))
 
 
-@scratch_scope()
+@tidy
 def price_rekey_to_final(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Every price row with its final replacement key, published as ``rekeyed_prices``."""
-    return write_table(demand.rekey_prices(*_prices_and_resolution(spark, source)), output, "rekeyed_prices")
+    return write_table(demand.rekey_prices(*_prices_and_resolver(spark, source)), output, "rekeyed_prices")
 
 
+@tidy
 def demand_by_final_key(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly planned demand per final key, and the part of it that comes from replaced keys."""
-    return demand.monthly_demand(*_prices_and_resolution(spark, source))
+    return demand.monthly_demand(*_prices_and_resolver(spark, source))
 
 
+@tidy
 def depot_demand_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """The keys, units and value that the rules move between depots."""
-    return demand.depot_transfers(*_prices_and_resolution(spark, source))
+    return demand.depot_transfers(*_prices_and_resolver(spark, source))
 
 
+@tidy
 def flip_price_gap(spark: SparkSession, source: Source) -> DataFrame:
     """The price difference of each replacement, which also shows replacements that have no price."""
-    return demand.price_gaps(*_prices_and_resolution(spark, source))
+    return demand.price_gaps(*_prices_and_resolver(spark, source))
 
 
+@tidy
 def flip_depth_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Keys and price rows by chain length, to see what a hop limit would cut off."""
-    return demand.depth_profile(*_prices_and_resolution(spark, source))
+    return demand.depth_profile(*_prices_and_resolver(spark, source))
 
 
+@tidy
 def successor_demand_forecast(
-    spark: SparkSession, source: Source, *, first_month: date = date(2025, 10, 1), months: int = 3
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_month: date = date(2025, 10, 1),
+    months: int = 3,
+    outlier_ratio: float = OUTLIER_RATIO,
 ) -> DataFrame:
     """A seasonal forecast per surviving product, from its own demand and that of the keys it replaced."""
-    return forecast_demand(demand_by_final_key(spark, source), first_month, months)
+    return forecast_demand(demand_by_final_key(spark, source), first_month, months, outlier_ratio)

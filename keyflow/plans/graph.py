@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import graph
+from keyflow.operators.chain_ends import find_cycles
 from keyflow.operators.edges import EDGE_COLUMNS, candidate_edges, flip_once, observed_edges
 from keyflow.operators.families import find_families
 from keyflow.operators.keys import KEY, seed_keys
 from keyflow.operators.resolution import priced_pairs
 from keyflow.operators.rules import RULE_DATE
+from keyflow.operators.skew import NO_HOT_KEYS
 from keyflow.plans.inputs import prices_and_rules
 from keyflow.sources.publish import write_table
-from keyflow.sources.scratch import materialize, scratch_scope
+from keyflow.sources.scratch import materialize, tidy
 from keyflow.sources.tables import Source
 
 
@@ -23,21 +25,25 @@ def _seeds_and_edges(spark: SparkSession, source: Source) -> tuple[DataFrame, Da
     return seed_keys(pairs), observed_edges(pairs, rules)
 
 
+@tidy
 def flip_latest_edges(spark: SparkSession, source: Source) -> DataFrame:
     """The one replacement in force for each key: that of its newest rule."""
     return observed_edges(*prices_and_rules(spark, source)).select(*EDGE_COLUMNS)
 
 
+@tidy
 def flip_one_hop(spark: SparkSession, source: Source) -> DataFrame:
     """Each priced key's direct replacement, or the key itself."""
-    return flip_once(*_seeds_and_edges(spark, source), KEY)
+    return flip_once(*_seeds_and_edges(spark, source), KEY, NO_HOT_KEYS)
 
 
+@tidy
 def flip_adjacency(spark: SparkSession, source: Source) -> DataFrame:
     """For each key, all replacements that a current or superseded rule gives it."""
     return graph.adjacency(candidate_edges(*prices_and_rules(spark, source)))
 
 
+@tidy
 def flip_node_universe(spark: SparkSession, source: Source) -> DataFrame:
     """Every key that replaces or is replaced, how many keys lead straight to it, and whether it is priced."""
     seeds, edges = _seeds_and_edges(spark, source)
@@ -45,23 +51,26 @@ def flip_node_universe(spark: SparkSession, source: Source) -> DataFrame:
     return nodes.join(seeds, F.col("node") == F.col(KEY), "left").withColumn("priced", F.isnotnull(KEY)).drop(KEY)
 
 
-@scratch_scope()
+@tidy
 def flip_resolve_all_nodes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """The chain of every key in the graph, priced or not, published as ``node_mapping`` for later lookups."""
     mapping = graph.resolve_all_nodes(observed_edges(*prices_and_rules(spark, source)))
     return write_table(mapping, output, "node_mapping")
 
 
+@tidy
 def flip_reachable_keys(spark: SparkSession, source: Source, *, max_depth: int = 8) -> DataFrame:
     """Every key that each priced key reaches within a hop limit, with its distance."""
     return graph.reachable(*_seeds_and_edges(spark, source), max_depth)
 
 
+@tidy
 def flip_farthest_keys(spark: SparkSession, source: Source, *, max_depth: int = 8) -> DataFrame:
     """The farthest key that each priced key reaches within a hop limit, without repeating a key."""
     return graph.deepest_node(flip_reachable_keys(spark, source, max_depth=max_depth))
 
 
+@tidy
 def flip_alternative_paths(
     spark: SparkSession, source: Source, *, max_depth: int = 10, max_paths: int = 50
 ) -> DataFrame:
@@ -69,12 +78,14 @@ def flip_alternative_paths(
     return graph.expand_paths(candidate_edges(*prices_and_rules(spark, source)), max_depth, max_paths)
 
 
+@tidy
 def flip_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """The keys on circular replacements, each with the date of its own rule."""
     edges = materialize(observed_edges(*prices_and_rules(spark, source)))
-    return graph.find_cycles(edges).join(edges.select(F.col("src").alias("node"), RULE_DATE), "node")
+    return find_cycles(edges).join(edges.select(F.col("src").alias("node"), RULE_DATE), "node")
 
 
+@tidy
 def flip_families(spark: SparkSession, source: Source) -> DataFrame:
     """Families of keys that some present or past rule links, and that therefore share a demand history."""
     return find_families(candidate_edges(*prices_and_rules(spark, source)))

@@ -12,6 +12,7 @@ from keyflow.operators import access, failures, lockouts, sessions
 from keyflow.operators.lock_state import LockoutPolicy
 from keyflow.operators.relation import USERS
 from keyflow.operators.sessions import SESSION_TIMEOUT
+from keyflow.sources.scratch import tidy
 from keyflow.sources.tables import Source, load
 
 
@@ -19,6 +20,7 @@ def _events(spark: SparkSession, source: Source) -> DataFrame:
     return load(spark, source, "login_events", "event_id", "ts", "principal", "kind", "browser_id")
 
 
+@tidy
 def portal_access_replay(
     spark: SparkSession,
     source: Source,
@@ -31,6 +33,7 @@ def portal_access_replay(
     return sessions.replay_portal(_events(spark, source), LockoutPolicy(max_attempts, lock_time), timeout)
 
 
+@tidy
 def login_lockouts(
     spark: SparkSession,
     source: Source,
@@ -45,6 +48,7 @@ def login_lockouts(
     return lockouts.detect_lockouts(_events(spark, source), policy, key)
 
 
+@tidy
 def login_lock_status(
     spark: SparkSession, source: Source, *, as_of: datetime = datetime(2025, 3, 14, 10, tzinfo=timezone.utc)
 ) -> DataFrame:
@@ -53,42 +57,50 @@ def login_lock_status(
     return lockouts.lock_status(lockouts.detect_lockouts(earlier), as_of)
 
 
+@tidy
 def lockout_policy_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """How outcomes differ with locks per account or per browser, and with service errors counted or not."""
     return lockouts.compare_policies(_events(spark, source))
 
 
+@tidy
 def lockout_daily_by_group(spark: SparkSession, source: Source) -> DataFrame:
     """Attempts, successes and lockouts per day and user group."""
     users = load(spark, source, "user_master", *USERS.columns)
     return lockouts.daily_lockouts_by_group(login_lockouts(spark, source), users)
 
 
+@tidy
 def login_session_labels(spark: SparkSession, source: Source, *, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
     """Whether each event falls in a live session, after its expiry, or while logged out."""
     return sessions.label_sessions(_events(spark, source), timeout)
 
 
+@tidy
 def login_sessions(spark: SparkSession, source: Source, *, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
     """Every session with its end, the reason for it and its page views."""
     return sessions.list_sessions(_events(spark, source), timeout)
 
 
+@tidy
 def login_concurrent_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """The load on the portal: sessions per hour and the most at one instant."""
     return sessions.hourly_concurrency(login_sessions(spark, source))
 
 
+@tidy
 def approx_session_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Daily percentiles of the time until logout, for judging whether the timeout is long enough."""
     return sessions.stay_percentiles(login_sessions(spark, source))
 
 
+@tidy
 def admin_access_gate(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the person behind each successful login is an administrator."""
     return access.gate_logins(_events(spark, source), load(spark, source, "allow_list"))
 
 
+@tidy
 def admin_request_session_audit(
     spark: SparkSession, source: Source, *, timeout: timedelta = SESSION_TIMEOUT
 ) -> DataFrame:
@@ -97,11 +109,13 @@ def admin_request_session_audit(
     return access.audit_requests(requests, _events(spark, source), load(spark, source, "allow_list"), timeout)
 
 
+@tidy
 def approx_top_failing_principals(spark: SparkSession, source: Source, *, share: float = 1 / 500) -> DataFrame:
     """The accounts with an outsized share of the failed logins: attacked ones and broken scripts."""
     return failures.top_failing_principals(_events(spark, source), share)
 
 
+@tidy
 def login_failure_model(
     spark: SparkSession, source: Source, *, train_until: datetime = datetime(2025, 3, 22, tzinfo=timezone.utc)
 ) -> DataFrame:

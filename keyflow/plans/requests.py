@@ -10,9 +10,10 @@ from keyflow.operators.integrity import key_exists
 from keyflow.operators.maintenance import Maintained, Parent
 from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS, Tables, TableSpec
 from keyflow.operators.requests import REQUEST_ORDER, field_problems, form_rows, named_keys, ticked_keys
+from keyflow.operators.skew import NO_HOT_KEYS
 from keyflow.plans.inputs import stored_tables
 from keyflow.sources.publish import Publication
-from keyflow.sources.scratch import scratch_scope
+from keyflow.sources.scratch import tidy
 from keyflow.sources.tables import Source, load
 
 
@@ -20,7 +21,6 @@ def _both_tables(tables: Publication) -> DataFrame:
     return GROUPS_AND_USERS.stack(Tables(tables.read(GROUPS.name), tables.read(USERS.name)))
 
 
-@scratch_scope()
 def _publish_replay(spark: SparkSession, source: Source, output: str | None) -> Publication:
     stored = stored_tables(spark, source)
     judged = replay.replay_requests(load(spark, source, "admin_requests"), stored)
@@ -33,16 +33,19 @@ def _publish_replay(spark: SparkSession, source: Source, output: str | None) ->
     )
 
 
+@tidy
 def admin_request_replay(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """The outcome of every request and key. Publishes ``outcomes``, ``rejected`` and both new tables."""
     return _publish_replay(spark, source, output).read("outcomes")
 
 
+@tidy
 def admin_request_final_tables(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """The groups and users after the whole log. Publishes the same tables as ``admin_request_replay``."""
     return _both_tables(_publish_replay(spark, source, output))
 
 
+@tidy
 def user_group_history(spark: SparkSession, source: Source) -> DataFrame:
     """For audits: which group each user was in, from when to when."""
     stored = stored_tables(spark, source)
@@ -50,16 +53,19 @@ def user_group_history(spark: SparkSession, source: Source) -> DataFrame:
     return replay.membership_history(judged, stored.child)
 
 
+@tidy
 def request_field_checks(spark: SparkSession, source: Source) -> DataFrame:
     """The add and update requests with a missing required field or an overlong value."""
     return field_problems(load(spark, source, "admin_requests"))
 
 
+@tidy
 def request_key_exists(spark: SparkSession, source: Source) -> DataFrame:
     """Every key that the requests name, and whether it is stored."""
     named = named_keys(load(spark, source, "admin_requests"))
     sides = zip(GROUPS_AND_USERS.specs, named, stored_tables(spark, source))
-    return GROUPS_AND_USERS.stack(Tables(*[key_exists(keys, table, spec.key) for spec, keys, table in sides]))
+    flagged = [key_exists(keys, table, spec.key, hot=NO_HOT_KEYS) for spec, keys, table in sides]
+    return GROUPS_AND_USERS.stack(Tables(*flagged))
 
 
 def _publish_bulk(spark: SparkSession, output: str | None, groups: Maintained, users: Maintained) -> Publication:
@@ -77,7 +83,7 @@ def _as_parent(groups: DataFrame) -> Parent:
     return Parent(groups, GROUPS.key, GROUPS_AND_USERS.foreign_key)
 
 
-@scratch_scope()
+@tidy
 def bulk_insert_rows(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """The outcome of every add request, groups before users. Publishes it and both enlarged tables."""
     requests, stored = load(spark, source, "admin_requests"), stored_tables(spark, source)
@@ -90,7 +96,7 @@ def bulk_insert_rows(spark: SparkSession, source: Source, *, output: str | None
     return _publish_bulk(spark, output, groups, users).read("outcomes")
 
 
-@scratch_scope()
+@tidy
 def bulk_update_rows(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Both tables after the update requests, each row with the one that won. Publishes them and ``outcomes``."""
     requests, stored = load(spark, source, "admin_requests"), stored_tables(spark, source)
@@ -106,7 +112,7 @@ def bulk_update_rows(spark: SparkSession, source: Source, *, output: str | None
     return updated.select(*updated.drop(winner).columns, winner)
 
 
-@scratch_scope()
+@tidy
 def bulk_delete_users(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """What happens to each user ticked for deletion. Publishes that and the remaining users."""
     keys = ticked_keys(load(spark, source, "admin_requests", "action", "delete_keys"), USERS)
@@ -114,7 +120,7 @@ def bulk_delete_users(spark: SparkSession, source: Source, *, output: str | None
     return Publication(spark, output).commit({USERS.name: done.table, "outcomes": done.outcomes}).read("outcomes")
 
 
-@scratch_scope()
+@tidy
 def bulk_delete_groups(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """What happens to each group ticked for deletion; only empty ones go. Publishes that and the rest."""
     keys = ticked_keys(load(spark, source, "admin_requests", "action", "delete_keys"), GROUPS)

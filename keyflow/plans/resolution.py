@@ -15,13 +15,14 @@ from keyflow.operators.keys import KEY, seed_keys
 from keyflow.operators.relational import preview
 from keyflow.operators.resolution import Wildcards, resolve_flips
 from keyflow.operators.rules import RULE_DATE
+from keyflow.operators.skew import NO_HOT_KEYS
 from keyflow.plans.inputs import prices_and_rules
 from keyflow.sources.publish import Publication, write_table
-from keyflow.sources.scratch import new_location, scratch_scope
+from keyflow.sources.scratch import new_location, tidy
 from keyflow.sources.tables import Source, load
 
 
-@scratch_scope()
+@tidy
 def flip_resolve_domain(
     spark: SparkSession,
     source: Source,
@@ -30,31 +31,35 @@ def flip_resolve_domain(
     wildcards: Wildcards = "domain",
     max_depth: int | None = None,
     on_cycle: OnCycle = "close",
+    budget: timedelta | None = None,
 ) -> DataFrame:
     """The main job: each priced key's final replacement and whole chain, published as ``resolution``."""
-    resolved = resolve_flips(*prices_and_rules(spark, source), wildcards, max_depth, on_cycle)
+    resolved = resolve_flips(*prices_and_rules(spark, source), wildcards, max_depth, on_cycle, budget)
     return write_table(resolved, output, "resolution")
 
 
+@tidy
 def flip_resolve_observed(spark: SparkSession, source: Source, *, max_depth: int | None = 10) -> DataFrame:
     """Chains over priced combinations, up to a hop limit. Keys that no rule mentions stay unmapped."""
     prices, rules = prices_and_rules(spark, source)
     pairs = resolution.priced_pairs(prices)
     mapping = resolve_all_nodes(observed_edges(pairs, rules), max_depth)
-    return attach_resolution(seed_keys(pairs), mapping, unmatched="null")
+    return attach_resolution(seed_keys(pairs), mapping, unmatched="null", hot=NO_HOT_KEYS)
 
 
+@tidy
 def flip_resolve_before_repeat(spark: SparkSession, source: Source, *, max_depth: int | None = 10) -> DataFrame:
     """Chains over priced combinations, with circular ones ending just before they return to a key."""
     return resolve_flips(*prices_and_rules(spark, source), "observed", max_depth, "before_repeat")
 
 
+@tidy
 def flip_resolve_drop_cycles(spark: SparkSession, source: Source, *, max_depth: int | None = 10) -> DataFrame:
     """Chains over priced combinations, without those that turn out circular within the hop limit."""
     return resolve_flips(*prices_and_rules(spark, source), "observed", max_depth, "drop")
 
 
-@scratch_scope()
+@tidy
 def flip_resolve_exact(
     spark: SparkSession,
     source: Source,
@@ -69,6 +74,7 @@ def flip_resolve_exact(
     return write_table(farthest, output, "exact_resolution", catalog_name)
 
 
+@tidy
 def flip_resolve_time_budget(
     spark: SparkSession, source: Source, *, budget: timedelta | None = timedelta(minutes=45)
 ) -> DataFrame:
@@ -76,6 +82,7 @@ def flip_resolve_time_budget(
     return resolve_flips(*prices_and_rules(spark, source), "observed", time_budget=budget)
 
 
+@tidy
 def flip_resolve_resume(
     spark: SparkSession, source: Source, *, output: str | None = None, stop_after: int = 8
 ) -> DataFrame:
@@ -89,6 +96,7 @@ def flip_resolve_resume(
     return stored_resolution.resume_resolution(spark, location)
 
 
+@tidy
 def flip_mapping_merge(
     spark: SparkSession, source: Source, *, output: str | None = None, new_from: date = date(2025, 7, 1)
 ) -> DataFrame:
@@ -107,33 +115,39 @@ def flip_mapping_merge(
     return stored_resolution.refresh_mapping(prices, rules, location)
 
 
+@tidy
 def flip_changed_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that end up as a different key."""
     return changed_only(resolve_flips(*prices_and_rules(spark, source))).select(KEY, FINAL, "history")
 
 
+@tidy
 def flip_product_lookup(spark: SparkSession, source: Source, *, pattern: str = "____0026%") -> DataFrame:
     """The chains of the keys that fit a positional LIKE pattern, such as one product at every depot."""
     return resolve_flips(*prices_and_rules(spark, source), start_pattern=pattern).select(KEY, FINAL, "history")
 
 
+@tidy
 def flip_longest_chains(spark: SparkSession, source: Source, *, count: int = 100) -> DataFrame:
     """The longest chains, ranked."""
     resolved = resolve_flips(*prices_and_rules(spark, source)).drop("stopped")
     return preview(resolved, count, [F.desc("depth"), KEY])
 
 
+@tidy
 def flip_chain_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Every hop of every chain, explained by the date and breadth of its rule."""
     return resolution.chain_lineage(*prices_and_rules(spark, source))
 
 
+@tidy
 def flip_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each key's final replacement in each month it was priced in, by the rules that were known then."""
     prices = load(spark, source, "price_data", "depot", "sku", "price_date")
-    return resolution.resolve_by_month(prices, load(spark, source, "flip_rules")).drop("history", "stopped")
+    return resolution.resolve_by_month(prices, load(spark, source, "flip_rules"))
 
 
+@tidy
 def flip_mode_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """The keys whose final replacement depends on what a wildcard is taken to mean."""
     return resolution.compare_wildcard_modes(*prices_and_rules(spark, source))

@@ -1,5 +1,6 @@
-SELECT user_id, user_group, count(*) OVER () AS total_rows, (count(*) OVER () + 49) // 50 AS total_pages
-FROM user_master
-WHERE upper(user_id) LIKE '%NORTH%' OR upper(user_group) LIKE '%NORTH%'
-ORDER BY user_id
-LIMIT 50
+WITH found AS (
+    SELECT user_id, user_group FROM user_master WHERE upper(user_id) LIKE '%NORTH%' OR upper(user_group) LIKE '%NORTH%'
+)
+SELECT user_id, user_group, total_rows, greatest((total_rows + 49) // 50, 1) AS total_pages
+FROM (SELECT count(*) AS total_rows FROM found)
+LEFT JOIN (SELECT * FROM found ORDER BY user_id LIMIT 50) ON true

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.relation import USERS
-from keyflow.operators.resolution import resolve_flips
+from keyflow.operators.resolution import final_keys, priced_pairs
 from keyflow.plans.inputs import prices_and_rules, stored_tables
 from keyflow.sources.publish import Publication
-from keyflow.sources.scratch import scratch_scope
+from keyflow.sources.scratch import tidy
 from keyflow.sources.tables import Source, load
 from keyflow.streaming.backfill import DEFAULT_BATCHES, backfill
 from keyflow.streaming.flips import DemandStream, EdgeStream
@@ -25,6 +25,7 @@ def _backfill_logins(job: StreamJob, source: Source, batches: int) -> Publicatio
     return backfill(job, load(job.spark, source, "login_events"), F.unix_micros("received_at"), batches)
 
 
+@tidy
 def stream_lockouts(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -32,6 +33,7 @@ def stream_lockouts(
     return _backfill_logins(LockoutStream(spark, output), source, batches).read(LockoutStream.result_table)
 
 
+@tidy
 def stream_session_labels(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def stream_session_labels(
     return _backfill_logins(SessionLabelStream(spark, output), source, batches).read(SessionLabelStream.result_table)
 
 
+@tidy
 def stream_admin_login_counts(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -47,6 +50,7 @@ def stream_admin_login_counts(
     return _backfill_logins(job, source, batches).read("counts")
 
 
+@tidy
 def stream_user_requests(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -55,6 +59,7 @@ def stream_user_requests(
     return backfill(job, load(spark, source, "admin_requests"), F.col("request_id"), batches).read(USERS.name)
 
 
+@tidy
 def stream_flip_edges(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -63,10 +68,11 @@ def stream_flip_edges(
     return backfill(EdgeStream(prices, output), rules, batches=batches).read("edges")
 
 
-@scratch_scope()
+@tidy
 def stream_demand_by_final_key(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Running demand totals per final key, kept current as price rows arrive in any order."""
-    job = DemandStream(resolve_flips(*prices_and_rules(spark, source)), output)
+    prices, rules = prices_and_rules(spark, source)
+    job = DemandStream(final_keys(priced_pairs(prices), rules), output)
     return backfill(job, load(spark, source, "price_data"), batches=batches).read("totals")

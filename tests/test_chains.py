@@ -5,8 +5,10 @@ from itertools import count
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.operators import chains, graph
+from keyflow.operators.chain_ends import chain_ends, find_cycles
 from keyflow.operators.families import find_families
 from tests import one_by_one
 from tests.support import assert_rows, frame, tuples
@@ -50,6 +52,24 @@ def test_chains_are_the_same_when_walks_outgrow_a_broadcast(spark, as_if_large,
     assert_rows(result, [one_by_one.chain(seed, edges) for seed in seeds])
 
 
+@pytest.mark.parametrize("threshold", ["10m", "25k", "-1"])
+def test_chain_ends_equal_those_of_whole_paths(spark, as_if_large, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    random = Random(threshold)
+    edges = tangle() | {f"n{key}": f"n{key // 40 * 40 + random.randrange(42)}" for key in range(3000)}
+    whole = [one_by_one.chain(key, edges) for key in edges]
+    assert_rows(chain_ends(frame(spark, EDGES, edges.items())), [(row[0], row[1], row[3], row[5]) for row in whole])
+
+
+def test_a_chain_and_a_cycle_of_100_000_keys_need_no_paths(spark):
+    keys = spark.range(100_000)
+    chain = keys.selectExpr("concat('a', id) AS src", "concat('a', id + 1) AS dst")
+    ring = keys.selectExpr("concat('b', id)", "concat('b', (id + 1) % 100000)")
+    ends = chain_ends(chain.union(ring).union(frame(spark, EDGES, [("a", "b7")])))
+    summary = ends.groupBy("status").agg(F.count_distinct(chains.FINAL), F.min("depth"), F.max("depth"))
+    assert_rows(summary, [("resolved", 1, 1, 100_000), ("cycle", 100_000, 100_000, 100_001)])
+
+
 def test_a_budget_of_zero_returns_every_key_unmoved(spark):
     edges = {"a": "b", "c": "c"}
     seeds, result = resolve(spark, edges, time_budget=timedelta(0))
@@ -89,7 +109,7 @@ def test_a_cycle_adds_no_reachable_keys(spark):
 
 
 def test_keys_that_only_lead_into_a_cycle_are_not_on_it(spark):
-    cycles = graph.find_cycles(frame(spark, EDGES, ["ad", "db", "bc", "cd", "ss", "xy"]))
+    cycles = find_cycles(frame(spark, EDGES, ["ad", "db", "bc", "cd", "ss", "xy"]))
     assert_rows(cycles, [("b", "b", 3, 0), ("c", "b", 3, 1), ("d", "b", 3, 2), ("s", "s", 1, 0)])
 
 

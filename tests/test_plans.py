@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.cli import all_jobs
 from keyflow.operators.ordering import SLICE, slice_rows
 from keyflow.operators.skew import broadcast_threshold, fits_broadcast, hot_keys, skew_join
+from keyflow.sources.scratch import shared_folder
 from tests.support import assert_rows, frame, tuples
 
 
@@ -37,6 +40,26 @@ def test_timelines_without_hot_keys_take_one_shuffle(plan_of, job):
     assert plan_of(job).count(") Exchange") == 1
 
 
+@pytest.mark.parametrize("job", ["login_lockouts", "portal_access_replay"])
+def test_the_lockout_rule_stays_in_the_jvm(plan_of, job):
+    plan = plan_of(job)
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("job", ["flip_one_hop", "request_key_exists"])
+def test_distinct_keys_are_not_searched_for_hot_ones(plan_of, as_if_large, monkeypatch, job):
+    monkeypatch.setattr("keyflow.operators.skew.hot_keys", lambda *_: pytest.fail("searched for hot keys"))
+    plan_of(job)
+
+
+@pytest.mark.parametrize("job", ["flip_changed_keys", "demand_by_final_key"])
+def test_a_job_leaves_only_scratch_tables_that_its_result_reads(spark, data_dir, job):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    read = all_jobs()[job](spark, str(data_dir / "sf0.001")).inputFiles()
+    assert all(any(left.name in file for file in read) for left in set(folder.iterdir()) - before)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = frame(spark, "key bigint, n int", [(key, n) for key in (1, 2, None) for n in range(20)] + [(3, 0), (4, 0)])

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,6 +11,7 @@ from keyflow.operators import domain_edges, stored_resolution
 from keyflow.operators.resolution import resolve_flips
 from keyflow.operators.rules import expand_wildcards, fill_wildcard
 from keyflow.plans.definitions import definition
+from keyflow.plans.resolution import flip_resolve_domain
 from keyflow.plans.rules import flip_cycle_repair, rule_effect_audit, rule_expand_domain, rule_expand_observed
 from keyflow.sources.publish import Publication
 from tests import odd_rows, one_by_one
@@ -92,6 +93,16 @@ def test_either_table_may_be_empty(spark, prices, rules):
     assert_rows(resolve_flips(*tables(spark, prices, rules)), expected_resolution(prices, rules))
 
 
+@pytest.mark.parametrize(("budget", "expected"), [(timedelta(0), (0, "time_budget")), (timedelta(1), (2, "max_depth"))])
+def test_finding_the_edges_obeys_both_the_budget_and_the_hop_limit(spark, tmp_path, monkeypatch, budget, expected):
+    passes, visit = [], domain_edges._Walker.visit
+    monkeypatch.setattr(domain_edges._Walker, "visit", lambda *arguments: passes.append(1) or visit(*arguments))
+    rules = succession("0001", "0002", "0003", "0004")
+    folder = write_tables(tmp_path, price_data=[("D001", "00010000001")], flip_rules=rules)
+    assert_rows(flip_resolve_domain(spark, folder, max_depth=2, budget=budget).select("depth", "status"), [expected])
+    assert len(passes) == (2 if budget else 1)
+
+
 def test_another_layout(spark):
     site, item = Segment("site", "site", "if_site", "to_site", 1), Segment("item", "item", "if_item", "to_item", 2)
     layout = KeyLayout(depot=site, sku=(item,))
@@ -153,9 +164,9 @@ def test_withdrawing_the_proposed_rules_leaves_no_cycle(spark, data_dir, tmp_pat
     assert "cycle" not in {row[-1] for row in expected_resolution(prices, kept)}
 
 
-def test_a_repair_also_breaks_a_cycle_through_unpriced_keys(spark, tmp_path):
+def test_a_repair_also_breaks_a_cycle_through_unpriced_keys_and_spares_the_priced_one(spark, tmp_path):
     folder = write_tables(tmp_path, price_data=[("D001", "00010000001")], flip_rules=succession("0001", "0002", "0001"))
-    assert_rows(flip_cycle_repair(spark, folder), [(*succession("0001", "0002")[0], 1, 1)])
+    assert_rows(flip_cycle_repair(spark, folder), [(*succession("0002", "0001")[0], 1, 1, 0)])
 
 
 def test_a_repair_withdraws_the_shared_rule_and_the_cycle_it_was_hiding(spark, tmp_path):
@@ -164,4 +175,4 @@ def test_a_repair_withdraws_the_shared_rule_and_the_cycle_it_was_hiding(spark, t
     back = [(depot, "0002", "0000", "001", None, "0001", None, None, DAY) for depot in depots]
     hidden = ("D001", "0001", "0000", "001", None, None, None, None, None)
     folder = write_tables(tmp_path, price_data=prices, flip_rules=[*succession("0001", "0002"), *back, hidden])
-    assert_rows(flip_cycle_repair(spark, folder), [(*succession("0001", "0002")[0], 3, 1), (*hidden, 1, 2)])
+    assert_rows(flip_cycle_repair(spark, folder), [(*succession("0001", "0002")[0], 3, 1, 3), (*hidden, 1, 2, 0)])
