@@ -118,6 +118,9 @@ def regroup(
 
     ``emit`` takes a block and the number of buckets, which grows with ``expected_entries``. It yields the bucket
     and the ``fields`` of each entry, and must salt keys that may be frequent. All fields arrive as ``int64``.
+
+    If its entries depend on which rows share a block, sort ``rows`` within their partitions, so that a task that is
+    repeated after a lost executor sends the same ones.
     """
     tasks = min(expected_entries // SMALLEST_TASK_ENTRIES + 1, shuffle_partitions(rows.sparkSession))
     buckets, types = tasks * ceil((expected_entries + 1) / (tasks * BUCKET_ENTRIES)), arrow_schema(schema)

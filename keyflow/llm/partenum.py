@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import mix, offsets_of, owners_of, ranges, run_starts, runs, stable_order
 from keyflow.llm.blocks import Columns, Entries, Parcels, bucket_of, regroup
+from keyflow.llm.documents import IDENTITY
 from keyflow.llm.sets import HashSets, Jaccard, digests
 
 # Band b holds the sizes up to 2**b.
@@ -110,7 +111,7 @@ def shared_signatures(
 ) -> DataFrame:
     """The signatures that different sets have in common: a row for each such set, which its digest names."""
     return regroup(
-        texts.select("text"),
+        texts.sortWithinPartitions(*IDENTITY).select("text"),
         partial(_signature_entries, sets_of=sets_of, jaccard=jaccard),
         ("fingerprint", "home", "away", "slot", *DIGEST),
         int(elements * SIGNATURES_PER_ELEMENT),

@@ -83,7 +83,7 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
     """One row per step along a repeated edge. ``shift`` leads from its position to that in the source."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return regroup(
-        texts.select("doc_id", "text"),
+        texts.sortWithinPartitions(*IDENTITY).select("doc_id", "text"),
         partial(_edges, window=window),
         ("fingerprint", "doc_id", "position"),
         size // BYTES_PER_WORD,
