@@ -90,7 +90,8 @@ def piece_round_trip(spark: SparkSession, source: Source, *, tokenizer_dir: str
 
 def shingle_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The group of near duplicates of each document, at a Jaccard similarity of 0.75 on runs of five words."""
-    return near_duplicate_groups(load(spark, source, "documents", "doc_id", "text"), 0.75, width=5).drop("text_key")
+    groups = near_duplicate_groups(load(spark, source, "documents", "doc_id", "text"), 0.75, width=5)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def embedding_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,6 @@ rounds, so that a large group of near copies never turns into all its pairs:
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -31,40 +30,45 @@ BITMAP_WORDS = 16
 PIVOTS_TRIED = 3
 # Pairs inside a larger component are not even enumerated.
 SMALL_COMPONENT = 16
+SUMMARY = (
+    "doc_id bigint, text_key bigint, digest bigint, digest_rest bigint, size bigint, slack int, bitmap array<bigint>"
+)
 
 
 @tidy
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """For every row its ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``component_size``.
+    """Per row: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``, ``component_size`` and ``set_id``.
 
     A document's set holds its distinct runs of ``width`` words, with A-Z lower-cased; a shorter text is one
     shingle. Documents link if their Jaccard similarity is ``threshold`` or more. ``component_id`` is the smallest
-    ``doc_id`` that links lead to, and ``component_size`` counts rows.
+    ``doc_id`` that links lead to, ``component_size`` counts rows, and ``set_id`` is the smallest with the same set.
 
     A null text or one without words has no shingles and links with nothing. Repeated rows link with each other.
     A row with a null id takes part, but never names a component. Other columns are not read.
     """
-    texts, jaccard = texts_of(documents), Jaccard.at_least(threshold)
-    sets_of = partial(_shingle_sets, width=width)
-    schema = "doc_id bigint, text_key bigint, digest bigint, digest_rest bigint, size bigint, slack int, "
-    summaries = settle(
-        map_blocks(texts, partial(_summarize, sets_of=sets_of, jaccard=jaccard), schema + "bitmap array<bigint>"),
-        shingles=F.sum("size"),
-    )
-    filled = summaries.rows.where(F.col("size") > 0)
-    nodes = settle(
-        filled.groupBy(*DIGEST)
-        .agg(F.min(F.struct(*IDENTITY, "size", "slack", "bitmap")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), *DIGEST, "first.*")
-    ).rows
-    shared = settle(shared_signatures(texts, sets_of, jaccard, summaries.measured["shingles"] or 0)).rows
-    labels = _Join(texts, nodes, shared, sets_of, jaccard).components()
-
-    members = settle(skew_join(filled.drop("slack", "bitmap"), labels.select(*DIGEST, "label"), DIGEST)).rows
-    components = members.groupBy("label").agg(F.min("doc_id"), F.count("*"))
-    result = skew_join(members, components.toDF("label", "component_id", "component_size"), "label")
-    empty = summaries.rows.where(F.col("size") == 0).select(*IDENTITY, "size", "doc_id", F.lit(1))
-    return result.select(*IDENTITY, F.col("size").alias("n_shingles"), "component_id", "component_size").union(empty)
+    join = _Join(documents, threshold, width)
+    labels = join.components().select(*DIGEST, "label", "set_id")
+    members = settle(skew_join(join.summaries.where("size > 0").drop("slack", "bitmap"), labels, DIGEST)).rows
+    components = members.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
+    linked = skew_join(members, components, "label")
+    columns = ("size AS n_shingles", "component_id", "rows AS component_size", "set_id")
+    empty = join.summaries.where("size = 0").select(*IDENTITY, "size", "doc_id", F.lit(1), "doc_id")
+    return linked.selectExpr(*IDENTITY, *columns).union(empty)
+
+
+@tidy
+def similar_sets(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+    """Every link between two different sets of ``near_duplicate_groups``, as ``set_id`` and a larger ``other_id``.
+
+    Copies add no rows, but n near copies that all resemble each other have n * (n - 1) / 2 links. Where only the
+    groups matter, ``near_duplicate_groups`` avoids that. A set that only rows with a null id have comes first.
+    """
+    join = _Join(documents, threshold, width)
+    links, names = join.links(), join.nodes.select("node", "set_id")
+    for end in ("src", "dst"):
+        links = skew_join(links, names.toDF(end, f"{end}_id"), end)
+    ends = F.sort_array(F.array("src_id", "dst_id"))
+    return links.select(ends[0].alias("set_id"), ends[1].alias("other_id"))
 
 
 @tidy
@@ -93,22 +97,38 @@ def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in columns or rows.columns})
 
 
-@dataclass(frozen=True)
 class _Join:
-    texts: DataFrame
-    nodes: DataFrame
-    shared: DataFrame
-    sets_of: Callable[[pa.Array], HashSets]
-    jaccard: Jaccard
+    """The ``summaries`` of all rows, the ``nodes`` of their distinct sets, and the signatures that these share."""
+
+    def __init__(self, documents: DataFrame, threshold: float, width: int):
+        if width < 1:
+            raise ValueError(f"A shingle has at least one word, not {width}")
+        self.texts, self.jaccard = texts_of(documents), Jaccard.at_least(threshold)
+        self.sets_of = partial(_shingle_sets, width=width)
+        summarize = partial(_summarize, sets_of=self.sets_of, jaccard=self.jaccard)
+        summaries = settle(map_blocks(self.texts, summarize, SUMMARY), shingles=F.sum("size"))
+        self.summaries, shingles = summaries.rows, summaries.measured["shingles"] or 0
+        self.nodes = settle(
+            self.summaries.where("size > 0")
+            .groupBy(*DIGEST)
+            .agg(F.min(F.struct(*IDENTITY, "size", "slack", "bitmap")).alias("first"), F.min("doc_id").alias("set_id"))
+            .select(F.monotonically_increasing_id().alias("node"), *DIGEST, "set_id", "first.*")
+        ).rows
+        self.shared = settle(shared_signatures(self.texts, self.sets_of, self.jaccard, shingles)).rows
+        self.probes = settle(choose_probes(self.shared, self.nodes)).rows
 
     def components(self) -> DataFrame:
         """Every node with the ``label`` of its component."""
-        probes = settle(choose_probes(self.shared, self.nodes)).rows
-        links = self._verified(settle(self._pivot_pairs(probes)).rows)
+        links = self._verified(settle(self._pivot_pairs(self.probes)).rows)
         labels = self._labels(links)
-        rest = settle(self._pairs_across(probes, labels), pairs=F.count("*"))
+        rest = settle(self._pairs_across(self.probes, labels), pairs=F.count("*"))
         return self._labels(links.union(self._verified(rest.rows))) if rest.measured["pairs"] else labels
 
+    def links(self) -> DataFrame:
+        """Every link once, as ``src`` and ``dst``."""
+        apart = self.nodes.selectExpr(*DIGEST, "node", "node AS label", "-1L AS shelf")
+        return self._verified(settle(self._pairs_across(self.probes, apart)).rows)
+
     def _pivot_pairs(self, probes: DataFrame) -> DataFrame:
         tie_break = F.hash("node") * 1e-15
         pivots = probes.groupBy("signature").agg(F.max_by("node", F.col("centrality") + tie_break).alias("other_node"))
@@ -132,8 +152,8 @@ class _Join:
         visits = visits.where((F.col("other_shelf") != F.col("shelf")) | (F.col("shelf") < 0))
         others = _as_other(holders, "node", "label", "shelf", "size", "bitmap")
         pairs = salted_join(others, visits, ["signature", "other_shelf"])
-        apart = (F.col("label") != F.col("other_label")) & (F.col("other_size") <= F.col("size"))
-        return pairs.where(apart & self._may_link()).select("node", "other_node").distinct()
+        apart = pairs.where("label != other_label AND (other_size, other_node) < (size, node)")
+        return apart.where(self._may_link()).select("node", "other_node").distinct()
 
     def _may_link(self) -> Column:
         size, other = F.col("size"), F.col("other_size")
@@ -158,6 +178,7 @@ class _Join:
         labelled = self.nodes.join(find_families(links), "node", "left").select(
             *DIGEST,
             "node",
+            "set_id",
             F.coalesce("family_id", "node").alias("label"),
             F.when(F.col("family_size") > SMALL_COMPONENT, F.col("family_id")).otherwise(-1).alias("shelf"),
         )

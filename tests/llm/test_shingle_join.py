@@ -11,13 +11,13 @@ from keyflow.llm.arrays import mix, offsets_of
 from keyflow.llm.jobs import shingle_groups
 from keyflow.llm.partenum import CATCH_ALL, signatures_of, slack_of
 from keyflow.llm.sets import HashSets, Jaccard
-from keyflow.llm.shingle_join import drop_near_duplicates, near_duplicate_groups
+from keyflow.llm.shingle_join import drop_near_duplicates, near_duplicate_groups, similar_sets
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, edited, frame, laid_out, lower, numbered, prose, words, write
 from tests.support import assert_rows
 
 
-def pair_by_pair(rows, percent=75, width=5):
+def sets_and_links(rows, percent=75, width=5):
     def shingles(text):
         found = words(lower(text))
         return set(zip(*[found[skip:] for skip in range(width)])) or ({tuple(found)} if found else set())
@@ -28,6 +28,11 @@ def pair_by_pair(rows, percent=75, width=5):
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
         if (common := len(a & b)) and 100 * common >= percent * (len(a) + len(b) - common)
     ]
+    return sets, links
+
+
+def pair_by_pair(rows, percent=75, width=5):
+    sets, links = sets_and_links(rows, percent, width)
     ids, labels = [doc_id for doc_id, _ in rows], corpora.components(len(rows), links)
     return zip(ids, map(len, sets), corpora.smallest_ids(ids, labels), map(labels.count, labels))
 
@@ -59,7 +64,15 @@ def test_signatures_alone_lose_no_link(spark, tiny_blocks, as_if_large, monkeypa
     monkeypatch.setattr("keyflow.llm.partenum.GROUP_SURPLUS", 0.9)
     rows = numbered(Random(2), corpus(Random(2)))
     groups = near_duplicate_groups(frame(spark, rows), 0.7, width=3)
-    assert_rows(groups.drop("text_key"), pair_by_pair(rows, 70, width=3))
+    assert_rows(groups.drop("text_key", "set_id"), pair_by_pair(rows, 70, width=3))
+
+
+def test_every_link_between_different_sets_is_listed_once(spark, tiny_blocks):
+    rows = list(enumerate(corpus(Random(3))))
+    sets, links = sets_and_links(rows)
+    first = [sets.index(shingles) for shingles in sets]
+    expected = [(one, other) for one, other in links if (first[one], first[other]) == (one, other)]
+    assert_rows(similar_sets(frame(spark, rows)), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.4, 0.75, 0.9, 1.0])
