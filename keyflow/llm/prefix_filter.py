@@ -34,7 +34,7 @@ from keyflow.llm.blocks import BUCKET_ENTRIES, Columns, Entries, Parcels, blocks
 from keyflow.llm.sets import HashSets, Jaccard
 
 # Tokens are counted in 2**22 hashed counters, whatever the vocabulary. Any order is exact; rarity only makes it fast.
-SHEETS, SHEET_SIZE = 64, 1 << 16
+SHEETS, SHEET_SIZE = 1024, 4096
 COUNTER_MASK = SHEETS * SHEET_SIZE - 1
 LEVELS_PER_DOUBLING, TOP_LEVEL, SEEN_ONCE = 1.5, 63, 1
 BITMAP_WORDS = 4
@@ -62,7 +62,7 @@ def frequency_levels(rows: DataFrame, tokens: Callable[[pa.RecordBatch], np.ndar
             np.add.at(counters, tokens(block) & COUNTER_MASK, np.uint32(1))
         used = np.flatnonzero(counters != 0)
         offsets = np.searchsorted(used, np.arange(SHEETS + 1) * SHEET_SIZE)
-        places, counts = as_binary(used.astype(np.uint16), offsets), as_binary(counters[used], offsets)
+        places, counts = as_binary((used % SHEET_SIZE).astype(np.uint16), offsets), as_binary(counters[used], offsets)
         yield pa.record_batch({"sheet": np.arange(SHEETS), "places": places, "counts": counts})
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
