@@ -16,7 +16,7 @@ from keyflow.llm.pieces import encode_pieces
 from keyflow.llm.shingle_join import drop_near_duplicates
 from keyflow.llm.toxicity import score_toxicity
 from keyflow.llm.words import WORD_PATTERN
-from keyflow.sources.scratch import materialize, tidy
+from keyflow.sources.scratch import Saved, save, tidy
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written to the shared folder and reread."""
     docs = load(spark, sf_dir, "documents")
+    previous: Saved | None = None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        written = save(stage(spark, docs, sf_dir))
+        if previous:
+            previous.folder.remove()
+        docs, previous = written.rows, written
     return docs
 
 
