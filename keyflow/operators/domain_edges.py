@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate, product
-from math import inf
+from math import inf, prod
 from operator import and_
 from time import monotonic
 
@@ -32,6 +32,7 @@ HOPS_PER_PASS = 8
 SHORTCUT_PASS = 4
 SMALL_PASS_LOOKUPS = 100_000
 LISTED_CODES = 1000
+LISTED_READINGS = 10_000
 UNDATED_AGE = 2**31 - 1
 
 
@@ -120,10 +121,17 @@ def _readings(index: RuleIndex, domains: _Domains) -> Column:
     Keys have no separators and codes can have the wrong width, so one key may split in several ways. A
     reading has a mask, the ``_starts`` and ``_widths`` of the segments, and in ``_named`` the same widths
     with nulls for the wildcards. All readings of a key but the first are ``_extra``.
+
+    They are listed in the plan by key length, unless codes have so many widths that the list would be long.
     """
+    options = {
+        named: [known if width is None else [width] for width, known in zip(named, domains.widths)]
+        for named in index.condition_widths
+    }
+    if sum(prod(map(len, choices)) for choices in options.values()) > LISTED_READINGS:
+        return _worked_out_readings(index, domains)
     by_length = defaultdict(list)
-    for named in index.condition_widths:
-        choices = [known if width is None else [width] for width, known in zip(named, domains.widths)]
+    for named, choices in options.items():
         for widths in product(*choices):
             readings = by_length[sum(widths)]
             cuts = {"_starts": list(accumulate(widths, initial=1)), "_widths": widths, "_named": named}
@@ -132,6 +140,31 @@ def _readings(index: RuleIndex, domains: _Domains) -> Column:
     return constant(by_length, f"map<string, array<struct<{fields}>>>")[F.length("src").cast("string")]
 
 
+def _worked_out_readings(index: RuleIndex, domains: _Domains) -> Column:
+    """The same readings, found for each key by extending partial splits one segment at a time."""
+    known, end = constant(domains.widths, "array<array<int>>"), F.length("src") + 1
+    unsplit = [{MASK: mask_of(n), "_starts": [1], "_widths": [], "_named": n} for n in index.condition_widths]
+    fields = f"{MASK}: int, _starts: array<int>, _widths: array<int>, _named: array<int>"
+
+    def cut_segment(splits: Column, place: Column) -> Column:
+        def longer(split: Column) -> Column:
+            start, named = F.element_at(split["_starts"], -1), split["_named"][place]
+
+            def with_width(width: Column) -> Column:
+                started = split.withField("_starts", F.array_append(split["_starts"], start + width))
+                return started.withField("_widths", F.array_append(split["_widths"], width))
+
+            widths = F.when(named.isNull(), known[place]).otherwise(F.array(named))
+            return F.transform(F.filter(widths, lambda width: start + width <= end), with_width)
+
+        return F.flatten(F.transform(splits, longer))
+
+    places = F.sequence(F.lit(0), F.lit(len(domains.widths) - 1))
+    splits = F.aggregate(places, constant(unsplit, f"array<struct<{fields}>>"), cut_segment)
+    whole = F.filter(splits, lambda split: F.element_at(split["_starts"], -1) == end)
+    return F.transform(whole, lambda split, number: split.withField("_extra", number > 0))
+
+
 def _cut(place: int, widths: str) -> Column:
     return F.substr("src", F.get("_starts", place), F.get(widths, place))
 

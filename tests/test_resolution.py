@@ -55,6 +55,7 @@ def test_odd_codes_resolve_as_if_all_rules_were_spelled_out(spark, wildcards):
 def test_rules_and_domains_beyond_a_broadcast_resolve_alike(spark, as_if_large, configure, monkeypatch, wildcards):
     configure({"spark.sql.autoBroadcastJoinThreshold": "512"})
     monkeypatch.setattr(domain_edges, "LISTED_CODES", 5)
+    monkeypatch.setattr(domain_edges, "LISTED_READINGS", 5)
     monkeypatch.setattr(domain_edges, "HOPS_PER_PASS", 2)
     random = Random(11)
     prices, rules = odd_rows.prices(random), odd_rows.rules(random)
