@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from keyflow.functions.literals import constant
 from keyflow.llm.columns import once
 
+# A long candidate, such as an embedded image, is scanned in stretches, and only until one of them is random.
+WINDOWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class PatternRule:
@@ -43,7 +46,9 @@ class EntropyRule:
     def spans(self, text: Column, allowed: Sequence[str]) -> Column:
         def is_secret(match: Column) -> Column:
             harmless = match["value"].rlike("|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)")
-            return ~harmless & (self.peak_entropy(match["value"]) >= self.min_bits)
+            overlapping = f"(?=(.{{{self.window},{WINDOWS_AT_ONCE + self.window - 1}}})).{{1,{WINDOWS_AT_ONCE}}}"
+            stretches = F.regexp_extract_all(match["value"], F.lit(overlapping), 1)
+            return ~harmless & F.exists(stretches, lambda stretch: self.peak_entropy(stretch) >= self.min_bits)
 
         return F.filter(_matches(text, f"[{re.escape(self.alphabet)}]{{{self.window},}}"), is_secret)
 

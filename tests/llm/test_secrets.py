@@ -62,7 +62,8 @@ def test_incremental_entropy_equals_recounting_each_window(spark, rule):
 def test_entropy_finds_unlabelled_keys_and_the_allow_list_spares_lookalikes(spark):
     cases = {
         f"😀 {RANDOM_KEY}.": [("base64_entropy", 2, 30)],
-        "z" * 90 + RANDOM_KEY: [("base64_entropy", 0, 118)],
+        "z" * 242 + RANDOM_KEY + "z" * 730: [("base64_entropy", 0, 1000)],
+        RANDOM_KEY * 100_000: [("base64_entropy", 0, 2_800_000)],
         "9F3A7C1E5B8D2046A1CF": [("hex_entropy", 0, 20)],
         f"EXAMPLE{RANDOM_KEY}": [],
         "TheQuickBrownFoxJumpsOverLazyDogs /usr/share/jukebox/24/wavy_pixel-font": [],
