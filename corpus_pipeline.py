@@ -20,7 +20,7 @@ from keyflow.sources.scratch import Saved, save, tidy
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the classifier does not reject. Null and empty texts stay."""
+    """The rows that the classifier does not reject. A null or empty text is judged like any without cues."""
     scored = score_toxicity(_beside_text(docs), toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < TOXIC_SCORE).select("row.*")
 

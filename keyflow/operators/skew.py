@@ -17,6 +17,7 @@ FIELD_OVERHEAD_BYTES = 16
 MEMORY_PER_FILE_BYTE = 4
 SMALLEST_EXPANSION_BYTES, LARGEST_EXPANSION_BYTES = 32 << 10, 8 << 20
 SALTS_PER_TASK = 16
+SALT = "_keyflow_join_salt"
 
 # The hash of each hot key, with the number of tasks that its rows would fill.
 HotKeys = Mapping[int, int]
@@ -116,6 +117,10 @@ def salted_join(
     tasks = constant(hot, "map<string, int>")[F.xxhash64(*key).cast("string")]
     salts = F.when(is_hot(key, hot), tasks * SALTS_PER_TASK).otherwise(1)
     # The partition number spreads exact copies too, and unlike a random salt it is the same on a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn(SALT, F.pmod(F.hash(*_hashable_columns(rows), F.spark_partition_id()), salts))
+    repeated = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*key, SALT], how).drop(SALT)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
