@@ -96,14 +96,16 @@ def extend(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """``rows`` with the columns that ``kernel`` computes; as in ``withColumns``, they replace their namesakes."""
     added, types = StructType.fromDDL(schema), arrow_schema(schema)
     result = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added}).schema
+    # Columns travel under their numbers, since Spark would read a dot in a name as a nested field.
+    names, numbered = rows.columns, rows.toDF(*map(str, range(len(rows.columns))))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            new = pa.record_batch(kernel(block), schema=types)
+            new = pa.record_batch(kernel(block.rename_columns(names)), schema=types)
             columns = [new[name] if name in added.names else block[at] for at, name in enumerate(result.names)]
             yield pa.record_batch(columns, names=result.names)
 
-    return rows.mapInArrow(run, result)
+    return numbered.mapInArrow(run, result)
 
 
 def regroup(

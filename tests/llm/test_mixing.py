@@ -43,10 +43,10 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, tmp_path):
     assert_rows(source_mix(spark, folder), result)
 
 
-def test_the_mix_repeats_whole_rows_even_if_names_clash(spark):
+def test_the_mix_repeats_whole_rows_even_if_names_clash(spark, either_size):
     rows = [(1, "a b", "x", "mine", 9), (2, None, "x", None, None), (3, "c d", "y", "gone", 1)]
-    documents = frame(spark, rows, f"{SOURCED}, copies string, size int")
-    assert_rows(mix_sources(documents, {"x": 1}), rows[:2] * 2)
+    documents = frame(spark, rows * 5, f"{SOURCED}, copies string, size int").selectExpr("*", "map(1, 2) AS `a.b`")
+    assert_rows(mix_sources(documents, {"x": 1}), [(*row, [(1, 2)]) for row in rows[:2]] * 10)
 
 
 def test_empty_table(spark):

@@ -56,7 +56,7 @@ def test_random_ids_decode_like_the_library(library, model):
 
 def test_round_trip_replaces_namesakes_and_keeps_other_columns(spark, model):
     rows = [(1, " Hello\n", "old", 2), (2, None, None, None)]
-    documents = frame(spark, rows, "doc_id bigint, text string, ids string, x int")
+    documents = frame(spark, rows, "doc_id bigint, text string, ids string, `a.b` int")
     decoded = decode_pieces(encode_pieces(documents, model), model)
     assert_rows(decoded.drop("ids"), [(1, " Hello\n", 2, " Hello\n"), (2, None, None, "")])
 
