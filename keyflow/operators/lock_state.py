@@ -1,14 +1,12 @@
 """The lockout rule: the failure count and the lock after every event of a timeline.
 
-Earlier locks decide which later attempts count, so no window function can tell which failures lock. Once those
-are known, the state after every event is a matter of running values. An ordinary timeline with enough failures is
-folded by an array expression to find them. A hot timeline, such as that of an account under attack, is never given
-to one task: its locks are found by pointer jumping.
+Earlier locks decide which later attempts count, so no window function can express the rule. An ordinary timeline
+is short enough for an array, and is folded by an array expression. A hot timeline, such as that of an account under
+attack, is never given to one task: its locks are found by pointer jumping.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -18,15 +16,14 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.times import shifted
 from keyflow.operators.events import EVENT_ORDER, Timelines
-from keyflow.operators.ordering import Latest, Total, running, running_in_slices, slice_rows
+from keyflow.operators.ordering import Latest, Total, running_in_slices, slice_rows
 from keyflow.operators.relational import union_rows
-from keyflow.operators.skew import NO_HOT_KEYS, is_hot, skew_join
+from keyflow.operators.skew import is_hot, skew_join
 from keyflow.sources.scratch import materialize, save
 
 LAST_POINTERS = 50_000
-
-# Adds running values, given by keyword, along the timelines of its rows.
-Scan = Callable[..., DataFrame]
+STATE = "struct<in_lock: boolean, failures: int, lock_until: timestamp>"
+STATES_PER_CHUNK = 256
 
 
 @dataclass(frozen=True)
@@ -60,70 +57,72 @@ def track_locks(timelines: Timelines, policy: LockoutPolicy) -> DataFrame:
 
 
 def _step_through(events: DataFrame, key: str, policy: LockoutPolicy) -> DataFrame:
-    """The state along timelines that are not hot, and so short enough for an array. No step needs a new shuffle."""
-
-    def scan(rows: DataFrame, **values: Total | Latest) -> DataFrame:
-        return running(rows, [key], ["_place"], values, NO_HOT_KEYS)
-
     event = F.struct(*EVENT_ORDER, *[name for name in events.columns if name not in (key, *EVENT_ORDER)])
-    timelines = events.groupBy(key).agg(
-        F.sort_array(F.collect_list(event)).alias("_events"), F.count_if("_failure").alias("_failures")
-    )
-    locks = F.when(F.col("_failures") >= policy.max_attempts, _places_of_locks(F.col("_events"), policy))
-    rows = timelines.withColumn("_places", locks).select("*", F.posexplode("_events").alias("_place", "_event"))
-    marked = rows.select(key, "_place", "_event.*", F.array_contains("_places", F.col("_place")).alias("_locks"))
-    return _with_state(_with_lock_counts(_with_streaks(marked, scan), scan, policy), scan, policy)
+    timelines = events.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_event"))
+    judged = F.arrays_zip("_event", _states_after(F.col("_event"), policy).alias("_state"))
+    return timelines.select(key, F.inline(judged)).select(key, "_event.*", "_state.*")
+
+
+def _states_after(events: Column, policy: LockoutPolicy) -> Column:
+    """The state after each of the sorted ``events``. They are gathered in chunks, as appending copies an array."""
+
+    def after(state: Column, event: Column) -> Column:
+        failures, until = state["failures"], state["lock_until"]
+        new_lock = F.when(failures + 1 >= policy.max_attempts, shifted(event["ts"], policy.lock_time))
+        return (
+            F.when(event["ts"] < until, _state(True, failures, until))
+            .when(event["_success"], _state(False, 0, None))
+            .when(event["_failure"], _state(False, failures + 1, new_lock))
+            .otherwise(_state(False, failures, until))
+        )
 
+    def step(fold: Column, event: Column) -> Column:
+        state, chunk, chunks = fold["state"], fold["chunk"], fold["chunks"]
+        is_full = F.size(chunk) == STATES_PER_CHUNK
+        return F.struct(
+            after(state, event).alias("state"),
+            F.when(is_full, F.array(state)).otherwise(F.concat(chunk, F.array(state))).alias("chunk"),
+            F.when(is_full, F.concat(chunks, F.array(chunk))).otherwise(chunks).alias("chunks"),
+        )
 
-def _places_of_locks(events: Column, policy: LockoutPolicy) -> Column:
-    """The places, from 0, of the failures that lock in a sorted array of events."""
-    fields = "struct<place: int, failures: int, until: timestamp, locks: array<int>>"
+    def finish(fold: Column) -> Column:
+        return F.slice(F.concat(F.flatten(fold["chunks"]), fold["chunk"], F.array(fold["state"])), 2, F.size(events))
 
-    def step(state: Column, event: Column) -> Column:
-        counts = ~(event["ts"] < state["until"]).eqNullSafe(True)
-        failed = counts & event["_failure"]
-        locks = failed & (state["failures"] + 1 >= policy.max_attempts)
-        return F.struct(
-            state["place"] + 1,
-            F.when(counts & event["_success"], 0).otherwise(state["failures"] + failed.cast("int")),
-            F.when(locks, shifted(event["ts"], policy.lock_time)).otherwise(state["until"]),
-            F.when(locks, F.concat(state["locks"], F.array(state["place"]))).otherwise(state["locks"]),
-        ).cast(fields)
+    start = F.struct(_state(False, 0, None), F.array(), F.array())
+    fields = f"state: {STATE}, chunk: array<{STATE}>, chunks: array<array<{STATE}>>"
+    return F.aggregate(events, start.cast(f"struct<{fields}>"), step, finish)
 
-    return F.aggregate(events, F.struct(F.lit(0), F.lit(0), F.lit(None), F.array()).cast(fields), step)["locks"]
+
+def _state(in_lock: bool, failures: Column | int, lock_until: Column | None) -> Column:
+    until = F.lit(lock_until).cast("timestamp")
+    return F.struct(F.lit(in_lock).alias("in_lock"), F.lit(failures).alias("failures"), until.alias("lock_until"))
 
 
 def _jump_through(events: DataFrame, key: str, policy: LockoutPolicy) -> DataFrame:
-    """The state along hot timelines, which are cut into slices."""
+    """Find the failures that lock; given those, the state after every event is a matter of running values."""
 
     def scan(rows: DataFrame, **values: Total | Latest) -> DataFrame:
         return running_in_slices(rows, [key], EVENT_ORDER, values)
 
-    rows = materialize(_with_streaks(slice_rows(events, [key, *EVENT_ORDER]), scan))
-    marked = skew_join(rows, _chase_locks(_lock_successors(rows, key, policy), key), [key, "_number"], "left")
-    return _with_state(materialize(_with_lock_counts(marked, scan, policy)), scan, policy)
-
-
-def _with_streaks(rows: DataFrame, scan: Scan) -> DataFrame:
-    """Add the ``_number`` of failures so far, and the ``_streak`` of them since the last right password."""
-    rows = scan(rows, _number=Total(F.col("_failure").cast("int")))
-    rows = scan(rows, _forgiven=Latest(F.when(F.col("_success"), F.col("_number"))))
-    return rows.withColumn("_streak", F.col("_number") - F.coalesce("_forgiven", F.lit(0)))
-
-
-def _with_lock_counts(rows: DataFrame, scan: Scan, policy: LockoutPolicy) -> DataFrame:
-    """From the failures marked by ``_locks``: how many locks there were, ``_until`` when, and ``in_lock``."""
-    is_lock = F.col("_failure") & F.col("_locks").eqNullSafe(True)
-    until = Latest(F.when(is_lock, shifted("ts", policy.lock_time)))
-    rows = scan(rows, _lock_count=Total(is_lock.cast("int")), _until=until)
-    return rows.withColumn("in_lock", (~is_lock & (F.col("ts") < F.col("_until"))).eqNullSafe(True))
-
-
-def _with_state(rows: DataFrame, scan: Scan, policy: LockoutPolicy) -> DataFrame:
-    rows = scan(rows, _locks_forgiven=Latest(F.when(F.col("_success") & ~F.col("in_lock"), F.col("_lock_count"))))
+    success, failure = F.col("_success"), F.col("_failure")
+    rows = scan(slice_rows(events, [key, *EVENT_ORDER]), _number=Total(failure.cast("int")))
+    rows = scan(rows, _forgiven=Latest(F.when(success, F.col("_number"))))
+    rows = materialize(rows.withColumn("_streak", F.col("_number") - F.coalesce("_forgiven", F.lit(0))))
+
+    locks = _chase_locks(_lock_successors(rows, key, policy), key)
+    is_lock = failure & F.col("_locks").eqNullSafe(True)
+    in_lock = (~is_lock & (F.col("ts") < F.col("_until"))).eqNullSafe(True)
+    rows = scan(
+        skew_join(rows, locks, [key, "_number"], "left"),
+        _lock_count=Total(is_lock.cast("int")),
+        _until=Latest(F.when(is_lock, shifted("ts", policy.lock_time))),
+    )
+    rows = scan(materialize(rows), _locks_forgiven=Latest(F.when(success & ~in_lock, F.col("_lock_count"))))
     recent = F.col("_lock_count") - F.coalesce("_locks_forgiven", F.lit(0))
     failures = F.when(recent > 0, recent + policy.max_attempts - 1).otherwise(F.col("_streak"))
-    return rows.withColumns({"failures": failures.cast("int"), "lock_until": F.when(recent > 0, F.col("_until"))})
+    return rows.withColumns(
+        {"in_lock": in_lock, "failures": failures.cast("int"), "lock_until": F.when(recent > 0, F.col("_until"))}
+    )
 
 
 def _lock_successors(rows: DataFrame, key: str, policy: LockoutPolicy) -> DataFrame:

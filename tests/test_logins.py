@@ -31,6 +31,12 @@ def test_a_lock_blocks_the_right_password_and_the_next_failure_locks_again(spark
     assert_rows(lockouts.lock_status(judged, at(24)), [("kim", 0, at(24), False, 0)])
 
 
+def test_a_long_timeline_keeps_its_state_throughout(spark):
+    events = log(spark, *[(at(minute), "failure") for minute in range(1000)])
+    outcomes = ["failed"] * 4 + (["locked"] + ["blocked"] * 9) * 100
+    assert_rows(lockouts.detect_lockouts(events).select("event_id", "outcome"), enumerate(outcomes[:1000]))
+
+
 def test_service_errors_can_be_overlooked_and_counted_per_browser(spark):
     events = log(spark, (at(0), "service_error"), (at(1), "failure"))
     judged = lockouts.detect_lockouts(events, LockoutPolicy(1, count_service_errors=False), key="browser_id")
