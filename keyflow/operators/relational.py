@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordering import with_row_id
-
 Order = Sequence[Column | str]
 
 
@@ -54,9 +52,10 @@ def preview(rows: DataFrame, n: int = 100, order_by: Order = ()) -> DataFrame:
     return sort_rows(rows, order_by).limit(n).select(place.alias("place"), *rows.columns)
 
 
-def distinct_values(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of ``column`` as text, each with its ``place`` in code point order, from 1."""
-    return with_row_id(rows.select(F.col(column).cast("string")).dropna().distinct(), [column], "place", start=1)
+def distinct_values(rows: DataFrame, column: str, ordered: bool = True) -> DataFrame:
+    """The distinct non-null values of ``column`` as text, by default in code point order."""
+    values = rows.select(F.col(column).cast("string")).dropna().distinct()
+    return values.orderBy(column) if ordered else values
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
