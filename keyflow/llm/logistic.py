@@ -61,14 +61,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    width: int, examples: SparseRows, labels: np.ndarray, changes: SparseRows, penalties: np.ndarray
+    width: int, examples: SparseRows, labels: np.ndarray, counts: np.ndarray, changes: SparseRows, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias, found by projected Adam.
+    """The weights and the bias, found by projected Adam. Each example stands for ``counts`` equal ones.
 
     A row of ``changes`` is an example less its counterfactual. It adds its penalty, times the square of the change
     in logit, to the log loss. Where positive examples are the rare ones, each weighs the root of how much rarer.
     """
-    importance = np.where(labels, np.sqrt(max((1 - labels).sum() / (labels.sum() + 1), 1)), 1)
+    importance = counts * np.where(labels, np.sqrt(max(counts @ (1 - labels) / (counts @ labels + 1), 1)), 1)
     parameters = np.append(np.zeros(width), np.log(PRIOR_POSITIVE / PRIOR_NEGATIVE))
     weights, mean, scale = parameters[:-1], np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, STEPS + 1):

@@ -118,15 +118,14 @@ def train_toxicity(
         sample = settle(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))).rows
         cues = _select_cues(sample)
         measured = map_blocks(sample, partial(_examples, cues=cues), f"toxic boolean, {SparseRows.SCHEMA}")
-        examples = settle(measured).rows.orderBy(*measured.columns).toArrow()
         changed = map_blocks(sample, partial(_swap_effects, cues=cues, terms=identity_terms), SparseRows.SCHEMA)
-        counted = changed.where(F.size("columns") > 0).groupBy(*changed.columns).count()
-        changes = counted.orderBy(F.desc("count"), *changed.columns).limit(max_rows).toArrow()
+        examples, changes = _commonest(measured, max_rows), _commonest(changed, max_rows)
 
     weights, bias = fit_logistic(
         len(cues.hashes),
         SparseRows.from_arrow(examples),
         examples["toxic"].to_numpy().astype(float),
+        examples["count"].to_numpy(),
         SparseRows.from_arrow(changes),
         fairness * changes["count"].to_numpy() / (SWAPS + 1),
     )
@@ -197,6 +196,11 @@ def _select_cues(sample: DataFrame) -> Cues:
     return Cues(strongest["feature"].to_numpy(), strongest["clean"].to_numpy() / clean_words)
 
 
+def _commonest(rows: DataFrame, limit: int) -> pa.Table:
+    """Distinct rows with their ``count``, in a fixed order. Most texts have no cue, and so share one row."""
+    return rows.groupBy(*rows.columns).count().orderBy(F.desc("count"), *rows.columns).limit(limit).toArrow()
+
+
 def _examples(block: pa.RecordBatch, cues: Cues) -> Columns:
     return {"toxic": block["toxic"], **cues.measure(block["text"]).to_arrow()}
 
