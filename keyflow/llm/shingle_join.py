@@ -50,7 +50,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, width:
     labels = join.components().select(*DIGEST, "label", "set_id")
     members = settle(skew_join(join.summaries.where("size > 0").drop("slack", "bitmap"), labels, DIGEST)).rows
     components = members.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
-    linked = skew_join(members, components, "label")
+    linked = skew_join(members, settle(components).rows, "label")
     columns = ("size AS n_shingles", "component_id", "rows AS component_size", "set_id")
     empty = join.summaries.where("size = 0").select(*IDENTITY, "size", "doc_id", F.lit(1), "doc_id")
     return linked.selectExpr(*IDENTITY, *columns).union(empty)
