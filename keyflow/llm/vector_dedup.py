@@ -60,7 +60,8 @@ def vector_duplicates(
         .selectExpr("key", "coalesce(links, 0) + weight - 1 AS n_links", "coalesce(family_id, point) AS family")
     )
     members = settle(skew_join(rows.where(usable).select("vec_id", "key"), per_point, "key")).rows
-    linked = skew_join(members, members.groupBy("family").agg(F.min("vec_id").alias("component_id")), "family")
+    components = settle(members.groupBy("family").agg(F.min("vec_id").alias("component_id"))).rows
+    linked = skew_join(members, components, "family")
     unusable = rows.where(F.col("key").isNull()).select("vec_id", F.lit(0), "vec_id")
     result = linked.select("vec_id", "n_links", F.col("component_id").cast("bigint")).union(unusable)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
