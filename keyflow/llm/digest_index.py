@@ -57,7 +57,8 @@ class DigestIndex:
         )
         preference = F.struct(-F.col("length"), F.col("doc_id").isNull(), *IDENTITY, "row")
         offered = rows.groupBy("digest").agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
-        offered = offered.repartition(self.buckets, "digest")
+        # Written first, or Spark may move the anti-join below the aggregate and send all copies to one task.
+        offered = materialize(offered).repartition(self.buckets, "digest")
 
         with self.table() as name:
             index = self._spark.table(name).hint("merge")
