@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 
@@ -67,6 +69,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(starts, lengths), np.repeat(lengths, lengths)
 
 
+def joined_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of intervals as disjoint, ascending ones. Those that merely touch stay apart."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.flatnonzero(starts[1:] >= ends[:-1])
+    return np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
+
+
 def stable_order(hashes: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` that is several times faster for values that differ in their high bits.
 
@@ -100,6 +109,12 @@ def as_lists(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.ravel())
 
 
+def as_records(fields: Mapping[str, np.ndarray], offsets: np.ndarray) -> pa.Array:
+    """The lists as an Arrow array of lists of structs."""
+    records = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), records)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """At least one Arrow list, all of one length, as the rows of a matrix."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

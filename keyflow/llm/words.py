@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keyflow.llm.arrays import GOLDEN, bytes_of, list_sums, mix, offsets_of, ranges
+from keyflow.llm.arrays import GOLDEN, as_binary, bytes_of, list_sums, mix, offsets_of, ranges
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 LOWER_CASE = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
+# Lower-cases A-Z and makes every other ASCII character but the digits a separator.
+LETTERS_AND_DIGITS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in LOWER_CASE)
 # For 0 to 8 bytes, the mask that keeps so many of a little-endian integer.
 BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -82,6 +84,21 @@ class Words:
         spaced[self.ends] = 0x20
         return spaced[kept], offsets_of(self.ends - self.starts + 1)
 
+    def spelled(self) -> pa.Array:
+        """The bytes of every word, for comparisons that must not rest on a hash."""
+        in_word = byte_mask(len(self.data), self.starts, self.ends)
+        return as_binary(self.data[in_word], offsets_of(self.ends - self.starts))
+
+    def cut_from(self, texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The ``texts`` of these words without the disjoint, ascending stretches ``starts[i]:ends[i]`` of ``data``."""
+        if not len(starts):
+            return texts
+        raw, borders = bytes_of(texts.cast(pa.string()).fill_null(""))
+        line_feeds = np.searchsorted(self.text_starts, starts, "right") - 1
+        kept = raw[~byte_mask(len(raw), starts - line_feeds, ends - line_feeds)]
+        shorter = as_binary(kept, borders - offsets_of(ends - starts)[np.searchsorted(starts, self.text_starts)])
+        return pc.if_else(texts.is_valid(), shorter.view(pa.string()), None)
+
 
 def byte_mask(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``length`` bytes lie in one of the disjoint, non-empty stretches ``starts[i]:ends[i]``."""
