@@ -1,16 +1,19 @@
 """Preparing a corpus of training text: deduplication, filtering, mixing and tokenization.
 
-``substrings``     removes passages that an earlier document already has
-``lines``          removes lines that resemble an earlier line
-``shingle_join``   groups documents with similar sets of word n-grams
-``vector_dedup``   groups embeddings by cosine similarity
-``digest_index``   finds exact copies, also among earlier deliveries
-``toxicity``       trains and applies a toxicity classifier
-``secrets``        locates credentials in text
-``url_filter``     applies allow and block rules to URLs
-``mixing``         repeats or thins out sources to reach target weights
-``pieces``         encodes and decodes with a SentencePiece model
-``jobs``           the operators applied to named input tables
+``substrings``        removes passages that an earlier document already has
+``lines``             removes lines that resemble an earlier line
+``shingle_join``      groups documents with similar sets of word n-grams
+``vector_dedup``      groups embeddings by cosine similarity
+``digest_index``      finds exact copies, also among earlier deliveries
+``decontamination``   removes passages of benchmark items
+``periodic_runs``     collapses stretches in which a text repeats itself
+``lexical_search``    indexes a corpus and ranks its documents for keyword queries
+``toxicity``          trains and applies a toxicity classifier
+``secrets``           locates credentials in text
+``url_filter``        applies allow and block rules to URLs
+``mixing``            repeats or thins out sources to reach target weights
+``pieces``            encodes and decodes with a SentencePiece model
+``jobs``              the operators applied to named input tables
 
 Documents are rows with an integer ``doc_id`` and a ``text``. A word is a run of characters other than ASCII
 white space. An operator that adds columns replaces input columns of the same names and passes all others on.

@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.decontamination import remove_benchmark_spans
 from keyflow.llm.digest_index import DigestIndex
+from keyflow.llm.lexical_search import LexicalIndex
 from keyflow.llm.lines import remove_similar_lines
 from keyflow.llm.mixing import plan_mix
+from keyflow.llm.periodic_runs import collapse_runs, most_repeated
 from keyflow.llm.pieces import PieceModel, encode_pieces, load_model
 from keyflow.llm.secrets import PATTERN_RULES, scan_secrets
 from keyflow.llm.shingle_join import near_duplicate_groups
@@ -28,6 +31,7 @@ TABLES = {
     "labels": {"doc_id": "bigint", "toxic": "int"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "string"},
     "pages": {"page_id": "bigint", "url": "string"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
 }
 TOXIC_SCORE = 0.7
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_rate": 2.0}
@@ -63,11 +67,14 @@ def piece_model(folder: str | None = None) -> PieceModel:
     return load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def _digest_of_words(text: str) -> Column:
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s\s+|[\x09-\x0D]", " ")), 256)
+
+
 def substring_dedup(spark: SparkSession, source: Source) -> DataFrame:
     """How many words each document loses to passages of 13 words or more that an earlier document has."""
     cleaned = remove_repeated_spans(load(spark, source, "documents", "doc_id", "text"), window=13)
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words("text").alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,3 +147,44 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each page may be used, by the longest rule that fits its URL. Pages without a rule are allowed."""
     rules = spark.range(1).select(F.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])))
     return judge_urls(load(spark, source, "pages"), rules.toDF("host", "path", "verdict")).drop("url")
+
+
+def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
+    """The words of each document that lie in ten consecutive words of a benchmark item, or in all of a shorter one."""
+    documents = load(spark, source, "documents", "doc_id", "text")
+    return remove_benchmark_spans(documents, load(spark, source, "benchmark"), window=10, coverage=1.0).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>"))), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+    )
+
+
+def benchmark_search(spark: SparkSession, source: Source, *, index: str | None = None) -> DataFrame:
+    """The ten documents that fit each benchmark item best by BM25. The corpus is indexed at ``index``, if given."""
+    documents = load(spark, source, "documents", "doc_id", "text")
+    return LexicalIndex.build(documents, index).search(load(spark, source, "benchmark"), k=10, key="item_id")
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """The periodic runs of each document: how many, the most repeated one, and digests of all and of what is left."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    collapsed = collapse_runs(documents.select("doc_id", "text"), min_length=24, min_repeats=3)
+    return collapsed.withColumn("run", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "run.*",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        _digest_of_words("text").alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def periodic_runs(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``run_report`` of the documents: runs of at least 24 words that repeat their period three times."""
+    return run_report(load(spark, source, "documents", "doc_id", "text"))

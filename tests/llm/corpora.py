@@ -38,6 +38,10 @@ def lower(text: str | None) -> str:
     return (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
 
 
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", lower(text))
+
+
 def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
