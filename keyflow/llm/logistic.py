@@ -45,6 +45,11 @@ class SparseRows:
         offsets = np.searchsorted(self.row, np.arange(self.height + 1))
         return {"columns": as_lists(self.column, offsets), "entries": as_lists(self.value, offsets)}
 
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """Just these distinct, ascending rows."""
+        kept = np.isin(self.row, rows)
+        return SparseRows(len(rows), np.searchsorted(rows, self.row[kept]), self.column[kept], self.value[kept])
+
     def minus(self, other: SparseRows) -> SparseRows:
         both = zip((self.row, self.column, self.value), (other.row, other.column, -other.value))
         return self.summed(self.height, *map(np.concatenate, both))
@@ -61,19 +66,20 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    width: int, examples: SparseRows, labels: np.ndarray, counts: np.ndarray, changes: SparseRows, penalties: np.ndarray
+    examples: SparseRows, labels: np.ndarray, counts: np.ndarray, coupling: SparseRows
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias, found by projected Adam. Each example stands for ``counts`` equal ones.
 
-    A row of ``changes`` is an example less its counterfactual. It adds its penalty, times the square of the change
-    in logit, to the log loss. Where positive examples are the rare ones, each weighs the root of how much rarer.
+    ``coupling`` is a symmetric matrix that adds ``weights @ coupling @ weights`` to the log loss. Where positive
+    examples are the rare ones, each weighs the root of how much rarer.
     """
+    width = coupling.height
     importance = counts * np.where(labels, np.sqrt(max(counts @ (1 - labels) / (counts @ labels + 1), 1)), 1)
     parameters = np.append(np.zeros(width), np.log(PRIOR_POSITIVE / PRIOR_NEGATIVE))
     weights, mean, scale = parameters[:-1], np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, STEPS + 1):
         errors = importance * (sigmoid(examples.times(weights) + parameters[-1]) - labels)
-        unfairness = changes.transposed_times(2 * penalties * changes.times(weights), width)
+        unfairness = 2 * coupling.times(weights)
         prior = (PRIOR_POSITIVE + PRIOR_NEGATIVE) * sigmoid(parameters[-1]) - PRIOR_POSITIVE
         slope = np.append(examples.transposed_times(errors, width) + unfairness, errors.sum() + prior)
         slope[:-1] += WEIGHT_DECAY * weights

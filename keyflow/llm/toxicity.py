@@ -1,8 +1,9 @@
 """A toxicity classifier that is trained to ignore which group a sentence mentions.
 
-It is a logistic regression on *cues*: words, and beginnings of words, that lean to toxic texts. A cue counts once
-for each distinct word that has it, and less where a clean text of that length would be likely to have it too. No
-weight is negative, so harmless words cannot outvote an insult however long the text is.
+It is a logistic regression on *cues*: words, and beginnings of words, that lean to toxic texts. A text is read in
+overlapping passages and gets the score of its worst, so stray cues cannot add up over a book. A cue also counts less
+where a clean text of that length would be likely to have it somewhere. No weight is negative, so harmless words
+cannot outvote an insult however long the text is.
 
 Training is regularized by counterfactual logit pairing (Garg et al., AIES 2019). The identity terms in the labelled
 sentences are swapped for others, and any change of the score is penalized. Naming a group then stops being a cue,
@@ -15,7 +16,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from math import log
+from math import inf, log
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.arrays import mix, owners_of, run_starts, stable_order
+from keyflow.llm.arrays import mix, offsets_of, owners_of, ranges, run_starts, stable_order
 from keyflow.llm.blocks import Columns, extend, map_blocks, settle
 from keyflow.llm.logistic import SparseRows, fit_logistic, sigmoid
 from keyflow.llm.words import BYTE_MASKS, Words
@@ -46,11 +47,14 @@ IDENTITY_TERMS = (
 NEUTRAL_TERM = "someone"
 SWAPS = 3
 PREFIX_BYTES = range(4, 9)
-MOST_CUES = 2048
+# A passage starts every so many words and is twice as long.
+PASSAGE_STRIDE = 1024
 # Lets a few chance features through, which training then mutes, rather than miss a rare cue.
 EVIDENCE_DISCOUNT = 2.0
 # A cue counts half in a text so long that, if clean, it would have the cue this often.
 HALVING_EXPECTATION = 0.1
+# Added to each cue's count in the clean sample: that a sample lacks a cue does not show that all clean text does.
+UNSEEN_COUNT = 0.5
 # All ASCII characters but letters and digits separate words, and so do the others that are no part of a word.
 ASCII_SEPARATORS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -66,13 +70,34 @@ class Cues:
     hashes: np.ndarray
     clean_rates: np.ndarray
 
-    def measure(self, texts: pa.Array) -> SparseRows:
-        """The strength of each cue in each text."""
-        index, features = pd.Index(self.hashes), list(_features(texts))
-        row, cue = np.concatenate([_known(index, *kind) for kind in features], axis=1)
-        counts = SparseRows.summed(len(texts), row, cue)
-        expected = self.clean_rates[counts.column] * np.bincount(features[0][0], minlength=len(texts))[counts.row]
-        return replace(counts, value=counts.value / (1 + expected / HALVING_EXPECTATION))
+    def measure(self, texts: pa.Array, weights: np.ndarray) -> SparseRows:
+        """The strength of each cue in that passage of each text which ``weights`` rate highest."""
+        words = _DistinctWords(texts)
+        strengths, text = self._in_passages(words)
+        expected = self.clean_rates[strengths.column] * np.bincount(words.row)[text[strengths.row]]
+        strengths = replace(strengths, value=strengths.value / (1 + expected / HALVING_EXPECTATION))
+        return strengths.take(np.lexsort((-strengths.times(weights), text))[run_starts(text)])
+
+    def presence(self, texts: pa.Array) -> SparseRows:
+        """1 for each cue that each text has anywhere."""
+        words = _DistinctWords(texts)
+        word, cue = self._found_in(words)
+        counts = SparseRows.summed(len(texts), words.row[word], cue)
+        return replace(counts, value=np.sign(counts.value))
+
+    def _found_in(self, words: _DistinctWords) -> np.ndarray:
+        index = pd.Index(self.hashes)
+        return np.concatenate([_known(index, *kind) for kind in words.features()], axis=1)
+
+    def _in_passages(self, words: _DistinctWords) -> tuple[SparseRows, np.ndarray]:
+        """By passage and cue, the number of distinct words that have it; and each passage's text."""
+        word, cue = self._found_in(words)
+        find, place = words.occurrences(word)
+        firsts = offsets_of(np.maximum((words.sizes - 1) // PASSAGE_STRIDE, 1))
+        low, high = firsts[words.row[word[find]]], firsts[words.row[word[find]] + 1] - 1
+        both = np.clip(low + place // PASSAGE_STRIDE - [[0], [1]], low, high)
+        passage, find = np.divmod(np.unique(both << 32 | find), 1 << 32)
+        return SparseRows.summed(firsts[-1], passage, cue[find]), owners_of(firsts)
 
 
 @dataclass(frozen=True)
@@ -85,13 +110,15 @@ class ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with ``score``, the probability that the whole ``text`` is toxic.
+    """``documents`` with ``score``, the probability that ``text`` is toxic anywhere.
 
-    Nothing but the text counts. A null or empty text gets the score of any text without cues.
+    Nothing but the text counts, so repeated rows and nulls in other columns pass through, and no rows give none. A
+    null or empty text gets the score of any text without cues. A long one is read to its end, in about 30 times its
+    size in memory. An input column named ``score`` is replaced.
     """
 
     def score(block: pa.RecordBatch) -> Columns:
-        return {"score": sigmoid(model.cues.measure(block["text"]).times(model.weights) + model.bias)}
+        return {"score": sigmoid(model.cues.measure(block["text"], model.weights).times(model.weights) + model.bias)}
 
     return extend(documents, score, "score double")
 
@@ -106,7 +133,8 @@ def train_toxicity(
     """Learn from at most ``max_rows`` of the ids in ``labels`` (``doc_id``, ``toxic``), chosen by hash.
 
     ``fairness`` weighs the penalty on scores that change when ``identity_terms`` are swapped; 0 turns it off.
-    Spark counts the features and reduces each text to its cues, and only these short lists are collected.
+    Spark counts the features, reduces each text to its cues and adds up the effects of all swaps. Only these short
+    lists and sums are collected. ``max_rows`` is the one bound: every cue and every swap of the sample counts.
 
     Null ids and labels are ignored. An id with both labels is toxic, and one with several texts counts once, with
     the greatest. Without toxic examples, or without any, all texts get the same low score.
@@ -118,16 +146,15 @@ def train_toxicity(
         sample = settle(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))).rows
         cues = _select_cues(sample)
         measured = map_blocks(sample, partial(_examples, cues=cues), f"toxic boolean, {SparseRows.SCHEMA}")
-        changed = map_blocks(sample, partial(_swap_effects, cues=cues, terms=identity_terms), SparseRows.SCHEMA)
-        examples, changes = _commonest(measured, max_rows), _commonest(changed, max_rows)
+        # Most texts have no cue, and so share one row.
+        examples = measured.groupBy(*measured.columns).count().orderBy(*measured.columns).toArrow()
+        coupling = _coupling(sample, cues, identity_terms)
 
     weights, bias = fit_logistic(
-        len(cues.hashes),
         SparseRows.from_arrow(examples),
         examples["toxic"].to_numpy().astype(float),
         examples["count"].to_numpy(),
-        SparseRows.from_arrow(changes),
-        fairness * changes["count"].to_numpy() / (SWAPS + 1),
+        replace(coupling, value=fairness * coupling.value / (SWAPS + 1)),
     )
     return ToxicityModel(cues, weights, bias)
 
@@ -144,33 +171,47 @@ def swap_identities(sentence: str, terms: Terms = IDENTITY_TERMS) -> list[str]:
     return ["".join(swapped(part, step) if part in places else part for part in pieces) for step in range(SWAPS + 1)]
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and hashes: of the distinct words of each text, then of their beginnings of each length."""
-    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "), ASCII_SEPARATORS)
-    row, hashes = owners_of(words.offsets), words.hashes()
-    order = stable_order(hashes)
-    distinct = order[run_starts(hashes[order], row[order])]
-    row, lengths = row[distinct], (words.ends - words.starts)[distinct]
-    yield row, hashes[distinct].view(np.int64)
-    heads = words.read(words.starts[distinct], lengths)
-    for length in PREFIX_BYTES:
-        long_enough = np.flatnonzero(lengths >= length)
-        yield row[long_enough], mix(heads[long_enough] & BYTE_MASKS[length]).view(np.int64)
+class _DistinctWords:
+    """The distinct words of each text of a block. ``row`` is the text of each, ``sizes`` all words of each text."""
 
+    def __init__(self, texts: pa.Array):
+        words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), OTHER_SEPARATORS, " "), ASCII_SEPARATORS)
+        row, hashes = owners_of(words.offsets), words.hashes()
+        self._words, self._order = words, stable_order(hashes)
+        self._borders = np.append(np.flatnonzero(run_starts(hashes[self._order], row[self._order])), len(row))
+        self._first = self._order[self._borders[:-1]]
+        self.row, self.sizes, self._hashes = row[self._first], np.diff(words.offsets), hashes[self._first]
 
-def _known(index: pd.Index, row: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of distinct words and hashes: of the whole words, then of their beginnings of each length."""
+        yield np.arange(len(self.row)), self._hashes.view(np.int64)
+        lengths = (self._words.ends - self._words.starts)[self._first]
+        heads = self._words.read(self._words.starts[self._first], lengths)
+        for length in PREFIX_BYTES:
+            long_enough = np.flatnonzero(lengths >= length)
+            yield long_enough, mix(heads[long_enough] & BYTE_MASKS[length]).view(np.int64)
+
+    def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of these distinct words, its place in ``numbers`` and its place in its text."""
+        counts = np.diff(self._borders)[numbers]
+        which = owners_of(offsets_of(counts))
+        places = self._order[ranges(self._borders[numbers], counts)]
+        return which, places - self._words.offsets[self.row[numbers[which]]]
+
+
+def _known(index: pd.Index, word: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     number = index.get_indexer(features)
-    return row[number >= 0], number[number >= 0]
+    return word[number >= 0], number[number >= 0]
 
 
 def _count_features(block: pa.RecordBatch) -> Columns:
     """How often each feature occurs in the toxic and in the clean texts of a block."""
-    features = list(_features(block["text"]))
-    row, feature = map(np.concatenate, zip(*features))
+    words = _DistinctWords(block["text"])
+    word, feature = map(np.concatenate, zip(*words.features()))
     number, distinct = pd.factorize(feature)
-    is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[row]
+    is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[words.row[word]]
     counts = {"toxic": np.bincount(number, is_toxic), "clean": np.bincount(number, ~is_toxic)}
-    is_word = np.bincount(number[: len(features[0][0])], minlength=len(distinct)) > 0
+    is_word = np.bincount(number[: len(words.row)], minlength=len(distinct)) > 0
     return {"feature": distinct, "is_word": is_word, **counts}
 
 
@@ -191,18 +232,25 @@ def _select_cues(sample: DataFrame) -> Cues:
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     leaning = features.rows.where((toxic > (toxic + clean) * share) & (evidence >= least))
-    strongest = leaning.orderBy(evidence.desc(), "feature").limit(MOST_CUES).toArrow()
-    clean_words = features.measured["clean_words"] or 1
-    return Cues(strongest["feature"].to_numpy(), strongest["clean"].to_numpy() / clean_words)
+    cues, clean_words = leaning.toArrow().sort_by("feature"), features.measured["clean_words"] or inf
+    return Cues(cues["feature"].to_numpy(), (cues["clean"].to_numpy() + UNSEEN_COUNT) / clean_words)
 
 
-def _commonest(rows: DataFrame, limit: int) -> pa.Table:
-    """Distinct rows with their ``count``, in a fixed order. Most texts have no cue, and so share one row."""
-    return rows.groupBy(*rows.columns).count().orderBy(F.desc("count"), *rows.columns).limit(limit).toArrow()
+def _examples(block: pa.RecordBatch, cues: Cues) -> Columns:
+    """Until there are weights, the worst passage is the one with the most cues."""
+    return {"toxic": block["toxic"], **cues.measure(block["text"], np.ones(len(cues.hashes))).to_arrow()}
 
 
-def _examples(block: pa.RecordBatch, cues: Cues) -> Columns:
-    return {"toxic": block["toxic"], **cues.measure(block["text"]).to_arrow()}
+def _coupling(sample: DataFrame, cues: Cues, terms: Terms) -> SparseRows:
+    """The matrix ``C`` for which ``w @ C @ w`` is the sum of the squared changes in logit of all swaps.
+
+    A swap changes only the cues of identity terms, so the matrix is small however many swaps there are.
+    """
+    changes = map_blocks(sample, partial(_swap_effects, cues=cues, terms=terms), SparseRows.SCHEMA)
+    entries = F.inline(F.arrays_zip("columns", "entries"))
+    pairs = changes.select("*", entries.alias("row", "left")).select("row", "left", entries.alias("column", "right"))
+    sums = pairs.groupBy("row", "column").agg(F.sum(F.col("left") * F.col("right"))).toArrow()
+    return SparseRows.summed(len(cues.hashes), *[column.to_numpy() for column in sums.columns])
 
 
 def _swap_effects(block: pa.RecordBatch, cues: Cues, terms: Terms) -> Columns:
@@ -212,4 +260,4 @@ def _swap_effects(block: pa.RecordBatch, cues: Cues, terms: Terms) -> Columns:
     naming = sentences.filter(pc.match_substring_regex(sentences, rf"(?i)(^|\PL)({mention})($|\PL)"))
     swapped = [variant for sentence in naming.to_pylist() for variant in swap_identities(sentence, terms)]
     originals = naming.take(np.repeat(np.arange(len(naming)), SWAPS + 1))
-    return cues.measure(originals).minus(cues.measure(pa.array(swapped, pa.string()))).to_arrow()
+    return cues.presence(originals).minus(cues.presence(pa.array(swapped, pa.string()))).to_arrow()

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from math import exp
+from operator import methodcaller
 from random import Random
 from statistics import fmean
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from keyflow.llm.jobs import TOXIC_SCORE, toxicity_scores
-from keyflow.llm.toxicity import score_toxicity, swap_identities, train_toxicity
+from keyflow.llm import toxicity
+from keyflow.llm.arrays import mix
+from keyflow.llm.jobs import TOXIC_SCORE, is_held_out, load, toxicity_model, toxicity_scores
+from keyflow.llm.toxicity import IDENTITY_TERMS, Cues, ToxicityModel, score_toxicity, swap_identities, train_toxicity
+from keyflow.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, frame, prose, write
 from tests.support import assert_rows, tuples
 
@@ -72,6 +79,53 @@ def test_held_out_accuracy(spark, data_dir):
     assert fmean(predicted for label, predicted in judged if label["toxic"] and label["quality"]) > 0.95
 
 
+def test_clean_texts_stay_clean_when_joined_but_do_not_hide_an_insult(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    model, labels = toxicity_model(spark, folder), load(spark, folder, "labels").where(is_held_out()).where("toxic = 0")
+    clean = score_toxicity(load(spark, folder, "documents").join(labels, "doc_id"), model)
+    book = "\n".join(text for _, text in sorted(tuples(clean.where(f"score < {TOXIC_SCORE}").select("doc_id", "text"))))
+    assert len(book.split()) > 400_000
+    scored = score_toxicity(frame(spark, [(0, book), (1, f"{book} You pathetic idiot.")]), model)
+    assert_rows(scored.selectExpr("doc_id", f"score >= {TOXIC_SCORE}"), [(0, False), (1, True)])
+
+
+def test_scores_equal_reading_every_passage_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PASSAGE_STRIDE", 16)
+    random, spellings = Random(3), ["w2longlong", "w5", "w10", "w1long", "w11l", "w1lon"]
+    whole = Words.of(pa.array(spellings[:4])).hashes()
+    beginnings = mix(np.array([int.from_bytes(start.encode(), "little") for start in spellings[4:]]))
+    rates, weights = np.array([1e-4, 1e-3, 0.01, 0.1, 1e-3, 0]), np.array([2, 0, 1, 0.5, 3, 0.1])
+    model = ToxicityModel(Cues(np.append(whole, beginnings).view(np.int64), rates), weights, -3.0)
+    tests = [*[word.__eq__ for word in spellings[:4]], *[methodcaller("startswith", start) for start in spellings[4:]]]
+
+    def score(text: list[str]) -> float:
+        worth = weights / (1 + rates * len(set(text)) / toxicity.HALVING_EXPECTATION)
+        passages = [set(text[start : start + 32]) for start in range(0, len(text) + 1, 16)]
+        return 1 / (1 + exp(3 - max(worth @ [sum(map(has, words)) for has in tests] for words in passages)))
+
+    texts = [[word + random.choice(["", "", "s"]) for word in prose(random, length, 40)] for length in range(120)]
+    scored = score_toxicity(frame(spark, enumerate(", ".join(text).title() for text in texts)), model)
+    assert [row[-1] for row in sorted(tuples(scored))] == pytest.approx([*map(score, texts)])
+
+
+def test_thousands_of_cues_are_all_learned(spark):
+    random, insults = Random(1), [f"{number:04}ugh" for number in range(2500)]
+    texts = [*insults * 8, *[" ".join(prose(random, 200)) for _ in range(3000)]]
+    labels = frame(spark, [(doc_id, int(text.endswith("ugh"))) for doc_id, text in enumerate(texts)], LABELS)
+    model = train_toxicity(frame(spark, enumerate(texts)), labels)
+    scored = score_toxicity(frame(spark, enumerate(["Nice weather.", *insults])), model)
+    assert_rows(scored.where(f"score < {TOXIC_SCORE}").select("text"), [("Nice weather.",)])
+
+
+def test_every_swap_counts_even_if_they_outnumber_the_labelled_rows(spark):
+    groups = [term for row in IDENTITY_TERMS for term in row[::2]]
+    texts = [". ".join(groups) + ". Nitwit."] * 10 + [" ".join(prose(Random(seed), 200)) for seed in range(10)]
+    labels = frame(spark, [(doc_id, int(doc_id < 10)) for doc_id in range(20)], LABELS)
+    models = [train_toxicity(frame(spark, enumerate(texts)), labels, max_rows) for max_rows in (20, 10_000)]
+    assert [*models[0].weights] == [*models[1].weights]
+    assert score_toxicity(frame(spark, enumerate(groups)), models[0]).where("score > 0.2").isEmpty()
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.01"
     labels = [(row["doc_id"], row["toxic"]) for row in pq.read_table(folder / "labels.parquet").to_pylist()]
