@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from keyflow.functions.text import strip_to_null
-from keyflow.operators.ordering import Latest, Total, running
-from keyflow.operators.skew import HotKeys, hot_keys
+from keyflow.operators.ordering import SLICE, Latest, Total, running_apart, slice_rows
+from keyflow.operators.skew import HOT, hot_key_rows, mark_hot_rows
 from keyflow.sources.scratch import materialize
 
 EVENT_ORDER = ("ts", "event_id")
@@ -22,25 +23,45 @@ def with_principal(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timelines:
-    """Distinct events that are judged per ``key`` in event order, and the hashes of the ``hot`` keys."""
+    """Distinct events that are judged per ``key`` in event order. If any key is hot, they have the column ``HOT``."""
 
     events: DataFrame
     key: str
-    hot: HotKeys
 
     @classmethod
     def of(cls, events: DataFrame, key: str) -> Timelines:
         """Drop events without a key, and repeated deliveries, which must be equal in all columns."""
-        keyed = events.dropna(subset=[key])
-        if hot := hot_keys(keyed, [key]):
-            return cls(materialize(keyed.distinct()), key, hot)
+        keyed = mark_hot_rows(events.dropna(subset=[key]), [key])
+        if HOT in keyed.columns:
+            return cls(materialize(keyed.distinct()), key)
         # Without hot keys, one shuffle serves both to drop the repeats and to order each timeline.
-        return cls(keyed.repartition(key).distinct(), key, hot)
+        return cls(keyed.repartition(key).distinct(), key)
 
     def with_events(self, events: DataFrame) -> Timelines:
-        """The same timelines with other columns."""
+        """The same timelines with more columns."""
         return replace(self, events=events)
 
     def running(self, **values: Total | Latest) -> DataFrame:
         """The events with running ``values`` along each timeline."""
-        return running(self.events, [self.key], EVENT_ORDER, values, self.hot)
+        of_hot_key = F.col(HOT) if HOT in self.events.columns else None
+        return running_apart(self.events, [self.key], EVENT_ORDER, values, of_hot_key)
+
+    def split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The timelines that fit an array, as the key and its sorted ``events``; and the events of the others."""
+        if HOT not in self.events.columns:
+            return self._gathered(self.events), None
+        return self._gathered(self.events.where(~F.col(HOT))), self.events.where(HOT)
+
+    def stretches(self) -> DataFrame:
+        """The key and sorted ``events`` of each timeline; a hot one is cut into several rows that fit an array."""
+        whole, hot = self.split()
+        if hot is None:
+            return whole
+        number = F.row_number().over(Window.partitionBy(self.key, SLICE).orderBy(*EVENT_ORDER))
+        part = F.ceil(number / hot_key_rows(hot.sparkSession))
+        cut = slice_rows(hot, [self.key, *EVENT_ORDER]).withColumn("_part", part)
+        return whole.unionByName(self._gathered(cut, SLICE, "_part"))
+
+    def _gathered(self, events: DataFrame, *parts: str) -> DataFrame:
+        event = F.struct(*EVENT_ORDER, *[name for name in self.events.columns if name not in (self.key, *EVENT_ORDER)])
+        return events.groupBy(self.key, *parts).agg(F.sort_array(F.collect_list(event)).alias("events")).drop(*parts)

@@ -18,7 +18,7 @@ from keyflow.functions.times import shifted
 from keyflow.operators.events import EVENT_ORDER, Timelines
 from keyflow.operators.ordering import Latest, Total, running_in_slices, slice_rows
 from keyflow.operators.relational import union_rows
-from keyflow.operators.skew import is_hot, skew_join
+from keyflow.operators.skew import skew_join
 from keyflow.sources.scratch import materialize, save
 
 LAST_POINTERS = 50_000
@@ -38,32 +38,35 @@ class LockoutPolicy:
         if self.max_attempts < 1 or self.lock_time <= timedelta(0):
             raise ValueError(f"The attempt limit and the lock time must be positive: {self}")
 
+    @property
+    def failure_kinds(self) -> list[str]:
+        return ["failure", "service_error"] if self.count_service_errors else ["failure"]
+
     @property
     def is_failure(self) -> Column:
-        kinds = ("failure", "service_error") if self.count_service_errors else ("failure",)
-        return F.col("kind").isin(*kinds).eqNullSafe(True)
+        return F.col("kind").isin(self.failure_kinds).eqNullSafe(True)
 
 
 def track_locks(timelines: Timelines, policy: LockoutPolicy) -> DataFrame:
     """Add whether each event fell ``in_lock``, and the ``failures`` and ``lock_until`` after it."""
-    key, events = timelines.key, timelines.events
-    marked = events.withColumns({"_success": F.col("kind").eqNullSafe("success"), "_failure": policy.is_failure})
-    columns = [*events.columns, "in_lock", "failures", "lock_until"]
-    if not timelines.hot:
-        return _step_through(marked, key, policy).select(*columns)
-    hot = is_hot([key], timelines.hot)
-    ordinary = _step_through(marked.where(~hot), key, policy).select(*columns)
-    return ordinary.unionByName(_jump_through(marked.where(hot), key, policy).select(*columns))
+    (whole, hot), columns = timelines.split(), [*timelines.events.columns, "in_lock", "failures", "lock_until"]
+    ordinary = step_through(whole, timelines.key, policy).select(*columns)
+    if hot is None:
+        return ordinary
+    marked = hot.withColumns({"_success": F.col("kind").eqNullSafe("success"), "_failure": policy.is_failure})
+    return ordinary.unionByName(_jump_through(marked, timelines.key, policy).select(*columns))
 
 
-def _step_through(events: DataFrame, key: str, policy: LockoutPolicy) -> DataFrame:
-    event = F.struct(*EVENT_ORDER, *[name for name in events.columns if name not in (key, *EVENT_ORDER)])
-    timelines = events.groupBy(key).agg(F.sort_array(F.collect_list(event)).alias("_event"))
-    judged = F.arrays_zip("_event", _states_after(F.col("_event"), policy).alias("_state"))
-    return timelines.select(key, F.inline(judged)).select(key, "_event.*", "_state.*")
+def step_through(
+    stretches: DataFrame, key: str, policy: LockoutPolicy, failures: Column | int = 0, lock_until: Column | None = None
+) -> DataFrame:
+    """``track_locks`` for rows with sorted ``events``, which start from these ``failures`` and this lock."""
+    states = _states_after(F.col("events"), _state(False, failures, lock_until), policy)
+    judged = stretches.select(key, F.inline(F.arrays_zip("events", states.alias("_state"))))
+    return judged.select(key, "events.*", "_state.*")
 
 
-def _states_after(events: Column, policy: LockoutPolicy) -> Column:
+def _states_after(events: Column, before: Column, policy: LockoutPolicy) -> Column:
     """The state after each of the sorted ``events``. They are gathered in chunks, as appending copies an array."""
 
     def after(state: Column, event: Column) -> Column:
@@ -71,8 +74,8 @@ def _states_after(events: Column, policy: LockoutPolicy) -> Column:
         new_lock = F.when(failures + 1 >= policy.max_attempts, shifted(event["ts"], policy.lock_time))
         return (
             F.when(event["ts"] < until, _state(True, failures, until))
-            .when(event["_success"], _state(False, 0, None))
-            .when(event["_failure"], _state(False, failures + 1, new_lock))
+            .when(event["kind"] == "success", _state(False, 0, None))
+            .when(event["kind"].isin(policy.failure_kinds), _state(False, failures + 1, new_lock))
             .otherwise(_state(False, failures, until))
         )
 
@@ -88,7 +91,7 @@ def _states_after(events: Column, policy: LockoutPolicy) -> Column:
     def finish(fold: Column) -> Column:
         return F.slice(F.concat(F.flatten(fold["chunks"]), fold["chunk"], F.array(fold["state"])), 2, F.size(events))
 
-    start = F.struct(_state(False, 0, None), F.array(), F.array())
+    start = F.struct(before, F.array(), F.array())
     fields = f"state: {STATE}, chunk: array<{STATE}>, chunks: array<array<{STATE}>>"
     return F.aggregate(events, start.cast(f"struct<{fields}>"), step, finish)
 
@@ -147,9 +150,9 @@ def _lock_successors(rows: DataFrame, key: str, policy: LockoutPolicy) -> DataFr
     backwards = ["_ago", "_number", "_turn"]
     ahead = {"_next_attempt": Latest(F.col("_attempt")), "_next_completing": Latest(F.col("_completing"))}
     seen = running_in_slices(slice_rows(union_rows(attempts, unlocks), [key, *backwards]), [key], backwards, ahead)
-    first_locks = rows.groupBy(key).agg(F.min(completing).alias("_first"))
+    first_locks = materialize(rows.groupBy(key).agg(F.min(completing).alias("_first")))
     return (
-        seen.join(F.broadcast(first_locks), key)
+        skew_join(seen, first_locks, key)
         .where(number >= F.col("_first"))
         .withColumn("_next", F.coalesce("_next_attempt.failure", "_next_completing"))
         .select(key, number, "_next", (number == F.col("_first")).alias("_locks"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 
@@ -38,6 +39,11 @@ def detect_lockouts(events: DataFrame, policy: LockoutPolicy = LockoutPolicy(),
     """Each distinct attempt with its ``outcome``, ``attempts_left`` and ``lock_until``, counted per ``key``."""
     shown = list(dict.fromkeys(["event_id", "principal", key, "ts"]))
     tracked = track_locks(Timelines.of(login_attempts(events).select(*shown, "kind"), key), policy)
+    return describe_attempts(tracked, policy, shown)
+
+
+def describe_attempts(tracked: DataFrame, policy: LockoutPolicy, shown: Sequence[str]) -> DataFrame:
+    """The columns ``shown`` and the verdict on each attempt, from the columns of ``track_locks``."""
     attempts_left = F.greatest(policy.max_attempts - F.col("failures"), F.lit(0))
     return tracked.select(
         *shown, attempt_outcome(policy).alias("outcome"), attempts_left.alias("attempts_left"), "lock_until"

@@ -73,7 +73,7 @@ def running_in_slices(
 ) -> DataFrame:
     """``running`` for the rows of hot keys, sliced by ``(*key, *order)``.
 
-    There are at most as many summaries as slices and hot keys together, so they can be broadcast.
+    At most one key of each slice began in an earlier one, so what is carried over can be broadcast.
     """
     earlier = {name: f"_earlier_{name}" for name in values}
     summaries = sliced.groupBy(*key, SLICE).agg(
@@ -81,14 +81,14 @@ def running_in_slices(
     )
     slices_before = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(
-        F.struct(*key, SLICE).alias("_part"),
+        F.when(F.count("*").over(slices_before) > 0, F.struct(*key, SLICE)).alias("_part"),
         *[v.of_slices(earlier[name]).over(slices_before).alias(earlier[name]) for name, v in values.items()],
-    )
+    ).dropna(subset=["_part"])
     in_slice = Window.partitionBy(*key, SLICE).orderBy(*order)
     return (
         sliced.withColumns({name: value.over(in_slice) for name, value in values.items()})
         .withColumn("_part", F.struct(*key, SLICE))
-        .join(F.broadcast(carried), "_part")
+        .join(F.broadcast(carried), "_part", "left")
         .withColumns({name: v.combine(F.col(earlier[name]), F.col(name)) for name, v in values.items()})
         .drop("_part", *earlier.values())
     )
@@ -106,12 +106,19 @@ def running(
     Ordinary keys take one window; hot keys are sliced. Pass ``hot`` if ``hot_keys`` was already asked.
     """
     hot = hot_keys(rows, key) if hot is None else hot
+    return running_apart(rows, key, order, values, is_hot(key, hot) if hot else None)
+
+
+def running_apart(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: RunningValues, of_hot_key: Column | None
+) -> DataFrame:
+    """``running``, given the condition that the rows of hot keys fulfil, if there are any."""
     window = Window.partitionBy(*key).orderBy(*order)
     whole = {name: value.over(window) for name, value in values.items()}
-    if not hot:
+    if of_hot_key is None:
         return rows.withColumns(whole)
-    sliced = slice_rows(rows.where(is_hot(key, hot)), [*key, *order])
-    ordinary = rows.where(~is_hot(key, hot)).withColumns(whole)
+    sliced = slice_rows(rows.where(of_hot_key), [*key, *order])
+    ordinary = rows.where(~of_hot_key).withColumns(whole)
     return ordinary.unionByName(running_in_slices(sliced, key, order, values).drop(SLICE))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import first_that_fits, strip
 from keyflow.functions.times import HOUR, SECOND, floored, micros, seconds_between, shifted, utc_date
-from keyflow.operators.events import ATTEMPT_KINDS, Timelines, with_principal
+from keyflow.operators.events import ATTEMPT_KINDS, EVENT_ORDER, Timelines, with_principal
 from keyflow.operators.lock_state import LockoutPolicy, track_locks
 from keyflow.operators.lockouts import attempt_outcome
 from keyflow.operators.ordering import Latest
@@ -39,10 +39,24 @@ def _by_principal(events: DataFrame) -> Timelines:
 
 def label_sessions(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
     """Each distinct event with its account's ``login_time`` and state: active, expired or logged out."""
-    login_time = F.col("_border.login_time")
-    state = first_that_fits(logged_out=login_time.isNull(), expired=is_expired(login_time, timeout), active=F.lit(True))
     labelled = _by_principal(events).running(_border=Latest(session_border()))
-    return labelled.select("event_id", "principal", "ts", login_time, state.alias("session_state"))
+    return _with_session_state(labelled, F.col("_border.login_time"), timeout)
+
+
+def label_stretches(stretches: DataFrame, logged_in: Column, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:
+    """``label_sessions`` for rows with a ``principal``, a ``stretch`` number and sorted ``events``.
+
+    ``logged_in`` is the login time that each stretch starts from.
+    """
+    events = stretches.select("principal", "stretch", logged_in.alias("_before"), F.inline("events"))
+    border = Latest(session_border()).over(Window.partitionBy("principal", "stretch").orderBy(*EVENT_ORDER))
+    login_time = F.when(F.isnull("_border"), F.col("_before")).otherwise(F.col("_border.login_time"))
+    return _with_session_state(events.withColumn("_border", border), login_time, timeout)
+
+
+def _with_session_state(events: DataFrame, login_time: Column, timeout: timedelta) -> DataFrame:
+    state = first_that_fits(logged_out=login_time.isNull(), expired=is_expired(login_time, timeout), active=F.lit(True))
+    return events.select("event_id", "principal", "ts", login_time.alias("login_time"), state.alias("session_state"))
 
 
 def list_sessions(events: DataFrame, timeout: timedelta = SESSION_TIMEOUT) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.literals import constant
+from keyflow.sources.scratch import save
 
 HOT_KEY_SETTING = "spark.keyflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -18,6 +19,7 @@ MEMORY_PER_FILE_BYTE = 4
 SMALLEST_EXPANSION_BYTES, LARGEST_EXPANSION_BYTES = 32 << 10, 8 << 20
 SALTS_PER_TASK = 16
 SALT = "_keyflow_join_salt"
+HOT = "_hot"
 
 # The hash of each hot key, with the number of tasks that its rows would fill.
 HotKeys = Mapping[int, int]
@@ -69,14 +71,32 @@ def expansion_partitions(rows: DataFrame) -> int:
     return max(to_fill_cores, min(size // LARGEST_EXPANSION_BYTES, shuffle_partitions(spark)))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that a key may have without being split."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def mark_hot_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """If any key has more than ``hot_key_rows`` rows, add ``HOT``: whether the row's key does.
+
+    Unlike ``hot_keys`` this misses none, as they go to a table and not to a list. Use it where a key's rows must
+    fit in memory.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    counts = hashed.groupBy("_key_hash").agg((F.count("*") > hot_key_rows(rows.sparkSession)).alias(HOT))
+    table = save(counts.where(HOT), keys=F.count("*"))
+    if not table.measured["keys"]:
+        return rows
+    return skew_join(hashed, table.rows, "_key_hash", "left").select(*rows.columns, F.isnotnull(HOT).alias(HOT))
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """The values of ``key`` that have too many rows for one task.
 
     At most one is listed per shuffle partition: a key beyond those has no more rows than an average
     partition. The answer only decides how work is divided, never what the result is.
     """
-    spark = rows.sparkSession
-    limit, partitions = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))), shuffle_partitions(spark)
+    limit, partitions = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > limit)
     heaviest = counts.orderBy(F.desc("count")).take(partitions)
     return {key_hash: min(ceil(count / limit), partitions) for key_hash, count in heaviest}

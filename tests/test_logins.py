@@ -6,7 +6,9 @@ from random import Random
 import pytest
 
 from keyflow.operators import lockouts, sessions
+from keyflow.operators.events import Timelines
 from keyflow.operators.lock_state import LockoutPolicy
+from keyflow.operators.skew import HOT_KEY_SETTING
 from keyflow.plans import logins
 from keyflow.plans.definitions import definition
 from tests import odd_rows, one_by_one
@@ -67,6 +69,17 @@ def test_a_hot_account_that_never_fails(spark, as_if_large):
     assert_rows(judged.select("outcome", "attempts_left", "lock_until"), [("success", 5, None)] * 10)
 
 
+def test_no_array_outgrows_the_limit_when_hot_accounts_outnumber_the_partitions(spark, configure):
+    configure({HOT_KEY_SETTING: "6"})
+    rows = [(100 * user + n, at(n), f"user{user}", "failure", 1, at(n)) for user in range(40) for n in range(user % 20)]
+    timelines = Timelines.of(frame(spark, "login_events", rows), "principal")
+    for arrays in (timelines.split()[0], timelines.stretches()):
+        assert arrays.selectExpr("max(size(events))").first()[0] == 6
+    outcomes = ["failed"] * 4 + (["locked"] + ["blocked"] * 9) * 2
+    judged = lockouts.detect_lockouts(frame(spark, "login_events", rows)).select("event_id", "outcome")
+    assert_rows(judged, [(event_id, outcomes[event_id % 100]) for event_id, *_ in rows])
+
+
 def test_activity_does_not_extend_a_session(spark):
     events = log(spark, (at(0), "success"), (at(30), "view"), (at(30, micros=1), "view"), (at(31), "logout"))
     states = [row[-1] for row in sorted(tuples(sessions.label_sessions(events)))]
