@@ -17,21 +17,22 @@ from keyflow.operators.skew import skew_join
 from keyflow.sources.scratch import materialize
 
 
-def _listed(allow_list: DataFrame, key: str) -> DataFrame:
+def listed_people(allow_list: DataFrame, key: str) -> DataFrame:
+    """The distinct, non-empty entries, in a column named ``key``."""
     return allow_list.where(F.col("pid") != "").select(F.col("pid").alias(key)).distinct()
 
 
 def filter_allowed(rows: DataFrame, allow_list: DataFrame, key: str = "principal") -> DataFrame:
     """The rows, of a table or a stream, whose ``key`` is listed."""
     if rows.isStreaming:
-        return rows.join(_listed(allow_list, key), key, "left_semi")
-    return skew_join(rows, _listed(allow_list, key), key, "left_semi")
+        return rows.join(listed_people(allow_list, key), key, "left_semi")
+    return skew_join(rows, listed_people(allow_list, key), key, "left_semi")
 
 
 def gate_logins(events: DataFrame, allow_list: DataFrame) -> DataFrame:
     """Each distinct successful login, and whether the person is ``admitted``."""
     logins = events.where(F.col("kind") == "success").select("event_id", "ts", strip("principal").alias("principal"))
-    return key_exists(logins.distinct(), _listed(allow_list, "principal"), "principal", "admitted")
+    return key_exists(logins.distinct(), listed_people(allow_list, "principal"), "principal", "admitted")
 
 
 def audit_requests(
@@ -45,7 +46,8 @@ def audit_requests(
     borders = with_principal(events.where(F.col("kind").isin(*BORDER_KINDS)))
     borders = borders.select("principal", "ts", "event_id", session_border().alias("_border"))
     borders = skew_join(borders, sent.select("principal").distinct(), "principal", "left_semi").distinct()
-    rows = materialize(union_rows(key_exists(sent, _listed(allow_list, "principal"), "principal", "_listed"), borders))
+    checked = key_exists(sent, listed_people(allow_list, "principal"), "principal", "_listed")
+    rows = materialize(union_rows(checked, borders))
     # Events have no request_id and nulls sort first, so a request sees the events of its own instant.
     seen = running(rows, ["principal"], ["ts", "request_id", "event_id"], {"_last": Latest(F.col("_border"))})
 

@@ -10,27 +10,39 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.relation import USERS
 from keyflow.operators.resolution import final_keys, priced_pairs
+from keyflow.operators.skew import shuffle_partitions
 from keyflow.plans.inputs import prices_and_rules, stored_tables
 from keyflow.sources.publish import Publication
 from keyflow.sources.scratch import tidy
 from keyflow.sources.tables import Source, load
+from keyflow.streaming.accounts import AccountStream
 from keyflow.streaming.backfill import DEFAULT_BATCHES, backfill
 from keyflow.streaming.flips import DemandStream, EdgeStream
 from keyflow.streaming.logins import AdminLoginCounts, LockoutStream, SessionLabelStream
 from keyflow.streaming.runner import StreamJob
 from keyflow.streaming.users import UserRequestStream
 
+EVENTS_PER_STATE_ENTRY = 1000
+
 
 def _backfill_logins(job: StreamJob, source: Source, batches: int) -> Publication:
     return backfill(job, load(job.spark, source, "login_events"), F.unix_micros("received_at"), batches)
 
 
+def _judge_accounts(
+    stream: type[AccountStream], spark: SparkSession, source: Source, output: str | None, batches: int
+) -> DataFrame:
+    """Each part of a backfill touches most accounts anyway, so they share state entries."""
+    entries = load(spark, source, "login_events").count() // EVENTS_PER_STATE_ENTRY + 8 * shuffle_partitions(spark)
+    return _backfill_logins(stream(spark, output, state_entries=entries), source, batches).read(stream.result_table)
+
+
 @tidy
 def stream_lockouts(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """The outcome of every login attempt that arrives within an hour, judged as the log streams in."""
-    return _backfill_logins(LockoutStream(spark, output), source, batches).read(LockoutStream.result_table)
+    return _judge_accounts(LockoutStream, spark, source, output, batches)
 
 
 @tidy
@@ -38,7 +50,7 @@ def stream_session_labels(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """The session state at every event that arrives within an hour, judged as the log streams in."""
-    return _backfill_logins(SessionLabelStream(spark, output), source, batches).read(SessionLabelStream.result_table)
+    return _judge_accounts(SessionLabelStream, spark, source, output, batches)
 
 
 @tidy

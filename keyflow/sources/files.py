@@ -18,6 +18,9 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._path.suffix(f"/{name}"))
+
     def qualified(self) -> str:
         """The absolute path, with its file system's scheme."""
         return self._system.makeQualified(self._path).toString()
@@ -43,10 +46,11 @@ class Folder:
             stream.write(bytearray(text.encode()))
         return partial(self._system.delete, self._path.suffix(f"/{name}"), False)
 
-    def add_parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add a folder of Parquet files that appears only once all of them are written."""
+    def add_parquet(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Callable[[], object]:
+        """Add a folder of Parquet files that appears only once all are written. Returns a function that removes it."""
         with self._draft_of(name) as draft:
             rows.write.parquet(draft.toString(), partitionBy=partition_by)
+        return partial(self._system.delete, self._path.suffix(f"/{name}"), True)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.functions.literals import constant
 from keyflow.sources.files import Folder
 from keyflow.sources.publish import Publication
 from keyflow.streaming.runner import StreamJob
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_ROWS = 200_000_000
 
 
 def backfill(
@@ -17,7 +22,7 @@ def backfill(
 ) -> Publication:
     """Deliver all ``rows`` to ``job`` in ``batches`` parts, by rising numeric ``order`` if given, and finish it.
 
-    All parts are written in one pass, and the stream is restarted from its checkpoint for each. A backfill that was
+    A large table gets more parts, of about ``MAX_BATCH_ROWS``. All are written in one pass. A backfill that was
     stopped can be run again with the same rows and output: parts that were delivered are not delivered twice.
     """
     if batches < 1:
@@ -25,22 +30,36 @@ def backfill(
     order = F.hash(*rows.columns) if order is None else order
     feed = Publication(job.spark, f"{job.tables.location}/_backfill")
     if "borders" not in feed.progress:
+        batches = max(batches, ceil(rows.count() / MAX_BATCH_ROWS))
         quantiles = [part / batches for part in range(batches)]
-        borders = rows.agg(F.percentile_approx(order, quantiles, 100)).first()[0] or [0]
+        borders = rows.agg(F.percentile_approx(order, quantiles, 32 * batches)).first()[0] or [0]
         feed.commit({}, borders=borders[1:])
 
     borders, area = feed.progress["borders"], Folder(job.spark, feed.location)
-    if "inbox" not in area.names():
-        part = sum(((order >= border).eqNullSafe(True).cast("int") for border in borders), F.lit(0))
-        area.add_parquet("inbox", rows.withColumn("waiting", part), partition_by="waiting")
+    if "inbox" not in area:
+        area.add_parquet("inbox", rows.withColumn("waiting", _borders_reached(order, borders)), partition_by="waiting")
 
     inbox = Folder(job.spark, f"{feed.location}/inbox")
-    for part in range(len(borders) + 1):
-        waiting, delivered = f"waiting={part}", f"batch-{part:05d}"
-        if waiting in inbox.names():
-            inbox.rename(waiting, delivered)
-        elif delivered not in inbox.names():
-            inbox.add_parquet(delivered, rows.limit(0))
-        # The files of one part are in no order, so they must stay in one batch.
-        job.start(f"{feed.location}/inbox/batch-*", max_bytes=None).awaitTermination()
-    return job.finish()
+    # The files of one part are in no order, so they must stay in one batch.
+    running = job.start(f"{feed.location}/inbox/batch-*", every=timedelta(0), max_bytes=None)
+    try:
+        for part in range(len(borders) + 1):
+            waiting, delivered = f"waiting={part}", f"batch-{part:05d}"
+            if waiting in inbox:
+                inbox.rename(waiting, delivered)
+            elif delivered not in inbox:
+                inbox.add_parquet(delivered, rows.limit(0))
+            running.processAllAvailable()
+        return job.finish()
+    finally:
+        running.stop()
+
+
+def _borders_reached(order: Column, borders: list[float]) -> Column:
+    """How many of the ascending ``borders`` are at most ``order``, by binary search. Null reaches none."""
+    listed, steps = constant(borders, "array<double>"), [1 << bit for bit in range(len(borders).bit_length())][::-1]
+
+    def onward(reached: Column, step: Column) -> Column:
+        return F.when(F.get(listed, reached + step - 1) <= order, reached + step).otherwise(reached)
+
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), onward)

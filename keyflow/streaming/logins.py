@@ -1,95 +1,33 @@
-"""Jobs on the live access log, which arrives in ``received_at`` order, out of time order and at least once."""
+"""Lockouts, session states and administrators' login counts on the live access log."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from bisect import bisect_left
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.times import HOUR, SECOND, floored, micros, shifted
-from keyflow.operators.access import filter_allowed
-from keyflow.operators.events import with_principal
-from keyflow.operators.lock_state import LockoutPolicy
-from keyflow.operators.lockouts import detect_lockouts, last_per_key
-from keyflow.operators.sessions import SESSION_TIMEOUT, label_sessions
+from keyflow.functions.times import micros
+from keyflow.operators.access import listed_people
+from keyflow.operators.events import ATTEMPT_KINDS
+from keyflow.operators.lock_state import LockoutPolicy, step_through
+from keyflow.operators.lockouts import describe_attempts
+from keyflow.operators.sessions import BORDER_KINDS, SESSION_TIMEOUT, label_stretches
 from keyflow.operators.skew import will_be_broadcast
-from keyflow.sources.publish import Append, Publication, Upsert, Write
-from keyflow.sources.scratch import materialize, scratch_scope
+from keyflow.sources.publish import Publication, Upsert
+from keyflow.streaming.accounts import AccountStream, Advance
+from keyflow.streaming.arrivals import ALLOWED_DELAY, timely_events
 from keyflow.streaming.runner import Effect, StreamJob
 
-ALLOWED_DELAY = HOUR
-START_OF_TIME, END_OF_TIME = -(2**63), 2**63 - 1
 
+def _as_steps(events: Column) -> Column:
+    """One number per event: twice its time in microseconds, and one more for a success."""
+    return F.transform(events, lambda event: 2 * F.unix_micros(event["ts"]) + (event["kind"] == "success").cast("int"))
 
-def _is_late(allowed_delay: timedelta) -> Column:
-    return F.col("received_at") > shifted("ts", allowed_delay)
 
-
-class EventTimeJob(StreamJob):
-    """Decides each account's events in time order and appends the verdicts to ``result_table``.
-
-    The *watermark* is the latest arrival less the allowed delay: no event from before it can still come on
-    time. Events wait in ``pending`` until it passes them; those that come after it go to ``late``. The table
-    ``memory`` holds the last verdict of each account whose past still matters to later ones.
-    """
-
-    input_table = "login_events"
-    result_table: str
-
-    def __init__(self, spark: SparkSession, output: str | None, allowed_delay: timedelta):
-        super().__init__(spark, output)
-        self.allowed_delay = allowed_delay
-
-    @abstractmethod
-    def decide(self, events: DataFrame) -> DataFrame:
-        """The batch operator."""
-
-    @abstractmethod
-    def recap(self, last_verdicts: DataFrame) -> DataFrame:
-        """The fewest events that bring each account to the state of its last verdict, and are no later."""
-
-    @abstractmethod
-    def is_neutral(self) -> Column:
-        """Whether a verdict leaves its account as if it had never been seen."""
-
-    def apply(self, batch: DataFrame, tables: Publication) -> Effect:
-        watermark = passed = tables.progress.get("watermark", START_OF_TIME)
-        if (arrival := batch.agg(F.unix_micros(F.max("received_at"))).first()[0]) is not None:
-            watermark = max(passed, arrival - micros(self.allowed_delay))
-        late = _is_late(self.allowed_delay) | (F.unix_micros("ts") < passed)
-        waiting = batch.where(~late)
-        if "pending" in tables:
-            waiting = tables.read("pending").unionByName(waiting)
-        writes = {"late": Append(batch.where(late)), **self._release(waiting, watermark, tables)}
-        return Effect(writes, {"watermark": watermark})
-
-    def finish(self) -> Publication:
-        """Decide the events that are still waiting. Whatever arrives after this is late."""
-        tables = self.tables
-        if tables.progress.get("watermark", END_OF_TIME) < END_OF_TIME:
-            with scratch_scope():
-                tables.commit(self._release(tables.read("pending"), END_OF_TIME, tables), watermark=END_OF_TIME)
-        return tables
-
-    def _release(self, waiting: DataFrame, watermark: int, tables: Publication) -> dict[str, Write]:
-        is_due = F.unix_micros("ts") < watermark
-        events = with_principal(waiting.where(is_due)).select("event_id", "principal", "ts", "kind")
-        if "memory" in tables:
-            remembered = tables.lookup("memory", events.select("principal"))
-            events = events.unionByName(self.recap(remembered))
-        is_new = F.unix_micros("ts") >= tables.progress.get("watermark", START_OF_TIME)
-        verdicts = materialize(self.decide(events).where(is_new))
-        return {
-            self.result_table: Append(verdicts),
-            "memory": Upsert(last_per_key(verdicts), ["principal"], delete_if=self.is_neutral()),
-            "pending": waiting.where(~is_due),
-        }
-
-
-class LockoutStream(EventTimeJob):
-    """``detect_lockouts`` on the stream. Failure counts never lapse."""
+class LockoutStream(AccountStream):
+    """``detect_lockouts`` on the stream. An account's memory is its failures, which never lapse, and its lock."""
 
     result_table = "outcomes"
 
@@ -99,29 +37,50 @@ class LockoutStream(EventTimeJob):
         output: str | None = None,
         policy: LockoutPolicy = LockoutPolicy(),
         allowed_delay: timedelta = ALLOWED_DELAY,
+        state_entries: int | None = None,
     ):
-        super().__init__(spark, output, allowed_delay)
+        super().__init__(spark, output, allowed_delay, state_entries)
         self.policy = policy
 
-    def decide(self, events: DataFrame) -> DataFrame:
-        return detect_lockouts(events, self.policy)
-
-    def recap(self, last_verdicts: DataFrame) -> DataFrame:
-        """One failure per attempt used; at the limit, timed so that the last of them sets the same lock."""
-        used = self.policy.max_attempts - F.col("attempts_left")
-        return last_verdicts.where(used > 0).select(
-            F.explode(F.sequence(F.lit(1), used)).alias("event_id"),
-            "principal",
-            F.coalesce(shifted("lock_until", -self.policy.lock_time), "ts").alias("ts"),
-            F.lit("failure").alias("kind"),
-        )
+    def wanted(self) -> Column:
+        return F.col("kind").isin(*ATTEMPT_KINDS)
 
-    def is_neutral(self) -> Column:
-        return F.col("attempts_left") == self.policy.max_attempts
+    def steps(self, events: Column) -> Column:
+        """The failures, and the last of each series of successes: if that one is blocked, they all are."""
 
+        def matters(event: Column, place: Column) -> Column:
+            ends_series = (event["kind"] == "success") & ~F.get(events, place + 1)["kind"].eqNullSafe("success")
+            return ends_series | event["kind"].isin(self.policy.failure_kinds)
 
-class SessionLabelStream(EventTimeJob):
-    """``label_sessions`` on the stream. A login is remembered however long ago it was."""
+        return _as_steps(F.filter(events, matters))
+
+    def advance(self) -> Advance:
+        limit, lock_time = self.policy.max_attempts, micros(self.policy.lock_time)
+
+        def after(memory, steps):
+            place, steps = 0, memoryview(steps)
+            while True:
+                failures, *lock = memory or [0]
+                if lock:
+                    place = bisect_left(steps, 2 * lock[0], place)
+                if place == len(steps):
+                    return memory
+                (ts, is_success), place = divmod(steps[place], 2), place + 1
+                if is_success:
+                    memory = None
+                else:
+                    memory = [failures + 1] if failures + 1 < limit else [limit, ts + lock_time]
+
+        return after
+
+    def judge(self, stretches: DataFrame) -> DataFrame:
+        failures, lock_until = F.coalesce(F.get("memory", 0), F.lit(0)), F.timestamp_micros(F.get("memory", 1))
+        tracked = step_through(stretches, "principal", self.policy, failures, lock_until)
+        return describe_attempts(tracked, self.policy, ["event_id", "principal", "ts"])
+
+
+class SessionLabelStream(AccountStream):
+    """``label_sessions`` on the stream. An account's memory is its last login, however old, until it logs out."""
 
     result_table = "labels"
 
@@ -131,51 +90,63 @@ class SessionLabelStream(EventTimeJob):
         output: str | None = None,
         timeout: timedelta = SESSION_TIMEOUT,
         allowed_delay: timedelta = ALLOWED_DELAY,
+        state_entries: int | None = None,
     ):
-        super().__init__(spark, output, allowed_delay)
+        super().__init__(spark, output, allowed_delay, state_entries)
         self.timeout = timeout
 
-    def decide(self, events: DataFrame) -> DataFrame:
-        return label_sessions(events, self.timeout)
+    def wanted(self) -> Column:
+        return F.lit(True)
 
-    def recap(self, last_verdicts: DataFrame) -> DataFrame:
-        """The last login, unless a logout followed it."""
-        return last_verdicts.dropna(subset=["login_time"]).select(
-            "event_id", "principal", F.col("login_time").alias("ts"), F.lit("success").alias("kind")
-        )
+    def steps(self, events: Column) -> Column:
+        """Only the last login or logout."""
+        return _as_steps(F.slice(F.reverse(F.filter(events, lambda event: event["kind"].isin(*BORDER_KINDS))), 1, 1))
+
+    def advance(self) -> Advance:
+        def after(memory, steps):
+            for step in steps.tolist():
+                ts, is_login = divmod(step, 2)
+                memory = [ts] if is_login else None
+            return memory
 
-    def is_neutral(self) -> Column:
-        return F.isnull("login_time")
+        return after
+
+    def judge(self, stretches: DataFrame) -> DataFrame:
+        return label_stretches(stretches, F.timestamp_micros(F.get("memory", 0)), self.timeout)
 
 
 class AdminLoginCounts(StreamJob):
-    """Keeps ``counts``: the successes and failures of each listed administrator per UTC hour."""
+    """Keeps ``counts``: the successes and failures of each listed administrator per UTC hour.
+
+    Spark's state holds the totals of the hours that are still open, and a batch publishes those that it changed.
+    """
 
     input_table = "login_events"
+    output_mode = "update"
 
     def __init__(self, allow_list: DataFrame, output: str | None = None, allowed_delay: timedelta = ALLOWED_DELAY):
         super().__init__(allow_list.sparkSession, output)
-        self.allow_list = allow_list
         self.allowed_delay = allowed_delay
+        # A short list keeps the state small. A long one is joined to the totals, where no account is hot.
+        self._filter_first = will_be_broadcast(allow_list)
+        self._listed = listed_people(allow_list, "principal").persist()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Two deliveries of an event that are both on time are at most the allowed delay apart."""
-        counted = F.col("kind").isin("success", "failure", "service_error") & ~_is_late(self.allowed_delay)
-        events = with_principal(stream.where(counted))
-        if will_be_broadcast(self.allow_list):
-            # Filtering this early keeps the state small, but a shuffle here would gather a hot account.
-            events = filter_allowed(events, self.allow_list)
-        delay = f"{micros(self.allowed_delay + SECOND)} microseconds"
-        return events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+        success = F.col("kind") == "success"
+        events = timely_events(stream, success | F.col("kind").isin("failure", "service_error"), self.allowed_delay)
+        if self._filter_first:
+            events = events.join(F.broadcast(self._listed), "principal", "left_semi")
+        return (
+            events.dropDuplicates(["event_id", "ts"])
+            .groupBy("principal", F.window("ts", "1 hour"))
+            .agg(F.count_if(success).alias("successes"), F.count_if(~success).alias("failures"))
+            .select("principal", F.col("window.start").alias("hour_start"), "successes", "failures")
+        )
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
-        key, success = ["hour_start", "principal"], F.col("kind") == "success"
-        hourly = batch.groupBy("principal", floored("ts", HOUR).alias("hour_start")).agg(
-            F.count_if(success).alias("successes"), F.count_if(~success).alias("failures")
-        )
-        hourly = materialize(hourly)
-        counts = filter_allowed(hourly, self.allow_list)
-        if "counts" in tables:
-            so_far = tables.lookup("counts", hourly.select(*key)).unionByName(counts)
-            counts = so_far.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("successes", "failures")])
-        return Effect({"counts": Upsert(counts, key)})
+        counts = batch if self._filter_first else batch.join(self._listed, "principal", "left_semi")
+        return Effect({"counts": Upsert(counts, ["hour_start", "principal"])})
+
+    def finish(self) -> Publication:
+        self._listed.unpersist()
+        return self.tables

@@ -1,14 +1,9 @@
-"""Running a file stream into published tables, applying each micro-batch exactly once.
-
-The jobs keep their state in tables and process each micro-batch with the batch operators. Per-key state
-functions would send all rows of a hot key to one task; the batch operators split them. State tables are
-kept in key order, and a small batch reads only the parts that hold its keys.
-"""
+"""Running a file stream into published tables, applying each micro-batch exactly once."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any
@@ -22,7 +17,7 @@ from keyflow.sources.scratch import scratch_scope
 
 # A reader of a stream's tables must finish within this many batches.
 KEPT_VERSIONS = 100
-MAX_BATCH_BYTES = 64 << 30
+MAX_BATCH_BYTES = 4 << 30
 
 
 @dataclass(frozen=True)
@@ -37,6 +32,7 @@ class StreamJob(ABC):
     """Reads Parquet files of ``input_table`` as they arrive, and keeps the ``tables`` at ``output`` current."""
 
     input_table: str
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
@@ -59,25 +55,31 @@ class StreamJob(ABC):
         """
         limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
         stream = self.spark.readStream.schema(ddl(SCHEMAS[self.input_table])).options(**limits).parquet(inbox)
-        trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.foreachBatch(self.commit_batch)
-            .option("checkpointLocation", f"{self.tables.location}/_stream")
-            .trigger(**trigger)
-            .start()
-        )
+        return self._run(self.transform(stream), "_stream", self.commit_batch, every)
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish the effect of a micro-batch of the input."""
+        self._commit_once(self.apply, "batch_id", batch, batch_id)
+
+    def finish(self) -> Publication:
+        """Declare that the input has ended, and return the final tables."""
+        return self.tables
+
+    def _run(
+        self, stream: DataFrame, name: str, sink: Callable[[DataFrame, int], None], every: timedelta | None
+    ) -> StreamingQuery:
+        trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():f} seconds"}
+        writer = stream.writeStream.foreachBatch(sink).outputMode(self.output_mode).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.tables.location}/{name}")
+
+    def _commit_once(
+        self, effect_of: Callable[[DataFrame, Publication], Effect], counter: str, batch: DataFrame, batch_id: int
+    ) -> None:
         """Publish a batch's effect together with its id, so that a batch repeated after a stop is skipped."""
-        if batch_id <= self.tables.progress.get("batch_id", -1):
+        if batch_id <= self.tables.progress.get(counter, -1):
             # Stateful operators upstream only commit their state if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            effect = self.apply(batch, self.tables)
-            self.tables.commit(effect.writes, batch_id=batch_id, **effect.progress)
-
-    def finish(self) -> Publication:
-        """Declare that the input has ended, and return the final tables."""
-        return self.tables
+            effect = effect_of(batch, self.tables)
+            self.tables.commit(effect.writes, **{counter: batch_id}, **effect.progress)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -68,3 +70,21 @@ def query(folder, sql: str) -> tuple[list[str], list[tuple]]:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
+
+
+@contextmanager
+def measured(spark):
+    """A dict that afterwards holds the rows that the block's Spark jobs read from files and wrote to shuffles."""
+    tag, work, context, tracker = uuid4().hex, {}, spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Skipped stages are forgotten first.
+    ran = [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    for metric in ("inputRecords", "shuffleWriteRecords"):
+        work[metric] = sum(getattr(stage, metric)() for stage in ran)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from random import Random
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -8,14 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from keyflow.operators.lock_state import LockoutPolicy
+from keyflow.operators.lockouts import detect_lockouts
 from keyflow.operators.relation import Tables
+from keyflow.operators.sessions import label_sessions
+from keyflow.operators.skew import HOT_KEY_SETTING
 from keyflow.sources.publish import Publication
-from keyflow.sources.scratch import materialize
+from keyflow.sources.scratch import materialize, save
+from keyflow.streaming.arrivals import ALLOWED_DELAY, is_on_time
 from keyflow.streaming.backfill import backfill
 from keyflow.streaming.flips import DemandStream, EdgeStream
 from keyflow.streaming.logins import AdminLoginCounts, LockoutStream, SessionLabelStream
 from keyflow.streaming.users import UserRequestStream
-from tests.support import arrow_table, assert_rows, at, frame
+from tests import odd_rows
+from tests.support import arrow_table, assert_rows, at, frame, measured, tuples
 
 
 @pytest.fixture
@@ -34,17 +41,22 @@ def event(event_id: int, minute: int, kind: str, delay: int = 0) -> tuple:
     return event_id, at(minute), "kim", kind, 1, at(minute + delay)
 
 
-def stop_once_after_publishing(job, batch_to_stop: int) -> None:
-    """Fail between the commit of the tables and Spark's own, so that the restart repeats the batch."""
-    commit = job.commit_batch
+def stop_once_after(job, method: str) -> None:
+    """Fail after the job has written something but before Spark's own commit, so that the restart repeats a batch."""
+    step = getattr(job, method)
 
-    def commit_and_stop(batch, batch_id):
-        commit(batch, batch_id)
-        if batch_id == batch_to_stop:
-            job.commit_batch = commit
-            raise RuntimeError("stopped on purpose")
+    def run_and_stop(*arguments):
+        step(*arguments)
+        setattr(job, method, step)
+        raise RuntimeError("stopped on purpose")
 
-    job.commit_batch = commit_and_stop
+    setattr(job, method, run_and_stop)
+
+
+def remembered(job) -> list[str]:
+    """The accounts in the state store of a job that is not running."""
+    state = job.spark.read.format("statestore").load(f"{job.tables.location}/_accounts")
+    return sorted(name for (name,) in state.select(F.explode("value.groupState.principals")).collect())
 
 
 def test_a_lock_outlives_a_restart_and_late_events_are_set_aside(spark, deliver):
@@ -75,7 +87,7 @@ def test_a_running_stream_remembers_a_login_for_days(spark, tmp_path):
 
 def test_counts_survive_a_stop_and_repeated_deliveries(spark, deliver):
     job = AdminLoginCounts(frame(spark, "allow_list", [("kim",), ("kim",)]))
-    stop_once_after_publishing(job, 0)
+    stop_once_after(job, "commit_batch")
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         deliver(job, [event(1, 0, "success"), event(2, 5, "failure")])
     tables = deliver(job, [event(2, 5, "failure"), event(3, 9, "service_error"), event(4, 9, "failure", delay=61)])
@@ -93,7 +105,7 @@ def test_a_stopped_backfill_can_be_run_again(spark):
     job = DemandStream(frame(spark, "depot_sku string, final_depot_sku_flip string", [("Da", "Db")]))
     rows = [("D", "ab"[n % 2], None, None, n) for n in range(10)]
     prices = frame(spark, "price_data", [*rows, (None, "a", None, None, None)])
-    stop_once_after_publishing(job, 0)
+    stop_once_after(job, "commit_batch")
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         backfill(job, prices, F.col("planned_qty"), batches=2)
     tables = backfill(job, prices, F.col("planned_qty"), batches=2)
@@ -117,34 +129,80 @@ def test_a_deleted_user_can_be_added_again_in_a_later_batch(spark, deliver):
     assert_rows(tables.read("refused"), [(1, "kim", "not_found"), (2, "kim", "unknown_group")])
 
 
-def rows_scanned(spark, tag: str) -> int:
-    """The rows that the Spark jobs with this tag have read from files."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = context.statusTracker().getJobIdsForTag(tag)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    # Skipped stages are forgotten first.
-    ran = filter(tracker.getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
-
-
 def test_a_tiny_batch_reads_only_part_of_a_large_state(spark):
     keys = spark.range(1_000_000)
     job = DemandStream(keys.selectExpr("concat('D', id) AS depot_sku", "concat('F', id) AS final_depot_sku_flip"))
     prices = keys.selectExpr("'D' depot", "string(id) sku", "date(null) price_date", "1.0 unit_price", "2 planned_qty")
     job.commit_batch(prices, 0)
     one_row = materialize(prices.where("sku = '777'"))
-    spark.sparkContext.addJobTag("tiny batch")
-    job.commit_batch(one_row, 1)
-    spark.sparkContext.clearJobTags()
-    assert 0 < rows_scanned(spark, "tiny batch") < 200_000
+    with measured(spark) as work:
+        job.commit_batch(one_row, 1)
+    assert 0 < work["inputRecords"] < 200_000
     assert_rows(job.tables.read("totals").where("total_qty > 2"), [("F777", 2, 4, None)])
 
 
 def test_accounts_without_failures_are_forgotten(spark, deliver):
     job = LockoutStream(spark)
-    assert deliver(job, [event(1, 0, "failure"), event(2, 70, "success")]).read("memory").count() == 1
-    assert job.finish().read("memory").isEmpty()
+    deliver(job, [event(1, 0, "failure"), event(2, 70, "success")])
+    assert remembered(job) == ["kim"]
+    job.finish()
+    assert remembered(job) == []
+
+
+def test_stops_between_the_two_queries_lose_and_repeat_nothing(spark, deliver):
+    job, from_the_future = SessionLabelStream(spark), event(9, 900, "view", delay=-830)
+    stop_once_after(job, "commit_verdicts")
+    stop_once_after(job, "_hand_over")
+    for rows in ([event(1, 0, "success"), from_the_future], [event(2, 20, "view", delay=55), event(3, 5, "logout")]):
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            deliver(job, rows)
+    tables = SessionLabelStream(spark, job.tables.location).finish()
+    labels = tables.read("labels").select("event_id", "session_state")
+    assert_rows(labels, [(1, "active"), (2, "active"), (9, "expired")])
+    assert_rows(tables.read("late").select("event_id"), [(3,)])
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize(
+    ("stream", "batch_operator", "rule"),
+    [
+        (LockoutStream, detect_lockouts, LockoutPolicy(3, timedelta(minutes=25), count_service_errors=False)),
+        (SessionLabelStream, label_sessions, timedelta(minutes=15)),
+    ],
+)
+def test_hot_accounts_are_judged_in_stretches_like_one_table(spark, configure, stream, batch_operator, rule):
+    events = frame(spark, "login_events", odd_rows.login_events(Random(3), count=800))
+    expected = tuples(batch_operator(events.where(is_on_time(ALLOWED_DELAY)), rule))
+    configure({HOT_KEY_SETTING: "7"})
+    tables = backfill(stream(spark, None, rule, state_entries=2), events, F.unix_micros("received_at"), batches=2)
+    assert_rows(tables.read(stream.result_table), expected)
+
+
+def test_a_batch_reads_as_much_state_however_many_accounts_are_stored(spark, tmp_path):
+    job, inbox, reads = LockoutStream(spark), tmp_path / "inbox", []
+    inbox.mkdir()
+    running = job.start(str(inbox), every=timedelta(0))
+    for hour, accounts in enumerate([200, 50, 2000, 50]):
+        now = at(120 * hour)
+        rows = [(10_000 * hour + n, now, f"user{n}", "failure", 1, now) for n in range(accounts)]
+        pq.write_table(arrow_table("login_events", [*rows, event(-hour, 120 * hour + 61, "view")]), tmp_path / "draft")
+        (tmp_path / "draft").rename(inbox / f"{hour}.parquet")
+        running.processAllAvailable()
+        (state,) = running.judging.lastProgress.stateOperators
+        reads.append((state.numRowsTotal, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]))
+        assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    running.stop()
+    assert reads[1] == (200, 50, reads[1][2]) and reads[3] == (2000, 50, reads[1][2])
+
+
+def test_counting_reads_neither_the_totals_nor_a_long_allow_list_again(spark, as_if_large, deliver, monkeypatch):
+    allow_list = save(frame(spark, "allow_list", [("kim",)]))
+    job = AdminLoginCounts(allow_list.rows)
+    monkeypatch.setattr(job.tables, "_scan", lambda *_: pytest.fail("read a published table"))
+    deliver(job, [event(1, 0, "success"), (2, at(1), "lee", "failure", 1, at(1))])
+    allow_list.folder.remove()
+    tables = deliver(job, [event(3, 59, "failure", delay=60), event(4, 60, "failure", delay=60)])
+    assert_rows(tables.read("counts"), [("kim", at(0), 1, 1), ("kim", at(60), 0, 1)])
 
 
 def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
