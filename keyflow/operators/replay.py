@@ -7,7 +7,8 @@ what happens to each user, then the member count at each delete, and repeats unt
 An answer depends only on earlier requests, so each pass settles at least the earliest wrong one, and only
 the true history agrees with itself. The number of passes is that of the longest chain of deletes that
 depend on each other, not the length of the log. Only the first pass judges the whole log. Later ones take the
-groups whose answers changed, the users who name them, and the deletes of those users' other groups.
+groups whose answers changed, the users who name them, and the deletes of those users' other groups. All
+intermediate tables are kept in buckets by group or by user, so such a pass opens only the files of those keys.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import first_that_fits
+from keyflow.operators.buckets import BUCKET, Buckets
 from keyflow.operators.integrity import count_references
 from keyflow.operators.ordering import Latest, Total, running
 from keyflow.operators.relation import GROUPS, GROUPS_AND_USERS, USERS, Tables
 from keyflow.operators.relational import dedupe, union_rows
 from keyflow.operators.requests import REQUEST_ORDER, parse_requests
 from keyflow.operators.skew import HotKeys, hot_keys, skew_join
-from keyflow.sources.scratch import materialize, save
+from keyflow.sources.scratch import materialize, side_by_side
 
 ACCEPTED = ("created", "updated", "deleted")
 REVISIONS_PER_PATCH = 4
@@ -37,22 +39,12 @@ def replay_requests(requests: DataFrame, stored: Tables) -> DataFrame:
     """
     parsed = materialize(parse_requests(requests))
     log = _Log(parsed.where(F.isnull("outcome")), stored)
-    # The first guess is that every group is in use when it is to be deleted.
-    guessed = log.group_deletes.withColumn("user_count", F.lit(1))
-    timeline = _Revisable(log.group_timeline(guessed), "_group", log.hot_groups)
-    users = _Revisable(log.judge_users(timeline.current), "row_key", log.hot_users)
+    timeline = _Revisable(log.first_timeline(), log.by_group, log.hot_groups)
+    users = _Revisable(log.first_outcomes(timeline.current), log.by_user, log.hot_users)
     disagrees = (F.col("user_count") == 0) != (F.col("_assumed") == 0)
-    deletes = _Revisable(log.first_counts(users.current), "_group", log.hot_groups, wrong=F.count_if(disagrees))
-
+    deletes = _Revisable(log.first_counts(users.current), log.by_group, log.hot_groups, wrong=F.count_if(disagrees))
     while deletes.measured["wrong"]:
-        groups = deletes.revised.where(disagrees).select("_group").distinct()
-        timeline.revise(log.group_timeline(deletes.revised.drop("_assumed"), groups))
-        named = timeline.revised.where(F.col("table_name") == USERS.name).select("row_key").distinct()
-        undone = _moves(log.of_users(users.current, named), -1)
-        users.revise(log.judge_users(timeline.current, named))
-        changes = undone.union(_moves(users.revised, 1)).groupBy(*REQUEST_ORDER, "_group")
-        net = materialize(changes.agg(F.sum("_joined").alias("_joined")).where("_joined != 0"))
-        deletes.revise(log.recount(log.of_groups(deletes.current, net.select("_group").distinct()), net))
+        _correct(log, deletes.revised.where(disagrees), timeline, users, deletes)
 
     on_groups = timeline.current.where(F.col("table_name") == GROUPS.name).drop("user_count")
     delete = ["request_id", "_group"]
@@ -61,31 +53,71 @@ def replay_requests(requests: DataFrame, stored: Tables) -> DataFrame:
     return materialize(judged.select(*parsed.columns, "user_count", "previous_group"))
 
 
+def _correct(log: _Log, wrong: DataFrame, timeline: _Revisable, users: _Revisable, deletes: _Revisable) -> None:
+    """One later pass: take the new answers of the ``wrong`` deletes, and revise what follows from them."""
+    groups = _Keys(wrong, log.by_group, log.hot_groups)
+    timeline.revise(log.timeline_of(groups, timeline.of(groups), groups.pick(deletes.revised).drop("_assumed")))
+    joins = timeline.revised.where(F.col("table_name") == USERS.name)
+    named = _Keys(joins, log.by_user, log.hot_users)
+    earlier = users.of(named)
+    users.revise(log.outcomes_of(named, earlier, joins))
+    changes = _moves(earlier, -1).union(_moves(users.revised, 1)).groupBy(*REQUEST_ORDER, "_group")
+    net = materialize(changes.agg(F.sum("_joined").alias("_joined")).where("_joined != 0"))
+    deletes.revise(log.recount(deletes.of(_Keys(net, log.by_group, log.hot_groups)), net))
+
+
+class _Keys:
+    """The groups, or the users, that ``rows`` name."""
+
+    def __init__(self, rows: DataFrame, buckets: Buckets, hot: HotKeys):
+        self._keys, self._hot = rows.select(buckets.key).distinct(), hot
+        self._their_buckets = buckets.holding(rows)
+
+    def buckets_of(self, table: DataFrame) -> DataFrame:
+        return table.where(self._their_buckets).drop(BUCKET)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._keys, self._keys.columns, "left_semi", self._hot)
+
+
 class _Revisable:
     """A scratch table in which all rows of some keys can be replaced without writing the others again."""
 
-    def __init__(self, rows: DataFrame, key: str, hot: HotKeys, **measures: Column):
-        first = save(rows, **measures)
-        self._first, self._key, self._hot, self._measures = first.rows, key, hot, measures
-        self._patch, self._revisions = first.rows.limit(0), 1
-        self.current, self.revised, self.measured = first.rows, first.rows, first.measured
+    def __init__(self, rows: DataFrame, buckets: Buckets, hot: HotKeys, **measures: Column):
+        self._columns, self._buckets, self._hot, self._measures = rows.columns, buckets, hot, measures
+        self._layers: list[DataFrame] = []
+        self.revise(rows)
+
+    @property
+    def current(self) -> DataFrame:
+        return self._overlaid([layer.drop(BUCKET) for layer in self._layers])
+
+    def of(self, keys: _Keys) -> DataFrame:
+        """The current rows of ``keys``."""
+        return keys.pick(self._overlaid([keys.buckets_of(layer) for layer in self._layers]))
 
     def revise(self, rows: DataFrame) -> None:
         """``rows`` become ``revised``, and are ``measured``."""
-        saved = save(rows.select(*self._first.columns), **self._measures)
-        earlier = materialize(self._patch) if self._revisions % REVISIONS_PER_PATCH == 0 else self._patch
-        self._patch = self._without(earlier, saved.rows).unionByName(saved.rows)
-        self.current = self._without(self._first, self._patch).unionByName(self._patch)
-        self.revised, self.measured, self._revisions = saved.rows, saved.measured, self._revisions + 1
+        saved = self._buckets.save(rows.select(*self._columns), **self._measures)
+        if len(self._layers) > REVISIONS_PER_PATCH:
+            self._layers[1:] = [self._buckets.save(self._overlaid(self._layers[1:])).rows]
+        self._layers.append(saved.rows)
+        self.revised, self.measured = saved.rows.drop(BUCKET), saved.measured
 
-    def _without(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return skew_join(rows, newer.select(self._key).distinct(), self._key, "left_anti", self._hot)
+    def _overlaid(self, layers: Sequence[DataFrame]) -> DataFrame:
+        oldest, *newer = layers
+        if not newer:
+            return oldest
+        key = self._buckets.key
+        replaced = union_rows(*[layer.select(key) for layer in newer]).distinct()
+        return skew_join(oldest, replaced, key, "left_anti", self._hot).unionByName(self._overlaid(newer))
 
 
 class _Log:
     """The requests that must be judged, with the stored rows that they touch.
 
-    ``deletes`` are always rows of ``group_deletes`` with an assumed ``user_count``.
+    ``deletes`` are always rows of ``group_deletes`` with an assumed ``user_count``. A *timeline* holds every request
+    that names a group, with ``group_exists``: whether it did just before.
     """
 
     def __init__(self, requests: DataFrame, stored: Tables):
@@ -95,32 +127,46 @@ class _Log:
         joins = on_users.where(~is_delete).withColumn("_group", F.col("user_group"))
         self.group_deletes, self._user_deletes = on_groups.where(is_delete), on_users.where(is_delete)
         self._writes = union_rows(on_groups.where(~is_delete), joins)
+        self._user_columns = [*requests.columns, "group_exists"]
 
         named = union_rows(on_groups, joins).select("_group")
-        self._users, self._groups = stored_users_of(on_users, stored.child), _stored_groups_of(named, stored)
-        self.hot_users = hot_keys(on_users, ["row_key"])
+        self.by_group, self.by_user = Buckets.sized_like(requests, "_group"), Buckets.sized_like(requests, "row_key")
+        self._users, self._groups, self.hot_users = side_by_side(
+            requests.sparkSession,
+            lambda: self.by_user.save(_stored_users_of(on_users, stored.child)).rows,
+            lambda: self.by_group.save(_stored_groups_of(named, stored)).rows,
+            lambda: hot_keys(on_users, ["row_key"]),
+        )
         self.hot_groups = hot_keys(named.union(self._users.select("user_group")), ["_group"])
 
-    def of_groups(self, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-        return rows if groups is None else skew_join(rows, groups, "_group", "left_semi", self.hot_groups)
+    def first_timeline(self) -> DataFrame:
+        """The timeline on the guess that every group is in use when it is to be deleted."""
+        guessed = self.group_deletes.withColumn("user_count", F.lit(1).cast("bigint"))
+        return self._timeline(union_rows(self._groups.drop(BUCKET), guessed, self._writes))
 
-    def of_users(self, rows: DataFrame, users: DataFrame | None) -> DataFrame:
-        return rows if users is None else skew_join(rows, users, "row_key", "left_semi", self.hot_users)
+    def timeline_of(self, groups: _Keys, earlier: DataFrame, deletes: DataFrame) -> DataFrame:
+        """The ``earlier`` timeline of some ``groups`` once more, with other ``deletes``."""
+        writes = earlier.where(F.col("verb") != "delete").select(*self._writes.columns)
+        return self._timeline(union_rows(groups.pick(groups.buckets_of(self._groups)), deletes, writes))
 
-    def group_timeline(self, deletes: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Every request that names a group, or one of ``only``, with ``group_exists``: whether it did just before."""
+    def _timeline(self, rows: DataFrame) -> DataFrame:
         is_added = (F.col("table_name") == GROUPS.name) & (F.col("verb") == "add")
         presence = F.when(F.col("_stored") | is_added, True).when(F.col("user_count") == 0, False)
-        rows = self.of_groups(union_rows(self._groups, deletes, self._writes), only)
         values = {"group_exists": Latest(presence, before=True)}
         judged = running(rows, ["_group"], REQUEST_ORDER, values, self.hot_groups)
         return judged.dropna(subset=["verb"]).drop("_stored", "_joined").fillna(False, ["group_exists"])
 
-    def judge_users(self, timeline: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """The outcomes of the requests on all users, or on those of ``only``, given the ``group_timeline``."""
-        joins = timeline.where(F.col("table_name") == USERS.name).select(*self._user_deletes.columns, "group_exists")
-        requests = self.of_users(union_rows(joins, self._user_deletes), only)
-        return judge_user_requests(requests, self.of_users(self._users, only), REQUEST_ORDER, self.hot_users)
+    def first_outcomes(self, timeline: DataFrame) -> DataFrame:
+        """The outcomes of the requests on all users, given the ``timeline``."""
+        joins = timeline.where(F.col("table_name") == USERS.name).select(*self._user_columns)
+        requests = union_rows(joins, self._user_deletes)
+        return judge_user_requests(requests, self._users.drop(BUCKET), REQUEST_ORDER, self.hot_users)
+
+    def outcomes_of(self, users: _Keys, earlier: DataFrame, joins: DataFrame) -> DataFrame:
+        """The ``earlier`` outcomes of some ``users`` once more, with ``joins`` from a newer timeline."""
+        unchanged = earlier.join(joins, "request_id", "left_anti")
+        requests = unchanged.select(*self._user_columns).union(joins.select(*self._user_columns))
+        return judge_user_requests(requests, users.pick(users.buckets_of(self._users)), REQUEST_ORDER, self.hot_users)
 
     def first_counts(self, user_outcomes: DataFrame) -> DataFrame:
         """All deletes with the ``user_count`` that these outcomes give, after 1 was ``_assumed``."""
@@ -146,17 +192,17 @@ def _moves(user_outcomes: DataFrame, sign: int) -> DataFrame:
     return accepted.select(*REQUEST_ORDER, F.inline(F.array(*entries))).dropna(subset=["_group"])
 
 
-def stored_users_of(requests: DataFrame, users: DataFrame) -> DataFrame:
+def _stored_users_of(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The stored users that parsed ``requests`` name; the others play no part in judging them."""
     stored = users.select(F.col(USERS.key).alias("row_key"), "user_group")
-    return materialize(stored.join(requests.select("row_key").distinct(), "row_key", "left_semi"))
+    return stored.join(requests.select("row_key").distinct(), "row_key", "left_semi")
 
 
 def _stored_groups_of(named: DataFrame, stored: Tables) -> DataFrame:
     """For each named group, whether it is stored and how many stored users refer to it."""
     keys = stored.parent.select(F.col(GROUPS.key).alias("_group"), F.lit(True).alias("_stored"))
     members = count_references(stored.child, "user_group").toDF("_group", "_joined")
-    return materialize(union_rows(keys, members).join(named.distinct(), "_group", "left_semi"))
+    return union_rows(keys, members).join(named.distinct(), "_group", "left_semi")
 
 
 def judge_user_requests(
@@ -164,8 +210,9 @@ def judge_user_requests(
 ) -> DataFrame:
     """Set ``outcome`` and ``previous_group`` of parsed user requests that have the flag ``group_exists``.
 
-    ``users`` is their ``stored_users_of``. Any add with a known group leaves its user present, accepted or
-    not, and any delete leaves them absent, so presence follows from the last such request alone.
+    ``users`` holds ``row_key`` and ``user_group`` of the stored users that they name. Any add with a known group
+    leaves its user present, accepted or not, and any delete leaves them absent, so presence follows from the last
+    such request alone.
     """
     hot = hot_keys(requests, ["row_key"]) if hot is None else hot
     verb, group_exists = F.col("verb"), F.col("group_exists")

@@ -7,13 +7,15 @@ read only the columns they need, and Spark plans joins from real sizes rather th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import cache, wraps
 from tempfile import TemporaryDirectory
 from typing import Any, ParamSpec
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from keyflow.sources.files import OwnFolder
@@ -57,7 +59,7 @@ def new_location(spark: SparkSession) -> str:
     return OwnFolder(spark, shared_folder(spark)).location
 
 
-def save(rows: DataFrame, **measures: Column) -> Saved:
+def save(rows: DataFrame, *partition_by: str, **measures: Column) -> Saved:
     """Write ``rows`` to scratch space, evaluating the aggregates ``measures`` in the same job."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark))
@@ -66,7 +68,7 @@ def save(rows: DataFrame, **measures: Column) -> Saved:
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-    rows.write.parquet(folder.location)
+    rows.write.parquet(folder.location, partitionBy=list(partition_by) or None)
     written = spark.read.schema(rows.schema).parquet(folder.location)
     return Saved(written, observation.get if measures else {}, folder)
 
@@ -82,6 +84,13 @@ def read_together(parts: Sequence[Saved]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*[part.folder.location for part in parts])
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent ``steps``, whose Spark jobs run at the same time and in the caller's scope."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Remove the scratch tables made inside the block when it ends. Write the results before that."""

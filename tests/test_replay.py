@@ -5,13 +5,14 @@ from random import Random
 import pyarrow.parquet as pq
 
 from keyflow.operators import replay
+from keyflow.operators.buckets import BUCKET_SETTING
 from keyflow.plans.inputs import stored_tables
 from keyflow.plans.requests import admin_request_final_tables, admin_request_replay, user_group_history
 from keyflow.sources.publish import Publication
 from keyflow.sources.tables import load
 from tests import odd_rows
 from tests.one_by_one import Admin
-from tests.support import assert_rows, at, write_tables
+from tests.support import assert_rows, at, measured, write_tables
 
 
 def admin_of(folder) -> Admin:
@@ -70,3 +71,46 @@ def test_each_delete_depends_on_the_one_before(spark, tmp_path):
     requests = [{"request_id": n, "ts": at(0), **form} for n, form in enumerate(forms)]
     folder = write_tables(tmp_path, group_master=[("ops", "/ops", "in", 0)], admin_requests=requests)
     assert_rows(admin_request_final_tables(spark, folder), [("groups", "ops", None, "/ray", None)])
+
+
+def test_a_later_pass_reads_a_small_share_of_the_log(spark, tmp_path, configure, monkeypatch):
+    """Among 40,000 unrelated requests, deleting ``old`` keeps ``kim`` in ``ops``, which takes a second pass."""
+    configure({BUCKET_SETTING: "4000"})
+    reads, correct = [], replay._correct
+
+    def measured_pass(*arguments):
+        with measured(spark) as work:
+            correct(*arguments)
+        reads.append(work["inputRecords"])
+
+    monkeypatch.setattr(replay, "_correct", measured_pass)
+    groups = [(key, None, None, n) for n, key in enumerate(["old", "ops", *map(str, range(2000))])]
+    forms = [
+        {"action": "delete_groups", "delete_keys": ["old"]},
+        *[{"action": "add_user", "user_id": f"u{n}", "user_group": str(n % 2000)} for n in range(40_000)],
+        {"action": "update_user", "user_id": "kim", "user_group": "old"},
+        {"action": "delete_groups", "delete_keys": ["ops"]},
+    ]
+    requests = [{"request_id": n, "ts": at(0), **form} for n, form in enumerate(forms)]
+    folder = write_tables(tmp_path, group_master=groups, user_master=[("kim", "ops", 0)], admin_requests=requests)
+    assert_rows(admin_request_replay(spark, folder), admin_of(folder).outcomes)
+    assert len(reads) == 2 and 0 < max(reads) < len(requests) / 10
+
+
+def test_a_long_chain_of_dependent_deletes_in_buckets(spark, tmp_path, configure, monkeypatch):
+    """Each user can leave their group only if the group before it could not be deleted."""
+    configure({BUCKET_SETTING: "500"})
+    monkeypatch.setattr(replay, "REVISIONS_PER_PATCH", 2)
+    forms = [{"action": "delete_groups", "delete_keys": ["g0"]}]
+    for n in range(1, 5):
+        forms += [
+            {"action": "update_user", "user_id": f"u{n}", "user_group": f"g{n - 1}"},
+            {"action": "delete_groups", "delete_keys": [f"g{n}"]},
+        ]
+    folder = write_tables(
+        tmp_path,
+        group_master=[(f"g{n}", None, None, n) for n in range(5)],
+        user_master=[(f"u{n}", f"g{n}", n) for n in range(1, 5)],
+        admin_requests=[{"request_id": n, "ts": at(0), **form} for n, form in enumerate(forms)],
+    )
+    assert_rows(admin_request_replay(spark, folder), admin_of(folder).outcomes)
