@@ -3,30 +3,33 @@
 Spelling such rules out multiplies the domains: dozens of edges for every priced key, nearly all of which
 no chain reaches. So the keys ask instead. The start keys are matched against the rules, then the new keys
 that they lead to, and so on. Chains mostly run through start keys, so the later passes are small, and
-each of them takes several hops at once.
+each of them takes many hops at once: in a loop if the rules fit a broadcast, otherwise as a chain of joins.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate, product
 from math import inf, prod
 from operator import and_
 from time import monotonic
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.literals import constant
+from keyflow.operators.buckets import BUCKET, Buckets
 from keyflow.operators.edges import exact_candidates
 from keyflow.operators.keys import KEY, segment_domains
 from keyflow.operators.matching import CONDITIONS, MASK, RuleIndex, mask_of
+from keyflow.operators.rule_lookup import HOPS_IN_TASK, RuleLookup
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, wildcard_count
-from keyflow.operators.skew import expansion_partitions
-from keyflow.sources.scratch import Saved, read_together, save
+from keyflow.operators.skew import expansion_partitions, fits_broadcast, text_bytes
+from keyflow.sources.scratch import Saved, materialize, read_together, save, side_by_side
 
 HOPS_PER_PASS = 8
 SHORTCUT_PASS = 4
@@ -36,6 +39,13 @@ LISTED_READINGS = 10_000
 UNDATED_AGE = 2**31 - 1
 
 
+class Exploration(NamedTuple):
+    """The ``edges`` that were found, and the ``frontier``: keys that they lead to, whose own edges are not known."""
+
+    edges: DataFrame
+    frontier: DataFrame
+
+
 def domain_edges(
     prices: DataFrame,
     rules: DataFrame,
@@ -46,54 +56,77 @@ def domain_edges(
     layout: KeyLayout = DEFAULT_LAYOUT,
     deadline: float = inf,
 ) -> DataFrame:
-    """The edges in force on the chains from ``seeds``, or at least on their first ``hops`` hops.
+    """The edges that ``explore`` finds when the domains are those of ``prices``."""
+    domains, normalized = segment_domains(prices, layout), normalize_rules(rules, layout)
+    return explore(domains, normalized, seeds, hops, month, keep, layout, deadline).edges
+
+
+def explore(
+    domains: DataFrame,
+    rules: DataFrame,
+    seeds: DataFrame,
+    hops: int | None = None,
+    month: str | None = None,
+    keep: Sequence[str] = (),
+    layout: KeyLayout = DEFAULT_LAYOUT,
+    deadline: float = inf,
+    with_fallbacks: bool = False,
+) -> Exploration:
+    """The edges that normalized ``rules`` put on the chains from ``seeds``, or at least on their first ``hops`` hops.
 
     ``month`` names a column of ``seeds`` that holds first days of months. Each month then has its own
     edges, from the rules that are undated or dated on or before that day. ``keep`` names columns of the
     winning rule to show with each edge. After ``deadline`` on the monotonic clock no further pass starts; the
     first hops are always found.
+
+    ``with_fallbacks`` adds to each edge the ``fallback``, if any, that its key would have without the winning rule,
+    and explores from there too. ``keep`` must then tell all rules apart.
     """
     scope = [month] if month else []
-    walker = _Walker(prices, rules, month, keep, layout)
-    found: list[Saved] = []
-    keys = seeds.select(*scope, F.col(KEY).alias("src"))
-    stride, hops_left, long_passes = 1, hops or inf, 0
-    while True:
-        visited = walker.visit(keys, stride)
-        if found:
-            visited = visited.join(read_together(found).where("asked"), [*scope, "src"], "left_anti")
-        found.append(save(visited, keys=F.count("*"), unasked=F.count_if(~F.col("asked"))))
-        unasked, hops_left = found[-1].measured["unasked"], hops_left - stride
-        if not unasked or not hops_left or monotonic() >= deadline:
-            return read_together(found).dropna(subset=["dst"]).drop("asked")
-
-        keys = found[-1].rows.where(~F.col("asked")).select(*scope, "src")
-        # Every pass reads all known keys, and every hop all keys of its pass: keep the two costs level.
-        affordable = max(found[0].measured["keys"] // 4, SMALL_PASS_LOOKUPS) // unasked
-        stride = max(1, min(affordable, HOPS_PER_PASS, hops_left))
-        if stride == HOPS_PER_PASS:
+    node, walker = [*scope, "src"], _Walker(domains, rules, month, keep, layout, with_fallbacks)
+    measures = {"keys": F.count("*"), "unasked": F.count_if(~F.col("asked"))}
+    later: list[Saved] = []
+    buckets = Buckets.sized_like(seeds, "src")
+    first = last = buckets.save(walker.visit(seeds.select(*scope, F.col(KEY).alias("src")), 1), **measures)
+
+    def found(part: Column) -> DataFrame:
+        rows = first.rows.where(part).drop(BUCKET)
+        return rows.unionByName(read_together(later)) if later else rows
+
+    hops_left, long_passes = (hops or inf) - 1, 0
+    while last.measured["unasked"] and hops_left and monotonic() < deadline:
+        keys = last.rows.where(~F.col("asked")).select(*node)
+        # A join carries all keys of its pass, also those whose chain has ended, so a large pass stays short.
+        affordable = max(first.measured["keys"] // 4, SMALL_PASS_LOOKUPS) // last.measured["unasked"]
+        stride = min(HOPS_IN_TASK if walker.lookup else max(1, min(affordable, HOPS_PER_PASS)), hops_left)
+        if stride >= HOPS_PER_PASS:
             long_passes += 1
             if long_passes == SHORTCUT_PASS and not month:
                 # A chain this long was probably written out key by key. Ask about all such keys at once.
-                written_out = exact_candidates(normalize_rules(rules, layout), layout).select("src")
-                keys, stride = keys.unionByName(written_out), 1
+                keys, stride = keys.unionByName(exact_candidates(rules, layout).select("src")), 1
+        visited = walker.visit(keys, stride)
+        if buckets.count > 1:
+            visited = materialize(visited)
+        last = save(visited.join(found(buckets.holding(visited)).where("asked"), node, "left_anti"), **measures)
+        later.append(last)
+        hops_left -= stride
+    frontier = last.rows.where(~F.col("asked")).select(*scope, F.col("src").alias(KEY))
+    return Exploration(found(F.lit(True)).where("asked").drop("asked"), frontier)
 
 
 class _Domains:
     """The values that wildcards stand for. Short domains are listed in the plan, long ones are joined."""
 
-    def __init__(self, prices: DataFrame, layout: KeyLayout):
+    def __init__(self, domains: DataFrame, layout: KeyLayout):
         measures = {}
         for segment in layout.segments:
             width = F.when(F.col("segment") == segment.name, F.length("code"))
             measures[segment.name] = F.struct(F.count(width).alias("codes"), F.collect_set(width).alias("widths"))
-        saved = save(segment_domains(prices, layout), **measures)
+        saved = save(domains, _size=F.sum(text_bytes("code")), **measures)
+        self._rows, self._layout, self.size = saved.rows, layout, saved.measured["_size"] or 0
         self.widths = [list(saved.measured[segment.name][1]) for segment in layout.segments]
 
-        listed = {name: [] for name, (codes, _) in saved.measured.items() if codes <= LISTED_CODES}
-        for row in saved.rows.where(F.col("segment").isin(list(listed))).collect():
-            listed[row["segment"]].append(row["code"])
-
+        listed = self._listed = self._codes([name for name in measures if saved.measured[name][0] <= LISTED_CODES])
         self._joins, checks = [], []
         for place, segment in enumerate(layout.segments):
             code, name = _cut(place, "_widths"), f"_known_{segment.name}"
@@ -114,9 +147,19 @@ class _Domains:
             matches = matches.join(codes, same_code, "left")
         return matches
 
+    def as_sets(self) -> list[set[str]]:
+        """The codes of each segment. Check ``size`` first."""
+        names = [segment.name for segment in self._layout.segments]
+        codes = self._listed | self._codes([name for name in names if name not in self._listed])
+        return [set(codes[name]) for name in names]
 
-def _readings(index: RuleIndex, domains: _Domains) -> Column:
-    """The ways in which the key in ``src`` can fit a rule.
+    def _codes(self, segments: list[str]) -> dict[str, list[str]]:
+        rows = self._rows.where(F.col("segment").isin(segments)).collect() if segments else []
+        return {name: [row["code"] for row in rows if row["segment"] == name] for name in segments}
+
+
+def _listed_readings(index: RuleIndex, domains: _Domains) -> dict[int, list[dict]] | None:
+    """The ways in which a key can fit a rule.
 
     Keys have no separators and codes can have the wrong width, so one key may split in several ways. A
     reading has a mask, the ``_starts`` and ``_widths`` of the segments, and in ``_named`` the same widths
@@ -129,13 +172,18 @@ def _readings(index: RuleIndex, domains: _Domains) -> Column:
         for named in index.condition_widths
     }
     if sum(prod(map(len, choices)) for choices in options.values()) > LISTED_READINGS:
-        return _worked_out_readings(index, domains)
+        return None
     by_length = defaultdict(list)
     for named, choices in options.items():
         for widths in product(*choices):
             readings = by_length[sum(widths)]
             cuts = {"_starts": list(accumulate(widths, initial=1)), "_widths": widths, "_named": named}
             readings.append({MASK: mask_of(named), "_extra": bool(readings), **cuts})
+    return by_length
+
+
+def _looked_up_readings(by_length: dict[int, list[dict]]) -> Column:
+    """The listed readings of the key in ``src``."""
     fields = f"{MASK}: int, _extra: boolean, _starts: array<int>, _widths: array<int>, _named: array<int>"
     return constant(by_length, f"map<string, array<struct<{fields}>>>")[F.length("src").cast("string")]
 
@@ -177,29 +225,67 @@ class _Walker:
     shuffle.
     """
 
-    def __init__(self, prices: DataFrame, rules: DataFrame, month: str | None, keep: Sequence[str], layout: KeyLayout):
-        rules, in_force = normalize_rules(rules, layout), F.isnotnull(CONDITIONS)
+    def __init__(
+        self,
+        domains: DataFrame,
+        rules: DataFrame,
+        month: str | None,
+        keep: Sequence[str],
+        layout: KeyLayout,
+        with_fallbacks: bool,
+    ):
+        in_force = F.isnotnull(CONDITIONS)
         if month:
             rules = rules.withColumn("_first_month", F.date_add(F.last_day(F.date_sub(RULE_DATE, 1)), 1))
             in_force &= F.isnull("_first_month") | (F.col("_first_month") <= F.col(month))
         age = F.coalesce(-F.unix_date(RULE_DATE), F.lit(UNDATED_AGE))
-        best = contenders(rules, layout, ["_first_month"] if month else [])
-        self._index = RuleIndex(best.withColumns({"_age": age, "wildcards": wildcard_count(layout)}), layout)
-        self._domains = _Domains(prices, layout)
-        self._scope = [month] if month else []
+        best = contenders(rules, layout, ["_first_month"] if month else [], places=2 if with_fallbacks else 1)
+        best = best.withColumns({"_age": age, "wildcards": wildcard_count(layout)})
+        self._index, self._domains = side_by_side(
+            rules.sparkSession, lambda: RuleIndex(best, layout), lambda: _Domains(domains, layout)
+        )
+        self._scope, self._layout, self._with_fallbacks = [month] if month else [], layout, with_fallbacks
 
-        places = range(len(layout.segments))
-        self._readings = F.inline_outer(_readings(self._index, self._domains))
+        places, self._listed = range(len(layout.segments)), _listed_readings(self._index, self._domains)
+        if self._listed is None:
+            self._readings = F.inline_outer(_worked_out_readings(self._index, self._domains))
+        else:
+            self._readings = F.inline_outer(_looked_up_readings(self._listed))
         self._pattern = F.array(*[_cut(place, "_named") for place in places])
         # One probe per key stays even without a rule, so that the trail survives a dead end.
         self._stays = ~F.col("_extra").eqNullSafe(True)
         dst = F.concat(*[F.coalesce(layout.targets[place], _cut(place, "_widths")) for place in places])
-        candidate = F.struct("_age", dst.alias("dst"), "wildcards", RULE_DATE, *keep)
-        self._edge_columns = ["dst", RULE_DATE, "wildcards", *keep]
-        self._winner = F.min(F.when(in_force & self._domains.cover_wildcards, candidate))
+        self._shown = [RULE_DATE, "wildcards", *keep]
+        candidate = F.when(in_force & self._domains.cover_wildcards, F.struct("_age", dst.alias("dst"), *self._shown))
+        self._edge_columns = ["dst", *self._shown, *["fallback"] * with_fallbacks]
+        self._winner = _best_with_fallback(candidate, keep) if with_fallbacks else F.min(candidate)
+
+    @cached_property
+    def lookup(self) -> RuleLookup | None:
+        """The rules and domains as a broadcast for tasks to loop over, if they were measured to fit."""
+        rules = self._index.rules
+        if self._listed is None or not fits_broadcast(rules.sparkSession, self._index.size + self._domains.size):
+            return None
+        return RuleLookup(rules, self._shown, self._listed, self._domains.as_sets(), self._layout)
 
     def visit(self, keys: DataFrame, hops: int) -> DataFrame:
-        """One row per key within ``hops`` of ``keys``: its edge if it has one, and whether it was ``asked``."""
+        """The edges of the keys that were ``asked`` within ``hops`` of ``keys``, and the keys that were only reached.
+
+        Dead ends give no row: to ask about one again costs less than to look all of them up in every pass.
+        """
+        if hops > 1 and self.lookup:
+            spread = keys.repartition(expansion_partitions(keys), "src")
+            visited = self.lookup.follow(spread, hops, self._with_fallbacks)
+            edge = F.when(F.col("asked"), F.struct(*self._edge_columns))
+        else:
+            visited, edge = self._join_hops(keys, hops), F.col("edge")
+        return (
+            visited.groupBy(*self._scope, "src")
+            .agg(*[F.max(edge)[name].alias(name) for name in self._edge_columns], F.max("asked").alias("asked"))
+            .where(F.isnotnull("dst") | ~F.col("asked"))
+        )
+
+    def _join_hops(self, keys: DataFrame, hops: int) -> DataFrame:
         trails = (
             keys.withColumnRenamed("src", "_start")
             .repartition(expansion_partitions(keys), "_start")
@@ -209,14 +295,14 @@ class _Walker:
         )
         for hop in range(hops):
             trails = self._hop(trails, first=hop == 0)
-        tip = F.struct("src", F.lit(False).alias("asked"), F.lit(None).alias("edge"))
-        edge = [F.max("edge")[name].alias(name) for name in self._edge_columns]
-        return (
-            trails.select(*self._scope, F.inline(F.concat("_trail", F.array(tip))))
-            .where(F.isnotnull("src"))
-            .groupBy(*self._scope, "src")
-            .agg(*edge, F.max("asked").alias("asked"))
-        )
+
+        def reached(key: Column) -> Column:
+            return F.struct(key.alias("src"), F.lit(False).alias("asked"), F.lit(None).alias("edge"))
+
+        steps = F.concat("_trail", F.array(reached(F.col("src"))))
+        if self._with_fallbacks:
+            steps = F.concat(steps, F.transform("_trail.edge.fallback", reached))
+        return trails.select(*self._scope, F.inline(steps)).where(F.isnotnull("src"))
 
     def _hop(self, trails: DataFrame, first: bool) -> DataFrame:
         """One more hop. A key's months share their ``first`` lookup, and only then become separate trails."""
@@ -230,3 +316,14 @@ class _Walker:
             .agg(self._winner["dst"].alias("dst"), F.concat(F.first("_trail"), F.array(step)).alias("_trail"))
             .select(*self._scope, "_start", F.col("dst").alias("src"), "_trail")
         )
+
+
+def _best_with_fallback(candidate: Column, rule: Sequence[str]) -> Column:
+    """An aggregate: the least ``candidate``, with the target of the least one from another ``rule``."""
+
+    def best_of(ranked: Column) -> Column:
+        best = F.get(ranked, 0)
+        others = F.filter(ranked, lambda other: ~reduce(and_, [other[name].eqNullSafe(best[name]) for name in rule]))
+        return best.withField("fallback", F.get(others, 0)["dst"])
+
+    return F.transform(F.array(F.sort_array(F.collect_list(candidate))), best_of)[0]

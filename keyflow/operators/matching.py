@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.layout import KeyLayout
 from keyflow.functions.literals import constant
+from keyflow.operators.membership import MembershipFilter, filter_bytes
 from keyflow.operators.skew import SALTS_PER_TASK, fits_broadcast, shuffle_partitions, text_bytes
 from keyflow.sources.scratch import save
 
@@ -38,24 +39,32 @@ class RuleIndex:
     The masks with the fewest rules are broadcast, as many as fit together; the others are joined by
     shuffle. That keeps the worst join keys out of the shuffle: rules for a whole depot or pack are rare, and
     all combinations look them up under a handful of keys. If broadcasts are off, such masks are salted.
+
+    Most lookups find no rule. As many of the shuffled masks as fit a second broadcast therefore get a membership
+    filter, and only the lookups that pass it enter the shuffle.
     """
 
     def __init__(self, rules: DataFrame, layout: KeyLayout):
         size = F.sum(text_bytes(*layout.codes))
         widths = F.collect_set(F.struct(*[F.length(name) for name in layout.conditions]))
         saved = save(rules, size=size, widths=widths)
-        self.rules = saved.rows
+        self.rules, self.size = saved.rows, saved.measured["size"] or 0
         self.condition_widths = [tuple(widths) for widths in saved.measured["widths"]]
         self._columns = layout.columns
-        self._masks = sorted({mask_of(widths) for widths in self.condition_widths})
+        self.masks = sorted({mask_of(widths) for widths in self.condition_widths})
 
         mask, keyed = wildcard_mask(layout), self.rules.withColumn(CONDITIONS, F.array(*layout.conditions))
         self._broadcast: DataFrame | None = keyed
         self._shuffled: DataFrame | None = None
-        if self._masks and not fits_broadcast(rules.sparkSession, saved.measured["size"]):
-            salts = _salts_of_shuffled_masks(self.rules.groupBy(mask).agg(size, F.count("*")))
-            self._salts = constant([salts.get(number) for number in range(self._masks[-1] + 1)], "array<int>")
-            self._broadcast = keyed.where(~mask.isin(list(salts))) if len(salts) < len(self._masks) else None
+        self._filter: MembershipFilter | None = None
+        if self.masks and not fits_broadcast(rules.sparkSession, self.size):
+            salts, filtered = _shuffled_masks(self.rules.groupBy(mask).agg(size, F.count("*")))
+            self._filtered = list(filtered)
+            if filtered:
+                members = keyed.where(mask.isin(self._filtered))
+                self._filter = MembershipFilter(members, F.xxhash64(mask, CONDITIONS), sum(filtered.values()))
+            self._salts = constant([salts.get(number) for number in range(self.masks[-1] + 1)], "array<int>")
+            self._broadcast = keyed.where(~mask.isin(list(salts))) if len(salts) < len(self.masks) else None
             self._shuffled = keyed.select(
                 *[F.col(name).alias(_other(name)) for name in keyed.columns],
                 F.explode(F.sequence(F.lit(0), self._salts[mask] - 1)).alias("_salt"),
@@ -63,7 +72,7 @@ class RuleIndex:
 
     def match(self, combinations: DataFrame) -> DataFrame:
         """Each row of the key master ``combinations`` beside every rule that fits it."""
-        probes = combinations.withColumn(MASK, F.explode(constant(self._masks, "array<int>")))
+        probes = combinations.withColumn(MASK, F.explode(constant(self.masks, "array<int>")))
         named = [F.when(F.getbit(MASK, F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(self._columns)]
         return self.probe(probes, F.array(*named), keep=F.lit(False)).where(F.isnotnull(CONDITIONS))
 
@@ -82,6 +91,9 @@ class RuleIndex:
             return pairs
 
         salts, scattered = self._salts[F.col(MASK)], F.xxhash64(*probes.columns)
+        if self._filter:
+            pairs = self._filter.flag(pairs, F.xxhash64(MASK, pattern), "_passes")
+            salts = F.when(F.col("_passes") | ~F.col(MASK).isin(self._filtered), salts)
         # Probes that have their answer already pass through the shuffle under scattered keys.
         route = F.when(salts.isNotNull(), F.xxhash64(pattern, F.pmod(scattered, salts))).otherwise(scattered)
         conditions = F.col(_other(CONDITIONS))
@@ -97,12 +109,17 @@ def _other(column: str) -> str:
     return f"_other_{column}"
 
 
-def _salts_of_shuffled_masks(mask_sizes: DataFrame) -> dict[int, int]:
-    """The masks that are left when the smallest have filled one broadcast, each with its number of salts."""
-    spark, salts, total = mask_sizes.sparkSession, {}, 0
+def _shuffled_masks(mask_sizes: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The masks that are left when the smallest have filled one broadcast, each with its number of salts.
+
+    Second come those of them that fit a membership filter, each with its number of rules.
+    """
+    spark, salts, filtered, total = mask_sizes.sparkSession, {}, {}, 0
     for mask, size, rules in sorted(mask_sizes.collect(), key=lambda row: row[1]):
         total += size
         if not fits_broadcast(spark, total):
             # However many rules a mask has, each wildcard multiplies the probes that share a join key.
             salts[mask] = max(ceil(SALTS_PER_TASK * shuffle_partitions(spark) / rules), 2 ** mask.bit_count())
-    return salts
+            if fits_broadcast(spark, filter_bytes(sum(filtered.values()) + rules)):
+                filtered[mask] = rules
+    return salts, filtered

@@ -19,7 +19,7 @@ from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout, Segment
 from keyflow.functions.text import first_that_fits
 from keyflow.operators.keys import key_master, normalize_codes, segment_domains
 from keyflow.operators.matching import CONDITIONS, RuleIndex, wildcard_mask
-from keyflow.operators.relational import count_copies, latest_per_key, union_rows
+from keyflow.operators.relational import cap_per_key, count_copies, union_rows
 from keyflow.operators.skew import expansion_partitions, fits_broadcast, skew_join, text_bytes
 from keyflow.sources.scratch import materialize, save
 
@@ -56,15 +56,17 @@ def check_rules(rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFra
     return distinct.withColumns({"wildcards": wildcard_count(layout), "problem": problem})
 
 
-def contenders(rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT, per: Sequence[str] = ()) -> DataFrame:
-    """The normalized ``rules`` that can decide some key, separately for each value of ``per``.
+def contenders(
+    rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT, per: Sequence[str] = (), places: int = 1
+) -> DataFrame:
+    """The normalized ``rules`` that can take one of the first ``places`` for some key, for each value of ``per``.
 
     Rules with the same conditions and equally wide targets rank alike for every key that they match: by
     date, then by their targets. Keeping the best of them means that a much-rewritten rule is matched once.
     """
     shaped = rules.withColumn("_widths", F.struct(*[F.length(name) for name in layout.targets]))
     key = [*layout.conditions, "_widths", *per]
-    return latest_per_key(shaped, key, RULE_DATE, layout.targets).drop("_widths")
+    return cap_per_key(shaped, key, [F.desc_nulls_last(RULE_DATE), *layout.targets], places).drop("_widths")
 
 
 def priced_combinations(prices: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:

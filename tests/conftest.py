@@ -66,3 +66,9 @@ def either_size(request):
     """Run the test once as it is and once ``as_if_large``."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def by_joins(monkeypatch):
+    """Take every hop of the search for domain edges by a join, as if the rules did not fit a broadcast."""
+    monkeypatch.setattr("keyflow.operators.domain_edges._Walker.lookup", None)
