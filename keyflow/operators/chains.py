@@ -30,6 +30,16 @@ APPENDS_PER_BROADCAST = 5
 OnCycle = Literal["close", "before_repeat", "drop"]
 
 
+def deadline_after(time_budget: timedelta | None) -> float:
+    """The reading of the monotonic clock at which a budget that starts now is spent."""
+    return inf if time_budget is None else monotonic() + time_budget.total_seconds()
+
+
+def time_until(deadline: float) -> timedelta | None:
+    """The budget that is left; negative once it is overdrawn."""
+    return None if deadline == inf else timedelta(seconds=deadline - monotonic())
+
+
 def start_walks(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """A walk of one hop for each edge."""
     return edges.select(*scope, "src", F.array("src", "dst").alias("path"), F.col("dst").alias("tip"))
@@ -40,7 +50,7 @@ def extend_walks(
 ) -> DataFrame:
     """Extend ``walks`` until each has ended or has at least ``hops`` hops, or the budget is spent."""
     passes = [_save_walks(walks)]
-    deadline = inf if time_budget is None else monotonic() + time_budget.total_seconds()
+    deadline = deadline_after(time_budget)
     reach = 1
     while passes[-1].measured["open"] and reach < (hops or inf) and monotonic() < deadline:
         appends = min(APPENDS_PER_BROADCAST, ceil(hops / reach) - 1) if hops else APPENDS_PER_BROADCAST

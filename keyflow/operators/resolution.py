@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 from math import inf
-from time import monotonic
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -19,8 +18,10 @@ from keyflow.operators.chains import (
     OnCycle,
     attach_resolution,
     check_walk_options,
+    deadline_after,
     hops_needed,
     resolve_chains,
+    time_until,
     trace_chains,
 )
 from keyflow.operators.domain_edges import domain_edges
@@ -84,11 +85,10 @@ def resolve_flips(
     seeds = keyed_rows(pairs).select(KEY)
     if start_pattern is not None:
         seeds = filter_key_pattern(seeds, KEY, start_pattern)
-    deadline = inf if time_budget is None else monotonic() + time_budget.total_seconds()
+    deadline = deadline_after(time_budget)
     edges = edges_in_force(pairs, rules, wildcards, seeds, hops_needed(max_depth), layout, deadline)
     # If edges are missing for lack of time, none is left for a walk that could mistake that for a dead end.
-    time_left = None if time_budget is None else timedelta(seconds=deadline - monotonic())
-    return resolve_chains(seeds.distinct(), edges, max_depth, on_cycle, time_left)
+    return resolve_chains(seeds.distinct(), edges, max_depth, on_cycle, time_until(deadline))
 
 
 def final_keys(pairs: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:

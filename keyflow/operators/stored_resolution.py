@@ -7,9 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.chains import FINAL, chains_from_walks, describe_chains, extend_walks, hops_needed, start_walks
-from keyflow.operators.keys import KEY, seed_keys
+from keyflow.functions import paths
+from keyflow.operators.chains import (
+    FINAL,
+    chains_from_walks,
+    deadline_after,
+    describe_chains,
+    extend_walks,
+    hops_needed,
+    start_walks,
+    time_until,
+)
+from keyflow.operators.domain_edges import explore
+from keyflow.operators.keys import KEY, keyed_rows, seed_keys, segment_domains
 from keyflow.operators.resolution import Wildcards, compare_mappings, edges_in_force, priced_pairs, resolve_flips
+from keyflow.operators.rules import contenders, normalize_rules
+from keyflow.operators.skew import skew_join
 from keyflow.sources.publish import Publication, Upsert
 from keyflow.sources.scratch import materialize, scratch_scope
 
@@ -29,28 +42,53 @@ def begin_resolution(
     max_depth: int | None = None,
     time_budget: timedelta | None = None,
 ) -> DataFrame:
-    """Resolve up to a hop limit or a time budget, and publish all chains with the walks behind them."""
-    pairs = priced_pairs(prices)
-    walks = extend_walks(start_walks(edges_in_force(pairs, rules, wildcards)), hops_needed(max_depth), time_budget)
-    chains = _with_run(chains_from_walks(seed_keys(pairs), walks, max_depth), run=1)
+    """Resolve up to a hop limit or a time budget, and publish all chains with what it takes to go on.
+
+    That is the walks behind them and, since both limits also stop the search for domain edges, the ``frontier`` of
+    that search with snapshots of the ``rules`` and ``domains``.
+    """
+    pairs, hops = priced_pairs(prices), hops_needed(max_depth)
+    deadline, search = deadline_after(time_budget), {}
+    if wildcards == "domain":
+        domains, rules = materialize(segment_domains(pairs)), materialize(contenders(normalize_rules(rules)))
+        edges, frontier = explore(domains, rules, keyed_rows(pairs), hops, deadline=deadline)
+        search = {"domains": domains, "rules": rules, "frontier": frontier}
+    else:
+        edges = edges_in_force(pairs, rules, wildcards)
+    walks = extend_walks(start_walks(edges), hops, time_until(deadline))
+    state = {"resolution": _with_run(chains_from_walks(seed_keys(pairs), walks, max_depth), run=1), "walks": walks}
     tables = Publication(prices.sparkSession, location)
-    return tables.commit({"resolution": chains, "walks": walks}, runs=1).read("resolution")
+    return tables.commit(state | search, runs=1, has_frontier=bool(search)).read("resolution")
 
 
 @scratch_scope()
-def resume_resolution(spark: SparkSession, location: str) -> DataFrame:
-    """Finish the chains that ``begin_resolution`` left open; if there are none, nothing is written.
+def resume_resolution(spark: SparkSession, location: str, time_budget: timedelta | None = None) -> DataFrame:
+    """Go on with the chains that earlier runs left open; if there are none, nothing is written.
 
-    Only the stored walks are read, so rules that changed in between cannot bend a chain halfway.
+    Only the stored tables are read, so rules or prices that changed in between cannot bend a chain halfway. A run
+    that spends its ``time_budget`` can be resumed in turn.
     """
     tables = Publication(spark, location)
-    saved = tables.read("resolution")
+    saved, walks = tables.read("resolution"), tables.read("walks")
     unfinished = saved.where(~F.col("stopped")).select(KEY)
     if unfinished.isEmpty():
         return saved
-    run = tables.progress["runs"] + 1
-    finished = _with_run(chains_from_walks(unfinished, extend_walks(tables.read("walks"))), run)
-    return tables.commit({"resolution": saved.where("stopped").unionByName(finished)}, runs=run).read("resolution")
+    run, deadline, state = tables.progress["runs"] + 1, deadline_after(time_budget), {}
+    if tables.progress.get("has_frontier") and not (frontier := tables.read("frontier")).isEmpty():
+        edges, beyond = explore(tables.read("domains"), tables.read("rules"), frontier, deadline=deadline)
+        state["frontier"] = beyond.join(walks, F.col(KEY) == F.col("src"), "left_anti")
+        walks = _reopened(walks, frontier).unionByName(start_walks(edges.join(walks, "src", "left_anti")))
+    state["walks"] = extend_walks(walks, time_budget=time_until(deadline))
+    resolution = saved.where("stopped").unionByName(_with_run(chains_from_walks(unfinished, state["walks"]), run))
+    kept_state = {} if time_budget is None else state
+    return tables.commit({"resolution": resolution, **kept_state}, runs=run).read("resolution")
+
+
+def _reopened(walks: DataFrame, frontier: DataFrame) -> DataFrame:
+    """A walk that came to rest on the ``frontier`` had only run out of known edges."""
+    ends = walks.withColumn(KEY, paths.last_key("path"))
+    flagged = skew_join(ends, frontier.withColumn("_open_at", F.col(KEY)), KEY, "left")
+    return flagged.select("src", "path", F.coalesce("tip", "_open_at").alias("tip"))
 
 
 @scratch_scope()

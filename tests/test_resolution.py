@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,14 +9,17 @@ import pytest
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout, Segment
 from keyflow.operators import domain_edges, stored_resolution
+from keyflow.operators.buckets import BUCKET_SETTING
+from keyflow.operators.matching import RuleIndex
 from keyflow.operators.resolution import resolve_flips
 from keyflow.operators.rules import expand_wildcards, fill_wildcard
 from keyflow.plans.definitions import definition
 from keyflow.plans.resolution import flip_resolve_domain
 from keyflow.plans.rules import flip_cycle_repair, rule_effect_audit, rule_expand_domain, rule_expand_observed
 from keyflow.sources.publish import Publication
+from keyflow.sources.scratch import save
 from tests import odd_rows, one_by_one
-from tests.support import assert_rows, frame, query, tuples, write_tables
+from tests.support import assert_rows, frame, measured, query, tuples, write_tables
 
 DAY = date(2024, 1, 1)
 
@@ -29,6 +33,14 @@ def tables(spark, prices, rules):
     return frame(spark, "price_data", prices), frame(spark, "flip_rules", rules)
 
 
+@pytest.fixture
+def strides(monkeypatch) -> list[int]:
+    """The number of hops that each pass of the search for domain edges has asked about."""
+    asked, visit = [], domain_edges._Walker.visit
+    monkeypatch.setattr(domain_edges._Walker, "visit", lambda *given: asked.append(given[-1]) or visit(*given))
+    return asked
+
+
 def expected_resolution(prices, rules, wildcards="domain", **options):
     edges = one_by_one.edges(prices, rules, wildcards)
     seeds = {depot.strip(" ") + sku.strip(" ") for depot, sku, *_ in prices if None not in (depot, sku)}
@@ -53,7 +65,7 @@ def test_odd_codes_resolve_as_if_all_rules_were_spelled_out(spark, wildcards):
 
 @pytest.mark.parametrize("wildcards", ["domain", "observed"])
 def test_rules_and_domains_beyond_a_broadcast_resolve_alike(spark, as_if_large, configure, monkeypatch, wildcards):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "512"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "512", BUCKET_SETTING: "100"})
     monkeypatch.setattr(domain_edges, "LISTED_CODES", 5)
     monkeypatch.setattr(domain_edges, "LISTED_READINGS", 5)
     monkeypatch.setattr(domain_edges, "HOPS_PER_PASS", 2)
@@ -79,7 +91,27 @@ def test_a_long_chain_of_unpriced_keys_ends_at_an_unknown_code(spark, max_depth)
     assert_rows(resolve_flips(*tables(spark, prices, rules), max_depth=max_depth), expected)
 
 
-def test_a_chain_of_hundreds_of_exact_rules_takes_few_passes(spark, monkeypatch):
+def test_a_chain_of_hundreds_of_wildcard_rules_is_followed_inside_the_tasks(spark, strides):
+    prices, rules = [("D001", "00000000001")], succession(*[f"{number:04}" for number in range(300)])
+    assert_rows(resolve_flips(*tables(spark, prices, rules)), expected_resolution(prices, rules))
+    assert len(strides) == 3
+
+
+def test_a_membership_filter_keeps_hopeless_lookups_out_of_the_shuffle(spark, configure):
+    segments = ["'D' || id % 7 AS depot", "string(id) AS prode", "'0000' AS shade", "'001' AS pack"]
+    rules = [*product([None, "D0"], map(str, range(0, 700, 7)), [None], [None, "001"], ["D9"])]
+    shuffled = {}
+    for threshold in ("-1", "1k"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        index = RuleIndex(frame(spark, "flip_rules", rules), DEFAULT_LAYOUT)
+        with measured(spark) as work:
+            matches = index.match(spark.range(20_000).selectExpr(*segments))
+            assert_rows(matches.select(*DEFAULT_LAYOUT.codes[:5]), rules)
+        shuffled[threshold] = work["shuffleWriteRecords"]
+    assert shuffled["-1"] > 80_000 > 10 * shuffled["1k"]
+
+
+def test_a_chain_of_hundreds_of_exact_rules_takes_few_passes(spark, monkeypatch, by_joins):
     passes, visit = [], domain_edges._Walker.visit
     monkeypatch.setattr(domain_edges, "HOPS_PER_PASS", 2)
     monkeypatch.setattr(domain_edges._Walker, "visit", lambda *arguments: passes.append(1) or visit(*arguments))
@@ -124,7 +156,7 @@ def test_filling_wildcards_one_by_one_equals_filling_them_together(spark):
 
 def test_a_resumed_resolution_closes_a_cycle_entered_before_the_stop(spark, tmp_path):
     products = [f"{number:04}" for number in range(6)]
-    prices = [("D001", f"{product}0000001") for product in [*products, "0099"]]
+    prices = [("D001", f"{code}0000001") for code in [*products, "0099"]]
     rules, location = succession(*products, "0001"), str(tmp_path)
     first = stored_resolution.begin_resolution(*tables(spark, prices, rules), location, "observed", max_depth=2)
     assert_rows(first.drop("finished_in_run"), expected_resolution(prices, rules, "observed", max_depth=2))
@@ -135,6 +167,31 @@ def test_a_resumed_resolution_closes_a_cycle_entered_before_the_stop(spark, tmp_
     assert Publication(spark, location).progress["runs"] == 2
 
 
+def test_a_stopped_run_explores_no_further_than_its_limit_and_leaves_all_that_the_next_needs(spark, tmp_path, strides):
+    prices = [("D001", "00000000001"), ("D002", "00280000001"), ("D001", "00990000001")]
+    rules = succession(*[f"{number:04}" for number in range(30)], "0003")
+    inputs = [save(rows) for rows in tables(spark, prices, rules)]
+    first = stored_resolution.begin_resolution(*[saved.rows for saved in inputs], str(tmp_path), max_depth=8)
+    assert sum(strides) == 9
+    assert_rows(first.drop("finished_in_run"), expected_resolution(prices, rules, max_depth=8))
+    assert_rows(Publication(spark, str(tmp_path)).read("frontier"), [("D00100090000001",), ("D00200100000001",)])
+
+    for saved in inputs:
+        saved.folder.remove()
+    expected = [(*row, 1 if row[3] <= 8 else 2) for row in expected_resolution(prices, rules)]
+    assert_rows(stored_resolution.resume_resolution(spark, str(tmp_path)), expected)
+
+
+def test_a_time_budget_stops_the_search_of_every_run(spark, tmp_path, strides):
+    prices, rules, location = [("D001", "00000000001")], succession(*[f"{n:04}" for n in range(6)]), str(tmp_path)
+    first = stored_resolution.begin_resolution(*tables(spark, prices, rules), location, time_budget=timedelta(0))
+    second = stored_resolution.resume_resolution(spark, location, timedelta(0))
+    assert strides == [1, 1]
+    assert_rows(first.union(second).select("status", "finished_in_run"), [("time_budget", None)] * 2)
+    third = stored_resolution.resume_resolution(spark, location, timedelta(hours=1))
+    assert_rows(third, [(*row, 3) for row in expected_resolution(prices, rules)])
+
+
 def test_a_new_rule_refreshes_the_keys_before_it_once(spark, tmp_path):
     prices, location = [("D001", "00010000001"), ("D001", "00090000001"), ("D001", "00020000001")], str(tmp_path)
     stored_resolution.store_mapping(*tables(spark, prices, succession("0001", "0002")), location)
