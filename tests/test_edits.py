@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from keyflow.operators import changes, conform, maintenance, sync
 from keyflow.operators.relation import Tables
 from keyflow.plans.edits import admin_sync_batch, admin_sync_valid_changes
-from keyflow.sources.database import create_table, embedded_database, execute, read_jdbc, transaction
+from keyflow.sources.database import create_table, embedded_database, execute, key_ranges, read_jdbc, transaction
 from keyflow.sources.publish import Publication
 from keyflow.sources.tables import MissingColumnError
 from tests.support import assert_rows, frame, tuples, write_tables
@@ -174,6 +174,27 @@ def test_a_database_is_read_in_several_key_ranges(spark, database):
     assert_rows(users, [(key, "ops") for key in keys])
 
 
+@pytest.mark.parametrize(
+    "key", [r"'corp\\it\'s/100%:' || id", "id * 7 - 100", "id / 8BD", "date_add(DATE '2025-01-01', int(id))"]
+)
+def test_the_database_names_even_ranges_of_any_key(spark, database, key):
+    rows = spark.range(80).selectExpr(f"{key} AS code")
+    create_table(rows, database, "codes", "code")
+    with transaction(spark, database) as connection:
+        execute(connection, "INSERT INTO codes VALUES (NULL)")
+    read = read_jdbc(spark, database, "codes", predicates=key_ranges(spark, database, "codes", "CODE", 4))
+    assert_rows(read.selectExpr("spark_partition_id() AS task").groupBy("task").count(), enumerate([21, 20, 20, 20]))
+    assert_rows(read, [*tuples(rows), (None,)])
+
+
+@pytest.mark.parametrize(("keys", "ranges"), [("", 0), ("a", 0), ("ab", 2), ("aaaaaaab", 2)])
+def test_few_or_repeated_keys_give_fewer_ranges_but_all_rows(spark, database, keys, ranges):
+    create_table(frame(spark, "code string", keys), database, "codes", "code")
+    predicates = key_ranges(spark, database, "codes", "code", 4)
+    assert len(predicates) == ranges
+    assert_rows(read_jdbc(spark, database, "codes", predicates=predicates), keys)
+
+
 def test_a_text_grid_takes_the_stored_types_before_it_is_compared(spark):
     groups, users = "user_group {0}, home_dir string, folder_names {0}", "user_id string, user_group {0}"
     before = Tables(frame(spark, groups.format("int"), [(1, "/a", 7)]), frame(spark, users.format("int"), [("kim", 1)]))
