@@ -1,9 +1,9 @@
-"""Publishing Parquet tables so that readers see all of a write or none of it.
+"""Publishing tables so that readers see all of a write or none of it.
 
 Spark's ``overwrite`` deletes before it writes, and covers one table. Here every write goes to a new
 folder, and becomes visible when a small manifest naming the current folders of all tables appears::
 
-    <location>/<table>/<random name>/part-*.parquet
+    <location>/<table>/<random name>/part-*.<format>
     <location>/_published/<version>.json
 
 A job that stops early leaves folders that no manifest names, so readers and reruns are unaffected.
@@ -17,7 +17,7 @@ from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, get_args
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyflow.sources.files import Folder, OwnFolder
+from keyflow.sources.formats import REREAD_OPTIONS, WRITE_OPTIONS, FileFormat
 from keyflow.sources.scratch import new_location
 
 MANIFESTS = "_published"
@@ -57,11 +58,20 @@ class Publication:
     """The tables published at one location, as of the newest manifest when it was opened.
 
     With ``keep_versions``, a version that this very object committed is removed once so many newer ones exist.
-    Nothing else is ever deleted.
+    Nothing else is ever deleted. New and replaced tables are written in ``file_format``; appends and upserts keep
+    the format that their table has.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, keep_versions: int | None = None):
-        self.spark, self._keep_versions = spark, keep_versions
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        keep_versions: int | None = None,
+        file_format: FileFormat = "parquet",
+    ):
+        if file_format not in get_args(FileFormat):
+            raise ValueError(f"file_format must be one of {get_args(FileFormat)}, not {file_format!r}")
+        self.spark, self._keep_versions, self.file_format = spark, keep_versions, file_format
         self._own_folders: dict[str, OwnFolder] = {}
         self._own_versions: deque[tuple[set[str], Callable[[], object]]] = deque()
         self.location = (location or new_location(spark)).rstrip("/")
@@ -78,6 +88,10 @@ class Publication:
         """What the writer noted with its commits, such as the last stream batch that it applied."""
         return self._current["progress"]
 
+    def format_of(self, table: str) -> FileFormat:
+        """The format in which ``table`` is stored, or would be."""
+        return self._current["tables"][table].get("format", "parquet") if table in self else self.file_format
+
     def read(self, table: str) -> DataFrame:
         """The current rows of ``table``. Later commits do not change the returned DataFrame."""
         if table not in self:
@@ -122,14 +136,15 @@ class Publication:
 
     def register(self, table: str, name: str) -> DataFrame:
         """Point the catalog table ``name`` at the rows that last replaced ``table``, in one catalog update."""
-        rows, folders = self.read(table), self._folders(table)
+        rows, folders, stored_as = self.read(table), self._folders(table), self.format_of(table)
         if len(folders) != 1 or self._current["tables"][table]["upserts"]:
             raise ValueError(f"Table '{table}' was appended to or upserted; replace it before registering it")
         path = Folder(self.spark, f"{self.location}/{table}/{folders[0]}").qualified()
         if not self.spark.catalog.tableExists(name):
-            return self.spark.catalog.createTable(name, path, "parquet", rows.schema)
-        if self.spark.table(name).dtypes != rows.dtypes:
-            raise ValueError(f"Catalog table {name} exists with other columns than '{table}'")
+            return self.spark.catalog.createTable(name, path, stored_as, rows.schema, **REREAD_OPTIONS[stored_as])
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).first()[0]
+        if self.spark.table(name).dtypes != rows.dtypes or json.loads(described).get("provider") != stored_as:
+            raise ValueError(f"Catalog table {name} exists with other columns or another format than '{table}'")
         quoted = path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{quoted}'", args={"name": name})
         self.spark.catalog.refreshTable(name)
@@ -157,9 +172,10 @@ class Publication:
     def _write(self, table: str, write: Write, version: int) -> Entry:
         """Write the data files and return the table's entry for the next manifest."""
         rows = write if isinstance(write, DataFrame) else write.rows
-        blank = {"schema": rows.schema.jsonValue(), "folders": [], "appends": [], "upserts": []}
+        described = {"schema": rows.schema.jsonValue(), "format": self.file_format}
+        blank = {**described, "folders": [], "appends": [], "upserts": []}
         if isinstance(write, DataFrame):
-            return {**blank, "folders": [self._new_folder(table, rows)]}
+            return {**blank, "folders": [self._new_folder(table, rows, self.file_format)]}
 
         entry = self._current["tables"].get(table, blank)
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
@@ -199,15 +215,16 @@ class Publication:
     def _size(self, table: str, folders: Sequence[str]) -> int:
         return sum(Folder(self.spark, f"{self.location}/{table}/{folder}").size() for folder in folders)
 
-    def _new_folder(self, table: str, rows: DataFrame) -> str:
-        folder = OwnFolder(self.spark, f"{self.location}/{table}")
-        rows.write.parquet(folder.location)
+    def _new_folder(self, table: str, rows: DataFrame, file_format: FileFormat | None = None) -> str:
+        folder, file_format = OwnFolder(self.spark, f"{self.location}/{table}"), file_format or self.format_of(table)
+        rows.write.save(folder.location, file_format, **WRITE_OPTIONS[file_format])
         if self._keep_versions:
             self._own_folders[folder.name] = folder
         return folder.name
 
     def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{table}/{folder}" for folder in folders])
+        paths, stored_as = [f"{self.location}/{table}/{folder}" for folder in folders], self.format_of(table)
+        return self.spark.read.load(paths, stored_as, schema, **REREAD_OPTIONS[stored_as])
 
     def _rows(self, table: str, entry: Entry) -> DataFrame:
         schema, plain = StructType.fromJson(entry["schema"]), [*entry["folders"], *entry["appends"]]
@@ -234,7 +251,13 @@ def in_key_order(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
-def write_table(rows: DataFrame, location: str | None, table: str, catalog_name: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    location: str | None,
+    table: str,
+    catalog_name: str | None = None,
+    file_format: FileFormat = "parquet",
+) -> DataFrame:
     """Replace ``table`` at ``location`` by ``rows``, optionally under a catalog name, and read it back."""
-    publication = Publication(rows.sparkSession, location).commit({table: rows})
+    publication = Publication(rows.sparkSession, location, file_format=file_format).commit({table: rows})
     return publication.register(table, catalog_name) if catalog_name else publication.read(table)

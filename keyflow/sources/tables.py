@@ -7,20 +7,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.sources.formats import READ_OPTIONS
 from keyflow.sources.publish import Publication
 from keyflow.sources.schemas import SCHEMAS
 
 Source = str | Mapping[str, str]
 
-# Reader options by file suffix. Text formats are read as text, so that codes keep their leading zeros.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "orc": {},
-    # Only a field with nothing in it is null; a quoted empty one is a blank code, not a wildcard.
-    "csv": {"header": "true", "escape": '"', "nullValue": "\0"},
-    "json": {"primitivesAsString": "true"},
-}
-
 
 class MissingColumnError(ValueError):
     """A table lacks a column that the job needs."""
@@ -49,8 +41,8 @@ def read_table(spark: SparkSession, name_or_path: str, columns: Mapping[str, str
 def _open(spark: SparkSession, name_or_path: str) -> DataFrame:
     parent, slash, name = name_or_path.rpartition("/")
     _, dot, suffix = name.rpartition(".")
-    if dot and suffix in FORMAT_OPTIONS:
-        return spark.read.load(name_or_path, suffix, **FORMAT_OPTIONS[suffix])
+    if dot and suffix in READ_OPTIONS:
+        return spark.read.load(name_or_path, suffix, **READ_OPTIONS[suffix])
     if not slash:
         return spark.read.table(name)
     if parent and name in (publication := Publication(spark, parent)):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from keyflow.sources import publish
 from keyflow.sources.publish import Append, Publication, Upsert, in_key_order, write_table
 from keyflow.sources.scratch import materialize, scratch_scope, shared_folder
 from keyflow.sources.tables import MissingColumnError, load, read_table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, at, frame
 
 PAIRS = "key string, value string"
 
@@ -82,6 +83,19 @@ def test_retention_removes_only_superseded_versions_of_the_same_writer(spark, tm
         assert_rows(kept, ["a1"])
 
 
+@pytest.mark.parametrize("file_format", ["orc", "csv", "json"])
+def test_every_value_survives_every_format(spark, tmp_path, file_format):
+    texts = [None, "", " 007 ", 'a,"b"\\', "two\nlines", "cr\r\nlf\r", "null", "é😀", "#"]
+    rows = [(None, None, None), *[(text, date(1, 1, 1), at(0, micros=1)) for text in texts]]
+    table = frame(spark, "code string, day date, ts timestamp", rows)
+    assert_rows(write_table(table, str(tmp_path), "odd", f"odd_{file_format}", file_format), rows)
+    tables = Publication(spark, str(tmp_path)).commit({"odd": Append(table)})
+    assert all(file.endswith(f".{file_format}") for file in tables.read("odd").inputFiles())
+    assert_rows(read_table(spark, f"{tmp_path}/odd"), rows * 2)
+    with pytest.raises(ValueError, match="another format"):
+        write_table(table, str(tmp_path), "odd", f"odd_{file_format}")
+
+
 def test_a_catalog_name_follows_the_latest_write(spark, tmp_path):
     for rows in (["a1", "b1"], ["a2"]):
         write_table(frame(spark, PAIRS, rows), str(tmp_path / "it's here"), "pairs", catalog_name="published_pairs")
