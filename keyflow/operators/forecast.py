@@ -32,8 +32,9 @@ def forecast_demand(
     mean total of each calendar month. A month weighs as much as it has products, so one that holds only a misdated
     row barely counts. A product is forecast its share of the market since its own history began.
 
-    A quantity around ``outlier_ratio`` times the product's usual month, or more, is damped smoothly, so that one
-    mistyped number cannot take over the market. ``inf`` turns that off.
+    A lone quantity around ``outlier_ratio`` times the product's usual month, or more, is damped smoothly, so that one
+    mistyped number cannot take over the market. A peak that the product has in the same month of another year counts
+    in full. ``inf`` turns the damping off.
 
     ``actual_qty`` and ``baseline_qty``, the mean of the last twelve months, are there to measure the forecast against.
     """
@@ -72,12 +73,14 @@ def forecast_demand(
 
 
 def _damped(qty: Column, outlier_ratio: float) -> Column:
-    """``qty`` as it is while it is usual for its product; far beyond that it grows with its fifth root.
+    """``qty`` as it is while it is usual for its product or its season; far beyond, it grows with its fifth root.
 
     The result is whole, so that sums of it do not depend on the order of the rows.
     """
     usual = F.exp(F.avg(F.log(F.abs(qty))).over(Window.partitionBy("product")))
-    excess = F.coalesce(F.try_divide(qty, usual * outlier_ratio), F.lit(0.0))
+    same_month = F.collect_list(F.abs(qty)).over(Window.partitionBy("product", F.pmod("month", F.lit(YEAR))))
+    reached_twice = F.get(F.sort_array(same_month, asc=False), 1)
+    excess = F.coalesce(F.try_divide(qty, F.greatest(usual, reached_twice) * outlier_ratio), F.lit(0.0))
     return F.round(qty / (1 + excess**4) ** 0.2).cast("bigint")
 
 

@@ -103,6 +103,12 @@ def test_every_earlier_month_counts_and_a_small_change_moves_the_forecast_little
     assert [next_month(spark, {date(2024, 12, 1): qty}) for qty in (2000, 2001)] == pytest.approx([100, 100])
 
 
+def test_a_peak_that_recurs_every_year_is_forecast_in_full(spark):
+    quiet = {date(year, month, 1): 10 for year in (2023, 2024) for month in range(1, 13)}
+    assert next_month(spark, quiet | {date(2023, 1, 1): 10_000, date(2024, 1, 1): 10_000}) == pytest.approx(10_000)
+    assert next_month(spark, quiet | {date(2024, 1, 1): 10_000}) < 1000
+
+
 @pytest.mark.parametrize(
     ("month", "qty"), [(date(1990, 10, 1), 5), (date(2025, 9, 1), 9_999_999), (date(2024, 3, 1), 9_999_999)]
 )
