@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions use the caller's session and never change it."""
+"""The Spark session of the command line. Library functions use the caller's session and leave it as it was."""
 
 from __future__ import annotations
 

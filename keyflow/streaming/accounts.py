@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyflow.functions.times import instant
 from keyflow.operators.events import Timelines
 from keyflow.operators.relational import union_rows
+from keyflow.operators.skew import hot_key_rows, mark_hot_rows
 from keyflow.sources.files import Folder
 from keyflow.sources.publish import Append, Publication
 from keyflow.sources.schemas import SCHEMAS, ddl
@@ -39,6 +40,7 @@ from keyflow.streaming.arrivals import is_on_time, timely_events
 from keyflow.streaming.runner import MAX_BATCH_BYTES, Effect, StreamJob
 
 END_OF_TIME = datetime(9999, 12, 31)
+POLLS_PER_BATCH = 50
 STRETCHES = "principal string, events array<struct<ts: timestamp, event_id: bigint, kind: string>>"
 MEMORY = "array<bigint>"
 
@@ -86,7 +88,8 @@ class AccountStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str | None, allowed_delay: timedelta, state_entries: int | None):
         super().__init__(spark, output)
         self.allowed_delay, self.state_entries = allowed_delay, self.tables.progress.get("state_entries", state_entries)
-        self._running: LinkedQueries | None = None
+        self._ordering: StreamingQuery | None = None
+        self._judging: StreamingQuery | None = None
         self._judged_files: list[Callable[[], object]] = []
 
     @abstractmethod
@@ -111,30 +114,34 @@ class AccountStream(StreamJob):
         if self.tables.progress.get("input") != [inbox, max_bytes]:
             self.tables.commit(self._missing_tables(), input=[inbox, max_bytes], state_entries=self.state_entries)
         stretches = self._with_memories(self._own_files("batch-*", STRETCHES))
-        judging = self._run(stretches, "_accounts", self.commit_verdicts, timedelta(0))
+        poll = (every or timedelta(0)) / POLLS_PER_BATCH
+        self._judging = self._run(stretches, "_accounts", self.commit_verdicts, poll)
         try:
-            judging.processAllAvailable()
-            self._judging = judging
-            self._running = LinkedQueries(super().start(inbox, every, max_bytes), judging)
+            self._judging.processAllAvailable()
+            self._ordering = super().start(inbox, every, max_bytes)
         except BaseException:
-            judging.stop()
+            self._judging.stop()
             raise
-        return self._running
+        return LinkedQueries(self._ordering, self._judging)
+
+    def end_input(self) -> None:
+        """One last arrival, at the end of time, takes the watermark past all events that wait."""
+        if "end" not in self._exchange:
+            last_arrival = self.spark.range(1, numPartitions=1).select(instant(END_OF_TIME).alias("received_at"))
+            self._exchange.add_parquet("end", last_arrival)
 
     def finish(self) -> Publication:
         """Judge the rest of the inbox and the events that still wait, and stop. Whatever arrives later is late."""
         if "input" in self.tables.progress:
             inbox, max_bytes = self.tables.progress["input"]
-            is_running = self._running and self._running.ordering.isActive
-            running = self._running if is_running else self.start(inbox, timedelta(0), max_bytes)
+            if not (self._ordering and self._ordering.isActive):
+                self.start(inbox, timedelta(0), max_bytes)
             try:
-                running.processAllAvailable()
-                if "end" not in self._exchange:
-                    last_arrival = self.spark.range(1, numPartitions=1).select(instant(END_OF_TIME))
-                    self._exchange.add_parquet("end", last_arrival.toDF("received_at"))
-                running.processAllAvailable()
+                self._ordering.processAllAvailable()
+                self.end_input()
+                self._ordering.processAllAvailable()
             finally:
-                running.stop()
+                LinkedQueries(self._ordering, self._judging).stop()
         return self.tables
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -148,7 +155,9 @@ class AccountStream(StreamJob):
         missed = ~is_on_time(self.allowed_delay) | (F.unix_micros("ts") <= 1000 * self._released_until(batch_id))
         rows = save(batch.where(released | missed), released=F.count_if(released), late=F.count_if(~released))
         if rows.measured["released"]:
-            self._hand_over(rows.rows.where(released).select("event_id", "principal", "ts", "kind"), batch_id)
+            events = rows.rows.where(released).select("event_id", "principal", "ts", "kind")
+            may_be_hot = rows.measured["released"] > hot_key_rows(self.spark)
+            self._hand_over(mark_hot_rows(events, ["principal"]) if may_be_hot else events, batch_id)
         return Effect({"late": Append(rows.rows.where(~released).drop("deliveries"))} if rows.measured["late"] else {})
 
     def commit_verdicts(self, batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +190,7 @@ class AccountStream(StreamJob):
         """Give released events to the judging query, unless a stopped run did so already, and wait for it."""
         name, made = f"batch-{batch_id:012d}", []
         if name not in self._exchange:
-            made.append(self._exchange.add_parquet(name, Timelines.of(events, "principal").stretches()))
+            made.append(self._exchange.add_parquet(name, Timelines(events, "principal").stretches()))
         self._judging.processAllAvailable()
         if self._judging.isActive:
             self._judged_files += made

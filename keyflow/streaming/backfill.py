@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from datetime import timedelta
 from math import ceil
 
@@ -39,19 +40,33 @@ def backfill(
     if "inbox" not in area:
         area.add_parquet("inbox", rows.withColumn("waiting", _borders_reached(order, borders)), partition_by="waiting")
 
-    inbox = Folder(job.spark, f"{feed.location}/inbox")
+    return _deliver(job, f"{feed.location}/inbox", len(borders) + 1, rows.limit(0))
+
+
+def _deliver(job: StreamJob, location: str, parts: int, no_rows: DataFrame) -> Publication:
+    """Each part appears as soon as the one before it is published, so that no batch runs just for the watermark."""
+    inbox, name = Folder(job.spark, location), "batch-{:05d}".format
+    waiting = deque(part for part in range(parts) if name(part) not in inbox)
+
+    def deliver_next() -> None:
+        if waiting:
+            if f"waiting={(part := waiting.popleft())}" in inbox:
+                inbox.rename(f"waiting={part}", name(part))
+            else:
+                inbox.add_parquet(name(part), no_rows)
+            if part == parts - 1:
+                job.end_input()
+
     # The files of one part are in no order, so they must stay in one batch.
-    running = job.start(f"{feed.location}/inbox/batch-*", every=timedelta(0), max_bytes=None)
+    running, after_batch = job.start(f"{location}/batch-*", every=timedelta(0), max_bytes=None), job.after_batch
     try:
-        for part in range(len(borders) + 1):
-            waiting, delivered = f"waiting={part}", f"batch-{part:05d}"
-            if waiting in inbox:
-                inbox.rename(waiting, delivered)
-            elif delivered not in inbox:
-                inbox.add_parquet(delivered, rows.limit(0))
-            running.processAllAvailable()
+        running.processAllAvailable()
+        job.after_batch = deliver_next
+        deliver_next()
+        running.processAllAvailable()
         return job.finish()
     finally:
+        job.after_batch = after_batch
         running.stop()
 
 

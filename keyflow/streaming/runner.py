@@ -29,7 +29,10 @@ class Effect:
 
 
 class StreamJob(ABC):
-    """Reads Parquet files of ``input_table`` as they arrive, and keeps the ``tables`` at ``output`` current."""
+    """Reads Parquet files of ``input_table`` as they arrive, and keeps the ``tables`` at ``output`` current.
+
+    ``after_batch`` is called whenever a micro-batch has been published, before the job looks for new files.
+    """
 
     input_table: str
     output_mode = "append"
@@ -37,6 +40,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
         self.tables = Publication(spark, output, KEPT_VERSIONS)
+        self.after_batch: Callable[[], None] = lambda: None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Streaming operators to run before ``apply``."""
@@ -60,6 +64,10 @@ class StreamJob(ABC):
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the effect of a micro-batch of the input."""
         self._commit_once(self.apply, "batch_id", batch, batch_id)
+        self.after_batch()
+
+    def end_input(self) -> None:
+        """Tell a running job that its inbox holds the last file."""
 
     def finish(self) -> Publication:
         """Declare that the input has ended, and return the final tables."""

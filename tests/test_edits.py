@@ -178,7 +178,7 @@ def test_a_database_is_read_in_several_key_ranges(spark, database):
     "key", [r"'corp\\it\'s/100%:' || id", "id * 7 - 100", "id / 8BD", "date_add(DATE '2025-01-01', int(id))"]
 )
 def test_the_database_names_even_ranges_of_any_key(spark, database, key):
-    rows = spark.range(80).selectExpr(f"{key} AS code")
+    rows = spark.range(80).selectExpr(f"if(id >= 0, {key}, NULL) AS code")
     create_table(rows, database, "codes", "code")
     with transaction(spark, database) as connection:
         execute(connection, "INSERT INTO codes VALUES (NULL)")
