@@ -5,6 +5,9 @@ rounds, so that a large group of near copies never turns into all its pairs:
 
 1. Every node is compared with the most central nodes that probe its signatures. That connects most of each group.
 2. Of the remaining candidates, all that lie in different components are compared. No other pair could matter.
+
+Pages of one template share signatures without being similar, so neither round connects them. Where a signature has
+many such holders, the shingles that each has for itself are counted first, which rules most of them out unpaired.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from keyflow.llm.arrays import as_lists
 from keyflow.llm.blocks import Columns, map_blocks, settle
 from keyflow.llm.documents import IDENTITY, keep_listed, texts_of
 from keyflow.llm.partenum import DIGEST, choose_probes, shared_signatures, slack_of
+from keyflow.llm.private_elements import private_elements
 from keyflow.llm.sets import HashSets, Jaccard, bitmap_distance, digests
 from keyflow.llm.words import LOWER_CASE, Words
 from keyflow.operators.families import find_families
@@ -30,6 +34,8 @@ BITMAP_WORDS = 16
 PIVOTS_TRIED = 3
 # Pairs inside a larger component are not even enumerated.
 SMALL_COMPONENT = 16
+# A signature is crowded if more nodes than this hold it that belong to no large component.
+CROWD = 64
 SUMMARY = (
     "doc_id bigint, text_key bigint, digest bigint, digest_rest bigint, size bigint, slack int, bitmap array<bigint>"
 )
@@ -44,7 +50,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, width:
     ``doc_id`` that links lead to, ``component_size`` counts rows, and ``set_id`` is the smallest with the same set.
 
     A null text or one without words has no shingles and links with nothing. Repeated rows link with each other.
-    A row with a null id takes part, but never names a component. Other columns are not read.
+    A row with a null id takes part, but never names a component. Other columns are not read, and no rows give none.
+    A task needs about 30 times its longest text in memory.
     """
     join = _Join(documents, threshold, width)
     labels = join.components().select(*DIGEST, "label", "set_id")
@@ -143,17 +150,37 @@ class _Join:
         """All candidates whose nodes are not connected yet. A large component has a ``shelf`` to itself."""
         probed = skew_join(self.shared, probes.select("signature").distinct(), "signature", "left_semi")
         holders = settle(probed.join(labels, list(DIGEST)).select("signature", "node", "label", "shelf")).rows
-        contested = holders.groupBy("signature").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-        sketches = self.nodes.select("node", "size", "bitmap")
-        holders = settle(skew_join(holders, contested, "signature", "left_semi").join(sketches, "node")).rows
+        contested = holders.groupBy("signature").agg(
+            (F.min("label") != F.max("label")).alias("mixed"), (F.count_if(F.col("shelf") < 0) > CROWD).alias("crowded")
+        )
+        sketches = self.nodes.select("node", "size", "bitmap", F.lit(None).cast("bigint").alias("sharable"))
+        sketched = skew_join(holders, contested.where("mixed").drop("mixed"), "signature").join(sketches, "node")
+        saved = settle(sketched, crowded=F.count_if("crowded"))
+        holders = self._thinned(saved.rows) if saved.measured["crowded"] else saved.rows
 
         shelves = holders.select("signature", F.col("shelf").alias("other_shelf")).distinct()
         visits = skew_join(holders.join(probes, ["node", "signature"], "left_semi"), shelves, "signature")
         visits = visits.where((F.col("other_shelf") != F.col("shelf")) | (F.col("shelf") < 0))
-        others = _as_other(holders, "node", "label", "shelf", "size", "bitmap")
+        others = _as_other(holders.drop("crowded"), "node", "label", "shelf", "size", "bitmap", "sharable")
         pairs = salted_join(others, visits, ["signature", "other_shelf"])
         apart = pairs.where("label != other_label AND (other_size, other_node) < (size, node)")
-        return apart.where(self._may_link()).select("node", "other_node").distinct()
+        can_share = self._can_share(F.least("sharable", "other_sharable"), F.col("size") + F.col("other_size"))
+        uncounted = F.isnull("sharable") | F.isnull("other_sharable")
+        return apart.where((uncounted | can_share) & self._may_link()).select("node", "other_node").distinct()
+
+    def _thinned(self, holders: DataFrame) -> DataFrame:
+        """Count the shingles that are ``sharable`` among the nodes of all crowds. Too few take a node out of one."""
+        crowds = holders.where("crowded")
+        members = settle(crowds.select("node", "size").distinct(), shingles=F.sum("size"))
+        private = private_elements(self._texts_of(members.rows), self.sets_of, members.measured["shingles"])
+        counted = members.rows.join(private, "node", "left").selectExpr("node", "size - ifnull(private, 0) AS sharable")
+        smallest = settle(crowds.groupBy("signature").agg(F.min("size").alias("smallest"))).rows
+        rated = skew_join(holders.drop("sharable"), smallest, "signature", "left")
+        hopeless = ~self._can_share(F.col("sharable"), F.col("size") + F.col("smallest"))
+        return settle(rated.join(settle(counted).rows, "node", "left").where(~(F.col("crowded") & hopeless))).rows
+
+    def _can_share(self, most_shared: Column, both_sizes: Column) -> Column:
+        return self.jaccard.allows(both_sizes - 2 * most_shared, both_sizes)
 
     def _may_link(self) -> Column:
         size, other = F.col("size"), F.col("other_size")
@@ -168,12 +195,15 @@ class _Join:
             return {"src": block["node"].filter(similar), "dst": block["other_node"].filter(similar)}
 
         ends = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct()
-        wanted = self.nodes.join(ends, "node").select("node", F.struct(*IDENTITY).alias("document"))
-        found = self.texts.join(wanted, F.struct(*IDENTITY) == F.col("document"))
-        texts = settle(found.select("node", "text").dropDuplicates(["node"])).rows
+        texts = self._texts_of(ends)
         both = skew_join(pairs, _as_other(texts), "other_node").join(texts, "node")
         return settle(map_blocks(both, compare, "src bigint, dst bigint")).rows
 
+    def _texts_of(self, nodes: DataFrame) -> DataFrame:
+        wanted = self.nodes.join(nodes.select("node"), "node").select("node", F.struct(*IDENTITY).alias("document"))
+        found = self.texts.join(wanted, F.struct(*IDENTITY) == F.col("document"))
+        return settle(found.select("node", "text").dropDuplicates(["node"])).rows
+
     def _labels(self, links: DataFrame) -> DataFrame:
         labelled = self.nodes.join(find_families(links), "node", "left").select(
             *DIGEST,

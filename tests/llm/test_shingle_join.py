@@ -11,7 +11,7 @@ from keyflow.llm.arrays import mix, offsets_of
 from keyflow.llm.jobs import shingle_groups
 from keyflow.llm.partenum import CATCH_ALL, signatures_of, slack_of
 from keyflow.llm.sets import HashSets, Jaccard
-from keyflow.llm.shingle_join import drop_near_duplicates, near_duplicate_groups, similar_sets
+from keyflow.llm.shingle_join import _Join, drop_near_duplicates, near_duplicate_groups, similar_sets
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, edited, frame, laid_out, lower, numbered, prose, words, write
 from tests.support import assert_rows
@@ -61,12 +61,23 @@ def test_groups_equal_brute_force(spark, tmp_path, sample_texts, tiny_blocks):
 
 def test_signatures_alone_lose_no_link(spark, tiny_blocks, as_if_large, monkeypatch):
     monkeypatch.setattr("keyflow.llm.shingle_join.PIVOTS_TRIED", 0)
+    monkeypatch.setattr("keyflow.llm.shingle_join.CROWD", 3)
     monkeypatch.setattr("keyflow.llm.partenum.GROUP_SURPLUS", 0.9)
     rows = numbered(Random(2), corpus(Random(2)))
     groups = near_duplicate_groups(frame(spark, rows), 0.7, width=3)
     assert_rows(groups.drop("text_key", "set_id"), pair_by_pair(rows, 70, width=3))
 
 
+def test_pages_of_one_template_are_ruled_out_without_being_paired(spark, tiny_blocks, monkeypatch):
+    compared, verified, random = [], _Join._verified, Random(4)
+    monkeypatch.setattr(_Join, "_verified", lambda join, pairs: compared.append(pairs.count()) or verified(join, pairs))
+    template = prose(random, 1000)
+    pages = [" ".join(template + prose(random, 200)) for _ in range(500)]
+    groups = near_duplicate_groups(frame(spark, enumerate([*pages, f"{pages[7]} again"])))
+    assert_rows(groups.where("doc_id != component_id").select("doc_id", "component_id"), [(500, 7)])
+    assert sum(compared) < 4 * len(pages)
+
+
 def test_every_link_between_different_sets_is_listed_once(spark, tiny_blocks):
     rows = list(enumerate(corpus(Random(3))))
     sets, links = sets_and_links(rows)
