@@ -2,6 +2,9 @@
 
 The index is a Parquet table, bucketed and sorted by digest. A delivery is reduced to one row per digest and meets
 it in a sort-merge anti-join, in which only the delivery is shuffled. The digests that are new are appended.
+
+An anti-join alone could not say which document a copy repeats. So one merge with the index keeps the entries that the
+delivery has too, and both questions are answered from these.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.documents import IDENTITY, keep_listed, texts_of
 from keyflow.llm.words import SPACE_PATTERN
+from keyflow.operators.relational import union_rows
 from keyflow.operators.skew import shuffle_partitions, skew_join
 from keyflow.sources.files import Folder
 from keyflow.sources.scratch import materialize
@@ -35,13 +39,17 @@ class DigestIndex:
             self._folder.add_text(LAYOUT_FILE, json.dumps({"buckets": buckets or shuffle_partitions(spark)}))
         self.buckets = int(json.loads(self._folder.read_text(LAYOUT_FILE))["buckets"])
 
-    def add(self, documents: DataFrame, delivery: str | None = None) -> DataFrame:
+    def add(self, documents: DataFrame, delivery: str | None = None, portions: int = 1) -> DataFrame:
         """Index ``documents``. Returns ``doc_id``, ``text_key``, ``digest``, ``keep_id``, ``group_size`` and ``kept``.
 
         Texts are equal if they are identical without their ASCII white space; null counts as empty. ``digest`` is the
         SHA-256 of that form. A text from an earlier delivery stays as it was indexed. Otherwise the row with the most
         code points stays, then that with the smallest id, a null id last, and of repeated rows just one.
-        ``group_size`` counts the equal rows of this delivery. Other columns are not read.
+        ``group_size`` counts the equal rows of this delivery. Other columns are not read, no rows give none, and a
+        text may be as long as Spark allows.
+
+        A large backlog can go in in several ``portions``, the longest texts first, with the same result. Each is
+        deduplicated against the index that the earlier ones have left.
 
         Adding a named ``delivery`` again gives the same answer and indexes nothing twice, even after a crash.
         """
@@ -55,24 +63,40 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("row"),
             )
         )
-        preference = F.struct(-F.col("length"), F.col("doc_id").isNull(), *IDENTITY, "row")
-        offered = rows.groupBy("digest").agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
-        # Written first, or Spark may move the anti-join below the aggregate and send all copies to one task.
-        offered = materialize(offered).repartition(self.buckets, "digest")
-
+        shares = [number / portions for number in range(1, portions)]
+        borders = rows.approxQuantile("length", shares, 0.01) if shares else []
+        portion = sum(((F.col("length") < border).cast("int") for border in borders), F.lit(0))
         with self.table() as name:
-            index = self._spark.table(name).hint("merge")
-            new = offered.join(index, "digest", "left_anti").withColumns(
-                {"keep_id": F.col("best.doc_id"), "delivery": F.lit(delivery), "is_new": F.lit(True)}
-            )
-            groups = materialize(new.unionByName(offered.join(index, "digest").withColumn("is_new", F.lit(False))))
-            additions = groups.where("is_new").select(*index.columns)
-            additions.repartition(self.buckets, "digest").write.insertInto(name)
+            parts = [self._append(name, rows.where(portion == number), delivery) for number in range(len(borders) + 1)]
+        totals = [F.min("best"), F.sum("group_size"), F.min("keep_id"), F.min("delivery")]
+        groups = union_rows(*parts).groupBy("digest").agg(*totals).toDF(*parts[0].columns)
 
         kept = (F.col("delivery") == delivery) & (F.col("row") == F.col("best.row"))
-        judged = skew_join(rows, groups, "digest")
+        judged = skew_join(rows, materialize(groups), "digest")
         return judged.select(*IDENTITY, "digest", "keep_id", "group_size", kept.alias("kept"))
 
+    def _append(self, name: str, rows: DataFrame, delivery: str) -> DataFrame:
+        """Append the new digests of ``rows``. Returns each digest's ``best`` row, its count and its index entry."""
+        preference = F.struct(-F.col("length"), F.col("doc_id").isNull(), *IDENTITY, "row")
+        offered = rows.groupBy("digest").agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
+        # Written first, or Spark may move the anti-join below the aggregate and send all copies to one task.
+        offered = materialize(offered).repartition(self.buckets, "digest")
+        known = materialize(offered.join(self._spark.table(name).hint("merge"), "digest"))
+        new = offered.join(known.hint("merge"), "digest", "left_anti")
+        new = materialize(new.withColumns({"keep_id": F.col("best.doc_id"), "delivery": F.lit(delivery)}))
+        new.select("digest", "keep_id", "delivery").repartition(self.buckets, "digest").write.insertInto(name)
+        return new.unionByName(known)
+
+    def compacted(self, location: str) -> DigestIndex:
+        """A copy at the unused ``location`` with one sorted file per bucket; here each delivery has left one."""
+        if Folder(self._spark, location).names():
+            raise FileExistsError(f"{location} is in use")
+        copy = DigestIndex(self._spark, location, self.buckets)
+        with self.table() as old, copy.table() as new:
+            # Spark would drop a plain repartition by the bucket column, and then read the files one by one.
+            self._spark.table(old).repartitionById(self.buckets, F.hash("digest")).write.insertInto(new)
+        return copy
+
     def new_documents(self, documents: DataFrame, delivery: str | None = None) -> DataFrame:
         """Index ``documents`` and return the rows that ``add`` keeps, with all their columns."""
         return keep_listed(documents, self.add(documents, delivery).where("kept"))

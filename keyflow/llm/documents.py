@@ -36,8 +36,9 @@ def attach(documents: DataFrame, findings: DataFrame, value: Column, name: str)
 
 
 def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each document that ``listed`` names."""
+    """One row of ``documents`` for each document that ``listed`` names. Of several, the other columns choose one."""
     key, copy = unused_name(), unused_name()
     keyed = documents.withColumn(key, F.struct(*_identity()))
-    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
+    others = F.to_json(F.struct(*[f"`{name.replace('`', '``')}`" for name in documents.drop("text").columns]))
+    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others))).where(F.col(copy) == 1)
     return once.join(listed.select(F.struct(*IDENTITY).alias(key)), key, "left_semi").drop(key, copy)

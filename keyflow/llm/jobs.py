@@ -113,9 +113,10 @@ def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
-def exact_dedup(spark: SparkSession, source: Source, *, index: str | None = None) -> DataFrame:
+def exact_dedup(spark: SparkSession, source: Source, *, index: str | None = None, portions: int = 2) -> DataFrame:
     """Which document stays of each set of exact copies. The digests are added to ``index``, or to a new one."""
-    verdicts = DigestIndex(spark, index or new_location(spark)).add(load(spark, source, "documents", "doc_id", "text"))
+    documents = load(spark, source, "documents", "doc_id", "text")
+    verdicts = DigestIndex(spark, index or new_location(spark)).add(documents, portions=portions)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

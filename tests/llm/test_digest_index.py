@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from random import Random
 
 import pyarrow.parquet as pq
 
 from keyflow.llm.digest_index import DigestIndex
 from keyflow.llm.jobs import exact_dedup
-from tests.llm.corpora import ODD_TEXTS, digest, frame, numbered, words, write
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, digest, frame, numbered, words, write
 from tests.support import assert_rows
 
 
@@ -49,3 +50,22 @@ def test_new_documents_keep_columns_with_clashing_names(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert_rows(DigestIndex(spark, str(tmp_path)).add(frame(spark, [])), [])
+
+
+def test_the_job_removes_copies_of_an_earlier_portion_through_the_index(spark, tmp_path):
+    rows = [(1, "copy"), (2, "own"), (3, "  c o p y  "), (4, "very long " * 500_000), (5, "another long one")]
+    result = exact_dedup(spark, write(tmp_path, "documents", rows), index=str(tmp_path / "index"))
+    assert_rows(result.where("group_size > 1").select("doc_id", "keep_id", "kept"), [(1, 3, False), (3, 3, True)])
+    appends = defaultdict(list)
+    for path in tmp_path.glob("index/digests/*.parquet"):
+        appends[path.name.split("-")[2]] += pq.read_table(path)["keep_id"].to_pylist()
+    assert sorted(map(sorted, appends.values())) == [[2], [3, 4, 5]]
+
+
+def test_a_compacted_copy_has_one_file_per_bucket_and_knows_the_same(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    index.add(frame(spark, [(number, "x" * number) for number in range(40)]), portions=3)
+    copy = index.compacted(str(tmp_path / "new"))
+    assert len([*tmp_path.glob("new/digests/*.parquet")]) == 2 < len([*tmp_path.glob("old/digests/*.parquet")])
+    rows = [(50, "xxx", "a"), *[(51, "new", source) for source in "dcbe"]]
+    assert_rows(copy.new_documents(frame(spark, rows, f"{DOCUMENTS}, `its.source` string")), [(51, "new", "b")])
