@@ -40,7 +40,8 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFr
     ``threshold`` with that of any earlier line, removed or not: earlier in its document or under a smaller ``doc_id``.
 
     Lines without words always stay. A null text stays null and has no lines. Repeated rows are one document and get
-    the same result. A row with a null id neither loses lines nor makes others lose any.
+    the same result. A row with a null id neither loses lines nor makes others lose any. No rows give none. A task
+    needs about 30 times its longest text in memory. Input columns named like the added ones are replaced.
     """
     name = unused_name()
     marked = attach(documents, similar_lines(documents, threshold), F.sort_array(F.collect_set("line_no")), name)

@@ -40,7 +40,8 @@ def plan_mix(
     With ``rate = target / source_size``, a document is taken ``floor(rate)`` times, and once more with a probability
     of the fraction. A hash of ``seed``, ``doc_id`` and ``text`` decides, so reruns and repeated rows agree.
 
-    A null text has size 0, null is a source like any other, and a source without words is not taken.
+    A null text has size 0, null is a source like any other, and a source without words is not taken. A text is
+    taken whole however long it is, and no rows give none. Input columns named like the added ones are replaced.
     """
     size, key, plan = _size(), unused_name(), unused_name()
     targets = source_targets(documents, weights, budget, max_rate)

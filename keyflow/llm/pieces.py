@@ -34,7 +34,8 @@ def encode_pieces(documents: DataFrame, model: PieceModel, with_decoded: bool =
     """``documents`` with ``ids``, the pieces of each whole ``text`` without begin or end ids.
 
     ``with_decoded`` also adds ``decoded``, the text that these ids stand for. A null or empty text has no ids.
-    Each row is encoded by itself, whatever its other columns hold.
+    Each row is encoded by itself, also a repeated one, whatever its other columns hold, and no rows give none. A
+    task's memory follows its longest text. Input columns named like the added ones are replaced.
     """
 
     def encode(block: pa.RecordBatch) -> Columns:

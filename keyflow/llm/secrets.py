@@ -120,7 +120,8 @@ def scan_secrets(
 
     Spans come by start, then in the order of the rules, and may overlap. A candidate in which one of the ``allowed``
     patterns is found is not reported for its entropy; matches of ``patterns`` are always reported.
-    A null or empty text has no spans. Each row is scanned by itself, whatever its other columns hold.
+    A null or empty text has no spans. Each row is scanned by itself and to its end, also a repeated one, whatever
+    its other columns hold. No rows give none. An input column named ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = [rule.spans(text) for rule in patterns] + [rule.spans(text, allowed) for rule in entropies]

@@ -45,7 +45,8 @@ def remove_repeated_spans(documents: DataFrame, window: int = 13) -> DataFrame:
     ``n_removed``. A word goes together with the white space after it; the rest of the layout stays.
 
     A null text stays null and has no words; a text shorter than the window is unchanged. Rows with the same id
-    remove nothing from each other. A row with a null id neither loses words nor makes others lose any.
+    remove nothing from each other. A row with a null id neither loses words nor makes others lose any. No rows give
+    none. A task needs about 30 times its longest text in memory. Input columns named like the added ones are replaced.
     """
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}")

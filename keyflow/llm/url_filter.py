@@ -28,7 +28,8 @@ def judge_urls(
     is ``default``. A rule without a host is ignored, and a null path fits every path.
 
     A URL that is null or lacks ``://`` has an empty host and path. Each row is judged by itself. The filters are
-    exact for these pages only, which must therefore not change before the result is read.
+    exact for these pages only, which must therefore not change before the result is read. Repeated rows and URLs of
+    any length are judged like others, and no rows give none. Input columns named like the added ones are replaced.
     """
     listed = rules.where(F.col("host") != "").select(
         _lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"

@@ -36,7 +36,7 @@ def vector_duplicates(
 
     A row links with nothing if ``within`` is null, or its vector is null, empty or zero or has a component that is
     null or not finite. Vectors of different lengths never link. Repeated rows link with each other. A row with a
-    null id takes part, but never names a component. Other columns are not read.
+    null id takes part, but never names a component. Other columns are not read, and no rows give none.
     """
     if not -1 <= threshold <= 1 or cell_size < 1:
         raise ValueError("The threshold must be a cosine, and a cell must hold a vector")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -21,6 +22,21 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark, either_siz
     assert_rows(source_targets(documents, (3, 1, 2), budget=1.5), expected)
 
 
+def test_targets_of_many_sources_equal_resharing_step_by_step(spark):
+    random = Random(2)
+    sizes = {f"s{number:02}": random.choice([0, 3, 40, 500]) for number in range(30)} | {"very long": 1_000_000}
+    weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while True:
+        share = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights[s] for s in sizes if s not in targets)
+        full = {s: 2 * size for s, size in sizes.items() if s not in targets and weights[s] * share > 2 * size}
+        if not full:
+            break
+        targets |= full
+    documents = frame(spark, [(1, "w " * size, source) for source, size in sizes.items()], SOURCED)
+    found = dict(tuples(source_targets(documents, (3, 1, 2), budget=1.5).select("source", "target")))
+    assert found == pytest.approx({source: weight * share for source, weight in weights.items()} | targets)
+
+
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
     documents = frame(spark, [(1, "a b", "x"), (2, "c", None), (3, "d e f", "unlisted")], SOURCED)
     targets = source_targets(documents, {"x": 1, None: 5}, budget=9, max_rate=3)
