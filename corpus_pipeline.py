@@ -1,12 +1,14 @@
 """From raw documents to token ids: drop toxic documents, repeated lines and near duplicates, mix, and encode.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads whole texts, in about
+30 times the longest one in memory, and gives no rows for none. Repeated rows get the same result, until the stage for
+near duplicates keeps one of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.jobs import MIX, TOXIC_SCORE, load, piece_model, toxicity_model
@@ -22,7 +24,7 @@ from keyflow.sources.scratch import Saved, save, tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the classifier does not reject. A null or empty text is judged like any without cues."""
     scored = score_toxicity(_beside_text(docs), toxicity_model(spark, sf_dir))
-    return scored.where(F.col("score") < TOXIC_SCORE).select("row.*")
+    return scored.where(F.col("score") < TOXIC_SCORE).select(_whole_row().alias("row")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,11 +32,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A row that loses all its words goes. One that loses no line, such as a null or empty text, is unchanged.
     """
-    untouched, row = F.size("removed_lines") == 0, F.col("row").withField("text", F.col("text"))
+    untouched, row = F.size("removed_lines") == 0, _whole_row()
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        shortened = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(shortened))
     cleaned = remove_similar_lines(_beside_text(docs), 0.8).where(untouched | F.col("text").rlike(WORD_PATTERN))
-    return cleaned.select(F.when(untouched, F.col("row")).otherwise(row).alias("row")).select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +81,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the whole ``row``, which no column that an operator adds can then displace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """``doc_id``, ``text`` and the rest of the ``row``, which no column that an operator adds can then displace."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _whole_row() -> Column:
+    return F.col("row").withField("text", F.col("text"))
