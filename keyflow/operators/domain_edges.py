@@ -252,8 +252,6 @@ class _Walker:
         else:
             self._readings = F.inline_outer(_looked_up_readings(self._listed))
         self._pattern = F.array(*[_cut(place, "_named") for place in places])
-        # One probe per key stays even without a rule, so that the trail survives a dead end.
-        self._stays = ~F.col("_extra").eqNullSafe(True)
         dst = F.concat(*[F.coalesce(layout.targets[place], _cut(place, "_widths")) for place in places])
         self._shown = [RULE_DATE, "wildcards", *keep]
         candidate = F.when(in_force & self._domains.cover_wildcards, F.struct("_age", dst.alias("dst"), *self._shown))
@@ -306,8 +304,10 @@ class _Walker:
 
     def _hop(self, trails: DataFrame, first: bool) -> DataFrame:
         """One more hop. A key's months share their ``first`` lookup, and only then become separate trails."""
-        pairs = self._index.probe(trails.select("*", self._readings), self._pattern, self._stays)
-        pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | self._stays))
+        # Once a trail holds edges, one probe of its key stays even without a rule, so that it survives a dead end.
+        stays = F.lit(False) if first else ~F.col("_extra").eqNullSafe(True)
+        pairs = self._index.probe(trails.select("*", self._readings), self._pattern, stays)
+        pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | stays))
         if first:
             pairs = pairs.withColumns({month: F.explode(month) for month in self._scope})
         step = F.struct("src", F.lit(True).alias("asked"), self._winner.alias("edge"))

@@ -99,9 +99,12 @@ class _Repair:
 
     def break_cycles(self, edges: DataFrame) -> bool:
         """Choose a rule on each cycle of ``edges`` as the next step. Returns whether there was any."""
-        choice = _one_rule_per_cycle(edges, self._reach).withColumn("repair_step", F.lit(self._steps + 1))
-        self.choices.append(save(choice.select("_rule", "cycles", "repair_step", "decided_keys"), rules=F.count("*")))
-        self._steps += (found := self.choices[-1].measured["rules"] > 0)
+        on_cycles = find_cycles(edges).select(F.col("node").alias("src"), "cycle_id")
+        circular = save(edges.join(on_cycles, "src"), keys=F.count("*"))
+        self._steps += (found := circular.measured["keys"] > 0)
+        if found or not self.choices:
+            choice = _one_rule_per_cycle(circular.rows, self._reach).withColumn("repair_step", F.lit(self._steps))
+            self.choices.append(save(choice.select("_rule", "cycles", "repair_step", "decided_keys")))
         return found
 
     def observed_graph(self) -> DataFrame:
@@ -145,9 +148,8 @@ def _with_rivals(candidates: DataFrame) -> DataFrame:
     return materialize(latest_edges(candidates).join(count_copies(candidates.select("src"), "rivals"), "src"))
 
 
-def _one_rule_per_cycle(edges: DataFrame, reach: DataFrame) -> DataFrame:
+def _one_rule_per_cycle(circular: DataFrame, reach: DataFrame) -> DataFrame:
     """Prefer the rule that touches the fewest keys per cycle, then one with few rivals, the narrowest, the newest."""
-    circular = materialize(edges.join(find_cycles(edges).select(F.col("node").alias("src"), "cycle_id"), "src"))
     coverage = circular.groupBy("_rule").agg(F.count_distinct("cycle_id").alias("cycles"))
     rated = skew_join(coverage, reach, "_rule", "left", NO_HOT_KEYS).fillna(0, ["decided_keys"])
     cost = (F.col("decided_keys") + 1) / F.col("cycles")
