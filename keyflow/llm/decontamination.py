@@ -26,7 +26,7 @@ from keyflow.llm.blocks import Columns, arrow_schema, extend, map_blocks, settle
 from keyflow.llm.documents import IDENTITY, attach, texts_of, unused_name
 from keyflow.llm.suffix_automaton import SuffixAutomaton
 from keyflow.llm.words import LETTERS_AND_DIGITS, Words
-from keyflow.sources.scratch import read_together
+from keyflow.sources.scratch import read_together, tidy
 
 # Building a shard takes about 100 times its text in memory, and its broadcast about 12 times.
 SHARD_BYTES = 4 << 20
@@ -35,6 +35,7 @@ SPANS = "array<struct<start: bigint, length: bigint>>"
 AUTOMATON_TABLES = [field.name for field in fields(SuffixAutomaton)]
 
 
+@tidy
 def remove_benchmark_spans(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, coverage: float = 1.0, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -56,7 +57,9 @@ def remove_benchmark_spans(
     shards, count = _build_shards(benchmark, id_type, window, coverage, shard_bytes)
 
     def shard(number: int) -> Broadcast:
-        return documents.sparkSession.sparkContext.broadcast(_Shard.of(shards.where(F.col("shard") == number)))
+        # As plain Arrow data, which an executor can unpickle without having this package.
+        row = shards.where(F.col("shard") == number).drop("shard")
+        return documents.sparkSession.sparkContext.broadcast(row.toArrow())
 
     earlier, found = unused_name(), f"spans {SPANS}, longest_match bigint, item_ids array<{id_type}>"
     if count > 1:
@@ -89,10 +92,9 @@ class _Shard:
     inherited: np.ndarray
 
     @classmethod
-    def of(cls, stored: DataFrame) -> _Shard:
-        """The shard in a table of at most one row."""
-        table = stored.drop("shard").toArrow()
-        row = {name: pc.list_flatten(table[name]).combine_chunks() for name in table.column_names}
+    def of(cls, table: pa.Table) -> _Shard:
+        """A view of the shard in a table of at most one row."""
+        row = {f.name: table[f.name][0].values if table else pa.array([], f.type.value_type) for f in table.schema}
         automaton = SuffixAutomaton(*[row.pop(name).to_numpy() for name in AUTOMATON_TABLES])
         vocabulary, item_ids = row.pop("vocabulary"), row.pop("item_ids")
         return cls(vocabulary, item_ids, automaton, **{name: values.to_numpy() for name, values in row.items()})
@@ -242,14 +244,14 @@ def _known_stretches(tokens: np.ndarray, offsets: np.ndarray, shortest: int) ->
 
 def _findings(block: pa.RecordBatch, shard: Broadcast) -> Columns:
     words = Words.of(block["text"], LETTERS_AND_DIGITS)
-    matches = shard.value.matches(words)
+    matches = _Shard.of(shard.value).matches(words)
     columns = {name: block[name] for name in IDENTITY} | matches.findings(words)
     return {name: values.filter(matches.longest > 0) for name, values in columns.items()}
 
 
 def _cut_matches(block: pa.RecordBatch, shard: Broadcast, earlier: str) -> Columns:
     words = Words.of(block["text"], LETTERS_AND_DIGITS)
-    matches = shard.value.matches(words)
+    matches = _Shard.of(shard.value).matches(words)
     if earlier in block.schema.names:
         matches = matches.with_findings(block[earlier], words)
     rows, starts, ends = matches.spans(words)

@@ -27,6 +27,7 @@ from keyflow.llm.postings import DOCUMENT_BITS, MOST_DOCUMENTS, Impacts, Posting
 from keyflow.llm.words import LETTERS_AND_DIGITS, Words
 from keyflow.operators.skew import shuffle_partitions, skew_join
 from keyflow.sources.publish import Publication
+from keyflow.sources.scratch import tidy
 
 SHARD_BYTES = 16 << 20
 # A task holds the lists of one shard for queries with about so many terms in all.
@@ -90,6 +91,7 @@ class LexicalIndex:
         tables.commit({"shards": texts.mapInArrow(invert, SHARDS)}, **asdict(bm25))
         return cls(tables.spark, tables.location)
 
+    @tidy
     def search(self, queries: DataFrame, k: int = 10, key: str = "query_id") -> DataFrame:
         """``(key, rank, doc_id, score)``: the ``k`` best documents with a positive score for each query's ``text``.
 
