@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.relation import USERS
 from keyflow.operators.resolution import final_keys, priced_pairs
-from keyflow.operators.skew import shuffle_partitions
 from keyflow.plans.inputs import prices_and_rules, stored_tables
 from keyflow.sources.publish import Publication
 from keyflow.sources.scratch import tidy
@@ -23,6 +22,7 @@ from keyflow.streaming.runner import StreamJob
 from keyflow.streaming.users import UserRequestStream
 
 EVENTS_PER_STATE_ENTRY = 1000
+STATE_ENTRIES_PER_CORE = 8
 
 
 def _backfill_logins(job: StreamJob, source: Source, batches: int) -> Publication:
@@ -33,7 +33,8 @@ def _judge_accounts(
     stream: type[AccountStream], spark: SparkSession, source: Source, output: str | None, batches: int
 ) -> DataFrame:
     """Each part of a backfill touches most accounts anyway, so they share state entries."""
-    entries = load(spark, source, "login_events").count() // EVENTS_PER_STATE_ENTRY + 8 * shuffle_partitions(spark)
+    events, cores = load(spark, source, "login_events").count(), spark.sparkContext.defaultParallelism
+    entries = max(events // EVENTS_PER_STATE_ENTRY, STATE_ENTRIES_PER_CORE * cores)
     return _backfill_logins(stream(spark, output, state_entries=entries), source, batches).read(stream.result_table)
 
 

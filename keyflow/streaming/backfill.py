@@ -16,6 +16,7 @@ from keyflow.streaming.runner import StreamJob
 
 DEFAULT_BATCHES = 3
 MAX_BATCH_ROWS = 200_000_000
+PARTITION_ROWS = 500_000
 
 
 def backfill(
@@ -31,10 +32,12 @@ def backfill(
     order = F.hash(*rows.columns) if order is None else order
     feed = Publication(job.spark, f"{job.tables.location}/_backfill")
     if "borders" not in feed.progress:
-        batches = max(batches, ceil(rows.count() / MAX_BATCH_ROWS))
+        count = rows.count()
+        batches = max(batches, ceil(count / MAX_BATCH_ROWS))
         quantiles = [part / batches for part in range(batches)]
         borders = rows.agg(F.percentile_approx(order, quantiles, 32 * batches)).first()[0] or [0]
-        feed.commit({}, borders=borders[1:])
+        feed.commit({}, borders=borders[1:], rows=count)
+    job.limit_partitions(max(feed.progress["rows"] // PARTITION_ROWS, job.spark.sparkContext.defaultParallelism))
 
     borders, area = feed.progress["borders"], Folder(job.spark, feed.location)
     if "inbox" not in area:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.operators.skew import shuffle_partitions
 from keyflow.sources.publish import Publication, Write
 from keyflow.sources.schemas import SCHEMAS, ddl
 from keyflow.sources.scratch import scratch_scope
@@ -42,6 +43,15 @@ class StreamJob(ABC):
         self.tables = Publication(spark, output, KEPT_VERSIONS)
         self.after_batch: Callable[[], None] = lambda: None
 
+    def limit_partitions(self, most: int) -> None:
+        """Run in a copy of the session with at most so many shuffle partitions.
+
+        Each of them commits state files in every batch, however little it holds. The first start fixes their number.
+        """
+        if most < shuffle_partitions(self.spark):
+            self.spark = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+            self.spark.conf.set("spark.sql.shuffle.partitions", most)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """Streaming operators to run before ``apply``."""
         return stream

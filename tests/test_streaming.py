@@ -178,6 +178,15 @@ def test_hot_accounts_are_judged_in_stretches_like_one_table(spark, configure, s
     assert_rows(tables.read(stream.result_table), expected)
 
 
+def test_a_small_backfill_keeps_few_state_partitions_and_leaves_the_session_alone(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    job = AdminLoginCounts(frame(spark, "allow_list", [("kim",)]), str(tmp_path))
+    tables = backfill(job, frame(spark, "login_events", [event(1, 0, "success")]), batches=1)
+    assert_rows(tables.read("counts"), [("kim", at(0), 1, 0)])
+    assert len([*tmp_path.glob("_stream/state/0/[0-9]*")]) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_a_batch_reads_as_much_state_however_many_accounts_are_stored(spark, tmp_path):
     job, inbox, reads = LockoutStream(spark), tmp_path / "inbox", []
     inbox.mkdir()
