@@ -78,7 +78,7 @@ def similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     doubtful = settle(narrow, lines=F.count("*"))
     if doubtful.measured["lines"]:
         probes = settle(sets.join(doubtful.rows, LINE, "left_semi")).rows
-        rest = all_candidates(probes, sets, prefix_tokens, levels, jaccard).select(*ADDRESS, *OTHER_ADDRESS)
+        rest = all_candidates(probes, sets, levels, jaccard).select(*ADDRESS, *OTHER_ADDRESS)
         matched = matched.union(_verified(settle(rest.distinct()).rows, texts, jaccard))
     return copies.union(matched)
 

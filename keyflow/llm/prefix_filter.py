@@ -2,7 +2,8 @@
 
 With the tokens of all sets in one order, similar sets share a token among their first few, their *prefixes*. Putting
 rare tokens first keeps the lists of sets per token short. Where a token stands in a prefix limits how large a partner
-can be that shares no earlier token, and bitmaps rule out most of the pairs that are left.
+can be that shares no earlier token, and bitmaps rule out most of the pairs that are left. A bitmap can show only
+about half as many differences as it has bits, so larger sets get wider ones.
 
 Sets are rows with ``doc_id`` and ``line_no``, which order them in time, and ``size``, ``prefix`` and ``bitmap``.
 """
@@ -11,16 +12,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.llm.arrays import (
     as_binary,
     as_lists,
-    as_matrix,
     mix,
     offsets_of,
     owners_of,
@@ -31,20 +32,22 @@ from keyflow.llm.arrays import (
     stable_order,
 )
 from keyflow.llm.blocks import BUCKET_ENTRIES, Columns, Entries, Parcels, blocks, bucket_of, regroup
-from keyflow.llm.sets import HashSets, Jaccard
+from keyflow.llm.sets import HashSets, Jaccard, folded
 
 # Tokens are counted in 2**22 hashed counters, whatever the vocabulary. Any order is exact; rarity only makes it fast.
 SHEETS, SHEET_SIZE = 1024, 4096
 COUNTER_MASK = SHEETS * SHEET_SIZE - 1
 LEVELS_PER_DOUBLING, TOP_LEVEL, SEEN_ONCE = 1.5, 63, 1
-BITMAP_WORDS = 4
-BITMAP = tuple(f"bitmap_{word}" for word in range(BITMAP_WORDS))
+# The integers in a bitmap. A set takes the fewest that give so many bits to each difference it may have from a partner.
+BITMAP_WIDTHS = (4, 16, 64)
+NARROWEST = BITMAP_WIDTHS[0]
+BITS_PER_DIFFERENCE = 3
 # The sets of a more frequent token are spread over several cells.
 CELL_SETS = 250_000
 PAIRS_AT_ONCE = 500_000
 FIRST_WAVE = 64
 LISTED, PROBING = 1, 2
-FIELDS = ("cell", "role", "doc_id", "line_no", "size", "position", *BITMAP)
+FIELDS = ("cell", "role", "doc_id", "line_no", "size", "position")
 CANDIDATES = "doc_id bigint, line_no int, other_id bigint, other_line_no int, distance int, more boolean"
 
 
@@ -88,27 +91,52 @@ def describe_sets(tokens: np.ndarray, offsets: np.ndarray, levels: np.ndarray, j
     ordered = ordered[run_starts(ordered)]
     sets = HashSets((ordered & 0xFFFFFFFF).view(np.uint64), np.searchsorted(ordered, np.arange(len(offsets)) << 38))
     lengths = sets.sizes * (jaccard.of - jaccard.shared) // jaccard.of + 1
+    largest_partner = sets.sizes * jaccard.of // jaccard.shared
     return {
         "size": sets.sizes,
         "prefix": as_lists(ordered[ranges(sets.offsets[:-1], lengths)].astype(np.int32), offsets_of(lengths)),
-        "bitmap": as_lists(sets.bitmaps(BITMAP_WORDS)),
+        "bitmap": sets.bitmaps(np.take(BITMAP_WIDTHS, np.searchsorted(_size_limits(jaccard), largest_partner))),
         "spread": _cells(levels, ordered[sets.offsets[:-1] + lengths - 1]) > 1,
     }
 
 
 def first_candidates(sets: DataFrame, prefix_tokens: int, levels: np.ndarray, jaccard: Jaccard) -> DataFrame:
     """For each prefix token of a set, one promising earlier set in its cell; ``more`` if there may be others."""
-    search = partial(_search, jaccard=jaccard, stop_early=True)
-    return regroup(sets, partial(_into_own_cell, levels=levels), FIELDS, prefix_tokens, search, CANDIDATES)
+    search = partial(_search, jaccard=jaccard, words=NARROWEST, stop_early=True)
+    fields = (*FIELDS, *_bitmap_fields(NARROWEST))
+    return regroup(sets, partial(_into_own_cell, levels=levels), fields, prefix_tokens, search, CANDIDATES)
 
 
-def all_candidates(
-    probes: DataFrame, sets: DataFrame, prefix_tokens: int, levels: np.ndarray, jaccard: Jaccard
-) -> DataFrame:
-    """Every earlier set that passes the filters for one of ``probes``."""
-    emit = partial(_into_grid, levels=levels, demand=frequency_levels(probes.select("prefix"), _prefix_tokens))
-    both = probes.selectExpr("*", f"{PROBING} AS role").unionByName(sets.selectExpr("*", f"{LISTED} AS role"))
-    return regroup(both, emit, FIELDS, prefix_tokens, partial(_search, jaccard=jaccard, stop_early=False), CANDIDATES)
+def all_candidates(probes: DataFrame, sets: DataFrame, levels: np.ndarray, jaccard: Jaccard) -> DataFrame:
+    """Every earlier set that passes the filters for one of ``probes``, of which there must be at least one.
+
+    The probes of each bitmap width are searched apart, among the sets that the length filter leaves them.
+    """
+    size, limits, found = F.col("size").cast("bigint"), _size_limits(jaccard), []
+    for words, above, largest in zip(BITMAP_WIDTHS, [0, *limits], [*limits, 2**31]):
+        own = probes.where(size.between(above + 1, largest))
+        if own.isEmpty():
+            continue
+        fitting = (size * jaccard.of >= (above + 1) * jaccard.shared) & (size * jaccard.shared <= largest * jaccard.of)
+        listed = sets.where(fitting)
+        both = own.selectExpr("*", f"{PROBING} AS role").unionByName(listed.selectExpr("*", f"{LISTED} AS role"))
+        demand = frequency_levels(own.select("prefix"), _prefix_tokens)
+        emit = partial(_into_grid, levels=levels, demand=demand, words=words)
+        search = partial(_search, jaccard=jaccard, words=words, stop_early=False)
+        # A wide entry counts as several, so that a bucket takes the same memory.
+        entries = listed.agg(F.sum(F.size("prefix"))).first()[0] * words // NARROWEST
+        found.append(regroup(both, emit, (*FIELDS, *_bitmap_fields(words)), entries, search, CANDIDATES))
+    return reduce(DataFrame.union, found)
+
+
+def _size_limits(jaccard: Jaccard) -> list[int]:
+    """The size of the largest set that each of the ``BITMAP_WIDTHS`` but the last is wide enough for."""
+    per_element = 2 * BITS_PER_DIFFERENCE * max(jaccard.of - jaccard.shared, 1) / (jaccard.of + jaccard.shared)
+    return [int(64 * words / per_element) for words in BITMAP_WIDTHS[:-1]]
+
+
+def _bitmap_fields(words: int) -> list[str]:
+    return [f"bitmap_{word}" for word in range(words)]
 
 
 def _cells(levels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -120,12 +148,12 @@ def _prefix_tokens(block: pa.RecordBatch) -> np.ndarray:
     return block["prefix"].flatten().to_numpy().astype(np.int64)
 
 
-def _entries(block: pa.RecordBatch, chosen: np.ndarray) -> tuple[Entries, np.ndarray]:
+def _entries(block: pa.RecordBatch, chosen: np.ndarray, words: int) -> tuple[Entries, np.ndarray]:
     """An entry for each chosen prefix token, and a salt that depends on its set."""
     offsets = offsets_of(block["prefix"].value_lengths().to_numpy())
     row = owners_of(offsets)[chosen]
     columns = {name: block[name].to_numpy().astype(np.int64) for name in ("doc_id", "line_no", "size")}
-    columns |= dict(zip(BITMAP, as_matrix(block["bitmap"]).T))
+    columns |= dict(zip(_bitmap_fields(words), folded(block["bitmap"], words).T))
     salt = (mix(mix(columns["doc_id"]).view(np.int64) + columns["line_no"]) >> 1).view(np.int64)
     return {name: values[row] for name, values in columns.items()} | {"position": chosen - offsets[row]}, salt[row]
 
@@ -133,37 +161,38 @@ def _entries(block: pa.RecordBatch, chosen: np.ndarray) -> tuple[Entries, np.nda
 def _into_own_cell(block: pa.RecordBatch, buckets: int, levels: np.ndarray) -> Parcels:
     tokens = _prefix_tokens(block)
     chosen = np.flatnonzero(levels[tokens & COUNTER_MASK] > SEEN_ONCE)
-    entries, salt = _entries(block, chosen)
+    entries, salt = _entries(block, chosen, NARROWEST)
     cell = mix((salt % _cells(levels, tokens[chosen]) << 32) + tokens[chosen])
     yield bucket_of(cell, buckets), entries | {"cell": cell >> 32, "role": np.full(len(cell), LISTED | PROBING)}
 
 
-def _into_grid(block: pa.RecordBatch, buckets: int, levels: np.ndarray, demand: np.ndarray) -> Parcels:
+def _into_grid(block: pa.RecordBatch, buckets: int, levels: np.ndarray, demand: np.ndarray, words: int) -> Parcels:
     """The cells of a token form a grid. A probing set visits a whole row, and a listed set a whole column."""
     tokens = _prefix_tokens(block)
     chosen = np.flatnonzero(demand[tokens & COUNTER_MASK])
-    (entries, salt), tokens = _entries(block, chosen), tokens[chosen]
-    entries["role"] = np.repeat(block["role"].to_numpy().astype(np.int64), block["prefix"].value_lengths())[chosen]
-    probing, rows, columns = entries["role"] == PROBING, _cells(demand, tokens), _cells(levels, tokens)
+    tokens = tokens[chosen]
+    role = np.repeat(block["role"].to_numpy().astype(np.int64), block["prefix"].value_lengths())[chosen]
+    probing, rows, columns = role == PROBING, _cells(demand, tokens), _cells(levels, tokens)
     visits = np.where(probing, columns, rows)
-    for portion in portions(visits, BUCKET_ENTRIES):
+    for portion in portions(visits, BUCKET_ENTRIES * NARROWEST // words):
         at, visit = np.repeat(portion, visits[portion]), ranges(0, visits[portion])
-        row = np.where(probing[at], salt[at] % rows[at], visit)
-        column = np.where(probing[at], visit, salt[at] % columns[at])
+        entries, salt = _entries(block, chosen[at], words)
+        row = np.where(probing[at], salt % rows[at], visit)
+        column = np.where(probing[at], visit, salt % columns[at])
         cell = mix(mix(row * columns[at] + column).view(np.int64) + tokens[at])
-        yield bucket_of(cell, buckets), {name: values[at] for name, values in entries.items()} | {"cell": cell >> 32}
+        yield bucket_of(cell, buckets), entries | {"cell": cell >> 32, "role": role[at]}
 
 
-def _search(entries: Entries, jaccard: Jaccard, stop_early: bool) -> Columns:
+def _search(entries: Entries, jaccard: Jaccard, words: int, stop_early: bool) -> Columns:
     """Scan each probe's partners in growing waves. Stopping early makes a group of near copies almost linear."""
-    lists = _Lists(entries, jaccard)
+    lists, pairs_at_once = _Lists(entries, jaccard, words), PAIRS_AT_ONCE * NARROWEST // words
     probes = np.flatnonzero(lists.entries["role"] & PROBING)
     start, end = lists.partner_ranges(probes)
     found, wave = [], FIRST_WAVE
     while not found or len(probes):
         counts = np.clip(end - start, 0, wave)
         unfinished = start + counts < end
-        for portion in portions(counts, PAIRS_AT_ONCE):
+        for portion in portions(counts, pairs_at_once):
             which = np.repeat(portion, counts[portion])
             other = lists.listed[ranges(start[portion], counts[portion])]
             passed, distance = lists.filter(probes[which], other)
@@ -175,7 +204,7 @@ def _search(entries: Entries, jaccard: Jaccard, stop_early: bool) -> Columns:
             if stop_early:
                 unfinished[which] = False
         probes, start, end = probes[unfinished], (start + counts)[unfinished], end[unfinished]
-        wave = min(4 * wave, PAIRS_AT_ONCE)
+        wave = min(4 * wave, pairs_at_once)
 
     probe, other, distance, more = map(np.concatenate, zip(*found))
     doc_id, line_no = lists.entries["doc_id"], lists.entries["line_no"]
@@ -186,9 +215,9 @@ def _search(entries: Entries, jaccard: Jaccard, stop_early: bool) -> Columns:
 class _Lists:
     """The entries of one bucket, ordered by cell and size."""
 
-    def __init__(self, entries: Entries, jaccard: Jaccard):
+    def __init__(self, entries: Entries, jaccard: Jaccard, words: int):
         order = stable_order((entries["cell"] << 32 | entries["size"]).view(np.uint64))
-        self.bitmaps = np.column_stack([entries.pop(name) for name in BITMAP]).view(np.uint64)[order]
+        self.bitmaps = np.column_stack([entries.pop(name) for name in _bitmap_fields(words)]).view(np.uint64)[order]
         self.entries = {name: entries.pop(name)[order] for name in list(entries)}
         self.jaccard, self.size = jaccard, self.entries["size"]
         self.listed = np.flatnonzero(self.entries["role"] & LISTED)

@@ -7,10 +7,11 @@ from fractions import Fraction
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyflow.llm.arrays import list_sums, mix, owners_of, run_starts, stable_order
+from keyflow.llm.arrays import as_lists, list_sums, mix, offsets_of, owners_of, run_starts, stable_order
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
 
@@ -56,15 +57,16 @@ class HashSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def bitmaps(self, words: int) -> np.ndarray:
-        """``words`` integers per set, in which each element has flipped one bit. ``words`` is a power of two.
+    def bitmaps(self, words: np.ndarray | int) -> pa.Array:
+        """For each set a list of ``words`` integers, a power of two, in which each element has flipped one bit.
 
         Two sets differ in at least as many elements as their bitmaps do in bits (Sandes et al., 2020).
         """
-        bits = (self.values & np.uint64(64 * words - 1)).view(np.int64)
-        bitmaps = np.zeros(len(self.sizes) * words, np.int64)
-        np.bitwise_xor.at(bitmaps, owners_of(self.offsets) * words + (bits >> 6), 1 << (bits & 63))
-        return bitmaps.reshape(-1, words)
+        widths = np.broadcast_to(words, len(self.sizes))
+        offsets, bits = offsets_of(widths), self.values.view(np.int64) & np.repeat(64 * widths - 1, self.sizes)
+        bitmaps = np.zeros(offsets[-1], np.int64)
+        np.bitwise_xor.at(bitmaps, np.repeat(offsets[:-1], self.sizes) + (bits >> 6), 1 << (bits & 63))
+        return as_lists(bitmaps, offsets)
 
     def similar_to(self, others: HashSets, jaccard: Jaccard) -> np.ndarray:
         """Whether each set is similar to the set with the same number in ``others``."""
@@ -81,6 +83,12 @@ def digests(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return list_sums(hashes, offsets).view(np.int64), (list_sums(mix(hashes), offsets) >> 32).view(np.int64)
 
 
+def folded(bitmaps: pa.Array, words: int) -> np.ndarray:
+    """``HashSets.bitmaps`` of at least ``words`` integers as they would be with just so many, a row for each."""
+    parts = bitmaps.flatten().to_numpy().reshape(-1, words)
+    return np.bitwise_xor.reduceat(parts, offsets_of(bitmaps.value_lengths().to_numpy() // words)[:-1])
+
+
 def bitmap_distance(left: Column, right: Column, words: int) -> Column:
     """A lower bound on the differences between two sets, from their ``HashSets.bitmaps``."""
     return sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(words)).cast("bigint")

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.arrays import as_lists
 from keyflow.llm.blocks import Columns, map_blocks, settle
 from keyflow.llm.documents import IDENTITY, keep_listed, texts_of
 from keyflow.llm.partenum import DIGEST, choose_probes, shared_signatures, slack_of
@@ -90,7 +89,7 @@ def _summarize(block: pa.RecordBatch, sets_of: Callable[[pa.Array], HashSets], j
         **dict(zip(DIGEST, digests(sets.values, sets.offsets))),
         "size": sets.sizes,
         "slack": slack_of(sets, jaccard),
-        "bitmap": as_lists(sets.bitmaps(BITMAP_WORDS)),
+        "bitmap": sets.bitmaps(BITMAP_WORDS),
     }
 
 

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 from keyflow.llm.jobs import line_dedup
-from keyflow.llm.lines import remove_similar_lines
+from keyflow.llm.lines import _verified, remove_similar_lines
 from tests.llm.corpora import ODD_TEXTS, edited, frame, lower, numbered, prose, words, write
 from tests.support import assert_rows
 
@@ -52,6 +54,36 @@ def test_frequent_tokens_are_spread_over_cells_without_loss(spark, tiny_blocks,
     assert_rows(remove_similar_lines(frame(spark, rows), 0.7), line_by_line(rows, 70))
 
 
+def test_long_lines_without_rare_words_are_not_compared_pair_by_pair(spark, monkeypatch):
+    random, vocabulary, compared = Random(3), [f"w{number}" for number in range(5000)], []
+    lines = [random.sample(vocabulary, length) for length in [800] * 150 + [1800] * 40]
+    lines += [edited(random, line, len(line) // 5) for line in lines[::10]]
+    rows = numbered(random, [" ".join(line) for line in lines])
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return _verified(pairs, *arguments)
+
+    monkeypatch.setattr("keyflow.llm.lines._verified", counting)
+    assert_rows(remove_similar_lines(frame(spark, rows)), line_by_line(rows, 80))
+    assert sum(compared) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [80, 100])
+def test_lines_find_partners_that_have_another_bitmap_width(spark, monkeypatch, percent):
+    def all_in_doubt(sets, *_):
+        return sets.selectExpr("doc_id", "line_no", "-99L other_id", "0 other_line_no", "0 distance", "true more")
+
+    texts = []
+    for size in (42, 43, 384, 385, 480, 481, 1536, 1537, 1920, 1921):
+        for order in (1, -1):
+            line = [f"{size}/{order}/{number}" for number in range(size)]
+            texts += [" ".join([*line, line[0]]), " ".join(line[: -(-size * percent // 100)])][::order]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr("keyflow.llm.lines.first_candidates", all_in_doubt)
+    assert_rows(remove_similar_lines(frame(spark, rows), percent / 100), line_by_line(rows, percent))
+
+
 def test_a_removed_line_still_removes_later_ones_and_other_columns_stay(spark):
     rows = [(1, "a b c d\n\n", "x"), (2, "\na b c d e\nnew", "y"), (3, "a b c d e f", None), (4, "a b c", "z")]
     documents = frame(spark, rows, "doc_id bigint, text string, line_no string")
