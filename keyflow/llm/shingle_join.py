@@ -5,6 +5,9 @@ rounds, so that a large group of near copies never turns into all its pairs:
 
 1. Every node is compared with the most central nodes that probe its signatures. That connects most of each group.
 2. Of the remaining candidates, all that lie in different components are compared. No other pair could matter.
+
+Pages that fill one template share signatures without being similar. Where many unconnected nodes probe a signature,
+those with too many shingles of their own are *loners*. No two of these can link, so round 2 does not pair them.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.blocks import Columns, map_blocks, settle
 from keyflow.llm.documents import IDENTITY, keep_listed, texts_of
 from keyflow.llm.partenum import DIGEST, choose_probes, shared_signatures, slack_of
+from keyflow.llm.private_elements import count_private
 from keyflow.llm.sets import HashSets, Jaccard, bitmap_distance, digests
 from keyflow.llm.words import LOWER_CASE, Words
 from keyflow.operators.families import find_families
@@ -29,6 +33,9 @@ BITMAP_WORDS = 16
 PIVOTS_TRIED = 3
 # Pairs inside a larger component are not even enumerated.
 SMALL_COMPONENT = 16
+# If more nodes of small components probe one signature, it costs less to look for loners than to pair them all.
+SMALL_CROWD = 64
+LONERS_SHELF = 2**63 - 1
 SUMMARY = (
     "doc_id bigint, text_key bigint, digest bigint, digest_rest bigint, size bigint, slack int, bitmap array<bigint>"
 )
@@ -121,13 +128,13 @@ class _Join:
         """Every node with the ``label`` of its component."""
         links = self._verified(settle(self._pivot_pairs(self.probes)).rows)
         labels = self._labels(links)
-        rest = settle(self._pairs_across(self.probes, labels), pairs=F.count("*"))
+        rest = settle(self._pairs_across(self.probes, self._shelve_loners(labels)), pairs=F.count("*"))
         return self._labels(links.union(self._verified(rest.rows))) if rest.measured["pairs"] else labels
 
     def links(self) -> DataFrame:
         """Every link once, as ``src`` and ``dst``."""
         apart = self.nodes.selectExpr(*DIGEST, "node", "node AS label", "-1L AS shelf")
-        return self._verified(settle(self._pairs_across(self.probes, apart)).rows)
+        return self._verified(settle(self._pairs_across(self.probes, self._shelve_loners(apart))).rows)
 
     def _pivot_pairs(self, probes: DataFrame) -> DataFrame:
         tie_break = F.hash("node") * 1e-15
@@ -139,8 +146,22 @@ class _Join:
         rank = F.row_number().over(Window.partitionBy("node").orderBy(_distance(), "other_node"))
         return likely.select("node", "other_node", rank.alias("rank")).where(F.col("rank") <= PIVOTS_TRIED).drop("rank")
 
+    def _shelve_loners(self, labels: DataFrame) -> DataFrame:
+        """``labels`` with one shelf for the nodes whose private shingles exceed their part of a link's differences."""
+        probes = self.probes.join(labels.where("shelf < 0"), "node").select("signature", "node", "label")
+        counts = probes.groupBy("signature").count()
+        crowded = settle(counts.where(F.col("count") > SMALL_CROWD), signatures=F.count("*"))
+        if not crowded.measured["signatures"]:
+            return labels
+        members = skew_join(probes, crowded.rows, "signature", "left_semi").select("node", "label").distinct()
+        crowd = settle(members.join(self.nodes.select("node", "size", *IDENTITY), "node"), shingles=F.sum("size"))
+        private = count_private(self._texts_of(crowd.rows, "label"), self.sets_of, crowd.measured["shingles"])
+        loners = private.join(crowd.rows, "node").where(~self.jaccard.allows(F.col("private"), F.col("size")))
+        shelved = labels.join(loners.select("node", F.lit(LONERS_SHELF).alias("moved_to")), "node", "left")
+        return settle(shelved.withColumn("shelf", F.coalesce("moved_to", "shelf")).drop("moved_to")).rows
+
     def _pairs_across(self, probes: DataFrame, labels: DataFrame) -> DataFrame:
-        """All candidates whose nodes are not connected yet. A large component has a ``shelf`` to itself."""
+        """All candidates whose nodes are not connected yet. None is formed inside a ``shelf`` that is not negative."""
         probed = skew_join(self.shared, probes.select("signature").distinct(), "signature", "left_semi")
         holders = settle(probed.join(labels, list(DIGEST)).select("signature", "node", "label", "shelf")).rows
         contested = holders.groupBy("signature").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
@@ -168,12 +189,15 @@ class _Join:
             return {"src": block["node"].filter(similar), "dst": block["other_node"].filter(similar)}
 
         ends = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct()
-        wanted = self.nodes.join(ends, "node").select("node", F.struct(*IDENTITY).alias("document"))
-        found = self.texts.join(wanted, F.struct(*IDENTITY) == F.col("document"))
-        texts = settle(found.select("node", "text").dropDuplicates(["node"])).rows
+        texts = self._texts_of(self.nodes.join(ends, "node"))
         both = skew_join(pairs, _as_other(texts), "other_node").join(texts, "node")
         return settle(map_blocks(both, compare, "src bigint, dst bigint")).rows
 
+    def _texts_of(self, nodes: DataFrame, *keep: str) -> DataFrame:
+        wanted = nodes.select("node", *keep, F.struct(*IDENTITY).alias("document"))
+        found = self.texts.join(wanted, F.struct(*IDENTITY) == F.col("document"))
+        return settle(found.select("node", *keep, "text").dropDuplicates(["node"])).rows
+
     def _labels(self, links: DataFrame) -> DataFrame:
         labelled = self.nodes.join(find_families(links), "node", "left").select(
             *DIGEST,

@@ -10,8 +10,10 @@ import pytest
 from keyflow.llm.arrays import mix, offsets_of
 from keyflow.llm.jobs import shingle_groups
 from keyflow.llm.partenum import CATCH_ALL, signatures_of, slack_of
+from keyflow.llm.private_elements import count_private
 from keyflow.llm.sets import HashSets, Jaccard
-from keyflow.llm.shingle_join import drop_near_duplicates, near_duplicate_groups, similar_sets
+from keyflow.llm.shingle_join import _Join, drop_near_duplicates, near_duplicate_groups, similar_sets
+from keyflow.llm.words import Words
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, edited, frame, laid_out, lower, numbered, prose, words, write
 from tests.support import assert_rows
@@ -75,6 +77,32 @@ def test_every_link_between_different_sets_is_listed_once(spark, tiny_blocks):
     assert_rows(similar_sets(frame(spark, rows)), expected)
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, tiny_blocks, monkeypatch):
+    random, compared, verify = Random(4), [], _Join._verified
+    template = prose(random, 1000)
+    pages = [template + prose(random, 200) for _ in range(200)]
+    pages += [edited(random, page, 3) for page in pages[:40]] + [template + prose(random, 133)]
+    rows = numbered(random, [" ".join(page) for page in pages])
+    monkeypatch.setattr(_Join, "_verified", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+    for chosen in (rows[:-1], rows):
+        assert_rows(near_duplicate_groups(frame(spark, chosen)).drop("text_key", "set_id"), pair_by_pair(chosen))
+    assert max(compared) < 4 * len(rows)
+
+
+def test_looking_for_loners_everywhere_loses_no_link(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr("keyflow.llm.shingle_join.PIVOTS_TRIED", 0)
+    monkeypatch.setattr("keyflow.llm.shingle_join.SMALL_CROWD", 0)
+    rows = numbered(Random(5), corpus(Random(5)))
+    assert_rows(near_duplicate_groups(frame(spark, rows)).drop("text_key", "set_id"), pair_by_pair(rows))
+
+
+def test_an_element_is_private_while_it_stays_in_one_group(spark):
+    rows = [(1, 1, "a b c"), (2, 1, "a b d e"), (3, 3, "a e f"), (4, 4, "a")]
+    texts = frame(spark, rows, "node bigint, label bigint, text string")
+    counts = count_private(texts, lambda block: HashSets.of(*Words.of(block).ngrams(1)), elements=11)
+    assert_rows(counts, [(1, 2), (2, 2), (3, 1)])
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75, 0.9, 1.0])
 def test_sets_just_at_the_threshold_share_a_signature(threshold):
     jaccard = Jaccard.at_least(threshold)
