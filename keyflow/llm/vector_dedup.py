@@ -2,26 +2,32 @@
 
 Equal vectors are collapsed into one *point*. The upper levels of the tree are DataFrames: a node with too many
 points is split among a few of them, and pairs of nodes are expanded by joins and dropped where their covering radii
-rule out a link. What remains are pairs of bounded *cells*. Each cell gets a cover tree, and each pair is traversed
-by a task of its own, which reports counts and a spanning forest rather than the pairs.
+rule out a link. What remains are pairs of bounded *cells*, and each cell gets a cover tree.
+
+A cell can hold many distant clusters, so two trees first meet as their *crowns*: the centres and covering radii of the
+level whose radius has been halved twice. Only the *branches* below those nodes that come near the other crown are
+sent to the task that traverses the pair. It reports counts and a spanning forest rather than the links.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.arrays import as_lists, as_matrix, offsets_of, owners_of
-from keyflow.llm.blocks import Columns, extend, settle
-from keyflow.llm.cover_tree import MARGIN, CoverTree, DualTraversal, build_ancestors, chord
+from keyflow.llm.arrays import as_lists, as_matrix, offsets_of, owners_of, portions
+from keyflow.llm.blocks import Columns, extend, map_blocks, settle
+from keyflow.llm.cover_tree import MARGIN, PAIRS_AT_ONCE, CoverTree, DualTraversal, build_ancestors, chord
 from keyflow.operators.families import find_families
-from keyflow.operators.skew import skew_join
+from keyflow.operators.skew import shuffle_partitions, skew_join
 from keyflow.sources.scratch import tidy
 
 MOST_CHILDREN = 16
+CROWN_LEVEL = 2
 
 
 @tidy
@@ -50,7 +56,8 @@ def vector_duplicates(
     distinct = rows.where(usable).groupBy("key", "node", "vector").agg(F.count("*").alias("weight"))
     points = settle(distinct.withColumn("point", F.monotonically_increasing_id())).rows
     cells, pairs = _split_into_cells(points.drop("key"), threshold, cell_size)
-    found = settle(_traverse(settle(_grow_trees(cells, threshold)).rows, pairs, threshold)).rows
+    trees = settle(_grow_trees(cells, threshold)).rows
+    found = settle(_traverse(_meetings(trees, pairs, threshold), threshold)).rows
 
     families = find_families(found.where("point != linked_to").selectExpr("point AS src", "linked_to AS dst"))
     per_point = (
@@ -142,19 +149,70 @@ def _grow_trees(cells: DataFrame, threshold: float) -> DataFrame:
     return cells.select("node", "point", "weight", "vector").groupBy("node").applyInArrow(grow, schema)
 
 
-def _traverse(trees: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+def _meetings(trees: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``trees`` that each pair needs: all for a cell with itself, else those of branches that come near."""
+    inside, across = trees.withColumns({"left": F.col("node"), "right": F.col("node")}), pairs.where("left != right")
+    if across.isEmpty():
+        return inside
+    crowns = settle(trees.groupBy("node").applyInArrow(_crown, "node string, crown binary, width bigint")).rows
+    facing = across.select("left", "right")
+    for side in ("left", "right"):
+        # The pairs are few bytes until they get their crowns, so Spark would leave them all to one task.
+        facing = facing.repartition(shuffle_partitions(trees.sparkSession), side)
+        facing = facing.drop("width").join(crowns.toDF(side, f"{side}_crown", "width"), side)
+    schema = "left string, right string, node string, branch int"
+    near = settle(map_blocks(facing, partial(_near_branches, threshold=threshold), schema)).rows
+    branches = trees.withColumn("branch", F.col("ancestors")[CROWN_LEVEL])
+    return inside.unionByName(branches.join(near, ["node", "branch"]).drop("branch"))
+
+
+def _crown(cell: pa.Table) -> pa.Table:
+    """One row for a cell, with a matrix that holds the number, the covering radius and the centre of each branch."""
+    cell = _in_tree_order(cell)
+    vectors, centres = as_matrix(cell["vector"]), as_matrix(cell["ancestors"])[:, CROWN_LEVEL]
+    radii, branches = np.zeros(len(cell)), np.unique(centres)
+    np.maximum.at(radii, centres, np.linalg.norm(vectors - vectors[centres], axis=1))
+    crown = np.column_stack([branches, radii[branches], vectors[branches]])
+    return pa.table({"node": cell["node"][:1], "crown": [crown.tobytes()], "width": [crown.shape[1]]})
+
+
+def _near_branches(block: pa.RecordBatch, threshold: float) -> Columns:
+    """For each pair of crowns, the branches of either that the covering radii do not keep away from the other."""
+    reach, kept = chord(threshold) + MARGIN, []
+    for *packed, width in zip(block["left_crown"], block["right_crown"], block["width"].to_pylist()):
+        ours, theirs = (np.frombuffer(crown.as_py()).reshape(-1, width) for crown in packed)
+        ours_near, theirs_near = np.zeros(len(ours), bool), np.zeros(len(theirs), bool)
+        for part in portions(np.full(len(ours), len(theirs)), PAIRS_AT_ONCE):
+            near = chord(ours[part, 2:] @ theirs[:, 2:].T) - theirs[:, 1] <= ours[part, 1:2] + reach
+            ours_near[part] = near.any(axis=1)
+            theirs_near |= near.any(axis=0)
+        kept += [ours[ours_near, 0], theirs[theirs_near, 0]]
+    pair, is_right = np.divmod(owners_of(offsets_of([len(branches) for branches in kept])), 2)
+    left, right, branch = block["left"].take(pair), block["right"].take(pair), np.concatenate(kept).astype(np.int32)
+    return {"left": left, "right": right, "node": pc.if_else(is_right == 1, right, left), "branch": branch}
+
+
+def _in_tree_order(cell: pa.Table) -> pa.Table:
+    """The last ancestor of a point is its own place in its tree."""
+    return cell.take(np.argsort(as_matrix(cell["ancestors"])[:, -1]))
+
+
+def _tree_of(branches: pa.Table) -> CoverTree:
+    """Whole branches of one cell, in the order of its tree, under a root of their own."""
+    ancestors = as_matrix(branches["ancestors"])
+    renumbered = np.searchsorted(ancestors[:, -1], ancestors[:, CROWN_LEVEL:])
+    return CoverTree(as_matrix(branches["vector"]), branches["weight"].to_numpy(), np.insert(renumbered, 0, 0, axis=1))
+
+
+def _traverse(meetings: DataFrame, threshold: float) -> DataFrame:
     """Per pair of cells and linked point: the weight of the other points that it reaches, and one that it leads to."""
 
     def traverse(rows: pa.Table) -> pa.Table:
-        cells = [rows.filter(pc.equal(rows["node"], node)) for node in rows["node"].unique()]
-        # The last ancestor of a point is its own place in its tree.
-        cells = [cell.take(np.argsort(as_matrix(cell["ancestors"])[:, -1])) for cell in cells]
-        grown = [CoverTree(as_matrix(c["vector"]), c["weight"].to_numpy(), as_matrix(c["ancestors"])) for c in cells]
+        cells = [_in_tree_order(rows.filter(pc.equal(rows["node"], node))) for node in rows["node"].unique()]
+        grown = [_tree_of(cell) for cell in cells]
         walk = DualTraversal(grown[0], grown[-1], threshold)
         links = walk.links - (cells[0]["weight"].to_numpy() if len(cells) == 1 else 0)
         point = np.concatenate([cell["point"].to_numpy() for cell in cells])
         return pa.table({"point": point, "links": links, "linked_to": point[walk.labels]}).filter(links > 0)
 
-    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("node"))
-    meetings = sides.join(trees, "node").groupBy("left", "right")
-    return meetings.applyInArrow(traverse, "point bigint, links bigint, linked_to bigint")
+    return meetings.groupBy("left", "right").applyInArrow(traverse, "point bigint, links bigint, linked_to bigint")

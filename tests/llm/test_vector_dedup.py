@@ -7,7 +7,7 @@ import pytest
 
 from keyflow.llm.cover_tree import CoverTree, DualTraversal, build_ancestors
 from keyflow.llm.jobs import embedding_groups
-from keyflow.llm.vector_dedup import vector_duplicates
+from keyflow.llm.vector_dedup import _traverse, vector_duplicates
 from tests.llm.corpora import components, frame, smallest_ids, write
 from tests.support import assert_rows
 
@@ -53,6 +53,27 @@ def test_links_across_cells_are_counted_once(spark, as_if_large):
     assert_rows(vector_duplicates(vectors, 0.97, cell_size=40), pair_by_pair(rows, 0.97))
 
 
+def test_clusters_do_not_travel_to_cells_that_are_far_from_them(spark, monkeypatch):
+    random, sent = np.random.default_rng(3), []
+    vectors = np.repeat(random.normal(size=(60, 64)), 15, axis=0) + random.normal(size=(900, 64)) * 0.14
+    rows = [(vec_id, vector.astype(np.float32).tolist(), 1) for vec_id, vector in enumerate(vectors)]
+
+    def counting(meetings, threshold):
+        sent.append((meetings.count(), meetings.select("node").distinct().count()))
+        return _traverse(meetings, threshold)
+
+    monkeypatch.setattr("keyflow.llm.vector_dedup._traverse", counting)
+    assert_rows(vector_duplicates(frame(spark, rows, EMBEDDINGS), cell_size=130), pair_by_pair(rows, 0.98))
+    ((travelled, cells),) = sent
+    assert cells > 10 and travelled < 3 * len(rows)
+
+
+def test_a_pair_just_at_the_threshold_links_across_cells(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0, 1.0, 1.0, 1.0], 1), (3, [-1.0, 0.0, 0.0, 0.0], 1)]
+    groups = vector_duplicates(frame(spark, rows, EMBEDDINGS), 0.5, cell_size=1)
+    assert_rows(groups, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_empty_table(spark):
     assert_rows(vector_duplicates(frame(spark, [], EMBEDDINGS)), [])
 
