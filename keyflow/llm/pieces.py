@@ -155,8 +155,10 @@ class PieceModel:
         starts, lengths = cuts[:-1], np.diff(cuts)
         short = lengths <= LONGEST_IN_ROUNDS
         merged = self._merge_in_rounds(symbols, starts[short], lengths[short])
-        for start, length in zip(starts[~short], lengths[~short]):
-            merged[start : start + length] = self._merge_by_heap(symbols[start : start + length].tolist())
+        if not short.all():
+            merges = dict(zip(self.pairs.tolist(), zip(self.pair_ranks.tolist(), self.pair_ids.tolist())))
+            for start, length in zip(starts[~short], lengths[~short]):
+                merged[start : start + length] = self._merge_by_heap(symbols[start : start + length].tolist(), merges)
         return as_lists(merged[merged >= 0], offsets_of(merged >= 0)[offsets])
 
     def _merge_in_rounds(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -175,27 +177,29 @@ class PieceModel:
             live, places, lengths = live[stays], places[stays], lengths[merges] - 1
         return merged
 
-    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
-        """The same merges in the same order for one word, in n log n steps."""
-        end, waiting = len(symbols), []
+    def _merge_by_heap(self, symbols: list[int], merges: dict[int, tuple[int, int]]) -> list[int]:
+        """The same merges in the same order for one word, in n log n steps. ``merges`` has each pair's rank and id."""
+        end, size, waiting = len(symbols), self.size, []
         before, after = list(range(-1, end)), list(range(1, end + 1))
+        offered: list[tuple[int, int] | None] = [None] * end
 
         def offer(left: int) -> None:
-            if left < 0 or after[left] == end:
-                return
-            if (key := symbols[left] * self.size + symbols[after[left]]) in self.pairs:
-                pair = self.pairs.get_loc(key)
-                heapq.heappush(waiting, (int(self.pair_ranks[pair]), left, key, pair))
+            right = after[left]
+            offered[left] = merge = merges.get(symbols[left] * size + symbols[right]) if right < end else None
+            if merge:
+                heapq.heappush(waiting, merge[0] << 32 | left)
 
         for place in range(end):
             offer(place)
         while waiting:
-            _, left, key, pair = heapq.heappop(waiting)
-            if (right := after[left]) < end and (symbols[left], symbols[right]) == divmod(key, self.size):
-                symbols[left], symbols[right] = int(self.pair_ids[pair]), -1
+            rank, left = divmod(heapq.heappop(waiting), 1 << 32)
+            if (merge := offered[left]) and merge[0] == rank:
+                right = after[left]
+                symbols[left], symbols[right], offered[right] = merge[1], -1, None
                 after[left], before[after[right]] = after[right], left
-                offer(before[left])
                 offer(left)
+                if left:
+                    offer(before[left])
         return symbols
 
 
