@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log2
+from math import floor, log2
 from string import ascii_letters, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
@@ -44,11 +44,16 @@ class EntropyRule:
     min_bits: float
 
     def spans(self, text: Column, allowed: Sequence[str]) -> Column:
+        def is_random(stretch: Column) -> Column:
+            # With n different characters no window has more than log2(n) bits, so padding needs no counting.
+            is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= floor(2**self.min_bits)
+            return is_varied & (self.peak_entropy(stretch) >= self.min_bits)
+
         def is_secret(match: Column) -> Column:
             harmless = match["value"].rlike("|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)")
             overlapping = f"(?=(.{{{self.window},{WINDOWS_AT_ONCE + self.window - 1}}})).{{1,{WINDOWS_AT_ONCE}}}"
             stretches = F.regexp_extract_all(match["value"], F.lit(overlapping), 1)
-            return ~harmless & F.exists(stretches, lambda stretch: self.peak_entropy(stretch) >= self.min_bits)
+            return ~harmless & F.exists(stretches, is_random)
 
         return F.filter(_matches(text, f"[{re.escape(self.alphabet)}]{{{self.window},}}"), is_secret)
 
