@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,27 @@ def find_cycles(edges: DataFrame) -> DataFrame:
     return _keys_on_cycles(_walk(edges, ())[-1].rows, ()).withColumnRenamed("src", "node")
 
 
+def circular_edges(edges: DataFrame, part: str | None = None) -> DataFrame:
+    """The rows of ``edges`` that lie on a cycle, with the ``cycle_id`` of ``find_cycles``.
+
+    If no cycle leaves the rows with one value of ``part``, and these were measured to fit a task, name that column.
+    All doublings then happen behind a single shuffle.
+    """
+    if part is None:
+        return edges.join(find_cycles(edges).select(F.col("node").alias("src"), "cycle_id"), "src")
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows, dead_end = rows.sort_by("src"), len(rows)
+        tip = np.append(pc.index_in(rows["dst"], rows["src"].combine_chunks()).fill_null(dead_end), dead_end)
+        lowest = np.arange(len(tip))
+        for _ in range(dead_end.bit_length()):
+            tip, lowest = tip[tip], np.minimum(lowest, lowest[tip])
+        on_cycles = np.unique(tip)[:-1]
+        return rows.take(on_cycles).append_column("cycle_id", rows["src"].take(lowest[on_cycles]))
+
+    return edges.groupBy(part).applyInArrow(search, edges.withColumn("cycle_id", F.col("src")).schema)
+
+
 def _keys_on_cycles(last_pass: DataFrame, scope: Sequence[str]) -> DataFrame:
     endless = last_pass.where("open")
     lengths = endless.where("src = lowest").select(*scope, "lowest", F.col("lowest_at").alias("length"))

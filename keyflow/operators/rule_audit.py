@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.text import first_that_fits
-from keyflow.operators.chain_ends import find_cycles
-from keyflow.operators.domain_edges import domain_edges
+from keyflow.operators.chain_ends import circular_edges
+from keyflow.operators.domain_edges import UNDATED_AGE, explore
 from keyflow.operators.edges import EDGE_COLUMNS, apply_rules, edge_columns, exact_candidates, latest_edges
 from keyflow.operators.families import find_families
-from keyflow.operators.keys import KEY, keyed_rows
+from keyflow.operators.keys import KEY, keyed_rows, segment_domains
 from keyflow.operators.matching import RuleIndex
 from keyflow.operators.relational import cap_per_key, count_copies, union_rows
 from keyflow.operators.resolution import priced_pairs
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, priced_combinations
-from keyflow.operators.skew import NO_HOT_KEYS, skew_join
+from keyflow.operators.skew import NO_HOT_KEYS, hot_key_rows, shuffle_partitions, skew_join, will_be_broadcast
 from keyflow.sources.scratch import Saved, materialize, read_together, save
 
 
@@ -78,7 +79,7 @@ def propose_withdrawals(prices: DataFrame, rules: DataFrame, layout: KeyLayout =
     named = normalize_rules(rules, layout).distinct().withColumn("_rule", F.struct(*layout.codes))
     repair = _Repair(priced_pairs(prices), named, layout)
     # Domain wildcards cost more to follow, so they are looked at only when observed ones close no cycle.
-    while repair.break_cycles(repair.observed_graph()) or repair.break_cycles(repair.domain_graph()):
+    while repair.break_cycles(repair.observed_cycles()) or repair.break_cycles(repair.domain_cycles()):
         pass
     return named.join(read_together(repair.choices), "_rule").drop("_rule")
 
@@ -90,50 +91,66 @@ class _Repair:
         self._pairs, self._layout = pairs, layout
         self._rules = materialize(named.groupBy(*layout.codes, "_rule").agg(F.max(RULE_DATE).alias(RULE_DATE)))
         self._candidates = materialize(apply_rules(priced_combinations(pairs, layout), self._rules, layout, ["_rule"]))
-        self._in_force = _with_rivals(self._candidates)
+        self._in_force = materialize(_with_rivals(self._candidates))
         priced = self._in_force.join(keyed_rows(pairs), F.col("src") == F.col(KEY), "left_semi")
         self._reach = materialize(count_copies(priced.select("_rule"), "decided_keys"))
         self._explored: list[DataFrame] = []
         self._steps = self._observed_up_to = self._domain_up_to = 0
         self.choices: list[Saved] = []
 
-    def break_cycles(self, edges: DataFrame) -> bool:
-        """Choose a rule on each cycle of ``edges`` as the next step. Returns whether there was any."""
-        on_cycles = find_cycles(edges).select(F.col("node").alias("src"), "cycle_id")
-        circular = save(edges.join(on_cycles, "src"), keys=F.count("*"))
+    def break_cycles(self, on_cycles: DataFrame) -> bool:
+        """Choose a rule on each cycle of these ``circular_edges`` as the next step. Returns whether there was any."""
+        circular = save(on_cycles, keys=F.count("*"))
         self._steps += (found := circular.measured["keys"] > 0)
         if found or not self.choices:
             choice = _one_rule_per_cycle(circular.rows, self._reach).withColumn("repair_step", F.lit(self._steps))
             self.choices.append(save(choice.select("_rule", "cycles", "repair_step", "decided_keys")))
         return found
 
-    def observed_graph(self) -> DataFrame:
+    def observed_cycles(self) -> DataFrame:
         if not self._steps:
-            return self._in_force
+            return circular_edges(self._in_force)
         # A cycle never leaves the family of keys that present or superseded rules link.
-        touched = self._of_rules_after(self._observed_up_to, self._by_family).select("family_id").distinct()
+        orphaned = self._of_rules_after(self._observed_up_to, self._by_family)
+        touched = save(orphaned.select("family_id", "part").distinct(), large=F.count_if(F.isnull("part")))
         self._observed_up_to = self._steps
-        affected = materialize(skew_join(self._by_family, materialize(touched), "family_id", "left_semi"))
-        return _with_rivals(self._remaining(affected))
-
-    def domain_graph(self) -> DataFrame:
+        affected = skew_join(self._by_family, touched.rows.select("family_id"), "family_id", "left_semi")
+        edges = _with_rivals(self._remaining(affected), "part")
+        in_parts = circular_edges(edges.where(F.isnotnull("part")), "part")
+        if not touched.measured["large"]:
+            return in_parts
+        return in_parts.unionByName(circular_edges(materialize(edges.where(F.isnull("part")))))
+
+    def domain_cycles(self) -> DataFrame:
         seeds, codes = keyed_rows(self._pairs), self._layout.codes
         if self._explored:
             # A new cycle can only lie behind a key that has lost its rule.
             orphaned = self._of_rules_after(self._domain_up_to, union_rows(*self._explored))
             seeds = orphaned.select(F.col("src").alias(KEY))
         self._domain_up_to = self._steps
-        edges = domain_edges(self._pairs, self._remaining(self._rules), seeds, keep=codes, layout=self._layout)
-        self._explored.append(edges.withColumns({"_rule": F.struct(*codes), "rivals": F.lit(1)}))
-        return self._explored[-1]
+        found = explore(self._domains, self._remaining(self._rules), seeds, keep=codes, layout=self._layout).edges
+        self._explored.append(edges := found.withColumns({"_rule": F.struct(*codes), "rivals": F.lit(1)}))
+        if len(self._explored) > 1 and will_be_broadcast(found):
+            return circular_edges(edges.withColumn("part", F.lit(0)), "part")
+        return circular_edges(edges)
+
+    @cached_property
+    def _domains(self) -> DataFrame:
+        return materialize(segment_domains(self._pairs, self._layout))
 
     @cached_property
     def _by_family(self) -> DataFrame:
-        """The candidates of the keys that could ever lie on a cycle: those that some candidate leads to."""
-        links = self._candidates.select("src", "dst")
+        """The candidates of the keys that could ever lie on a cycle: those that some candidate leads to.
+
+        Families are dealt into parts that fit a task. The ``part`` of one that is too large for that is null.
+        """
+        links, spark = self._candidates.select("src", "dst"), self._candidates.sparkSession
         entered = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        families = find_families(entered).select(F.col("node").alias("src"), "family_id")
-        return materialize(skew_join(self._candidates, materialize(families), "src"))
+        families, limit = save(find_families(entered), keys=F.count("*")), hot_key_rows(spark)
+        parts = max(ceil(families.measured["keys"] / limit), shuffle_partitions(spark))
+        part = F.when(F.col("family_size") <= limit, F.pmod(F.xxhash64("family_id"), F.lit(parts)))
+        members = families.rows.select(F.col("node").alias("src"), "family_id", part.alias("part"))
+        return materialize(skew_join(self._candidates, members, "src"))
 
     def _of_rules_after(self, step: int, rows: DataFrame) -> DataFrame:
         withdrawn = read_together(self.choices).where(F.col("repair_step") > step)
@@ -143,9 +160,12 @@ class _Repair:
         return skew_join(rows, read_together(self.choices).select("_rule"), "_rule", "left_anti")
 
 
-def _with_rivals(candidates: DataFrame) -> DataFrame:
-    """The edges in force, each with the number of candidates for its key."""
-    return materialize(latest_edges(candidates).join(count_copies(candidates.select("src"), "rivals"), "src"))
+def _with_rivals(candidates: DataFrame, *of_key: str) -> DataFrame:
+    """The edges in force, each with the number of candidates for its key and the columns ``of_key``."""
+    age = F.coalesce(-F.unix_date(RULE_DATE), F.lit(UNDATED_AGE)).alias("age")
+    newest = F.min(F.struct(age, "dst", "wildcards", "_rule", RULE_DATE))
+    per_key = candidates.groupBy("src", *of_key).agg(newest.alias("edge"), F.count("*").alias("rivals"))
+    return per_key.select("*", "edge.*").drop("edge", "age")
 
 
 def _one_rule_per_cycle(circular: DataFrame, reach: DataFrame) -> DataFrame:
