@@ -4,6 +4,7 @@ Spelling such rules out multiplies the domains: dozens of edges for every priced
 no chain reaches. So the keys ask instead. The start keys are matched against the rules, then the new keys
 that they lead to, and so on. Chains mostly run through start keys, so the later passes are small, and
 each of them takes many hops at once: in a loop if the rules fit a broadcast, otherwise as a chain of joins.
+If the start keys are few too, the first pass is such a loop already, and is usually the only one.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from keyflow.operators.keys import KEY, segment_domains
 from keyflow.operators.matching import CONDITIONS, MASK, RuleIndex, mask_of
 from keyflow.operators.rule_lookup import HOPS_IN_TASK, RuleLookup
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, wildcard_count
-from keyflow.operators.skew import expansion_partitions, fits_broadcast, text_bytes
+from keyflow.operators.skew import expansion_partitions, fits_broadcast, text_bytes, will_be_broadcast
 from keyflow.sources.scratch import Saved, materialize, read_together, save, side_by_side
 
 HOPS_PER_PASS = 8
 SHORTCUT_PASS = 4
+# Chains run through each other's start keys, so a first loop is cut short once it has met so many keys for each.
+FIRST_KEYS_PER_START = 8
 SMALL_PASS_LOOKUPS = 100_000
 LISTED_CODES = 1000
 LISTED_READINGS = 10_000
@@ -87,7 +90,10 @@ def explore(
     measures = {"keys": F.count("*"), "unasked": F.count_if(~F.col("asked"))}
     later: list[Saved] = []
     buckets = Buckets.sized_like(seeds, "src")
-    first = last = buckets.save(walker.visit(seeds.select(*scope, F.col(KEY).alias("src")), 1), **measures)
+    starts = seeds.select(*scope, F.col(KEY).alias("src")).where(F.isnotnull("src"))
+    to_the_end = not month and hops is None and deadline == inf
+    first_hops = HOPS_IN_TASK if to_the_end and will_be_broadcast(starts) and walker.lookup else 1
+    first = last = buckets.save(walker.visit(starts, first_hops, FIRST_KEYS_PER_START), **measures)
 
     def found(part: Column) -> DataFrame:
         rows = first.rows.where(part).drop(BUCKET)
@@ -266,14 +272,15 @@ class _Walker:
             return None
         return RuleLookup(rules, self._shown, self._listed, self._domains.as_sets(), self._layout)
 
-    def visit(self, keys: DataFrame, hops: int) -> DataFrame:
+    def visit(self, keys: DataFrame, hops: int, keys_per_start: int = HOPS_IN_TASK) -> DataFrame:
         """The edges of the keys that were ``asked`` within ``hops`` of ``keys``, and the keys that were only reached.
 
         Dead ends give no row: to ask about one again costs less than to look all of them up in every pass.
+        See ``RuleLookup.follow`` for ``keys_per_start``.
         """
         if hops > 1 and self.lookup:
-            spread = keys.repartition(expansion_partitions(keys), "src")
-            visited = self.lookup.follow(spread, hops, self._with_fallbacks)
+            spread = keys.repartition(expansion_partitions(keys), "src").distinct()
+            visited = self.lookup.follow(spread, hops, self._with_fallbacks, keys_per_start)
             edge = F.when(F.col("asked"), F.struct(*self._edge_columns))
         else:
             visited, edge = self._join_hops(keys, hops), F.col("edge")

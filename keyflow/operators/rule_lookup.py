@@ -1,6 +1,6 @@
 """Following chains for many hops inside each task, where rules and domains are small enough to broadcast.
 
-A plan has to spell out one join for every hop. That suits the first hop, which all keys take. The few keys that
+A plan has to spell out one join for every hop. That suits the first hop of many keys. The few keys that
 lead on from there take anything from one hop to hundreds, and a loop over a broadcast ends when they do.
 """
 
@@ -55,12 +55,13 @@ class RuleLookup:
         self._shared = rules.sparkSession.sparkContext.broadcast((by_length, table.select(shown)))
         self._shown = rules.select(*shown).schema
 
-    def follow(self, keys: DataFrame, hops: int, with_fallbacks: bool) -> DataFrame:
+    def follow(self, keys: DataFrame, hops: int, with_fallbacks: bool, keys_per_start: int) -> DataFrame:
         """The keys within ``hops`` of ``keys`` (an optional month, then ``src``), once for each task that meets them.
 
-        Each has its ``dst``, the ``fallback`` that the best other rule gives it, and whether it was ``asked``.
+        Each has its ``dst``, the ``fallback`` that the best other rule gives it, and whether it was ``asked``. A loop
+        that has met more than ``keys_per_start`` keys for each of ``STARTS_AT_ONCE`` leaves the latest ones unasked.
         """
-        shared, starts_at_once, most_keys = self._shared, STARTS_AT_ONCE, STARTS_AT_ONCE * HOPS_IN_TASK
+        shared, starts_at_once, most_keys = self._shared, STARTS_AT_ONCE, STARTS_AT_ONCE * keys_per_start
         found = StructType.fromDDL("dst string, fallback string, asked boolean")
         schema = StructType([*keys.schema, *found, *self._shown])
         types = to_arrow_schema(schema)
@@ -85,7 +86,6 @@ class RuleLookup:
                         yield *scope, key, dst, fallback, True, rule
                 level = reached - seen
                 seen |= level
-                # Only fallbacks can branch out this far. The next pass goes on from here.
                 if not level or len(seen) > most_keys:
                     break
             yield from ((*node, None, None, False, None) for node in level)

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout, Segment
-from keyflow.operators import domain_edges, stored_resolution
+from keyflow.operators import domain_edges, rule_lookup, stored_resolution
 from keyflow.operators.buckets import BUCKET_SETTING
 from keyflow.operators.matching import RuleIndex
-from keyflow.operators.resolution import resolve_flips
+from keyflow.operators.resolution import edges_in_force, resolve_flips
 from keyflow.operators.rules import expand_wildcards, fill_wildcard
 from keyflow.plans.definitions import definition
 from keyflow.plans.resolution import flip_resolve_domain
@@ -37,7 +37,7 @@ def tables(spark, prices, rules):
 def strides(monkeypatch) -> list[int]:
     """The number of hops that each pass of the search for domain edges has asked about."""
     asked, visit = [], domain_edges._Walker.visit
-    monkeypatch.setattr(domain_edges._Walker, "visit", lambda *given: asked.append(given[-1]) or visit(*given))
+    monkeypatch.setattr(domain_edges._Walker, "visit", lambda *given: asked.append(given[2]) or visit(*given))
     return asked
 
 
@@ -91,10 +91,31 @@ def test_a_long_chain_of_unpriced_keys_ends_at_an_unknown_code(spark, max_depth)
     assert_rows(resolve_flips(*tables(spark, prices, rules), max_depth=max_depth), expected)
 
 
-def test_a_chain_of_hundreds_of_wildcard_rules_is_followed_inside_the_tasks(spark, strides):
+@pytest.mark.parametrize(("few_starts", "passes"), [(True, [256, 256]), (False, [1, 256, 256])])
+def test_a_chain_of_hundreds_of_wildcard_rules_is_followed_inside_the_tasks(
+    spark, monkeypatch, strides, few_starts, passes
+):
+    monkeypatch.setattr(domain_edges, "will_be_broadcast", lambda _: few_starts)
     prices, rules = [("D001", "00000000001")], succession(*[f"{number:04}" for number in range(300)])
     assert_rows(resolve_flips(*tables(spark, prices, rules)), expected_resolution(prices, rules))
-    assert len(strides) == 3
+    assert strides == passes
+
+
+def test_a_first_loop_that_is_cut_short_loses_no_edge(spark, monkeypatch, strides):
+    monkeypatch.setattr(rule_lookup, "STARTS_AT_ONCE", 1)
+    prices, rules = [("D001", "00000000001")] * 3, succession(*[f"{number:04}" for number in range(40)])
+    assert_rows(resolve_flips(*tables(spark, prices, rules)), expected_resolution(prices, rules))
+    assert strides == [256, 256]
+
+
+def test_a_long_chain_of_start_keys_is_not_followed_from_each_of_them(spark, monkeypatch, strides):
+    visited, follow = [], rule_lookup.RuleLookup.follow
+    monkeypatch.setattr(rule_lookup, "STARTS_AT_ONCE", 2)
+    monkeypatch.setattr(rule_lookup.RuleLookup, "follow", lambda *given: visited.append(follow(*given)) or visited[-1])
+    products = [f"{number:04}" for number in range(500)]
+    prices = [("D001", f"{product}0000001") for product in products]
+    assert edges_in_force(*tables(spark, prices, succession(*products)), "domain").count() == 499
+    assert strides == [256] and visited[0].count() < 10 * len(prices)
 
 
 def test_a_membership_filter_keeps_hopeless_lookups_out_of_the_shuffle(spark, configure):
