@@ -1,7 +1,8 @@
 """Running NumPy kernels on Spark, over blocks of rows and buckets of entries of a bounded size.
 
 A corpus has about one n-gram for every six bytes, and a Spark row for each would be many times the corpus.
-``regroup`` therefore shuffles such entries in bulk: one row for each block and bucket.
+``regroup`` therefore shuffles such entries in bulk: one row for each block and bucket. A corpus of terabytes has
+more buckets than a block has entries, so these first travel by ranges of buckets and are then packed anew.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import groupby, pairwise
-from math import ceil
+from math import ceil, inf, sqrt
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,9 @@ BLOCK_BYTES = 2 << 20
 ROW_BYTES = 32
 BUCKET_ENTRIES = 1_000_000
 SMALLEST_TASK_ENTRIES = 100_000
+# With more buckets, a block's rows would hold so few entries each that a second shuffle costs less.
+DIRECT_BUCKETS = 8192
+PLACE = "place_in_range"
 # In force while an intermediate table is written: small Arrow batches, and no shuffle files left afterwards.
 STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BLOCK_BYTES),
@@ -37,6 +41,7 @@ STEP_SETTINGS = {
 Columns = Mapping[str, Any]
 Entries = dict[str, np.ndarray]
 Parcels = Iterator[tuple[np.ndarray, Entries]]
+Sender = Callable[[Iterable[pa.RecordBatch]], Parcels]
 Kernel = Callable[[pa.RecordBatch], Columns]
 
 
@@ -126,23 +131,20 @@ def regroup(
     """
     tasks = min(expected_entries // SMALLEST_TASK_ENTRIES + 1, shuffle_partitions(rows.sparkSession))
     buckets, types = tasks * ceil((expected_entries + 1) / (tasks * BUCKET_ENTRIES)), arrow_schema(schema)
-    packed = ", ".join(["bucket int", "entries int", *[f"{name} binary" for name in fields]])
-    packed_types = arrow_schema(packed)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emitted(batches: Iterable[pa.RecordBatch]) -> Parcels:
         for block in blocks(batches):
-            for bucket, entries in emit(block, buckets):
-                yield pa.record_batch(_packed(_narrowed(bucket), entries), schema=packed_types)
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _slices(batch, batch["bucket"].to_numpy()))
-        for _, same_bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
-            bucket = pa.concat_batches(list(same_bucket))
-            entries = {name: _widened(bucket[name], bucket["entries"].to_numpy()) for name in fields}
+            yield from emit(block, buckets)
+
+    def reduced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, entries in _unpacked(batches, fields):
             yield pa.record_batch(reduce(entries), schema=types)
 
-    packs = rows.mapInArrow(pack, packed).repartitionById(tasks, F.col("bucket"))
-    return packs.sortWithinPartitions("bucket").mapInArrow(unpack, schema)
+    if buckets <= DIRECT_BUCKETS:
+        packs = _pack(rows, emitted, fields)
+    else:
+        packs = _pack_by_ranges(rows, emitted, fields, buckets, tasks)
+    return packs.repartitionById(tasks, F.col("bucket")).sortWithinPartitions("bucket").mapInArrow(reduced, schema)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -150,6 +152,60 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes & 0xFFFFFFFF) * buckets >> 32
 
 
+def _pack(rows: DataFrame, send: Sender, fields: Sequence[str]) -> DataFrame:
+    """One row for each bucket of each parcel that ``send`` makes of a task's rows."""
+    schema = ", ".join(["bucket int", "entries int", *[f"{name} binary" for name in fields]])
+    types = arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, entries in send(batches):
+            yield pa.record_batch(_packed(_narrowed(bucket), entries), schema=types)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _pack_by_ranges(rows: DataFrame, send: Sender, fields: Sequence[str], buckets: int, tasks: int) -> DataFrame:
+    """The entries of ``_pack`` in far fewer rows. Two steps each cut a parcel into at most ``sqrt(buckets)`` rows."""
+    width = ceil(sqrt(buckets))
+    carried, most_entries = [*fields, PLACE], BUCKET_ENTRIES
+
+    def to_ranges(batches: Iterable[pa.RecordBatch]) -> Parcels:
+        for bucket, entries in send(batches):
+            yield bucket // width, entries | {PLACE: bucket % width}
+
+    def to_buckets(batches: Iterable[pa.RecordBatch]) -> Parcels:
+        for number, entries in _unpacked(batches, carried, most_entries):
+            yield number * width + entries.pop(PLACE), entries
+
+    # There can be more tasks than ranges. They share a range by its senders, which a repeated task does alike.
+    sharers = ceil(tasks / width)
+    task = F.col("bucket") * sharers + F.spark_partition_id() % sharers
+    ranges = _pack(rows, to_ranges, carried).withColumn("task", task).repartitionById(tasks, F.col("task"))
+    return _pack(ranges.sortWithinPartitions("bucket"), to_buckets, fields)
+
+
+def _unpacked(
+    batches: Iterable[pa.RecordBatch], fields: Sequence[str], most_entries: float = inf
+) -> Iterator[tuple[int, Entries]]:
+    """Each bucket of sorted packs with its entries, in portions of at most ``most_entries`` and one batch."""
+
+    def opened(parts: list[pa.RecordBatch]) -> Entries:
+        packs = pa.concat_batches(parts)
+        parts.clear()
+        return {name: _widened(packs[name], packs["entries"].to_numpy()) for name in fields}
+
+    parts = (part for batch in batches for part in _slices(batch, batch["bucket"].to_numpy()))
+    for bucket, same_bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+        held, entries = [], 0
+        for part in same_bucket:
+            if entries >= most_entries:
+                yield bucket, opened(held)
+                entries = 0
+            held.append(part)
+            entries += pc.sum(part["entries"]).as_py()
+        yield bucket, opened(held)
+
+
 def _packed(bucket: np.ndarray, entries: Entries) -> Columns:
     order = np.argsort(bucket, kind="stable")
     offsets = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))

@@ -48,6 +48,12 @@ def test_removal_equals_brute_force_even_if_fingerprints_collide(
     assert_rows(substring_dedup(spark, write(tmp_path, "documents", rows)), window_by_window(rows))
 
 
+def test_removal_equals_brute_force_if_edges_travel_by_ranges_of_buckets(spark, tmp_path, tiny_blocks, monkeypatch):
+    monkeypatch.setattr("keyflow.llm.blocks.DIRECT_BUCKETS", 2)
+    rows = corpus(Random(1), [])
+    assert_rows(substring_dedup(spark, write(tmp_path, "documents", rows)), window_by_window(rows))
+
+
 def test_a_long_passage_is_one_path_with_its_source(spark):
     passage = " ".join(f"word{number}" for number in range(300))
     spans = repeated_spans(frame(spark, [(1, f"a {passage}"), (2, f"b c {passage} d")]))
