@@ -13,13 +13,13 @@ from math import ceil, log, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.literals import constant
-from keyflow.llm.columns import bit_set
 from keyflow.sources.scratch import save, scratch_scope
 
 # Each hash function halves the false positives. More than the usual one in later filters saves passes.
 FEWEST_HASHES = 4
 MAX_BYTES = 64 << 20
+# The size of the bitmaps that Spark's bitmap_construct_agg makes.
+CHUNK_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -29,21 +29,24 @@ class BloomFilter:
     seed: int
     hashes: int
     size: int
-    words: tuple[int, ...] = ()
+    bits: bytes = b""
 
     def holding(self, keys: DataFrame) -> BloomFilter:
-        """The filter with the bits of the column ``key`` set. At most ``size`` rows are collected."""
+        """The filter with the bits of the column ``key`` set. They are collected in rows of ``CHUNK_BYTES``."""
         bit = F.explode(F.transform(self._functions(), lambda function: self._bit(F.col("key"), function)))
-        filled = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6)).agg(bit_set(F.col("bit")))
-        words = dict(filled.collect())
-        return replace(self, words=tuple(words.get(word, 0) for word in range(self.size)))
+        by_chunk = keys.select(bit.alias("bit")).groupBy(F.expr(f"bit div {8 * CHUNK_BYTES}"))
+        filled = dict(by_chunk.agg(F.bitmap_construct_agg(F.col("bit") % (8 * CHUNK_BYTES))).collect())
+        chunks = (filled.get(chunk, bytes(CHUNK_BYTES)) for chunk in range(ceil(8 * self.size / CHUNK_BYTES)))
+        return replace(self, bits=b"".join(chunks)[: 8 * self.size])
 
     def passes(self, key: Column) -> Column:
-        words = constant(self.words, "array<bigint>")
+        bits = F.lit(self.bits)
 
         def is_set(function: Column) -> Column:
             bit = self._bit(key, function)
-            return F.getbit(words[F.shiftright(bit, 6)], bit % 64) == 1
+            byte = F.substring(bits, F.shiftright(bit, 3).cast("int") + 1, 1)
+            # In this character set, the code of a character is the value of its byte.
+            return F.getbit(F.ascii(F.decode(byte, "ISO-8859-1")), bit % 8) == 1
 
         return F.forall(self._functions(), is_set)
 

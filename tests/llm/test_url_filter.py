@@ -6,11 +6,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.llm.bloom_cascade import BloomCascade
+from keyflow.llm.bloom_cascade import CHUNK_BYTES, BloomCascade, BloomFilter
 from keyflow.llm.jobs import URL_RULES, url_verdicts
 from keyflow.llm.url_filter import judge_urls
 from tests.llm.corpora import frame, lower, write
-from tests.support import assert_rows
+from tests.support import assert_rows, measured
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
 # The addresses are made up for the test.
@@ -48,6 +48,15 @@ def test_the_cascade_is_exact_where_its_first_filter_is_not(spark):
         BloomCascade.build(universe, universe, max_bytes=1000)
 
 
+@pytest.mark.parametrize("count", [3, 50_000])
+def test_a_large_filter_is_gathered_in_chunks(spark, count):
+    keys = spark.range(2 * count, numPartitions=1).select("id", F.col("id").cast("string").alias("key"))
+    with measured(spark) as work:
+        level = BloomFilter(seed=0, hashes=4, size=100_001).holding(keys.where(F.col("id") < count))
+    assert len(level.bits) == 800_008 and work["shuffleWriteRecords"] <= len(level.bits) // CHUNK_BYTES + 1
+    assert keys.where(level.passes(F.col("key")) != (F.col("id") < count)).count() == 0
+
+
 def test_odd_rules_and_clashing_columns(spark):
     rules = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "allow"), ("a.test", "/x", "allow")]
     urls = ["x://a.test", "x://a.test/xy", "x://b.test/"]
