@@ -2,7 +2,8 @@
 
 The inverted index is divided by document into *shards* of a bounded size, so building it needs no shuffle and a
 word that most documents have is no hot key. A search sends each shard the lists of the query terms alone. The shard
-finds its best documents by Block-Max MaxScore, and Spark merges those of all shards.
+finds its best documents by Block-Max MaxScore, and Spark merges those of all shards. If the queries outgrow a
+broadcast, the joins that pick those lists are salted, since a common term has a list in every shard.
 """
 
 from __future__ import annotations
@@ -105,7 +106,8 @@ class LexicalIndex:
         key_type = texts.dtypes[0][1]
         asked = settle(map_blocks(texts, _terms, f"query {key_type}, term binary").distinct(), terms=F.count("*"))
         batches = max(ceil(asked.measured["terms"] / BATCH_TERMS), 1)
-        lists = settle(self._shards.join(asked.rows.select("term").distinct(), "term", "left_semi")).rows
+        all_lists = self._shards.where(F.isnotnull("term")).drop("doc_ids", "sizes")
+        lists = settle(skew_join(all_lists, asked.rows.select("term").distinct(), "term", "left_semi")).rows
         weights = lists.groupBy("term").agg(self.scoring.weight(F.sum("holders")).alias("weight"))
         every_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch")
         shards = self._shards.where(F.isnull("term")).select("shard", every_batch, "doc_ids", "sizes")
@@ -116,7 +118,7 @@ class LexicalIndex:
             askers = terms_with_floors.groupBy(F.pmod(F.hash("query"), F.lit(batches)).alias("batch"), "term").agg(
                 F.collect_list(F.struct("query", "floor")).alias("askers")
             )
-            wanted = lists.where(chosen).join(settle(askers.join(weights, "term")).rows, "term")
+            wanted = skew_join(lists.where(chosen), settle(askers.join(weights, "term")).rows, "term")
             work = wanted.unionByName(shards.where(chosen), allowMissingColumns=True)
             spread = work.repartition(shuffle_partitions(work.sparkSession), "shard", "batch").groupBy("shard", "batch")
             return spread.applyInArrow(lambda shard: pa.table(_search_shard(shard, bm25, k), types), schema)

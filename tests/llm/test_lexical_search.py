@@ -14,6 +14,7 @@ from keyflow.llm.jobs import benchmark_search
 from keyflow.llm.lexical_search import Bm25, LexicalIndex
 from keyflow.llm.max_score import best_documents
 from keyflow.llm.postings import MOST_DOCUMENTS, PostingLists, compress
+from keyflow.operators import skew
 from tests.llm.corpora import ODD_TEXTS, frame, laid_out, numbered, prose, terms
 from tests.support import assert_rows
 
@@ -85,6 +86,22 @@ def test_rankings_equal_brute_force(spark, monkeypatch, tmp_path, k, scoring):
     assert_rows(found, rankings(documents, queries, k, **scoring))
 
 
+def test_a_term_of_every_shard_is_salted_if_the_queries_are_not_broadcast(spark, as_if_large, monkeypatch):
+    random, find, hot = Random(5), skew.hot_keys, []
+
+    def noting(rows, key):
+        hot.append((key, find(rows, key)))
+        return hot[-1][1]
+
+    monkeypatch.setattr(skew, "hot_keys", noting)
+    monkeypatch.setattr(lexical_search, "PILOT_SHARE", 2)
+    documents = numbered(random, [" ".join(["the", *prose(random, 30)]) for _ in range(300)])
+    queries = [(number, " ".join(["the", *prose(random, 3)])) for number in range(20)]
+    found = LexicalIndex.build(frame(spark, documents), shard_bytes=3_000).search(frame(spark, queries, QUERIES))
+    assert_rows(found, rankings(documents, queries))
+    assert [bool(its) for key, its in hot if key == ["term"]] == [True] * 3
+
+
 def test_more_short_documents_than_a_shard_can_number_and_clashing_columns(spark):
     documents = spark.range(70_000, numPartitions=1).selectExpr("-id AS doc_id", "'a' || id % 2 AS text", "0 AS shard")
     queries = frame(spark, [("q", "A1", "x", "y")], "name string, text string, query string, score string")
