@@ -56,7 +56,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) >> 3
         skipped, word = ranges(1, further) << 3, np.repeat(long, further)
-        rest = self.read(self.starts[word] + skipped, lengths[word] - skipped) + skipped.view(np.uint64) * GOLDEN
+        # A part is scrambled before its place is added, or two parts could swap places by differing in their bytes.
+        rest = mix(self.read(self.starts[word] + skipped, lengths[word] - skipped)) + skipped.view(np.uint64) * GOLDEN
         sums[long] += list_sums(mix(rest), offsets_of(further))
         return mix(sums)
 
