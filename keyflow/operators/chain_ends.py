@@ -5,6 +5,9 @@ As in ``chains``, each pass appends to every walk the walk of its tip. But a wal
 
 If two consecutive stretches have the same lowest key, the walk has gone round a cycle. Once that is known of all
 walks that have not ended, their tips are exactly the keys on cycles, since all have taken the same number of hops.
+
+Up to 64 *versions* of a graph are walked together, one bit for each. A walk stands for all versions in which it takes
+the same edges, and splits only where they differ.
 """
 
 from __future__ import annotations
@@ -14,44 +17,53 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.chains import APPENDS_PER_BROADCAST, FINAL, append_onward
 from keyflow.operators.keys import KEY
+from keyflow.operators.membership import narrowed
 from keyflow.operators.skew import skew_join, text_bytes
 from keyflow.sources.scratch import Saved, materialize, read_together, save
 
+VERSIONS = "_versions"
+
 
 def chain_ends(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The final key, ``depth`` and ``status`` that ``resolve_chains`` gives each key that has an edge.
 
     ``attach_resolution`` supplies those of all other keys.
+
+    ``edges`` may have a column ``VERSIONS``, with a bit for each version of the graph in which the row holds, and the
+    result then has it too. The rows of a key must share out all versions in use; ``dst`` is null where it has no edge.
     """
+    versions = [VERSIONS] if VERSIONS in edges.columns else []
 
-    def described(walks: DataFrame, status: str) -> DataFrame:
-        ends = walks.select(*scope, "src", "tip", F.col("hops").cast("int"), F.lit(status))
-        return ends.toDF(*scope, KEY, FINAL, "depth", "status")
+    def described(passes: Sequence[Saved], status: str) -> DataFrame:
+        named = F.when(F.col("hops") == 0, "no_rule").otherwise(status)
+        ends = read_together(passes).where(~F.col("open"))
+        ends = ends.select(*scope, "src", "tip", F.col("hops").cast("int"), named, *versions)
+        return ends.toDF(*scope, KEY, FINAL, "depth", "status", *versions)
 
-    passes = _walk(edges, scope)
-    resolved = described(read_together(passes).where(~F.col("open")), "resolved")
-    if not passes[-1].measured["open"]:
-        return resolved
+    passes = _walk(_first_walks(edges, scope), scope)
+    if not (count := passes[-1].measured["open"]):
+        return described(passes, "resolved")
 
-    # With the edges of the cycles taken out, a chain ends where it enters one. From there it goes round once.
-    node, cycles = [*scope, "src"], materialize(_keys_on_cycles(passes[-1].rows, scope))
-    leading_in = passes[-1].rows.where("open").join(cycles, node, "left_anti")
-    approaches = passes[0].rows.join(leading_in, node, "left_semi").withColumnRenamed("tip", "dst")
-    entries = read_together(_walk(approaches, scope)).where(~F.col("open")).select(*node, "tip", "hops")
-    lengths = cycles.select(*scope, F.col("src").alias("tip"), "cycle_length")
-    entering = skew_join(entries, lengths, [*scope, "tip"]).select(*node, "tip", F.col("hops") + F.col("cycle_length"))
-    circular = entering.union(cycles.select(*node, "src", "cycle_length")).toDF(*entries.columns)
-    return resolved.union(described(circular, "cycle"))
+    # A key on a cycle goes round once and ends at itself. All other endless chains are walked again, up to such a key.
+    node, endless = [*scope, "src"], passes[-1].rows.where("open")
+    cycles = materialize(_keys_on_cycles(endless, scope))
+    rounds = cycles.select(*node, *_walk_columns(F.lit(None), F.col("cycle_length")), VERSIONS)
+    beside = _versions_per_key(endless, node, "_endless").join(_versions_per_key(cycles, node, "_round"), node, "left")
+    leading_in = beside.selectExpr(*node, "_endless & ~coalesce(_round, 0) AS _other")
+    first = narrowed(passes[0].rows, endless.select(*node), count, passes[-1].measured["size"])
+    approaches = _in_both(first.join(leading_in, node))
+    return described(passes, "resolved").union(described(_walk(approaches.unionByName(rounds), scope), "cycle"))
 
 
 def find_cycles(edges: DataFrame) -> DataFrame:
     """Each key on a cycle, with the cycle's smallest key, its length, and the hops from that key to this one."""
-    return _keys_on_cycles(_walk(edges, ())[-1].rows, ()).withColumnRenamed("src", "node")
+    endless = _walk(_first_walks(edges, ()), ())[-1].rows.where("open")
+    return _keys_on_cycles(endless, ()).drop(VERSIONS).withColumnRenamed("src", "node")
 
 
 def circular_edges(edges: DataFrame, part: str | None = None) -> DataFrame:
@@ -75,46 +87,72 @@ def circular_edges(edges: DataFrame, part: str | None = None) -> DataFrame:
     return edges.groupBy(part).applyInArrow(search, edges.withColumn("cycle_id", F.col("src")).schema)
 
 
-def _keys_on_cycles(last_pass: DataFrame, scope: Sequence[str]) -> DataFrame:
-    endless = last_pass.where("open")
-    lengths = endless.where("src = lowest").select(*scope, "lowest", F.col("lowest_at").alias("length"))
-    tips = endless.select(*scope, F.col("tip").alias("src")).distinct()
-    return (
-        skew_join(endless, lengths, [*scope, "lowest"])
-        .join(tips, [*scope, "src"], "left_semi")
-        .select(
-            *scope,
-            "src",
-            F.col("lowest").alias("cycle_id"),
-            F.col("length").cast("int").alias("cycle_length"),
-            (F.col("length") - F.col("lowest_at")).cast("int").alias("place"),
-        )
+def _keys_on_cycles(endless: DataFrame, scope: Sequence[str]) -> DataFrame:
+    lengths = endless.where("src = lowest").selectExpr(*scope, "lowest", "lowest_at AS length", f"{VERSIONS} AS _other")
+    tips = _versions_per_key(endless.withColumn("src", F.col("tip")), [*scope, "src"], "_other")
+    measured = _in_both(skew_join(endless, lengths, [*scope, "lowest"]))
+    return _in_both(measured.join(tips, [*scope, "src"])).select(
+        *scope,
+        "src",
+        F.col("lowest").alias("cycle_id"),
+        F.col("length").cast("int").alias("cycle_length"),
+        (F.col("length") - F.col("lowest_at")).cast("int").alias("place"),
+        VERSIONS,
     )
 
 
-def _walk(edges: DataFrame, scope: Sequence[str]) -> list[Saved]:
+def _versions_per_key(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.bit_or(VERSIONS).alias(name))
+
+
+def _in_both(joined: DataFrame) -> DataFrame:
+    """The ``joined`` rows for those of their versions that are also among the ``_other`` ones."""
+    return joined.withColumn(VERSIONS, F.expr(f"{VERSIONS} & _other")).where(f"{VERSIONS} != 0").drop("_other")
+
+
+def _first_walks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    versions = F.col(VERSIONS) if VERSIONS in edges.columns else F.lit(1).cast("bigint")
+    return edges.select(*scope, "src", *_walk_columns(F.col("dst"), F.isnotnull("dst")), versions.alias(VERSIONS))
+
+
+def _walk_columns(dst: Column, hops: Column) -> list[Column]:
+    """A walk that has gone on to ``dst`` or, if that is null, ends at its own source after ``hops``."""
+    return [
+        F.coalesce(dst, "src").alias("tip"),
+        hops.cast("bigint").alias("hops"),
+        dst.alias("lowest"),
+        F.lit(1).cast("bigint").alias("lowest_at"),
+        dst.isNotNull().alias("open"),
+        F.lit(False).alias("circular"),
+    ]
+
+
+def _walk(first: DataFrame, scope: Sequence[str]) -> list[Saved]:
     """The passes. A walk that ends is in one of them as no longer ``open``; those open in the last are circular."""
     ahead, hops = F.col("ahead"), F.col("hops")
     is_lower, is_same = ahead["lowest"] < F.col("lowest"), ahead["lowest"] == F.col("lowest")
     longer = [
         F.coalesce(ahead["tip"], "tip").alias("tip"),
-        (hops + F.coalesce(ahead["hops"], F.lit(0))).alias("hops"),
+        (hops + F.coalesce(F.when(F.col("open"), ahead["hops"]), F.lit(0))).alias("hops"),
         F.least("lowest", ahead["lowest"]).alias("lowest"),
         F.when(is_lower, hops + ahead["lowest_at"]).otherwise(F.col("lowest_at")).alias("lowest_at"),
         ahead["open"].eqNullSafe(True).alias("open"),
         (F.col("circular") | ahead["circular"] | is_same).eqNullSafe(True).alias("circular"),
+        F.col(VERSIONS).bitwiseAND(F.coalesce(ahead[VERSIONS], F.lit(-1))).alias(VERSIONS),
     ]
-    first = ("dst AS tip", "1L AS hops", "dst AS lowest", "1L AS lowest_at", "true AS open", "false AS circular")
-    passes = [_save_walks(edges.selectExpr(*scope, "src", *first))]
-    state = F.struct(*passes[0].rows.drop(*scope, "src").columns)
+    passes = [_save_walks(first)]
+    state, exists = F.struct(*first.drop(*scope, "src").columns), F.col(VERSIONS) != 0
     while passes[-1].measured["undecided"]:
         walks = passes[-1].rows.where("open")
-        current = read_together(passes).where(~F.col("open")).union(walks)
+        current = read_together(passes).where(~F.col("open")).unionByName(walks)
         onward = current.select(*scope, F.col("src").alias("tip"), state.alias("ahead"))
-        passes.append(_save_walks(append_onward(walks, onward, longer, passes, APPENDS_PER_BROADCAST, scope)[0]))
+        walks, _ = append_onward(walks, onward, longer, passes, APPENDS_PER_BROADCAST, scope, exists)
+        passes.append(_save_walks(walks))
     return passes
 
 
 def _save_walks(walks: DataFrame) -> Saved:
     size, undecided = text_bytes("src", "tip", "lowest"), F.col("open") & ~F.col("circular")
-    return save(walks, open=F.count_if("open"), undecided=F.count_if(undecided), size=F.sum(size), largest=F.max(size))
+    # A tip may bring one walk for each version.
+    largest = F.max(size) * F.bit_count(F.bit_or(VERSIONS))
+    return save(walks, open=F.count_if("open"), undecided=F.count_if(undecided), size=F.sum(size), largest=largest)

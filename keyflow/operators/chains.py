@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import paths
 from keyflow.functions.text import first_that_fits
 from keyflow.operators.keys import KEY
-from keyflow.operators.skew import FIELD_OVERHEAD_BYTES, HotKeys, fits_broadcast, salted_join, skew_join
+from keyflow.operators.skew import HotKeys, array_bytes, fits_broadcast, salted_join, skew_join
 from keyflow.sources.scratch import Saved, read_together, save
 
 FINAL = "final_depot_sku_flip"
@@ -61,7 +61,7 @@ def extend_walks(
 
 
 def _save_walks(walks: DataFrame) -> Saved:
-    size = F.octet_length(F.array_join("path", "")).cast("bigint") + F.size("path") * FIELD_OVERHEAD_BYTES
+    size = array_bytes("path")
     return save(walks, open=F.count("tip"), size=F.sum(size), largest=F.max(size))
 
 
@@ -88,11 +88,12 @@ def append_onward(
     passes: Sequence[Saved],
     appends: int,
     scope: Sequence[str],
+    keep: Column | None = None,
 ) -> tuple[DataFrame, int]:
     """One pass: join the open ``walks`` to ``onward`` by ``tip`` and select the ``longer`` walks.
 
     That is done ``appends`` times if the ``passes`` so far were measured to fit a broadcast, otherwise once.
-    Returns the walks and that number.
+    Returns the walks, or those for which ``keep`` holds, and that number.
     """
     spark, key = walks.sparkSession, [*scope, "tip"]
     small = fits_broadcast(spark, sum(done.measured["size"] for done in passes))
@@ -105,6 +106,8 @@ def append_onward(
     for _ in range(appended):
         joined = walks.join(F.broadcast(onward), key, "left") if small else salted_join(walks, onward, key, "left")
         walks = joined.select(*scope, "src", *longer)
+        if keep is not None:
+            walks = walks.where(keep)
     return walks, appended
 
 

@@ -3,7 +3,7 @@
 Spelling such rules out multiplies the domains: dozens of edges for every priced key, nearly all of which
 no chain reaches. So the keys ask instead. The start keys are matched against the rules, then the new keys
 that they lead to, and so on. Chains mostly run through start keys, so the later passes are small, and
-each of them takes many hops at once: in a loop if the rules fit a broadcast, otherwise as a chain of joins.
+each of them takes many hops at once: in a loop if the rules fit a broadcast, otherwise by one join for each.
 If the start keys are few too, the first pass is such a loop already, and is usually the only one.
 """
 
@@ -23,22 +23,26 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.literals import constant
-from keyflow.operators.buckets import BUCKET, Buckets
-from keyflow.operators.edges import exact_candidates
+from keyflow.functions.months import MONTHS_PER_PERIOD, month_number
+from keyflow.operators.edges import edge_columns, exact_candidates
 from keyflow.operators.keys import KEY, segment_domains
-from keyflow.operators.matching import CONDITIONS, MASK, RuleIndex, mask_of
+from keyflow.operators.matching import MASK, RuleIndex, mask_of
+from keyflow.operators.membership import narrowed
 from keyflow.operators.rule_lookup import HOPS_IN_TASK, RuleLookup
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, wildcard_count
-from keyflow.operators.skew import expansion_partitions, fits_broadcast, text_bytes, will_be_broadcast
-from keyflow.sources.scratch import Saved, materialize, read_together, save, side_by_side
+from keyflow.operators.skew import array_bytes, expansion_partitions, fits_broadcast, text_bytes, will_be_broadcast
+from keyflow.sources.scratch import Saved, read_together, save, side_by_side
 
 HOPS_PER_PASS = 8
 SHORTCUT_PASS = 4
+# To ask about the keys of more rules than fit a broadcast costs as much as many passes of a few keys.
+COSTLY_SHORTCUT_PASS = 16
 # Chains run through each other's start keys, so a first loop is cut short once it has met so many keys for each.
 FIRST_KEYS_PER_START = 8
 SMALL_PASS_LOOKUPS = 100_000
 LISTED_CODES = 1000
 LISTED_READINGS = 10_000
+PROBE_BYTES_PER_KEY_BYTE = 4
 UNDATED_AGE = 2**31 - 1
 
 
@@ -54,14 +58,14 @@ def domain_edges(
     rules: DataFrame,
     seeds: DataFrame,
     hops: int | None = None,
-    month: str | None = None,
+    period: str | None = None,
     keep: Sequence[str] = (),
     layout: KeyLayout = DEFAULT_LAYOUT,
     deadline: float = inf,
 ) -> DataFrame:
     """The edges that ``explore`` finds when the domains are those of ``prices``."""
     domains, normalized = segment_domains(prices, layout), normalize_rules(rules, layout)
-    return explore(domains, normalized, seeds, hops, month, keep, layout, deadline).edges
+    return explore(domains, normalized, seeds, hops, period, keep, layout, deadline).edges
 
 
 def explore(
@@ -69,7 +73,7 @@ def explore(
     rules: DataFrame,
     seeds: DataFrame,
     hops: int | None = None,
-    month: str | None = None,
+    period: str | None = None,
     keep: Sequence[str] = (),
     layout: KeyLayout = DEFAULT_LAYOUT,
     deadline: float = inf,
@@ -77,47 +81,44 @@ def explore(
 ) -> Exploration:
     """The edges that normalized ``rules`` put on the chains from ``seeds``, or at least on their first ``hops`` hops.
 
-    ``month`` names a column of ``seeds`` that holds first days of months. Each month then has its own
-    edges, from the rules that are undated or dated on or before that day. ``keep`` names columns of the
-    winning rule to show with each edge. After ``deadline`` on the monotonic clock no further pass starts; the
-    first hops are always found.
+    ``keep`` names columns of the winning rule to show with each edge. After ``deadline`` on the monotonic clock no
+    further pass starts; the first hops are always found.
+
+    ``period`` names a column of ``seeds`` that numbers periods of months. Each period then has its own edges, and
+    each edge a ``timeline``, latest entry first: the ``dst`` of its key ``since`` the month at some place in the
+    period, by the rules that are undated or dated on or before that month's first day. All these targets are explored.
 
     ``with_fallbacks`` adds to each edge the ``fallback``, if any, that its key would have without the winning rule,
     and explores from there too. ``keep`` must then tell all rules apart.
     """
-    scope = [month] if month else []
-    node, walker = [*scope, "src"], _Walker(domains, rules, month, keep, layout, with_fallbacks)
-    measures = {"keys": F.count("*"), "unasked": F.count_if(~F.col("asked"))}
-    later: list[Saved] = []
-    buckets = Buckets.sized_like(seeds, "src")
+    scope = [period] if period else []
+    node, walker = [*scope, "src"], _Walker(domains, rules, period, keep, layout, with_fallbacks)
+    unasked, key_size = ~F.col("asked"), text_bytes(*node)
+    measures = {"keys": F.count("*"), "unasked": F.count_if(unasked), "size": F.sum(F.when(unasked, key_size))}
     starts = seeds.select(*scope, F.col(KEY).alias("src")).where(F.isnotnull("src"))
-    to_the_end = not month and hops is None and deadline == inf
+    to_the_end = not period and hops is None and deadline == inf
     first_hops = HOPS_IN_TASK if to_the_end and will_be_broadcast(starts) and walker.lookup else 1
-    first = last = buckets.save(walker.visit(starts, first_hops, FIRST_KEYS_PER_START), **measures)
-
-    def found(part: Column) -> DataFrame:
-        rows = first.rows.where(part).drop(BUCKET)
-        return rows.unionByName(read_together(later)) if later else rows
+    passes = [save(walker.visit(starts, first_hops, inf, FIRST_KEYS_PER_START), **measures)]
 
     hops_left, long_passes = (hops or inf) - 1, 0
-    while last.measured["unasked"] and hops_left and monotonic() < deadline:
-        keys = last.rows.where(~F.col("asked")).select(*node)
-        # A join carries all keys of its pass, also those whose chain has ended, so a large pass stays short.
-        affordable = max(first.measured["keys"] // 4, SMALL_PASS_LOOKUPS) // last.measured["unasked"]
+    while (last := passes[-1]).measured["unasked"] and hops_left and monotonic() < deadline:
+        keys, size = last.rows.where(unasked).select(*node), last.measured["size"]
+        # Until its pass ends, a chain also runs on through keys that are known, so a large pass stays short.
+        affordable = max(passes[0].measured["keys"] // 4, SMALL_PASS_LOOKUPS) // last.measured["unasked"]
         stride = min(HOPS_IN_TASK if walker.lookup else max(1, min(affordable, HOPS_PER_PASS)), hops_left)
         if stride >= HOPS_PER_PASS:
             long_passes += 1
-            if long_passes == SHORTCUT_PASS and not month:
+            if long_passes == (SHORTCUT_PASS if walker.has_few_rules else COSTLY_SHORTCUT_PASS) and not period:
                 # A chain this long was probably written out key by key. Ask about all such keys at once.
-                keys, stride = keys.unionByName(exact_candidates(rules, layout).select("src")), 1
-        visited = walker.visit(keys, stride)
-        if buckets.count > 1:
-            visited = materialize(visited)
-        last = save(visited.join(found(buckets.holding(visited)).where("asked"), node, "left_anti"), **measures)
-        later.append(last)
+                keys, size, stride = keys.unionByName(exact_candidates(rules, layout).select("src")), inf, 1
+        visited, known = walker.visit(keys, stride, size), read_together(passes).where("asked").select(*node)
+        if not will_be_broadcast(known):
+            met = save(visited, count=F.count("*"), size=F.sum(key_size))
+            visited, known = met.rows, narrowed(known, met.rows.select(*node), **met.measured)
+        passes.append(save(visited.join(known, node, "left_anti"), **measures))
         hops_left -= stride
-    frontier = last.rows.where(~F.col("asked")).select(*scope, F.col("src").alias(KEY))
-    return Exploration(found(F.lit(True)).where("asked").drop("asked"), frontier)
+    frontier = last.rows.where(unasked).select(*scope, F.col("src").alias(KEY))
+    return Exploration(read_together(passes).where("asked").drop("asked"), frontier)
 
 
 class _Domains:
@@ -134,17 +135,16 @@ class _Domains:
 
         listed = self._listed = self._codes([name for name in measures if saved.measured[name][0] <= LISTED_CODES])
         self._joins, checks = [], []
-        for place, segment in enumerate(layout.segments):
-            code, name = _cut(place, "_widths"), f"_known_{segment.name}"
+        for segment in layout.segments:
+            code, name, named = F.col(segment.column), f"_known_{segment.name}", F.isnotnull(segment.condition)
             if segment.name in listed:
                 known = F.array_contains(constant(listed[segment.name], "array<string>"), code)
             else:
                 codes = saved.rows.where(F.col("segment") == segment.name).select(F.col("code").alias(name))
-                # Only a match of a rule with this wildcard asks about its code; the rest scatter by their start.
-                asks = F.isnotnull(CONDITIONS) & F.isnull(F.get("_named", place))
-                self._joins.append((codes, F.when(asks, code).otherwise(F.col("_start")) == F.col(name)))
+                # Only a match of a rule with this wildcard asks about its code; the rest scatter by their key.
+                self._joins.append((codes, F.when(named, F.concat(*layout.columns)).otherwise(code) == F.col(name)))
                 known = F.isnotnull(name)
-            checks.append(F.isnotnull(F.get("_named", place)) | known)
+            checks.append(named | known)
         self.cover_wildcards = reduce(and_, checks)
 
     def attach(self, matches: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def _listed_readings(index: RuleIndex, domains: _Domains) -> dict[int, list[dict
 
     Keys have no separators and codes can have the wrong width, so one key may split in several ways. A
     reading has a mask, the ``_starts`` and ``_widths`` of the segments, and in ``_named`` the same widths
-    with nulls for the wildcards. All readings of a key but the first are ``_extra``.
+    with nulls for the wildcards.
 
     They are listed in the plan by key length, unless codes have so many widths that the list would be long.
     """
@@ -182,15 +182,14 @@ def _listed_readings(index: RuleIndex, domains: _Domains) -> dict[int, list[dict
     by_length = defaultdict(list)
     for named, choices in options.items():
         for widths in product(*choices):
-            readings = by_length[sum(widths)]
             cuts = {"_starts": list(accumulate(widths, initial=1)), "_widths": widths, "_named": named}
-            readings.append({MASK: mask_of(named), "_extra": bool(readings), **cuts})
+            by_length[sum(widths)].append({MASK: mask_of(named), **cuts})
     return by_length
 
 
 def _looked_up_readings(by_length: dict[int, list[dict]]) -> Column:
     """The listed readings of the key in ``src``."""
-    fields = f"{MASK}: int, _extra: boolean, _starts: array<int>, _widths: array<int>, _named: array<int>"
+    fields = f"{MASK}: int, _starts: array<int>, _widths: array<int>, _named: array<int>"
     return constant(by_length, f"map<string, array<struct<{fields}>>>")[F.length("src").cast("string")]
 
 
@@ -215,54 +214,56 @@ def _worked_out_readings(index: RuleIndex, domains: _Domains) -> Column:
 
     places = F.sequence(F.lit(0), F.lit(len(domains.widths) - 1))
     splits = F.aggregate(places, constant(unsplit, f"array<struct<{fields}>>"), cut_segment)
-    whole = F.filter(splits, lambda split: F.element_at(split["_starts"], -1) == end)
-    return F.transform(whole, lambda split, number: split.withField("_extra", number > 0))
-
-
-def _cut(place: int, widths: str) -> Column:
-    return F.substr("src", F.get("_starts", place), F.get(widths, place))
+    return F.filter(splits, lambda split: F.element_at(split["_starts"], -1) == end)
 
 
 class _Walker:
-    """Follows the rules from any keys, priced or not.
-
-    A *trail* is one row: its ``_start``, the key ``src`` at which it stands (null after a dead end) and the
-    keys it has asked about. Trails stay partitioned by their start, so with broadcast rules a hop needs no
-    shuffle.
-    """
+    """Follows the rules from any keys, priced or not."""
 
     def __init__(
         self,
         domains: DataFrame,
         rules: DataFrame,
-        month: str | None,
+        period: str | None,
         keep: Sequence[str],
         layout: KeyLayout,
         with_fallbacks: bool,
     ):
-        in_force = F.isnotnull(CONDITIONS)
-        if month:
-            rules = rules.withColumn("_first_month", F.date_add(F.last_day(F.date_sub(RULE_DATE, 1)), 1))
-            in_force &= F.isnull("_first_month") | (F.col("_first_month") <= F.col(month))
+        if period:
+            rules = rules.withColumn("_first_month", month_number(F.date_sub(RULE_DATE, 1)) + 1)
         age = F.coalesce(-F.unix_date(RULE_DATE), F.lit(UNDATED_AGE))
-        best = contenders(rules, layout, ["_first_month"] if month else [], places=2 if with_fallbacks else 1)
+        best = contenders(rules, layout, ["_first_month"] if period else [], places=2 if with_fallbacks else 1)
         best = best.withColumns({"_age": age, "wildcards": wildcard_count(layout)})
         self._index, self._domains = side_by_side(
             rules.sparkSession, lambda: RuleIndex(best, layout), lambda: _Domains(domains, layout)
         )
-        self._scope, self._layout, self._with_fallbacks = [month] if month else [], layout, with_fallbacks
+        self._scope, self._layout, self._with_fallbacks = [period] if period else [], layout, with_fallbacks
+        self.has_few_rules = fits_broadcast(rules.sparkSession, self._index.size)
 
-        places, self._listed = range(len(layout.segments)), _listed_readings(self._index, self._domains)
+        self._listed = _listed_readings(self._index, self._domains)
         if self._listed is None:
-            self._readings = F.inline_outer(_worked_out_readings(self._index, self._domains))
+            self._readings, self._most_readings = _worked_out_readings(self._index, self._domains), inf
         else:
-            self._readings = F.inline_outer(_looked_up_readings(self._listed))
-        self._pattern = F.array(*[_cut(place, "_named") for place in places])
-        dst = F.concat(*[F.coalesce(layout.targets[place], _cut(place, "_widths")) for place in places])
+            self._readings = _looked_up_readings(self._listed)
+            self._most_readings = max(map(len, self._listed.values()), default=1)
+        self._segments = [
+            F.substr("src", F.get("_starts", place), F.get("_widths", place)).alias(name)
+            for place, name in enumerate(layout.columns)
+        ]
+
         self._shown = [RULE_DATE, "wildcards", *keep]
-        candidate = F.when(in_force & self._domains.cover_wildcards, F.struct("_age", dst.alias("dst"), *self._shown))
-        self._edge_columns = ["dst", *self._shown, *["fallback"] * with_fallbacks]
-        self._winner = _best_with_fallback(candidate, keep) if with_fallbacks else F.min(candidate)
+        self._edge_columns = ["dst", *self._shown, *["fallback"] * with_fallbacks, *["timeline"] * bool(period)]
+        since = F.greatest(F.col("_first_month") - F.col(period) * MONTHS_PER_PERIOD, F.lit(0)) if period else F.lit(0)
+        self._applies = self._domains.cover_wildcards & (since < MONTHS_PER_PERIOD)
+        self._src, dst, *_ = edge_columns(layout.columns, layout)
+        candidate = F.struct("_age", dst, *self._shown, *[since.alias("since")] * bool(period))
+        self._winner, self._targets = F.min(candidate), F.array("dst")
+        if period or with_fallbacks:
+            self._winner = _best_with_others(candidate, keep if with_fallbacks else (), bool(period))
+        if period:
+            self._targets = F.col("timeline.dst")
+        if with_fallbacks:
+            self._targets = F.array_compact(F.array_append(self._targets, F.col("fallback")))
 
     @cached_property
     def lookup(self) -> RuleLookup | None:
@@ -272,65 +273,65 @@ class _Walker:
             return None
         return RuleLookup(rules, self._shown, self._listed, self._domains.as_sets(), self._layout)
 
-    def visit(self, keys: DataFrame, hops: int, keys_per_start: int = HOPS_IN_TASK) -> DataFrame:
+    def visit(self, keys: DataFrame, hops: int, size: float, keys_per_start: int = HOPS_IN_TASK) -> DataFrame:
         """The edges of the keys that were ``asked`` within ``hops`` of ``keys``, and the keys that were only reached.
 
         Dead ends give no row: to ask about one again costs less than to look all of them up in every pass.
-        See ``RuleLookup.follow`` for ``keys_per_start``.
+        ``keys`` take at most ``size`` bytes. See ``RuleLookup.follow`` for ``keys_per_start``.
         """
-        if hops > 1 and self.lookup:
-            spread = keys.repartition(expansion_partitions(keys), "src").distinct()
-            visited = self.lookup.follow(spread, hops, self._with_fallbacks, keys_per_start)
-            edge = F.when(F.col("asked"), F.struct(*self._edge_columns))
-        else:
-            visited, edge = self._join_hops(keys, hops), F.col("edge")
+        if hops == 1 or not self.lookup:
+            return self._join_hops(keys, hops, size)
+        visited = self.lookup.follow(_spread(keys), hops, self._with_fallbacks, keys_per_start)
+        edge = F.when(F.col("asked"), F.struct(*self._edge_columns))
         return (
             visited.groupBy(*self._scope, "src")
             .agg(*[F.max(edge)[name].alias(name) for name in self._edge_columns], F.max("asked").alias("asked"))
             .where(F.isnotnull("dst") | ~F.col("asked"))
         )
 
-    def _join_hops(self, keys: DataFrame, hops: int) -> DataFrame:
-        trails = (
-            keys.withColumnRenamed("src", "_start")
-            .repartition(expansion_partitions(keys), "_start")
-            .groupBy("_start")
-            .agg(F.array().alias("_trail"), *[F.collect_set(month).alias(month) for month in self._scope])
-            .withColumn("src", F.col("_start"))
-        )
-        for hop in range(hops):
-            trails = self._hop(trails, first=hop == 0)
-
-        def reached(key: Column) -> Column:
-            return F.struct(key.alias("src"), F.lit(False).alias("asked"), F.lit(None).alias("edge"))
-
-        steps = F.concat("_trail", F.array(reached(F.col("src"))))
-        if self._with_fallbacks:
-            steps = F.concat(steps, F.transform("_trail.edge.fallback", reached))
-        return trails.select(*self._scope, F.inline(steps)).where(F.isnotnull("src"))
-
-    def _hop(self, trails: DataFrame, first: bool) -> DataFrame:
-        """One more hop. A key's months share their ``first`` lookup, and only then become separate trails."""
-        # Once a trail holds edges, one probe of its key stays even without a rule, so that it survives a dead end.
-        stays = F.lit(False) if first else ~F.col("_extra").eqNullSafe(True)
-        pairs = self._index.probe(trails.select("*", self._readings), self._pattern, stays)
-        pairs = self._domains.attach(pairs.where(F.isnotnull(CONDITIONS) | stays))
-        if first:
-            pairs = pairs.withColumns({month: F.explode(month) for month in self._scope})
-        step = F.struct("src", F.lit(True).alias("asked"), self._winner.alias("edge"))
-        return (
-            pairs.groupBy(*self._scope, "_start", "src")
-            .agg(self._winner["dst"].alias("dst"), F.concat(F.first("_trail"), F.array(step)).alias("_trail"))
-            .select(*self._scope, "_start", F.col("dst").alias("src"), "_trail")
-        )
-
-
-def _best_with_fallback(candidate: Column, rule: Sequence[str]) -> Column:
-    """An aggregate: the least ``candidate``, with the target of the least one from another ``rule``."""
+    def _join_hops(self, keys: DataFrame, hops: int, size: float) -> DataFrame:
+        """The edges of each hop are written at once, so that only their targets go on to the next."""
+        levels: list[Saved] = []
+        target_bytes, targets = F.sum(array_bytes(self._targets)), F.explode(self._targets).alias("src")
+        while size and len(levels) < hops:
+            levels.append(save(self._hop(keys, size), size=target_bytes))
+            keys, size = levels[-1].rows.select(*self._scope, targets), levels[-1].measured["size"]
+        edges = read_together(levels)
+        reached = keys.distinct().join(edges, keys.columns, "left_anti").withColumn("asked", F.lit(False))
+        asked = (edges.distinct() if len(levels) > 1 else edges).withColumn("asked", F.lit(True))
+        return asked.unionByName(reached, allowMissingColumns=True)
+
+    def _hop(self, keys: DataFrame, size: float) -> DataFrame:
+        """One row for each of the ``keys`` that has an edge. They may repeat, and take at most ``size`` bytes."""
+        size *= self._most_readings * PROBE_BYTES_PER_KEY_BYTE
+        if not fits_broadcast(keys.sparkSession, size):
+            keys = _spread(keys)
+        probes = keys.select("*", F.inline(self._readings)).select(*self._scope, MASK, *self._segments)
+        pairs = self._domains.attach(self._index.look_up(probes, size)).where(self._applies)
+        best = pairs.groupBy(*self._scope, self._src).agg(F.array(self._winner).alias("_edge"))
+        return best.select("*", F.inline("_edge")).select(*self._scope, "src", *self._edge_columns)
+
+
+def _spread(keys: DataFrame) -> DataFrame:
+    return keys.repartition(expansion_partitions(keys), "src").distinct()
+
+
+def _best_with_others(candidate: Column, rule: Sequence[str], with_timeline: bool) -> Column:
+    """An aggregate: the least ``candidate``, with what the others add.
+
+    If columns are named that tell a ``rule``, its ``fallback`` is the target of the least one from another rule.
+    Its ``timeline`` holds the least one for each value of ``since``, which never rises from one to the next.
+    """
 
     def best_of(ranked: Column) -> Column:
-        best = F.get(ranked, 0)
-        others = F.filter(ranked, lambda other: ~reduce(and_, [other[name].eqNullSafe(best[name]) for name in rule]))
-        return best.withField("fallback", F.get(others, 0)["dst"])
-
-    return F.transform(F.array(F.sort_array(F.collect_list(candidate))), best_of)[0]
+        edge = best = F.get(ranked, 0)
+        if rule:
+            others = F.filter(ranked, lambda one: ~reduce(and_, [one[name].eqNullSafe(best[name]) for name in rule]))
+            edge = edge.withField("fallback", F.get(others, 0)["dst"])
+        if with_timeline:
+            winners = F.filter(ranked, lambda one, place: ~one["since"].eqNullSafe(F.get(ranked, place - 1)["since"]))
+            entries = F.transform(winners, lambda one: F.struct(*[one[name].alias(name) for name in ("since", "dst")]))
+            edge = edge.withField("timeline", entries)
+        return edge
+
+    return F.transform(F.array(F.sort_array(F.collect_set(candidate))), best_of)[0]

@@ -9,10 +9,10 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions import paths
+from keyflow.functions import months, paths
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
 from keyflow.functions.text import first_that_fits
-from keyflow.operators.chain_ends import chain_ends
+from keyflow.operators.chain_ends import VERSIONS, chain_ends
 from keyflow.operators.chains import (
     FINAL,
     OnCycle,
@@ -100,12 +100,34 @@ def final_keys(pairs: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_L
 
 
 def resolve_by_month(prices: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The final key of each key for each month it was priced in, by the rules in force on its first day."""
-    month = "month_start"
-    priced = materialize(prices.select("depot", "sku", F.trunc("price_date", "month").alias(month)).distinct())
-    seeds = keyed_rows(priced.dropna(subset=[month])).select(KEY, month)
-    edges = domain_edges(priced, rules, seeds, month=month, layout=layout)
-    return attach_resolution(seeds.distinct(), chain_ends(edges, [month]), hot=NO_HOT_KEYS, scope=[month])
+    """The final key of each key for each month it was priced in, by the rules in force on its first day.
+
+    The months of a period are versions of one graph, so a chain is followed once for all months in which it is the
+    same. They become rows of their own only in the result.
+    """
+    period, place = "_period", F.col("_place")
+    per_period = prices.groupBy("depot", "sku", months.period_of("price_date").alias(period))
+    priced = materialize(per_period.agg(F.bit_or(months.month_bit("price_date")).alias("_months")))
+    seeds, all_months = keyed_rows(priced.dropna(subset=[period])), F.bit_or("_months").alias("_months")
+    edges = domain_edges(priced, rules, seeds, period=period, layout=layout)
+    in_use = materialize(seeds.groupBy(period).agg(all_months))
+    ends = chain_ends(_edges_by_months(skew_join(edges, in_use, period), period), [period])
+    resolved = attach_resolution(seeds.groupBy(KEY, period).agg(all_months), ends, hot=NO_HOT_KEYS, scope=[period])
+    return (
+        resolved.withColumn("_months", F.col("_months").bitwiseAND(F.coalesce(VERSIONS, "_months")))
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(months.MONTHS_PER_PERIOD - 1))))
+        .where(F.getbit("_months", place) == 1)
+        .select(KEY, months.first_day(F.col(period), place).alias("month_start"), FINAL, "depth", "status")
+    )
+
+
+def _edges_by_months(edges: DataFrame, period: str) -> DataFrame:
+    """Each target of a ``timeline`` with those of the ``_months`` in which it holds; null before the earliest."""
+    no_rule = F.struct(F.lit(0).alias("since"), F.lit(None).cast("string").alias("dst"))
+    entries = edges.select("*", F.posexplode(F.array_append("timeline", no_rule)).alias("_place", "_entry"))
+    superseded = F.coalesce(months.months_from(F.get("timeline", F.col("_place") - 1)["since"]), F.lit(0))
+    held = months.months_from(F.col("_entry.since")).bitwiseAND(F.bitwise_not(superseded)).bitwiseAND(F.col("_months"))
+    return entries.select(period, "src", "_entry.dst", held.alias(VERSIONS)).where(F.col(VERSIONS) != 0)
 
 
 def compare_wildcard_modes(prices: DataFrame, rules: DataFrame, layout: KeyLayout = DEFAULT_LAYOUT) -> DataFrame:

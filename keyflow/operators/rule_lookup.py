@@ -17,16 +17,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyflow.functions.layout import KeyLayout
+from keyflow.functions.months import MONTHS_PER_PERIOD
 
 HOPS_IN_TASK = 256
 STARTS_AT_ONCE = 2048
+TIMELINE_TYPE = "array<struct<since: int, dst: string>>"
 
 
 class RuleLookup:
     """``rules`` by their conditions. They have an ``_age``, and their columns ``shown`` break ties and describe edges.
 
     ``readings`` lists by key length the ways to split a key; ``domains`` holds the codes of each segment. A rule with
-    a ``_first_month`` is in force from then on.
+    a ``_first_month`` is in force from the month of that number on.
     """
 
     def __init__(
@@ -56,23 +58,31 @@ class RuleLookup:
         self._shown = rules.select(*shown).schema
 
     def follow(self, keys: DataFrame, hops: int, with_fallbacks: bool, keys_per_start: int) -> DataFrame:
-        """The keys within ``hops`` of ``keys`` (an optional month, then ``src``), once for each task that meets them.
+        """The keys within ``hops`` of ``keys`` (an optional period, then ``src``), once for each task that meets them.
 
         Each has its ``dst``, the ``fallback`` that the best other rule gives it, and whether it was ``asked``. A loop
         that has met more than ``keys_per_start`` keys for each of ``STARTS_AT_ONCE`` leaves the latest ones unasked.
+        With a period, each key also has the ``timeline`` of its targets in that period.
         """
         shared, starts_at_once, most_keys = self._shared, STARTS_AT_ONCE, STARTS_AT_ONCE * keys_per_start
-        found = StructType.fromDDL("dst string, fallback string, asked boolean")
+        found = StructType.fromDDL(f"dst string, fallback string, timeline {TIMELINE_TYPE}, asked boolean")
         schema = StructType([*keys.schema, *found, *self._shown])
         types = to_arrow_schema(schema)
 
-        def candidates(by_length, key, month=None):
+        def candidates(by_length, key, period=None):
             for conditions, rules, wildcards, cuts in by_length.get(len(key), ()):
                 if (fitting := rules.get(conditions(key))) and all(key[cut] in codes for cut, codes in wildcards):
                     for age, number, first_month, targets in fitting:
-                        if first_month is None or first_month <= month:
+                        since = 0 if first_month is None else max(first_month - period * MONTHS_PER_PERIOD, 0)
+                        if since < MONTHS_PER_PERIOD:
                             parts = [key[cut] if target is None else target for cut, target in zip(cuts, targets)]
-                            yield age, "".join(parts), number
+                            yield age, "".join(parts), number, since
+
+        def timeline(ranked):
+            winners = {}
+            for _, dst, _, since in ranked:
+                winners.setdefault(since, dst)
+            return [*winners.items()]
 
         def spread(level, by_length):
             seen = set(level)
@@ -80,15 +90,17 @@ class RuleLookup:
                 reached = set()
                 for *scope, key in level:
                     if ranked := sorted(candidates(by_length, key, *scope)):
-                        _, dst, rule = ranked[0]
-                        fallback = next((dst for _, dst, other in ranked if with_fallbacks and other != rule), None)
+                        _, dst, rule, _ = ranked[0]
+                        fallback = next((to for _, to, other, _ in ranked if with_fallbacks and other != rule), None)
                         reached.update((*scope, target) for target in (dst, fallback) if target is not None)
-                        yield *scope, key, dst, fallback, True, rule
+                        if changes := timeline(ranked) if scope else None:
+                            reached.update((*scope, target) for _, target in changes)
+                        yield *scope, key, dst, fallback, changes, True, rule
                 level = reached - seen
                 seen |= level
                 if not level or len(seen) > most_keys:
                     break
-            yield from ((*node, None, None, False, None) for node in level)
+            yield from ((*node, None, None, None, False, None) for node in level)
 
         def visit(batches):
             by_length, details = shared.value
