@@ -25,6 +25,7 @@ from keyflow.operators.skew import HotKeys, array_bytes, fits_broadcast, salted_
 from keyflow.sources.scratch import Saved, read_together, save
 
 FINAL = "final_depot_sku_flip"
+MARKS = "marks"
 APPENDS_PER_BROADCAST = 5
 
 OnCycle = Literal["close", "before_repeat", "drop"]
@@ -40,9 +41,10 @@ def time_until(deadline: float) -> timedelta | None:
     return None if deadline == inf else timedelta(seconds=deadline - monotonic())
 
 
-def start_walks(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """A walk of one hop for each edge."""
-    return edges.select(*scope, "src", F.array("src", "dst").alias("path"), F.col("dst").alias("tip"))
+def start_walks(edges: DataFrame, scope: Sequence[str] = (), mark: Column | None = None) -> DataFrame:
+    """A walk of one hop for each edge. With a ``mark``, walks list in ``MARKS`` its value for each of their hops."""
+    marks = [] if mark is None else [F.array(mark).alias(MARKS)]
+    return edges.select(*scope, "src", F.array("src", "dst").alias("path"), F.col("dst").alias("tip"), *marks)
 
 
 def extend_walks(
@@ -72,12 +74,16 @@ def _current_walks(passes: Sequence[Saved]) -> DataFrame:
 
 def _append_walks_of_tips(passes: Sequence[Saved], appends: int, scope: Sequence[str]) -> tuple[DataFrame, int]:
     walks = passes[-1].rows.where(F.isnotnull("tip"))
-    onward = _current_walks(passes).select(
-        *scope, F.col("src").alias("tip"), paths.without_first("path").alias("_rest"), F.col("tip").alias("_tip")
-    )
+    brought = [paths.without_first("path").alias("_rest"), F.col("tip").alias("_tip")]
     longer = [F.concat("path", F.coalesce("_rest", F.array())).alias("path"), F.col("_tip").alias("tip")]
+    if marked := MARKS in walks.columns:
+        brought.append(F.col(MARKS).alias("_marks"))
+        longer.append(F.concat(MARKS, F.coalesce("_marks", F.array())).alias(MARKS))
+    onward = _current_walks(passes).select(*scope, F.col("src").alias("tip"), *brought)
     walks, appended = append_onward(walks, onward, longer, passes, appends, scope)
     walks = walks.withColumn("path", paths.cut_at_first_repeat(F.col("path")))
+    if marked:
+        walks = walks.withColumn(MARKS, F.slice(MARKS, 1, paths.hop_count("path")))
     return walks.withColumn("tip", F.when(~paths.ends_on_repeat("path"), F.col("tip"))), appended
 
 

@@ -6,6 +6,8 @@ fork's *detour* from there on. A detour in turn follows old chains from one fork
 
 Every key is a fork of one rule at most, so all detours together are one graph no larger than the first, and are
 walked by the same doubling. Nothing is resolved once per rule.
+
+Each hop of a chain that leaves a fork is marked with the fork's rule, so a chain tells its own forks without a join.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import paths
 from keyflow.functions.layout import DEFAULT_LAYOUT, KeyLayout
-from keyflow.operators.chains import extend_walks, start_walks
+from keyflow.operators.chains import MARKS, extend_walks, start_walks
 from keyflow.operators.domain_edges import explore
 from keyflow.operators.keys import KEY, keyed_rows, segment_domains
+from keyflow.operators.membership import narrowed
 from keyflow.operators.rules import normalize_rules
-from keyflow.operators.skew import skew_join
-from keyflow.sources.scratch import materialize
+from keyflow.operators.skew import skew_join, text_bytes
+from keyflow.sources.scratch import materialize, save
 
 IMPACT_COLUMNS = ("changed_keys", "changed_qty", "uncycled_keys", "newly_cycled_keys")
 
@@ -37,51 +40,49 @@ def withdrawal_impact(prices: DataFrame, rules: DataFrame, layout: KeyLayout = D
     domains = segment_domains(pairs, layout)
     edges = explore(domains, rules, keyed_rows(pairs), keep=["rule"], layout=layout, with_fallbacks=True).edges
 
-    chains = extend_walks(start_walks(edges)).drop("tip")
-    forks = edges.where(~F.equal_null("dst", "fallback")).select(F.col("src").alias("fork"), "rule", "fallback")
-    meetings = materialize(_first_forks(chains, forks))
-    detours = extend_walks(_detours_to_next_fork(forks, chains, meetings))
-    compared = _compare_ends(meetings.join(demand, "src"), chains, detours)
+    is_fork = ~F.equal_null("dst", "fallback")
+    chains = extend_walks(start_walks(edges, mark=F.when(is_fork, F.col("rule")))).drop("tip")
+    forks = edges.where(is_fork).select(F.col("src").alias("fork"), "rule", "fallback")
+    compared = _compare_ends(chains, demand, extend_walks(_detours_to_next_fork(forks, chains)))
 
     moves, was_circular, circular = F.col("final") != F.col("old_final"), F.col("was_circular"), F.col("circular")
     totals = compared.groupBy("rule").agg(
-        F.count_if(moves),
+        F.sum(F.when(moves, F.col("keys"))),
         F.sum(F.when(moves, F.col("qty"))),
-        F.count_if(was_circular & ~circular),
-        F.count_if(circular & ~was_circular),
+        F.sum(F.when(was_circular & ~circular, F.col("keys"))),
+        F.sum(F.when(circular & ~was_circular, F.col("keys"))),
     )
     return rules.join(totals.toDF("rule", *IMPACT_COLUMNS), "rule", "left").fillna(0, IMPACT_COLUMNS).drop("rule")
 
 
-def _first_forks(chains: DataFrame, forks: DataFrame) -> DataFrame:
-    """For each chain and each rule that it depends on, the first ``fork``, and how the chain ends today."""
-    steps = chains.select(
-        "src",
-        paths.last_key("path").alias("old_final"),
-        paths.ends_on_repeat("path").alias("was_circular"),
-        F.posexplode("path").alias("place", "fork"),
-    )
-    per_rule = skew_join(steps, forks, "fork").groupBy("src", "rule", "old_final", "was_circular")
-    return per_rule.agg(F.min_by("fork", "place").alias("fork"))
+def _first_forks(chains: DataFrame) -> DataFrame:
+    """For each chain and each ``rule`` that it depends on, the first ``fork``, and how the chain ends today."""
+    ended = chains.withColumns({"old_final": paths.last_key("path"), "was_circular": paths.ends_on_repeat("path")})
+    steps = ended.select("*", F.posexplode(MARKS).alias("place", "rule"))
+    firsts = steps.where(F.array_position(MARKS, F.col("rule")) == F.col("place") + 1)
+    return firsts.withColumn("fork", F.get("path", "place"))
 
 
-def _detours_to_next_fork(forks: DataFrame, chains: DataFrame, meetings: DataFrame) -> DataFrame:
+def _detours_to_next_fork(forks: DataFrame, chains: DataFrame) -> DataFrame:
     """A walk from each fork along the chain of its fallback, whose tip is the next fork of the same rule."""
-    onward = meetings.select(F.col("src").alias("fallback"), "rule", F.col("fork").alias("tip"))
-    tipped = materialize(skew_join(forks.dropna(subset=["fallback"]), onward, ["fallback", "rule"], "left"))
-    whole = F.coalesce("path", F.array("fallback"))
-    followed = F.coalesce(F.slice("path", 1, F.array_position("path", F.col("tip")).cast("int")), whole)
-    walks = skew_join(tipped, chains.withColumnRenamed("src", "fallback"), "fallback", "left").select(
-        F.col("fork").alias("src"), F.concat(F.array("fork"), followed).alias("path"), "tip"
+    diverted = forks.dropna(subset=["fallback"])
+    count, size = diverted.agg(F.count("*"), F.sum(text_bytes("fallback"))).first()
+    onward = narrowed(chains.withColumnRenamed("src", "fallback"), diverted.select("fallback"), count, size)
+    place = F.nullif(F.array_position(MARKS, F.col("rule")), F.lit(0)).cast("int")
+    followed = F.coalesce(F.slice("path", 1, place), "path", F.array("fallback"))
+    walks = skew_join(diverted, onward, "fallback", "left").select(
+        F.col("fork").alias("src"),
+        F.concat(F.array("fork"), followed).alias("path"),
+        F.element_at("path", place).alias("tip"),
     )
     return walks.union(forks.where(F.isnull("fallback")).select("fork", F.array("fork"), F.lit(None)))
 
 
-def _compare_ends(meetings: DataFrame, chains: DataFrame, detours: DataFrame) -> DataFrame:
-    """Add the ``final`` key of each chain without the rule, and whether it is then ``circular``.
+def _compare_ends(chains: DataFrame, demand: DataFrame, detours: DataFrame) -> DataFrame:
+    """How many priced ``keys``, with what ``qty``, end at which ``final`` key without a rule, ``circular`` or not.
 
     That is how the detour ends, unless it returns to its own fork. The chain may then have entered the new cycle
-    before the fork, and only in this case are the paths compared.
+    before the fork, and only in this case are the paths compared. All other chains are added up per fork first.
     """
     ends = detours.select(
         F.col("src").alias("fork"),
@@ -89,7 +90,11 @@ def _compare_ends(meetings: DataFrame, chains: DataFrame, detours: DataFrame) ->
         paths.ends_on_repeat("path").alias("circular"),
         F.when(paths.ends_on_repeat("path") & (paths.last_key("path") == F.col("src")), F.col("path")).alias("cycle"),
     )
-    plain = skew_join(meetings, materialize(ends.where(F.isnull("cycle")).drop("cycle")), "fork")
-    looping = skew_join(meetings, materialize(ends.dropna(subset=["cycle"])), "fork").join(chains, "src")
-    entered = looping.withColumn("final", F.array_intersect("path", "cycle")[0])
-    return plain.unionByName(entered.select(*plain.columns))
+    per_fork = _first_forks(chains.join(demand, "src")).groupBy("fork", "rule", "old_final", "was_circular")
+    passing = per_fork.agg(F.count("*").alias("keys"), F.sum("qty").alias("qty"))
+    plain = passing.join(ends.where(F.isnull("cycle")).drop("cycle"), "fork")
+
+    loops = save(ends.dropna(subset=["cycle"]), count=F.count("*"), size=F.sum(text_bytes("fork")))
+    looping = skew_join(narrowed(_first_forks(chains), loops.rows.select("fork"), **loops.measured), loops.rows, "fork")
+    entered = looping.withColumns({"final": F.array_intersect("path", "cycle")[0], "keys": F.lit(1)})
+    return plain.unionByName(entered.join(demand, "src").select(*plain.columns))

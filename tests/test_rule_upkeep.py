@@ -10,7 +10,7 @@ from keyflow.operators.withdrawals import withdrawal_impact
 from keyflow.plans.rules import flip_rules_compact
 from keyflow.sources.publish import Append, Publication
 from tests import odd_rows, one_by_one
-from tests.support import assert_rows, frame, tuples, write_tables
+from tests.support import assert_rows, frame, measured, tuples, write_tables
 
 OLD, NEW, NEWEST = date(2023, 1, 1), date(2024, 1, 1), date(2025, 1, 1)
 
@@ -66,6 +66,17 @@ def test_a_withdrawal_can_uncover_a_cycle_that_chains_enter_before_they_meet_the
     assert_rows(impacts, [(*one, *impact) for one, impact in zip([*rules, twin], expected)])
 
 
+def test_the_hops_of_long_chains_are_not_shuffled_one_by_one(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    products, depots = [f"{n:04}" for n in range(121)], ["D001", "D002", "D003"]
+    prices = [(depot, f"{product}0000001", None, None, 2) for depot in depots for product in products]
+    rules = [rule(product, successor, NEW) for product, successor in zip(products, products[1:])]
+    with measured(spark) as work:
+        impacts = withdrawal_impact(frame(spark, "price_data", prices), frame(spark, "flip_rules", rules))
+        assert_rows(impacts, [(*one, 3 * n, 6 * n, 0, 0) for n, one in enumerate(rules, 1)])
+    assert work["shuffleWriteRecords"] < len(depots) * sum(range(len(products)))
+
+
 @pytest.mark.parametrize(("prices", "rules"), [([("D001", "00010000001")], []), ([], [rule("0001", "0002", None)])])
 def test_impacts_if_either_table_is_empty(spark, prices, rules):
     impacts = withdrawal_impact(frame(spark, "price_data", prices), frame(spark, "flip_rules", rules))
