@@ -62,7 +62,7 @@ def chain_ends(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def find_cycles(edges: DataFrame) -> DataFrame:
     """Each key on a cycle, with the cycle's smallest key, its length, and the hops from that key to this one."""
-    endless = _walk(_first_walks(edges, ()), ())[-1].rows.where("open")
+    endless = _walk(_first_walks(edges, ()), (), keep_ended=False)[-1].rows.where("open")
     return _keys_on_cycles(endless, ()).drop(VERSIONS).withColumnRenamed("src", "node")
 
 
@@ -73,7 +73,9 @@ def circular_edges(edges: DataFrame, part: str | None = None) -> DataFrame:
     All doublings then happen behind a single shuffle.
     """
     if part is None:
-        return edges.join(find_cycles(edges).select(F.col("node").alias("src"), "cycle_id"), "src")
+        keys = find_cycles(edges).select(F.col("node").alias("src"), "cycle_id")
+        cycles = save(keys, count=F.count("*"), size=F.sum(text_bytes("src")))
+        return narrowed(edges, cycles.rows.select("src"), **cycles.measured).join(cycles.rows, "src")
 
     def search(rows: pa.Table) -> pa.Table:
         rows, dead_end = rows.sort_by("src"), len(rows)
@@ -127,8 +129,11 @@ def _walk_columns(dst: Column, hops: Column) -> list[Column]:
     ]
 
 
-def _walk(first: DataFrame, scope: Sequence[str]) -> list[Saved]:
-    """The passes. A walk that ends is in one of them as no longer ``open``; those open in the last are circular."""
+def _walk(first: DataFrame, scope: Sequence[str], keep_ended: bool = True) -> list[Saved]:
+    """The passes. A walk that ends is in one of them as no longer ``open``; those open in the last are circular.
+
+    Circular walks only ever meet each other. Without ``keep_ended``, the others are dropped as soon as they end.
+    """
     ahead, hops = F.col("ahead"), F.col("hops")
     is_lower, is_same = ahead["lowest"] < F.col("lowest"), ahead["lowest"] == F.col("lowest")
     longer = [
@@ -144,10 +149,10 @@ def _walk(first: DataFrame, scope: Sequence[str]) -> list[Saved]:
     state, exists = F.struct(*first.drop(*scope, "src").columns), F.col(VERSIONS) != 0
     while passes[-1].measured["undecided"]:
         walks = passes[-1].rows.where("open")
-        current = read_together(passes).where(~F.col("open")).unionByName(walks)
+        current = read_together(passes).where(~F.col("open")).unionByName(walks) if keep_ended else walks
         onward = current.select(*scope, F.col("src").alias("tip"), state.alias("ahead"))
         walks, _ = append_onward(walks, onward, longer, passes, APPENDS_PER_BROADCAST, scope, exists)
-        passes.append(_save_walks(walks))
+        passes = [*passes, _save_walks(walks)] if keep_ended else [_save_walks(walks.where("open"))]
     return passes
 
 

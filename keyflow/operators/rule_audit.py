@@ -13,15 +13,28 @@ from keyflow.functions.text import first_that_fits
 from keyflow.operators.chain_ends import circular_edges
 from keyflow.operators.domain_edges import UNDATED_AGE, explore
 from keyflow.operators.edges import EDGE_COLUMNS, apply_rules, edge_columns, exact_candidates, latest_edges
-from keyflow.operators.families import find_families
+from keyflow.operators.families import LAST_LINKS, find_families
 from keyflow.operators.keys import KEY, keyed_rows, segment_domains
 from keyflow.operators.matching import RuleIndex
+from keyflow.operators.membership import filter_bytes, narrowed
 from keyflow.operators.relational import cap_per_key, count_copies, union_rows
 from keyflow.operators.resolution import priced_pairs
 from keyflow.operators.rules import RULE_DATE, contenders, normalize_rules, priced_combinations
-from keyflow.operators.skew import NO_HOT_KEYS, hot_key_rows, shuffle_partitions, skew_join, will_be_broadcast
+from keyflow.operators.skew import (
+    NO_HOT_KEYS,
+    fits_broadcast,
+    hot_key_rows,
+    hot_keys,
+    shuffle_partitions,
+    skew_join,
+    text_bytes,
+    will_be_broadcast,
+)
 from keyflow.sources.scratch import Saved, materialize, read_together, save
 
+# Loose ends are trimmed until a pass leaves more than this share of the links.
+TRIMMED_ENOUGH = 0.8
+
 
 def tie_conflicts(candidates: DataFrame) -> DataFrame:
     """The keys whose newest ``candidates`` disagree, with the target that wins the tie and the next one."""
@@ -100,10 +113,12 @@ class _Repair:
 
     def break_cycles(self, on_cycles: DataFrame) -> bool:
         """Choose a rule on each cycle of these ``circular_edges`` as the next step. Returns whether there was any."""
-        circular = save(on_cycles, keys=F.count("*"))
-        self._steps += (found := circular.measured["keys"] > 0)
+        rule_size = text_bytes(*[F.col("_rule")[name] for name in self._layout.codes])
+        circular = save(on_cycles, count=F.count("*"), size=F.sum(rule_size))
+        self._steps += (found := circular.measured["count"] > 0)
         if found or not self.choices:
-            choice = _one_rule_per_cycle(circular.rows, self._reach).withColumn("repair_step", F.lit(self._steps))
+            reach = narrowed(self._reach, circular.rows.select("_rule"), **circular.measured)
+            choice = _one_rule_per_cycle(circular.rows, reach).withColumn("repair_step", F.lit(self._steps))
             self.choices.append(save(choice.select("_rule", "cycles", "repair_step", "decided_keys")))
         return found
 
@@ -128,7 +143,8 @@ class _Repair:
             orphaned = self._of_rules_after(self._domain_up_to, union_rows(*self._explored))
             seeds = orphaned.select(F.col("src").alias(KEY))
         self._domain_up_to = self._steps
-        found = explore(self._domains, self._remaining(self._rules), seeds, keep=codes, layout=self._layout).edges
+        rules = self._remaining(self._rules).drop("_rule")
+        found = explore(self._domains, rules, seeds, keep=codes, layout=self._layout).edges
         self._explored.append(edges := found.withColumns({"_rule": F.struct(*codes), "rivals": F.lit(1)}))
         if len(self._explored) > 1 and will_be_broadcast(found):
             return circular_edges(edges.withColumn("part", F.lit(0)), "part")
@@ -140,17 +156,18 @@ class _Repair:
 
     @cached_property
     def _by_family(self) -> DataFrame:
-        """The candidates of the keys that could ever lie on a cycle: those that some candidate leads to.
+        """The candidates of the keys that could still come to lie on a cycle.
 
         Families are dealt into parts that fit a task. The ``part`` of one that is too large for that is null.
         """
-        links, spark = self._candidates.select("src", "dst"), self._candidates.sparkSession
-        entered = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        families, limit = save(find_families(entered), keys=F.count("*")), hot_key_rows(spark)
-        parts = max(ceil(families.measured["keys"] / limit), shuffle_partitions(spark))
+        links, spark = self._remaining(self._candidates).select("src", "dst"), self._candidates.sparkSession
+        families = save(find_families(_without_loose_ends(links)), count=F.count("*"), size=F.sum(text_bytes("node")))
+        limit = hot_key_rows(spark)
+        parts = max(ceil(families.measured["count"] / limit), shuffle_partitions(spark))
         part = F.when(F.col("family_size") <= limit, F.pmod(F.xxhash64("family_id"), F.lit(parts)))
         members = families.rows.select(F.col("node").alias("src"), "family_id", part.alias("part"))
-        return materialize(skew_join(self._candidates, members, "src"))
+        candidates = narrowed(self._candidates, members.select("src"), **families.measured)
+        return materialize(skew_join(candidates, members, "src"))
 
     def _of_rules_after(self, step: int, rows: DataFrame) -> DataFrame:
         withdrawn = read_together(self.choices).where(F.col("repair_step") > step)
@@ -160,6 +177,24 @@ class _Repair:
         return skew_join(rows, read_together(self.choices).select("_rule"), "_rule", "left_anti")
 
 
+def _without_loose_ends(links: DataFrame) -> DataFrame:
+    """At least the ``links`` that lie on a cycle. One that no link leads to, or that leads to none, does not."""
+    spark, measures = links.sparkSession, {"count": F.count("*"), "size": F.sum(text_bytes("src", "dst"))}
+    before = save(links, **measures)
+    while True:
+        inner = before.rows
+        for end, other in (("src", "dst"), ("dst", "src")):
+            keys = inner.select(F.col(other).alias(end))
+            if fits_broadcast(spark, filter_bytes(before.measured["count"])):
+                inner = narrowed(inner, keys, **before.measured)
+            else:
+                inner = skew_join(inner, keys.distinct(), end, "left_semi", hot_keys(before.rows, [end]))
+        after = save(inner, **measures)
+        if not LAST_LINKS < after.measured["count"] <= TRIMMED_ENOUGH * before.measured["count"]:
+            return after.rows
+        before = after
+
+
 def _with_rivals(candidates: DataFrame, *of_key: str) -> DataFrame:
     """The edges in force, each with the number of candidates for its key and the columns ``of_key``."""
     age = F.coalesce(-F.unix_date(RULE_DATE), F.lit(UNDATED_AGE)).alias("age")

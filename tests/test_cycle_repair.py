@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from keyflow.operators import chain_ends
+from keyflow.operators import chain_ends, rule_audit
 from keyflow.operators.chain_ends import circular_edges
 from keyflow.operators.rule_audit import propose_withdrawals
 from keyflow.operators.skew import HOT_KEY_SETTING
@@ -45,3 +45,14 @@ def test_later_steps_walk_only_large_families_by_joins(spark, configure, monkeyp
     first, second = [rule(1, 2, 2025), rule(11, 12, 2025)], [rule(1, 1, 2024), rule(11, 11, 2024)]
     assert_rows(proposal, [*[(*row, 1, 1, 0) for row in first], *[(*row, 1, 2, 0) for row in second]])
     assert walked == walked_by_joins
+
+
+def test_chains_that_only_lead_into_a_cycle_stay_out_of_its_family(spark, monkeypatch):
+    feeders = [rule(*pair, 2025) for n in range(100, 150) for pair in [(n + 100, n), (n, 1)]]
+    rules = [*feeders, rule(1, 2, 2025), rule(2, 1, 2025), rule(1, 1, 2024), rule(2, 2, 2024)]
+    linked, find = [], rule_audit.find_families
+    monkeypatch.setattr(rule_audit, "find_families", lambda links: linked.append(links.count()) or find(links))
+    monkeypatch.setattr(rule_audit, "LAST_LINKS", 10, raising=False)
+    proposal = propose_withdrawals(frame(spark, "price_data", []), frame(spark, "flip_rules", rules))
+    assert_rows(proposal, [(*rule(1, 2, 2025), 1, 1, 0), (*rule(1, 1, 2024), 1, 2, 0)])
+    assert linked == [3]
