@@ -64,6 +64,16 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def raised_totals(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """The totals of the final keys in ``added``, on top of their ``stored`` ones. Both have one row per key."""
+    earlier, before = stored.select(FINAL, F.struct(*stored.drop(FINAL).columns).alias("_before")), F.col("_before")
+    return added.join(earlier, FINAL, "left").select(
+        FINAL,
+        *[(F.col(name) + F.coalesce(before[name], F.lit(0))).alias(name) for name in ("price_rows", "total_qty")],
+        F.greatest("last_price_date", before["last_price_date"]).alias("last_price_date"),
+    )
+
+
 def demand_totals(prices: DataFrame, resolution: DataFrame) -> DataFrame:
     """Rows, planned units and the latest price date per final key. An unresolved key is its own final key."""
     by_key = keyed_rows(prices).groupBy(KEY).agg(

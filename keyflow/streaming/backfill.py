@@ -17,6 +17,7 @@ from keyflow.streaming.runner import StreamJob
 DEFAULT_BATCHES = 3
 MAX_BATCH_ROWS = 200_000_000
 PARTITION_ROWS = 500_000
+COMPARED_BORDERS = 16
 
 
 def backfill(
@@ -74,7 +75,12 @@ def _deliver(job: StreamJob, location: str, parts: int, no_rows: DataFrame) -> P
 
 
 def _borders_reached(order: Column, borders: list[float]) -> Column:
-    """How many of the ascending ``borders`` are at most ``order``, by binary search. Null reaches none."""
+    """How many of the ascending ``borders`` are at most ``order``. Null reaches none.
+
+    A few are compared one by one, which Spark compiles. More take a binary search, which it interprets.
+    """
+    if len(borders) <= COMPARED_BORDERS:
+        return F.coalesce(sum(((order >= float(border)).cast("int") for border in borders), F.lit(0)), F.lit(0))
     listed, steps = constant(borders, "array<double>"), [1 << bit for bit in range(len(borders).bit_length())][::-1]
 
     def onward(reached: Column, step: Column) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.layout import DEFAULT_LAYOUT
 from keyflow.operators.chains import FINAL, changed_only
-from keyflow.operators.demand import add_up_totals, demand_totals
+from keyflow.operators.demand import demand_totals, raised_totals
 from keyflow.operators.edges import EDGE_COLUMNS, apply_rules, latest_edges
 from keyflow.operators.keys import KEY, keyed_rows
 from keyflow.operators.rules import contenders, normalize_rules, priced_combinations
+from keyflow.operators.skew import will_be_broadcast
 from keyflow.sources.publish import Append, Publication, Upsert, in_key_order
 from keyflow.sources.scratch import materialize, save
 from keyflow.streaming.runner import Effect, StreamJob
@@ -52,9 +53,13 @@ class DemandStream(StreamJob):
             self.tables.commit({"mapping": in_key_order(changed_only(resolution).select(KEY, FINAL), KEY)})
 
     def apply(self, batch: DataFrame, tables: Publication) -> Effect:
-        totals = demand_totals(batch, tables.lookup("mapping", keyed_rows(batch).select(KEY)))
+        keys = keyed_rows(batch).select(KEY)
+        # To look up the keys of a large batch would shuffle the batch and the table once more than their join does.
+        few = will_be_broadcast(keys)
+        totals = demand_totals(batch, tables.lookup("mapping", keys) if few else tables.read("mapping"))
         if "totals" in tables:
-            added = materialize(totals)
-            totals = add_up_totals(tables.lookup("totals", added.select(FINAL)).unionByName(added))
+            added = materialize(totals) if few else totals
+            stored = tables.lookup("totals", added.select(FINAL)) if few else tables.read("totals")
+            totals = raised_totals(added, stored)
         keyless = batch.where(F.isnull("depot") | F.isnull("sku"))
         return Effect({"totals": Upsert(totals, [FINAL]), "keyless": Append(keyless)})

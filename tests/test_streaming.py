@@ -141,6 +141,21 @@ def test_a_tiny_batch_reads_only_part_of_a_large_state(spark):
     assert_rows(job.tables.read("totals").where("total_qty > 2"), [("F777", 2, 4, None)])
 
 
+def test_a_large_batch_is_joined_to_the_stored_tables_without_a_lookup(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    keys = spark.range(5000)
+    job = DemandStream(keys.selectExpr("concat('D', id) AS depot_sku", "concat('F', id) AS final_depot_sku_flip"))
+    day = "if(id % 2 = 0, date'2024-01-01', null) price_date"
+    prices = keys.selectExpr("'D' depot", "string(id) sku", day, "1.0 unit_price", "2 planned_qty")
+    job.commit_batch(prices.where("sku < 4000"), 0)
+    with measured(spark) as work:
+        job.commit_batch(prices.where("sku >= 1000").withColumn("price_date", F.lit(None).cast("date")), 1)
+    assert work["shuffleWriteRecords"] < 4 * 5000
+    totals = job.tables.read("totals").withColumn("last_price_date", F.year("last_price_date"))
+    rows = {n: (n < 4000) + (n >= 1000) for n in range(5000)}
+    assert_rows(totals, [(f"F{n}", rows[n], 2 * rows[n], None if n % 2 or n >= 4000 else 2024) for n in rows])
+
+
 def test_accounts_without_failures_are_forgotten(spark, deliver):
     job = LockoutStream(spark)
     deliver(job, [event(1, 0, "failure"), event(2, 70, "success")])
