@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from keyflow.functions import paths
 from keyflow.functions.text import first_that_fits
 from keyflow.operators.keys import KEY
+from keyflow.operators.membership import narrowed
 from keyflow.operators.skew import HotKeys, array_bytes, fits_broadcast, salted_join, skew_join
 from keyflow.sources.scratch import Saved, read_together, save
 
@@ -103,10 +104,13 @@ def append_onward(
     """
     spark, key = walks.sparkSession, [*scope, "tip"]
     small = fits_broadcast(spark, sum(done.measured["size"] for done in passes))
-    largest = max(done.measured["largest"] for done in passes)
-    if not small and fits_broadcast(spark, passes[-1].measured["open"] * largest):
+    largest, tips = max(done.measured["largest"] for done in passes), passes[-1].measured["open"]
+    if not small and fits_broadcast(spark, tips * largest):
         # An open walk that gets appended brings a tip that is among these tips too.
         onward, small = onward.join(F.broadcast(walks.select(*key)), key, "left_semi"), True
+    elif not small:
+        # With every pass, fewer walks start at a tip. The others stay out of the shuffle.
+        onward = narrowed(onward, walks.select(*key), tips, tips * largest)
 
     appended = appends if small else 1
     for _ in range(appended):

@@ -11,7 +11,7 @@ from keyflow.operators import chains, graph
 from keyflow.operators.chain_ends import chain_ends, find_cycles
 from keyflow.operators.families import find_families
 from tests import one_by_one
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, measured, tuples
 
 EDGES = "src string, dst string"
 
@@ -61,6 +61,17 @@ def test_chain_ends_equal_those_of_whole_paths(spark, as_if_large, configure, th
     assert_rows(chain_ends(frame(spark, EDGES, edges.items())), [(row[0], row[1], row[3], row[5]) for row in whole])
 
 
+def test_finished_walks_are_not_shuffled_again_in_every_pass(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    edges = {f"short{key}": "end" for key in range(10_000)}
+    for number in range(20):
+        edges |= line(f"long{number}-", 30)
+    with measured(spark) as work:
+        seeds, result = resolve(spark, edges)
+    assert_rows(result, [one_by_one.chain(seed, edges) for seed in seeds])
+    assert work["shuffleWriteRecords"] < 3 * len(edges)
+
+
 def test_a_chain_and_a_cycle_of_100_000_keys_need_no_paths(spark):
     keys = spark.range(100_000)
     chain = keys.selectExpr("concat('a', id) AS src", "concat('a', id + 1) AS dst")
