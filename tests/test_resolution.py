@@ -132,6 +132,16 @@ def test_a_membership_filter_keeps_hopeless_lookups_out_of_the_shuffle(spark, co
     assert shuffled["-1"] > 80_000 > 10 * shuffled["1k"]
 
 
+def test_few_keys_are_followed_without_shuffling_many_rules_again(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    others = [("D002", f"{n:04}", "0000", "001", "D003", None, None, None, DAY) for n in range(9000)]
+    prices, chain = [("D001", "00000000001")], succession(*[f"{number:04}" for number in range(12)])
+    with measured(spark) as work:
+        edges = edges_in_force(*tables(spark, prices, chain + others), "domain")
+    assert_rows(edges.select("src", "dst"), one_by_one.edges(prices, chain, "domain").items())
+    assert work["shuffleWriteRecords"] < 1.5 * len(others)
+
+
 def test_a_chain_of_hundreds_of_exact_rules_takes_few_passes(spark, monkeypatch, by_joins):
     passes, visit = [], domain_edges._Walker.visit
     monkeypatch.setattr(domain_edges, "HOPS_PER_PASS", 2)
