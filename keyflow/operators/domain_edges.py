@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from itertools import accumulate, product
-from math import inf, prod
+from math import ceil, inf, prod
 from operator import and_
 from time import monotonic
 from typing import NamedTuple
@@ -188,13 +188,22 @@ def _listed_readings(index: RuleIndex, domains: _Domains) -> dict[int, list[dict
 
 
 def _looked_up_readings(by_length: dict[int, list[dict]]) -> Column:
-    """The listed readings of the key in ``src``."""
-    fields = f"{MASK}: int, _starts: array<int>, _widths: array<int>, _named: array<int>"
-    return constant(by_length, f"map<string, array<struct<{fields}>>>")[F.length("src").cast("string")]
+    """The listed readings of the key in ``src``. Those that split it alike are one entry, with all their ``_masks``."""
+
+    def by_split(readings: list[dict]) -> list[dict]:
+        splits: dict[tuple, dict] = {}
+        for reading in readings:
+            cuts = {"_starts": reading["_starts"], "_widths": reading["_widths"], "_masks": []}
+            splits.setdefault(reading["_widths"], cuts)["_masks"].append(reading[MASK])
+        return list(splits.values())
+
+    listed = {length: by_split(readings) for length, readings in by_length.items()}
+    fields = "_masks: array<int>, _starts: array<int>, _widths: array<int>"
+    return constant(listed, f"map<string, array<struct<{fields}>>>")[F.length("src").cast("string")]
 
 
 def _worked_out_readings(index: RuleIndex, domains: _Domains) -> Column:
-    """The same readings, found for each key by extending partial splits one segment at a time."""
+    """The same readings, one entry each, found for each key by extending partial splits one segment at a time."""
     known, end = constant(domains.widths, "array<array<int>>"), F.length("src") + 1
     unsplit = [{MASK: mask_of(n), "_starts": [1], "_widths": [], "_named": n} for n in index.condition_widths]
     fields = f"{MASK}: int, _starts: array<int>, _widths: array<int>, _named: array<int>"
@@ -306,14 +315,19 @@ class _Walker:
         size *= self._most_readings * PROBE_BYTES_PER_KEY_BYTE
         if not fits_broadcast(keys.sparkSession, size):
             keys = _spread(keys)
-        probes = keys.select("*", F.inline(self._readings)).select(*self._scope, MASK, *self._segments)
+        masks = F.array(MASK).alias("_masks") if self._listed is None else "_masks"
+        # A key has few splits but many masks, so it is cut before it is repeated.
+        splits = keys.select("*", F.inline(self._readings)).select(*self._scope, masks, *self._segments)
+        probes = splits.select(*self._scope, F.explode("_masks").alias(MASK), *self._layout.columns)
         pairs = self._domains.attach(self._index.look_up(probes, size)).where(self._applies)
         best = pairs.groupBy(*self._scope, self._src).agg(F.array(self._winner).alias("_edge"))
         return best.select("*", F.inline("_edge")).select(*self._scope, "src", *self._edge_columns)
 
 
 def _spread(keys: DataFrame) -> DataFrame:
-    return keys.repartition(expansion_partitions(keys), "src").distinct()
+    """The distinct ``keys`` in equal tasks, so many that no core idles while a last few of them run."""
+    tasks, cores = expansion_partitions(keys), keys.sparkSession.sparkContext.defaultParallelism
+    return keys.repartition(ceil(tasks / cores) * min(tasks, cores), "src").distinct()
 
 
 def _best_with_others(candidate: Column, rule: Sequence[str], with_timeline: bool) -> Column:
